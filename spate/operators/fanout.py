@@ -1,0 +1,37 @@
+"""Distinct counts across a many-to-many link, without building the pairs."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from spate.operators.skew import lookup
+
+
+def count_linked(groups: DataFrame, members: DataFrame, name: str) -> DataFrame:
+    """How many distinct members each group shares a link with; groups that reach none are left out.
+
+    ``groups`` has the columns (group, link) and ``members`` (member, link), in that order. Joining them would pair
+    every county on a long river with every station on it. Instead each member is filed under its *main* link, the
+    one that most groups use, and counted once per link. Only a member's other links are followed row by row, to the
+    groups that lack its main link.
+    """
+    group_name = groups.columns[0]
+    groups = groups.toDF("group", "link").dropna().distinct()
+    popularity = groups.groupBy("link").agg(F.count("*").alias("groups"))
+    links = lookup(members.toDF("member", "link").dropna().distinct(), popularity, "link")
+    mains = links.groupBy("member").agg(
+        F.max(F.struct("groups", "link"))["link"].alias("main"), F.count("*").alias("links")
+    )
+
+    filed = mains.groupBy(F.col("main").alias("link")).agg(F.count("*").alias("members"))
+    through_main = lookup(groups, filed, "link").select("group", "members")
+    through_others = (
+        lookup(links, mains.where(F.col("links") > 1), "member")
+        .where(F.col("link") != F.col("main"))
+        .join(groups, "link")
+        .join(groups.toDF("group", "main"), ["group", "main"], "anti")
+        .select("group", "member")
+        .distinct()
+        .select("group", F.lit(1).alias("members"))
+    )
+    counts = through_main.unionByName(through_others).groupBy("group").agg(F.sum("members"))
+    return counts.toDF(group_name, name)
