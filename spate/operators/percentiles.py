@@ -26,7 +26,7 @@ def rank_candidates(rows: DataFrame, keys: Sequence[str], value: str, percents:
         rows.where(F.col(value).isNotNull())
         .groupBy(*keys, value)
         .agg(F.count("*").alias("copies"))
-        .withColumn("bin", F.floor(F.asinh(value) * _BINS_PER_UNIT))
+        .withColumn("bin", F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BINS_PER_UNIT))
     )
     group = Window.partitionBy(*keys or [F.lit(0)])
     bins = (

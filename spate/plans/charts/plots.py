@@ -1,6 +1,6 @@
 """Series, bars and the correlation matrix."""
 
-from itertools import combinations_with_replacement
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -61,21 +61,24 @@ def time_correlation(history: DataFrame) -> DataFrame:
     Each pair uses the rows in which both are known, and ``r`` is null where either is constant.
     """
     ids = [station.station_id for station in busiest_stations(history, 1)]
-    parts = calendar_parts(F.col("reading_datetime"))
-    variables = {"value": F.col("water_level"), **{name: parts[name] for name in ("hour", "dayofweek", "day", "month")}}
+    level, time = F.col("water_level"), F.col("reading_datetime")
+    parts = calendar_parts(time)
+    variables = {"value": level, **{name: parts[name] for name in ("hour", "dayofweek", "day", "month")}}
     rows = history.where(F.col("station_id").isin(ids)).select(
-        "station_id", *[column.cast("double").alias(name) for name, column in variables.items()]
+        "station_id",
+        (level.isNotNull() & time.isNotNull()).alias("complete"),
+        *[column.cast("double").alias(name) for name, column in variables.items()],
     )
 
-    def pair(first: str, second: str) -> Column:
-        names = F.lit(first).alias("var_x"), F.lit(second).alias("var_y")
-        return F.struct(*names, F.col(first).alias("x"), F.col(second).alias("y"))
-
-    pairs = F.inline(F.array(*[pair(*names) for names in combinations_with_replacement(variables, 2)]))
-    both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    r = F.when(both_vary, F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y")))
-    triangle = rows.select("station_id", pairs).dropna().groupBy("station_id", "var_x", "var_y").agg(r.alias("r"))
-    mirrored = F.explode(F.array_distinct(F.array(F.array("var_x", "var_y"), F.array("var_y", "var_x"))))
-    return triangle.withColumn("cell", mirrored).select(
-        F.col("cell")[0].alias("var_x"), F.col("cell")[1].alias("var_y"), "station_id", "r"
-    )
+    def cell(first: str, second: str) -> Column:
+        # Both orders of a pair ask for the same aggregates, which Spark computes once.
+        x, y = map(F.col, sorted([first, second]))
+        if (first == "value") != (second == "value"):
+            x, y = F.when(F.col("complete"), x), F.when(F.col("complete"), y)
+        both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+        r = F.lit(1.0) if first == second else F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+        return F.struct(F.lit(first).alias("var_x"), F.lit(second).alias("var_y"), F.when(both_vary, r).alias("r"))
+
+    cells = F.array(*[cell(*names) for names in product(variables, repeat=2)])
+    matrix = rows.groupBy("station_id").agg(cells.alias("cells"))
+    return matrix.select("station_id", F.inline("cells")).select("var_x", "var_y", "station_id", "r")
