@@ -1,6 +1,6 @@
 """Statistics that can be computed in parts and merged, and a correlation that tolerates constants."""
 
-from collections.abc import Callable
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
 from pyspark.sql import Column, WindowSpec
@@ -11,52 +11,76 @@ FLAT_SPREAD = 1e-9
 
 
 @dataclass(frozen=True)
-class Summary:
-    """A mergeable summary of one column: a struct of aggregates, and how two such structs combine."""
+class Summary(ABC):
+    """A mergeable summary of one column. It is a struct, and null where there is no value to summarise."""
 
     column: str
-    aggregates: dict[str, Callable[[Column], Column]]
-    combine: Callable[[Column, Column], Column]
 
-    def of(self, value: Column, window: WindowSpec | None = None) -> Column:
-        """The summary of a group, or of a window's frame; null if it holds no value."""
+    @abstractmethod
+    def of_rows(self, window: WindowSpec | None = None) -> Column:
+        """The summary of a group's rows, or of a window's frame."""
 
-        def apply(aggregate: Callable[[Column], Column]) -> Column:
-            return aggregate(value) if window is None else aggregate(value).over(window)
-
-        fields = [apply(aggregate).alias(name) for name, aggregate in self.aggregates.items()]
-        return F.when(apply(F.count) > 0, F.struct(*fields))
+    @abstractmethod
+    def of_parts(self, part: Column, running: WindowSpec) -> Column:
+        """The merged summaries in a frame that starts with its partition."""
 
+    @abstractmethod
     def merge(self, left: Column, right: Column) -> Column:
         """The summary of two disjoint sets of rows, either of which may be empty."""
-        return F.when(left.isNull(), right).when(right.isNull(), left).otherwise(self.combine(left, right))
 
 
-def moments(column: str) -> Summary:
+class Moments(Summary):
     """Count ``n``, ``mean`` and population ``variance``.
 
-    Parts merge by the pairwise update of Chan, Golub and LeVeque, which subtracts no large sums, so a stuck sensor
-    has a spread of zero however high it stands.
+    No step subtracts large sums, so a stuck sensor has a spread of zero however high it stands.
     """
 
-    def combine(left: Column, right: Column) -> Column:
+    def of_rows(self, window: WindowSpec | None = None) -> Column:
+        n, mean, variance = (_over(aggregate(self.column), window) for aggregate in (F.count, F.avg, F.var_pop))
+        return self._struct(n, mean, variance)
+
+    def of_parts(self, part: Column, running: WindowSpec) -> Column:
+        """Sums are taken about the first part's mean, which lies in every frame that holds a value."""
+        base = F.first(part["mean"], ignorenulls=True).over(running)
+        offset = part["mean"] - base
+        n = F.sum(part["n"]).over(running)
+        shift = F.sum(part["n"] * offset).over(running) / n
+        squares = F.sum(part["n"] * (part["variance"] + offset * offset)).over(running) / n
+        return self._struct(n, base + shift, F.greatest(squares - shift * shift, F.lit(0.0)))
+
+    def merge(self, left: Column, right: Column) -> Column:
+        """The pairwise update of Chan, Golub and LeVeque."""
         n = left["n"] + right["n"]
-        share = right["n"] / n
-        step = right["mean"] - left["mean"]
+        share, step = right["n"] / n, right["mean"] - left["mean"]
         variance = (1 - share) * (left["variance"] + share * step * step) + share * right["variance"]
-        return F.struct(n.alias("n"), (left["mean"] + share * step).alias("mean"), variance.alias("variance"))
+        return F.coalesce(self._struct(n, left["mean"] + share * step, variance), left, right)
 
-    return Summary(column, {"n": F.count, "mean": F.avg, "variance": F.var_pop}, combine)
+    @staticmethod
+    def _struct(n: Column, mean: Column, variance: Column) -> Column:
+        return F.when(n > 0, F.struct(n.alias("n"), mean.alias("mean"), variance.alias("variance")))
 
 
-def maximum(column: str) -> Summary:
+class Maximum(Summary):
     """The greatest value, in the field ``max``."""
-    return Summary(column, {"max": F.max}, F.greatest)
+
+    def of_rows(self, window: WindowSpec | None = None) -> Column:
+        value = F.col(self.column)
+        return _over(F.max(F.when(value.isNotNull(), F.struct(value.alias("max")))), window)
+
+    def of_parts(self, part: Column, running: WindowSpec) -> Column:
+        return F.max(part).over(running)
+
+    def merge(self, left: Column, right: Column) -> Column:
+        return F.greatest(left, right)
+
+
+def _over(aggregate: Column, window: WindowSpec | None) -> Column:
+    return aggregate if window is None else aggregate.over(window)
 
 
-def sample_std(summary: Column) -> Column:
-    """The sample standard deviation behind a `moments` struct; null for a single value."""
-    return F.when(summary["n"] > 1, F.sqrt(summary["variance"] * summary["n"] / (summary["n"] - 1)))
+def sample_std(moments: Column) -> Column:
+    """The sample standard deviation behind a `Moments` struct; null for a single value."""
+    return F.when(moments["n"] > 1, F.sqrt(moments["variance"] * moments["n"] / (moments["n"] - 1)))
 
 
 def pearson(x: Column, y: Column) -> Column:

@@ -9,6 +9,7 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MICROSECOND = timedelta(microseconds=1)
 HOUR = timedelta(hours=1)
 
 # JSON keeps only milliseconds unless it is given a format.
@@ -19,7 +20,7 @@ _ORIGIN = datetime.min
 _EPOCH = datetime(1970, 1, 1)
 
 _LOCAL_TIME = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?"
-_ZONE = r"(Z|[+-]\d\d(:?\d\d)?)"
+_OFFSET = r"[+-]\d\d(:?\d\d)?"
 
 
 def utc_now() -> datetime:
@@ -41,15 +42,14 @@ def time_literal(moment: datetime | date | None) -> Column:
 
 def to_utc(instant: Column) -> Column:
     """The UTC wall-clock time of a zoned timestamp."""
-    return time_literal(_EPOCH) + F.unix_micros(instant) * F.lit(timedelta(microseconds=1))
+    return time_literal(_EPOCH) + F.unix_micros(instant) * F.lit(MICROSECOND)
 
 
 def parse_iso_time(text: Column) -> Column:
     """An ISO 8601 time with Z, an offset or no zone, in UTC; null for other text and impossible dates."""
-    zoned = F.when(text.rlike(rf"\A{_LOCAL_TIME}{_ZONE}\z"), text).when(
-        text.rlike(rf"\A{_LOCAL_TIME}\z"), F.concat(text, F.lit("Z"))
+    return F.when(text.rlike(rf"\A{_LOCAL_TIME}Z?\z"), text.try_cast("timestamp_ntz")).when(
+        text.rlike(rf"\A{_LOCAL_TIME}{_OFFSET}\z"), to_utc(text.try_cast("timestamp"))
     )
-    return to_utc(zoned.try_cast("timestamp"))
 
 
 def seconds_between(start: Column, end: Column) -> Column:
@@ -57,15 +57,19 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(18,6)").cast("double")
 
 
+def microseconds(time: Column) -> Column:
+    """A time as a whole number, over which a window can take a range."""
+    return F.call_function("div", time - time_literal(_EPOCH), F.lit(MICROSECOND))
+
+
 def hours_between(start: Column, end: Column) -> Column:
     """``end - start`` in hours, with fractions."""
     return seconds_between(start, end) / 3600
 
 
 def slot_of(time: Column, width: timedelta) -> Column:
-    """The number of the clock-aligned slot, a whole number of seconds wide, that holds a time."""
-    seconds = (time - time_literal(_ORIGIN)).cast("long")
-    return F.floor(seconds / int(width.total_seconds()))
+    """The number of the clock-aligned slot of the given width that holds a time."""
+    return F.call_function("div", time - time_literal(_ORIGIN), F.lit(width))
 
 
 def slot_start(slot: Column, width: timedelta) -> Column:

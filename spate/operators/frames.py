@@ -1,5 +1,6 @@
 """Small conveniences for combining frames."""
 
+import uuid
 from collections.abc import Iterable
 from functools import reduce
 
@@ -15,3 +16,13 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 def as_constant(single_row: DataFrame) -> Column:
     """A frame of at most one row as a struct-valued scalar subquery, to use in every row without a join."""
     return single_row.select(F.struct(*single_row.columns)).scalar()
+
+
+def shared(frame: DataFrame) -> DataFrame:
+    """Let all branches of one query that read a frame share its shuffles, so that the work below them runs once.
+
+    Spark reuses a shuffle only if the branches ask for exactly the same rows and columns, and it normally pushes each
+    branch's own filters and projections down until they differ. It pushes nothing through an observation of every
+    column. Unlike a cache this needs no cleaning up, and lost shuffle files are recomputed as usual.
+    """
+    return frame.observe(f"shared_{uuid.uuid4().hex}", F.first(F.hash(*frame.columns)))

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spate.operators.frames import shared
+
 # Values are binned on a signed logarithmic scale, each bin about 0.0015% wide: finer than any gauge measures.
 _BINS_PER_UNIT = 2**16
 
@@ -14,6 +16,13 @@ def reaches_rank(rank: Column, total: Column, percent: int | Column) -> Column:
     return rank.cast("long") * 100 >= total * percent
 
 
+def percentile_of_small_group(column: str, percent: int) -> Column:
+    """Aggregate: the value that `exact_percentiles` gives, for groups whose distinct values fit a task's memory."""
+    # A hair less than the share, so that 70 * 0.1 is not rounded up to rank 8.
+    share = percent / 100 * (1 - 1e-13)
+    return F.expr(f"percentile_disc({share!r}D) WITHIN GROUP (ORDER BY `{column}`)")
+
+
 def rank_candidates(rows: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int]) -> DataFrame:
     """The distinct values of each group that lie around the given percentiles, with their exact ranks.
 
@@ -22,12 +31,8 @@ def rank_candidates(rows: DataFrame, keys: Sequence[str], value: str, percents:
     and then over the values in the few bins that hold a wanted rank, so no task sorts a group's rows.
     Keys must not be null; null values are ignored.
     """
-    histogram = (
-        rows.where(F.col(value).isNotNull())
-        .groupBy(*keys, value)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("bin", F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BINS_PER_UNIT))
-    )
+    counts = shared(rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("copies")))
+    histogram = counts.withColumn("bin", F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BINS_PER_UNIT))
     group = Window.partitionBy(*keys or [F.lit(0)])
     bins = (
         histogram.groupBy(*keys, "bin")

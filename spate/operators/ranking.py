@@ -44,14 +44,14 @@ def latest_loads(rows: DataFrame, key: str) -> DataFrame:
     return first_per_key(rows, [key], [F.desc(LOAD_TIME)])
 
 
-def latest_loads_where(rows: DataFrame, key: str, wanted: Column) -> DataFrame:
-    """``latest_loads(rows, key).where(wanted)`` without shuffling loads that cannot matter.
+def loads_affecting(rows: DataFrame, wanted: Column) -> DataFrame:
+    """The loads that decide which of the wanted rows are their id's latest.
 
-    A wanted row is only ever replaced by a later one, so everything loaded before the first wanted row is skipped
-    in the scan.
+    A row is only ever replaced by a later one, so everything loaded before the first wanted row is skipped in the
+    scan.
     """
     first_load = rows.where(wanted).agg(F.min(LOAD_TIME)).first()[0]
-    return latest_loads(rows.where(F.col(LOAD_TIME) >= time_literal(first_load)), key).where(wanted)
+    return rows.where(F.col(LOAD_TIME) >= time_literal(first_load))
 
 
 def most_frequent(rows: DataFrame, key: str, limit: int) -> DataFrame:

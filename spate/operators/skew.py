@@ -9,24 +9,31 @@ HOT_KEY_ROWS_OPTION = "spark.spate.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 10_000
 
+_DENSE_DAYS = 50
+
 
 def hot_key_rows(spark: SparkSession) -> int:
     """The number of rows above which a key is split over several tasks."""
     return int(spark.conf.get(HOT_KEY_ROWS_OPTION, str(DEFAULT_HOT_KEY_ROWS)))
 
 
-def hot_keys(rows: DataFrame, key: str, weight: str | None = None) -> list:
+def hot_keys(rows: DataFrame, key: str, time: str | None = None) -> list:
     """The non-null keys with more rows than ``spark.spate.hotKeyRows``, found by a scan of that one column.
 
-    At most `MAX_HOT_KEYS` are named, which bounds whatever is broadcast for them. A key that misses the list holds
-    less than a ten-thousandth of the rows. The list only steers how work is split, never what is computed.
-    ``weight`` names a column that says how many rows each row stands for.
+    Given a ``time`` column, a key is also hot if it is dense: if one day holds more than a fiftieth of that many.
+
+    At most `MAX_HOT_KEYS` are named, which bounds whatever is broadcast for them. The list only steers how work is
+    split, never what is computed: a key that misses it takes the route of the ordinary keys.
     """
     threshold = hot_key_rows(rows.sparkSession)
-    size = F.sum(weight) if weight else F.count("*")
-    sizes = rows.where(F.col(key).isNotNull()).groupBy(key).agg(size.alias("size"))
-    largest = sizes.where(F.col("size") > threshold).orderBy(F.desc("size")).limit(MAX_HOT_KEYS)
-    return [row[key] for row in largest.collect()]
+    keyed = rows.where(F.col(key).isNotNull())
+    if time is None:
+        sizes = keyed.groupBy(key).agg(F.count("*").alias("size")).where(F.col("size") > threshold)
+    else:
+        days = keyed.groupBy(key, F.to_date(time)).count()
+        sizes = days.groupBy(key).agg(F.sum("count").alias("size"), F.max("count").alias("busiest_day"))
+        sizes = sizes.where(F.greatest("size", F.col("busiest_day") * _DENSE_DAYS) > threshold)
+    return [row[key] for row in sizes.orderBy(F.desc("size")).take(MAX_HOT_KEYS)]
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:

@@ -1,17 +1,15 @@
 """Window functions over time series in which one key may hold a third of all rows.
 
-``Window.partitionBy(key)`` would put such a key into one task. A `Timeline` partitions by key and *slice* instead.
-An ordinary key is a single slice. A hot key is cut into quarter hours, and what a slice needs from earlier ones
-(the last value, a running total, a summary) comes from a table with one row per slice, whose size is set by the
-length of the history and not by the number of rows.
+``Window.partitionBy(key)`` would put such a key into one task. A `Timeline` uses that plain window for ordinary keys
+only. A hot key is cut into *slices* of a quarter hour, and whatever a row needs from outside its slice (the last
+value, a running total, a rolling summary, a percentile) is aggregated on the side and joined back.
 
-Steps keep this partitioning, so a chain that starts with `Timeline.with_trailing`, or does not use it, shuffles the
-rows once.
+The rows are shuffled once, by key and slice, and both routes and all side aggregates read that one shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
 
@@ -19,72 +17,91 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spate.functions.stats import Summary
-from spate.functions.times import slot_of, time_literal
-from spate.operators.percentiles import exact_percentiles, reaches_rank
+from spate.functions.times import MICROSECOND, microseconds, slot_of
+from spate.operators.frames import shared
+from spate.operators.percentiles import exact_percentiles, percentile_of_small_group
+from spate.operators.skew import lookup
+from spate.operators.trailing import trailing_summaries
 
 SLICE_WIDTH = timedelta(minutes=15)
 
-_SLICE = "_slice"
+_SLICE, _TICK, _CARRIED = "_slice", "_tick", "_carried"
+_WHOLE_KEY = -1
+_AFTER_ALL_TIMES = 2**62
 
-
-def _with_slice(rows: DataFrame, is_hot: Column | None, time: Column) -> DataFrame:
-    if is_hot is None:
-        return rows
-    after_all_times = F.lit(2**62)
-    number = F.when(is_hot, F.coalesce(slot_of(time, SLICE_WIDTH), after_all_times)).otherwise(0)
-    return rows.withColumn(_SLICE, number)
+Step = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class Timeline:
     """Rows ordered within each key by time (nulls last) and then by tie-breaking columns.
 
-    Build one with `Timeline.of`, add columns step by step and take the result from `rows`.
+    Build one with `Timeline.of` from just the columns that are needed, add columns step by step and take the result
+    from `rows`. Steps that depend on the order of ties come cheapest before `with_trailing`.
     """
 
-    source: DataFrame
-    frame: DataFrame
     key: str
     time: str
     ties: tuple[str, ...]
-    is_hot: Column | None
+    ordinary: DataFrame
+    hot: DataFrame | None = None
+    hot_source: DataFrame | None = None
+    is_hot: Column | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, time: str, ties: Sequence[str] = (), *, hot: Sequence) -> Timeline:
         """Order rows whose key is not null; ``hot`` lists the keys to slice, as `skew.hot_keys` finds them."""
-        is_hot = F.col(key).isin(list(hot)) if hot else None
-        sliced = _with_slice(rows, is_hot, F.col(time))
-        return cls(sliced, sliced, key, time, tuple(ties), is_hot)
+        tick = microseconds(F.col(time))
+        if not hot:
+            return cls(key, time, tuple(ties), rows.withColumn(_TICK, tick))
+        is_hot = F.col(key).isin(list(hot))
+        number = F.when(is_hot, F.coalesce(slot_of(F.col(time), SLICE_WIDTH), F.lit(_AFTER_ALL_TIMES)))
+        sliced = rows.withColumn(_SLICE, number.otherwise(_WHOLE_KEY))
+        shuffled = shared(sliced.repartition(key, _SLICE)).withColumn(_TICK, tick)
+        ordinary, hot_rows = shuffled.where(F.col(_SLICE) == _WHOLE_KEY), shuffled.where(F.col(_SLICE) != _WHOLE_KEY)
+        return cls(key, time, tuple(ties), ordinary, hot_rows, hot_rows, is_hot)
 
     @property
     def rows(self) -> DataFrame:
         """The rows with every column added so far."""
-        return self.frame.drop(_SLICE)
+        both = self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot)
+        return both.drop(_SLICE, _TICK)
 
     def with_columns(self, **columns: Column) -> Timeline:
         """Add columns that depend on nothing but their own row."""
-        return replace(self, frame=self.frame.withColumns(columns))
+
+        def add(rows: DataFrame) -> DataFrame:
+            return rows.withColumns(columns)
+
+        return self._then(add, add)
 
     def with_previous(self, name: str, columns: Sequence[str]) -> Timeline:
         """Add a struct of the preceding row's ``columns``, which must be source columns; null in a key's first row."""
         values = F.struct(*columns)
-        frame = self.frame.withColumn(name, F.lag(values).over(self._within_slice()))
-        if self.is_hot is not None:
-            last = F.max_by(values, F.struct(self.time, *self.ties))
-            carried = self._per_hot_slice(last).withColumn("_carried", F.lag("_carried").over(self._across_slices()))
-            frame = self._join_slices(frame, carried).withColumn(name, F.coalesce(name, "_carried")).drop("_carried")
-        return replace(self, frame=frame)
+
+        def within_slice(rows: DataFrame) -> DataFrame:
+            return rows.withColumn(name, F.lag(values).over(self._in_order()))
+
+        def across_slices(rows: DataFrame) -> DataFrame:
+            last = self._per_slice(self.hot_source, F.max_by(values, F.struct(self.time, *self.ties)))
+            carried = last.withColumn(_CARRIED, F.lag(_CARRIED).over(self._slices_in_order()))
+            return self._carry(within_slice(rows), carried, name, F.coalesce(name, _CARRIED))
+
+        return self._then(within_slice, across_slices)
 
     def with_running_total(self, name: str, amount: Column) -> Timeline:
         """Add the sum of a non-null ``amount`` over the key's rows up to and including this one."""
-        so_far = self._within_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        frame = self.frame.withColumn(name, F.sum(amount).over(so_far))
-        if self.is_hot is not None:
-            before = F.sum("_carried").over(self._across_slices()) - F.col("_carried")
-            carried = self._per_hot_slice(F.sum(amount), self.frame).withColumn("_carried", before)
-            total = F.col(name) + F.coalesce("_carried", F.lit(0))
-            frame = self._join_slices(frame, carried).withColumn(name, total).drop("_carried")
-        return replace(self, frame=frame)
+        so_far = self._in_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+        def within_slice(rows: DataFrame) -> DataFrame:
+            return rows.withColumn(name, F.sum(amount).over(so_far))
+
+        def across_slices(rows: DataFrame) -> DataFrame:
+            before = F.sum(_CARRIED).over(self._slices_in_order()) - F.col(_CARRIED)
+            carried = self._per_slice(rows, F.sum(amount)).withColumn(_CARRIED, before)
+            return self._carry(within_slice(rows), carried, name, F.col(name) + F.col(_CARRIED))
+
+        return self._then(within_slice, across_slices)
 
     def with_position(self, name: str) -> Timeline:
         """Number each key's rows from 1."""
@@ -93,105 +110,66 @@ class Timeline:
     def with_trailing(self, span: timedelta, **summaries: Summary) -> Timeline:
         """Add summaries of source columns over the key's rows from ``span`` before a row through its own time.
 
-        A sliding frame would aggregate its whole contents again for every row. Here time is cut into blocks one
-        span long, and each row leaves an echo one span later. A row's window is then the rows of its block up to
-        its time plus the echoes from its time on: two running aggregates, linear in the rows however dense they
-        are. For a hot key the slices take the place of the blocks, and the whole slices in between are merged in.
+        A sliding frame aggregates its whole contents again at every new time, which suits the dozen rows in the
+        window of an ordinary key. Hot keys go through `trailing_summaries`, which is linear however dense they are.
         Times must not be null.
         """
         if span <= timedelta(0) or span % SLICE_WIDTH:
             raise ValueError(f"The span must be a positive multiple of {SLICE_WIDTH}, not {span}.")
-        is_echo = F.col("_echo")
-        block = Window.partitionBy(*self._partition, "_block")
-        halves = {}
-        for name, summary in summaries.items():
-            value = F.col(summary.column)
-            halves[name] = summary.of(F.when(~is_echo, value), block.orderBy("_at"))
-            halves[f"_echoed_{name}"] = summary.of(F.when(is_echo, value), block.orderBy(F.desc("_at")))
-        frame = (
-            self._with_echoes(span, {summary.column for summary in summaries.values()})
-            .repartition(*self._partition)
-            .withColumn("_block", slot_of(F.col("_at"), span))
-            .withColumns(halves)
-            .where(~is_echo)
-            .select(
-                *self.frame.columns,
-                *[each.merge(F.col(name), F.col(f"_echoed_{name}")).alias(name) for name, each in summaries.items()],
-            )
-        )
-        if self.is_hot is not None and span > SLICE_WIDTH:
-            merged = {name: each.merge(F.col(name), F.col("_carried")[name]) for name, each in summaries.items()}
-            frame = self._join_slices(frame, self._slices_between(span, summaries)).withColumns(merged).drop("_carried")
-        return replace(self, frame=frame)
+        frame = self._in_slice().orderBy(F.asc_nulls_last(_TICK)).rangeBetween(-(span // MICROSECOND), 0)
+
+        def sliding(rows: DataFrame) -> DataFrame:
+            return rows.withColumns({name: summary.of_rows(frame) for name, summary in summaries.items()})
+
+        def joined(rows: DataFrame) -> DataFrame:
+            per_instant = trailing_summaries(self.hot_source, self.key, self.time, span, **summaries)
+            return lookup(rows, per_instant, [self.key, self.time], "left")
+
+        return self._then(sliding, joined)
 
     def with_percentiles(self, column: str, **percents: int) -> Timeline:
         """Add, for each ``name=percent``, that exact percentile of a non-null source column over the row's key."""
-        ascending = Window.partitionBy(*self._partition).orderBy(column)
-        whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        ranked = self.frame.withColumns({"_rank": F.row_number().over(ascending), "_total": F.count("*").over(whole)})
-        picks = {
-            name: F.min(F.when(reaches_rank(F.col("_rank"), F.col("_total"), percent), F.col(column))).over(whole)
-            for name, percent in percents.items()
-        }
-        frame = ranked.withColumns(picks).drop("_rank", "_total")
-        if self.is_hot is not None:
-            of_hot_keys = exact_percentiles(self.source.where(self.is_hot), [self.key], column, **percents)
-            frame = self._override_hot_keys(frame, of_hot_keys)
-        return replace(self, frame=frame)
+
+        def windowed(rows: DataFrame) -> DataFrame:
+            picks = {name: percentile_of_small_group(column, percent) for name, percent in percents.items()}
+            return rows.withColumns({name: pick.over(self._in_slice()) for name, pick in picks.items()})
+
+        def joined(rows: DataFrame) -> DataFrame:
+            return self._join_hot_keys(rows, exact_percentiles(self.hot_source, [self.key], column, **percents))
+
+        return self._then(windowed, joined)
 
     def joined_to(self, table: DataFrame) -> Timeline:
         """Inner join to a table with one row per key, moving the table to the rows and leaving these in place."""
-        table = table.withColumn("_matched", F.lit(True))
-        frame = self._join_slices(self.frame, _with_slice(table, self.is_hot, time_literal(None)))
-        if self.is_hot is not None:
-            frame = self._override_hot_keys(frame, table.where(self.is_hot))
-        return replace(self, frame=frame.where("_matched").drop("_matched"))
+        placed = table if self.hot is None else table.withColumn(_SLICE, F.lit(_WHOLE_KEY).cast("long"))
+        return self._then(
+            lambda rows: rows.join(placed, self._partition),
+            lambda rows: self._join_hot_keys(rows, table.where(self.is_hot)),
+        )
+
+    def _then(self, ordinary: Step, hot: Step) -> Timeline:
+        return replace(self, ordinary=ordinary(self.ordinary), hot=None if self.hot is None else hot(self.hot))
 
     @property
     def _partition(self) -> list[str]:
-        return [self.key] if self.is_hot is None else [self.key, _SLICE]
+        return [self.key] if self.hot is None else [self.key, _SLICE]
 
-    def _within_slice(self) -> WindowSpec:
-        return Window.partitionBy(*self._partition).orderBy(F.asc_nulls_last(self.time), *self.ties)
+    def _in_slice(self) -> WindowSpec:
+        return Window.partitionBy(*self._partition)
 
-    def _across_slices(self) -> WindowSpec:
-        return Window.partitionBy(self.key).orderBy(_SLICE)
+    def _in_order(self) -> WindowSpec:
+        return self._in_slice().orderBy(F.asc_nulls_last(_TICK), *self.ties)
 
-    def _per_hot_slice(self, aggregate: Column, rows: DataFrame | None = None) -> DataFrame:
-        rows = self.source if rows is None else rows
-        return rows.where(self.is_hot).groupBy(self.key, _SLICE).agg(aggregate.alias("_carried"))
-
-    def _join_slices(self, frame: DataFrame, per_slice: DataFrame) -> DataFrame:
-        return frame.join(per_slice, self._partition, "left")
-
-    def _override_hot_keys(self, frame: DataFrame, per_hot_key: DataFrame) -> DataFrame:
-        """Give hot keys' rows the columns of a table with one row per hot key, so at most `skew.MAX_HOT_KEYS`."""
-        names = [name for name in per_hot_key.columns if name != self.key]
-        packed = F.broadcast(per_hot_key.select(self.key, F.struct(*names).alias("_hot")))
-        chosen = {name: F.when(self.is_hot, F.col("_hot")[name]).otherwise(F.col(name)) for name in names}
-        return frame.join(packed, self.key, "left").withColumns(chosen).drop("_hot")
-
-    def _with_echoes(self, span: timedelta, echoed: set[str]) -> DataFrame:
-        """Every row at its own time ``_at``, and one span later again with nothing but its key and ``echoed``."""
-        is_echo, time = F.col("_echo"), F.col(self.time)
-        others = [name for name in self.frame.columns if name not in {self.key, _SLICE, *echoed}]
-        copies = self.frame.withColumn("_echo", F.explode(F.lit([False, True]))).select(
-            self.key,
-            F.when(is_echo, time + F.lit(span)).otherwise(time).alias("_at"),
-            "_echo",
-            *sorted(echoed),
-            *[F.when(~is_echo, F.col(name)).alias(name) for name in others],
-        )
-        return _with_slice(copies, self.is_hot, F.col("_at"))
+    def _slices_in_order(self) -> WindowSpec:
+        """Sees one row per slice, so its size is set by the length of the history and not by the number of rows."""
+        return Window.partitionBy(self.key).orderBy(_SLICE)
 
-    def _slices_between(self, span: timedelta, summaries: dict[str, Summary]) -> DataFrame:
-        """For each hot slice, the merged summaries of the earlier slices that lie in the window of all its rows."""
-        own = F.struct(*[summary.of(F.col(summary.column)).alias(name) for name, summary in summaries.items()])
-        between = self._across_slices().rangeBetween(1 - span // SLICE_WIDTH, -1)
+    def _per_slice(self, rows: DataFrame, aggregate: Column) -> DataFrame:
+        return rows.groupBy(self.key, _SLICE).agg(aggregate.alias(_CARRIED))
 
-        def fold(name: str, summary: Summary) -> Column:
-            parts = F.collect_list(F.col("_carried")[name]).over(between)
-            return F.aggregate(F.slice(parts, 2, span // SLICE_WIDTH), F.get(parts, 0), summary.merge).alias(name)
+    def _carry(self, rows: DataFrame, per_slice: DataFrame, name: str, value: Column) -> DataFrame:
+        return rows.join(per_slice, [self.key, _SLICE], "left").withColumn(name, value).drop(_CARRIED)
 
-        folded = F.struct(*[fold(name, summary) for name, summary in summaries.items()])
-        return self._per_hot_slice(own).withColumn("_carried", folded)
+    def _join_hot_keys(self, rows: DataFrame, per_hot_key: DataFrame) -> DataFrame:
+        """The table has one row per hot key, so at most `skew.MAX_HOT_KEYS`."""
+        return rows.join(F.broadcast(per_hot_key), self.key)

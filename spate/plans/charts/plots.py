@@ -22,7 +22,7 @@ def top_station_series(history: DataFrame, count: int = 5) -> DataFrame:
     busiest = busiest_stations(history, count)
     ids = [station.station_id for station in busiest]
     hot = [station.station_id for station in busiest if station.row_count > hot_key_rows(history.sparkSession)]
-    rows = history.where(F.col("station_id").isin(ids))
+    rows = history.where(F.col("station_id").isin(ids)).drop("measure")
     timeline = Timeline.of(rows, "station_id", "reading_datetime", ["reading_id", "processed_at"], hot=hot)
 
     rank = F.array_position(F.lit(ids).cast("array<string>"), F.col("station_id")).cast("int")

@@ -5,10 +5,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spate.functions.stats import moments, sample_std
+from spate.functions.stats import Moments, sample_std
 from spate.functions.times import HOUR, slot_of
 from spate.operators.percentiles import exact_percentiles
-from spate.operators.ranking import latest_loads
+from spate.operators.ranking import LOAD_TIME, latest_loads
 from spate.operators.skew import hot_keys
 from spate.operators.timeline import Timeline
 
@@ -19,12 +19,17 @@ HIGH_PERCENT = 90
 STATION_ATTRIBUTES = ("station_name", "latitude", "longitude", "river_name", "town")
 
 
+def usable_readings(readings: DataFrame) -> DataFrame:
+    """The rows that have a station, a time and a level."""
+    return readings.dropna(subset=["station_id", "reading_datetime", "water_level"])
+
+
 def current_readings(history: DataFrame) -> DataFrame:
     """Each reading as last loaded, unless that load lacks its station, time or level.
 
     The latest load is chosen first, so a later row without a level withdraws the reading.
     """
-    return latest_loads(history, "reading_id").dropna(subset=["station_id", "reading_datetime", "water_level"])
+    return usable_readings(latest_loads(history, "reading_id"))
 
 
 def hourly_levels(readings: DataFrame) -> DataFrame:
@@ -40,16 +45,21 @@ def high_water_thresholds(readings: DataFrame, percent: int = HIGH_PERCENT) -> D
     return exact_percentiles(readings, ["station_id"], "water_level", threshold=percent)
 
 
-def station_timeline(history: DataFrame) -> Timeline:
-    """The current readings of each station in order of time and id, all its sensors together."""
-    hot = hot_keys(history, "station_id")
-    return Timeline.of(current_readings(history), "station_id", "reading_datetime", ["reading_id"], hot=hot)
+def station_timeline(history: DataFrame, *columns: str) -> Timeline:
+    """The current readings of each station in order of time, all its sensors together.
+
+    Besides station, time and level it carries only the given columns. Ties go by ``reading_id`` if that is one.
+    """
+    readings = current_readings(history).select("station_id", "reading_datetime", "water_level", *columns)
+    ties = ["reading_id"] if "reading_id" in columns else []
+    hot = hot_keys(history, "station_id", "reading_datetime")
+    return Timeline.of(readings, "station_id", "reading_datetime", ties, hot=hot)
 
 
 def with_rolling_stats(timeline: Timeline) -> Timeline:
     """Add the size, mean and sample standard deviation of the station's last three hours, both ends included."""
     window = F.col("window")
-    return timeline.with_trailing(ROLLING_SPAN, window=moments("water_level")).with_columns(
+    return timeline.with_trailing(ROLLING_SPAN, window=Moments("water_level")).with_columns(
         window_count=window["n"], rolling_avg_3h=window["mean"], rolling_std_3h=sample_std(window)
     )
 
@@ -69,21 +79,21 @@ def with_risk_level(timeline: Timeline, medium: int = MEDIUM_PERCENT, high: int
 
 def level_change(history: DataFrame) -> DataFrame:
     """Each current reading with its change of level; null for a station's first."""
-    return with_level_change(station_timeline(history)).rows.select(
+    return with_level_change(station_timeline(history, "reading_id")).rows.select(
         "reading_id", "station_id", "reading_datetime", "water_level", "level_change"
     )
 
 
 def rolling_stats(history: DataFrame) -> DataFrame:
     """Each current reading with the statistics of its station's last three hours."""
-    return with_rolling_stats(station_timeline(history)).rows.select(
+    return with_rolling_stats(station_timeline(history, "reading_id")).rows.select(
         "reading_id", "station_id", "reading_datetime", "window_count", "rolling_avg_3h", "rolling_std_3h"
     )
 
 
 def risk_levels(history: DataFrame) -> DataFrame:
     """Each current reading with its station's median and 90th percentile, and its grade against them."""
-    return with_risk_level(station_timeline(history)).rows.select(
+    return with_risk_level(station_timeline(history, "reading_id")).rows.select(
         "reading_id",
         "station_id",
         "water_level",
@@ -95,17 +105,18 @@ def risk_levels(history: DataFrame) -> DataFrame:
 
 def graded_readings(history: DataFrame, stations: DataFrame) -> DataFrame:
     """The station, risk level and load time of each `feature_table` row, without the cost of its other columns."""
-    listed = with_risk_level(station_timeline(history)).joined_to(stations.select("station_id").distinct())
-    return listed.rows.select("station_id", "risk_level", "processed_at")
+    listed = with_risk_level(station_timeline(history, LOAD_TIME)).joined_to(stations.select("station_id").distinct())
+    return listed.rows.select("station_id", "risk_level", LOAD_TIME)
 
 
 def feature_table(history: DataFrame, stations: DataFrame) -> DataFrame:
     """All features of every current reading of a listed station, with that station's latest attributes.
 
-    The readings are shuffled twice in all: by id to drop superseded loads, and by station for everything else.
+    An ordinary station's readings are shuffled twice: by id to drop superseded loads, and by station for the rest.
     """
     attributes = latest_loads(stations, "station_id").select("station_id", *STATION_ATTRIBUTES)
-    timeline = with_risk_level(with_level_change(with_rolling_stats(station_timeline(history))))
+    timeline = station_timeline(history, "reading_id", LOAD_TIME)
+    timeline = with_rolling_stats(with_risk_level(with_level_change(timeline)))
     return timeline.joined_to(attributes).rows.select(
         "reading_id",
         "station_id",
@@ -116,5 +127,5 @@ def feature_table(history: DataFrame, stations: DataFrame) -> DataFrame:
         "rolling_avg_3h",
         "rolling_std_3h",
         "risk_level",
-        "processed_at",
+        LOAD_TIME,
     )

@@ -5,14 +5,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spate.functions.stats import maximum, moments, pearson
-from spate.functions.times import HOUR, slot_of, slot_start
+from spate.functions.stats import Maximum, Moments, pearson
+from spate.functions.times import HOUR, MICROSECOND, slot_of, slot_start
 from spate.operators.components import connected_components, with_component
 from spate.operators.frames import stack
 from spate.operators.proximity import nearest_within
 from spate.operators.ranking import first_per_key, latest_loads
-from spate.operators.skew import hot_keys, lookup
-from spate.operators.timeline import Timeline
+from spate.operators.skew import lookup
+from spate.operators.trailing import trailing_summaries
 from spate.plans.features.readings import current_readings
 from spate.plans.hydrology.series import station_rivers
 from spate.workspace import materialize
@@ -42,26 +42,23 @@ def level_at_warning(
 ) -> DataFrame:
     """For each warning, the readings on its river during the span before it was raised.
 
-    A range join would pair every warning of a storm with every reading near it. Instead the warnings are put on
-    their river's timeline as rows without a level, where they pick up the trailing summaries.
+    A range join would pair every warning of a storm with every reading near it. Instead the times of the warnings
+    are put among their river's readings as rows without a level, where they pick up the trailing summaries.
     """
-    raised, rivers = raised_warnings(warnings, areas).drop("county"), station_rivers(stations)
-    probes = raised.where(F.col("river_name").isNotNull()).withColumn("reading_datetime", F.col("raised_at"))
-    block = slot_of(F.col("reading_datetime"), span)
+    raised = materialize(raised_warnings(warnings, areas).drop("county"), "warnings")
+    probes = raised.select("river_name", F.col("raised_at").alias("at")).dropna()
+    block = slot_of(F.col("at"), span)
     watched = probes.select("river_name", F.explode(F.array(block - 1, block)).alias("block")).distinct()
-    readings = lookup(current_readings(history), rivers, "station_id").withColumn("block", block)
-    readings = lookup(readings, watched, ["river_name", "block"], "semi").select(
-        "river_name",
-        "reading_datetime",
-        "water_level",
-        F.struct("reading_datetime", "reading_id", "water_level").alias("reading"),
-    )
 
-    hot = hot_keys(history.groupBy("station_id").count().join(rivers, "station_id"), "river_name", weight="count")
-    timeline = Timeline.of(stack([probes, readings]), "river_name", "reading_datetime", hot=hot)
-    summarized = timeline.with_trailing(span, levels=moments("water_level"), newest=maximum("reading")).rows
-    answered = [summarized.where(F.col("warning_id").isNotNull()), raised.where(F.col("river_name").isNull())]
-    return stack(answered).select(
+    readings = current_readings(history).withColumnRenamed("reading_datetime", "at")
+    on_rivers = readings.join(materialize(station_rivers(stations), "rivers"), "station_id")
+    nearby = lookup(on_rivers.withColumn("block", block), watched, ["river_name", "block"], "semi").select(
+        "river_name", "at", "water_level", F.struct("at", "reading_id", "water_level").alias("reading")
+    )
+    summaries = trailing_summaries(
+        stack([probes, nearby]), "river_name", "at", span, levels=Moments("water_level"), newest=Maximum("reading")
+    )
+    return lookup(raised, summaries.withColumnRenamed("at", "raised_at"), ["river_name", "raised_at"], "left").select(
         "warning_id",
         "raised_at",
         "river_name",
@@ -111,7 +108,7 @@ def warnings_in_force_hourly(warnings: DataFrame, lapse_hours: int = 24) -> Data
     A sighting holds from the next full hour until the warning is seen again or lapses. Only the last sighting
     before each hour is kept, so the window sees one row per hour however often a warning is polled.
     """
-    next_full_hour = slot_of(F.col("processed_at") - F.lit(timedelta(microseconds=1)), HOUR) + 1
+    next_full_hour = slot_of(F.col("processed_at") - F.lit(MICROSECOND), HOUR) + 1
     sightings = warnings.where(F.col("severity_level").isNotNull()).withColumn("hour", next_full_hour)
     states = first_per_key(sightings, ["warning_id", "hour"], [F.desc("processed_at")])
     replaced = F.lead("hour").over(Window.partitionBy("warning_id").orderBy("hour"))

@@ -29,9 +29,9 @@ def high_water_episodes(history: DataFrame, percent: int = HIGH_PERCENT, max_ste
     previous = F.col("previous")
     continues = (previous["water_level"] >= threshold) & (time - previous["reading_datetime"] <= F.lit(max_step))
     numbered = (
-        station_timeline(history)
-        .with_percentiles("water_level", threshold=percent)
+        station_timeline(history, "reading_id")
         .with_previous("previous", ["water_level", "reading_datetime"])
+        .with_percentiles("water_level", threshold=percent)
         .with_running_total("episode_no", F.when((level < threshold) | continues, 0).otherwise(1))
     )
     return (

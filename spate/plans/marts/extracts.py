@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spate.functions.times import JSON_TIME_FORMAT, time_literal
-from spate.operators.ranking import latest_loads, latest_loads_where
+from spate.operators.ranking import latest_loads, loads_affecting
 from spate.operators.skew import hot_keys
 from spate.operators.timeline import Timeline
 
@@ -43,7 +43,7 @@ def sample_station_history(
 def trailing_days(history: DataFrame, days: int = 7, as_of: date | None = None) -> DataFrame:
     """Every station's recent readings, as last loaded, numbered in order of time."""
     wanted = F.col("station_id").isNotNull() & in_trailing_days(history, days, as_of)
-    recent = latest_loads_where(history, "reading_id", wanted)
+    recent = latest_loads(loads_affecting(history, wanted), "reading_id").where(wanted).drop("measure", "processed_at")
     hot = hot_keys(history.where(wanted), "station_id")
     numbered = Timeline.of(recent, "station_id", "reading_datetime", ["reading_id"], hot=hot).with_position("row_no")
     return numbered.rows.select("reading_id", "station_id", "row_no", "reading_datetime", "water_level")

@@ -3,15 +3,14 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from spate.functions.times import time_literal
 from spate.operators.percentiles import rank_candidates, reaches_rank
-from spate.operators.ranking import first_per_key
-from spate.operators.skew import hot_keys
-from spate.operators.timeline import Timeline
-from spate.plans.features.readings import current_readings, with_rolling_stats
+from spate.operators.ranking import first_per_key, loads_affecting
+from spate.plans.features.readings import ROLLING_SPAN, station_timeline, usable_readings, with_rolling_stats
+from spate.workspace import materialize
 
 REPORTS_START = date(2024, 1, 1)
 
@@ -22,43 +21,43 @@ def daily_statistics() -> list[Column]:
     return [aggregate("water_level").alias(f"daily_{name}_level") for name, aggregate in aggregates.items()]
 
 
-def _newest_days(readings: DataFrame, since: date, limit: int, *aggregates: Column) -> DataFrame:
-    recent = readings.where(F.col("reading_datetime") >= time_literal(since))
-    days = recent.groupBy(F.to_date("reading_datetime").alias("reading_date"), "station_id").agg(*aggregates)
+def _newest_first(days: DataFrame, limit: int) -> DataFrame:
     order = F.desc("reading_date"), F.desc_nulls_last("daily_avg_level"), F.asc_nulls_last("station_id")
     return days.orderBy(*order).limit(limit)
 
 
+def _by_station_day(rows: DataFrame, since: date) -> GroupedData:
+    recent = rows.where(F.col("reading_datetime") >= time_literal(since))
+    return recent.groupBy(F.to_date("reading_datetime").alias("reading_date"), "station_id")
+
+
 def daily_levels(history: DataFrame, since: date = REPORTS_START, limit: int = 100) -> DataFrame:
     """Statistics of the newest station-days, the highest first within a day. Every loaded row counts."""
-    return _newest_days(history, since, limit, *daily_statistics())
+    return _newest_first(_by_station_day(history, since).agg(*daily_statistics()), limit)
+
+
+def station_days_rolling(history: DataFrame, since: date) -> DataFrame:
+    """Statistics of the current readings for every station-day from a date on, with the mean rolling level."""
+    in_reach = F.col("reading_datetime") >= time_literal(since) - F.lit(ROLLING_SPAN)
+    readings = with_rolling_stats(station_timeline(loads_affecting(history, in_reach))).rows
+    mean, *others = daily_statistics()
+    return _by_station_day(readings, since).agg(
+        mean, F.avg("rolling_avg_3h").alias("daily_avg_rolling_3h"), *others, F.count("*").alias("reading_count")
+    )
 
 
 def daily_levels_rolling(history: DataFrame, since: date = REPORTS_START, limit: int = 100) -> DataFrame:
-    """As `daily_levels` over the current readings, with each day's mean of the three-hour rolling level.
+    """The newest rows of `station_days_rolling`, the highest first within a day.
 
-    The ranking does not depend on the rolling level, so the days are chosen first and it is computed only for them
-    and the days before, where their windows begin.
+    Older dates cannot enter a report that newer ones fill. So the work starts from the date that leaves twice the
+    limit of loaded station-days, and goes back to ``since`` only if withdrawn readings leave too few of them.
     """
-    readings = current_readings(history)
-    chosen = _newest_days(readings, since, limit, *daily_statistics())
-    needed = chosen.select("station_id", "reading_date", F.explode(F.lit([0, 1])).alias("days_before"))
-    needed = needed.groupBy("station_id", F.date_sub("reading_date", "days_before").alias("day")).agg(
-        (F.min("days_before") == 0).alias("chosen")
-    )
-    # At most twice the limit of rows are broadcast.
-    nearby = readings.withColumn("day", F.to_date("reading_datetime")).join(F.broadcast(needed), ["station_id", "day"])
-    timeline = Timeline.of(nearby, "station_id", "reading_datetime", hot=hot_keys(history, "station_id"))
-    mean, *others = daily_statistics()
-    return _newest_days(
-        with_rolling_stats(timeline).rows.where("chosen"),
-        since,
-        limit,
-        mean,
-        F.avg("rolling_avg_3h").alias("daily_avg_rolling_3h"),
-        *others,
-        F.count("*").alias("reading_count"),
-    )
+    loaded = _by_station_day(usable_readings(history), since).count()
+    start = loaded.orderBy(F.desc("reading_date")).limit(2 * limit).agg(F.min("reading_date")).first()[0] or since
+    report = materialize(_newest_first(station_days_rolling(history, start), limit), "daily-levels")
+    if start > since and report.count() < limit:
+        report = station_days_rolling(history, since)
+    return _newest_first(report, limit)
 
 
 def hour_month_pattern(history: DataFrame) -> DataFrame:

@@ -15,6 +15,16 @@ SELECT count(DISTINCT station_type) AS unique_station_types,
 FROM stations
 """
 
+PARTITION_PROFILE = """
+SELECT 'historical_readings' AS table_name, station_id, year(reading_datetime)::INT AS year,
+       month(reading_datetime)::INT AS month, count(*) AS record_count,
+       min(reading_datetime) AS earliest_reading, max(reading_datetime) AS latest_reading
+FROM historical_readings
+GROUP BY ALL
+ORDER BY year DESC NULLS LAST, month DESC NULLS LAST, record_count DESC, station_id NULLS LAST
+LIMIT 50
+"""
+
 ORPHAN_KEYS = f"""
 SELECT table_name, missing_key, count(*) AS row_count, {_LOAD_SPAN}
 FROM (

@@ -8,7 +8,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from spate.functions.stats import maximum, moments, sample_std
+from spate.functions.stats import Maximum, Moments, sample_std
 from spate.operators.timeline import Timeline
 from tests.support.compare import assert_rows
 
@@ -49,7 +49,7 @@ def test_previous_position_and_running_total(spark, rows, hot):
 @HOT_KEYS
 @pytest.mark.parametrize("span", [timedelta(minutes=15), timedelta(hours=3)], ids=str)
 def test_trailing_summaries_include_both_ends_and_ties(spark, rows, hot, span):
-    result = timeline(spark, rows, hot).with_trailing(span, values=moments("value"), ids=maximum("id")).rows
+    result = timeline(spark, rows, hot).with_trailing(span, values=Moments("value"), ids=Maximum("id")).rows
     expected = []
     for key, time, number, _ in rows:
         window = [other for other in rows if other[0] == key and time - span <= other[1] <= time]
@@ -81,4 +81,4 @@ def test_rows_without_a_time_come_last(spark, hot):
 
 def test_a_span_must_be_whole_slices(spark, rows):
     with pytest.raises(ValueError, match="multiple"):
-        timeline(spark, rows, []).with_trailing(timedelta(minutes=20), values=moments("value"))
+        timeline(spark, rows, []).with_trailing(timedelta(minutes=20), values=Moments("value"))
