@@ -7,8 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from spate.operators.ranking import greatest_per_key
-
 
 class SchemaMismatch(ValueError):
     """Rows or a column do not fit the table that they are meant for."""
@@ -59,11 +57,11 @@ def merge_changes(
     precedence: Sequence[str],
     delete_when: Column | None = None,
 ) -> DataFrame:
-    """The source rows that change a target with one row per key, each with its ``_action``.
+    """The source rows that change a target, each with its ``_action``. Both sides have one row per key.
 
-    Of a key's source rows the one with the greatest ``precedence`` counts. It is ``inserted`` if the key is new, and
-    ``updated`` or, where ``delete_when`` is true of it, ``deleted`` if it is strictly ahead of the stored row.
-    Columns that only the target has are passed on from the stored row.
+    A row is ``inserted`` if its key is new. If its ``precedence`` is strictly ahead of the stored row's it is
+    ``updated`` or, where ``delete_when`` is true of it, ``deleted``. Columns that only the target has are passed on
+    from the stored row.
     """
     own_columns = [name for name in target.columns if name not in source.columns]
     stored = target.select(*keys, *own_columns, F.struct(*precedence).alias("_stored"))
@@ -71,5 +69,6 @@ def merge_changes(
     action = F.when(F.col("_stored").isNull(), F.when(~deletes, "inserted")).when(
         F.struct(*precedence) > F.col("_stored"), F.when(deletes, "deleted").otherwise("updated")
     )
-    matched = greatest_per_key(source, keys, precedence).join(stored, list(keys), "left")
+    # An outer join cannot broadcast its outer side, so a semi join first cuts the target down to the source's keys.
+    matched = source.join(stored.join(source, list(keys), "semi"), list(keys), "left")
     return matched.select(*source.columns, *own_columns, action.alias("_action")).dropna(subset="_action")

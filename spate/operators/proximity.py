@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from spate.functions import geo
 from spate.operators.components import connected_components, with_component
 from spate.operators.frames import stack
-from spate.operators.skew import lookup
+from spate.operators.skew import lookup, over_all_cores
 from spate.workspace import materialize
 
 SPOTS_PER_CUBE = 1024
@@ -41,7 +41,7 @@ def nearest_within(
 
     spots = _located(sites).groupBy("point").agg(F.min(site_id).alias("label"), F.count("*").alias("weight"))
     probes = _located(places).select(F.col("point").alias("probe")).distinct()
-    matches = _search(probes, spots, _reach(radius_km), spots_per_cube, undecided)
+    matches = _search(probes, materialize(spots, "spots"), _reach(radius_km), spots_per_cube, undecided)
 
     closeness = F.struct(F.rint(F.col("distance") / _TOLERANCE_KM), "label", "distance")
     answers = matches.groupBy("probe").agg(F.min(closeness).alias("nearest"), F.sum("weight").alias("weight"))
@@ -61,11 +61,8 @@ def linked_clusters(sites: DataFrame, radius_km: float, spots_per_cube: int = SP
     """
     reach = _reach(radius_km)
 
-    def node_of(point: str) -> Column:
-        return geo.cell_of(F.col(point), _linked_side(reach)).cast("string")
-
     def links(matches: DataFrame) -> DataFrame:
-        return matches.withColumn("node", node_of("probe")).where(F.col("node") < F.col("label"))
+        return matches.withColumn("node", F.col("probe.node")).where(F.col("node") < F.col("label"))
 
     def undecided(visits: DataFrame, depth: int) -> DataFrame:
         if depth == 0:
@@ -74,9 +71,11 @@ def linked_clusters(sites: DataFrame, radius_km: float, spots_per_cube: int = SP
         settled = links(visits).where(F.col("distance") <= reach).select("node", "label").distinct()
         return lookup(links(visits), settled, ["node", "label"], "anti")
 
-    placed = _located(sites).withColumn("label", node_of("point"))
-    spots = placed.select("point", "label", F.lit(1).alias("weight")).distinct()
-    matches = _search(spots.select(F.col("point").alias("probe")), spots, reach, spots_per_cube, undecided)
+    point = F.col("point")
+    placed = _located(sites).withColumn("label", geo.cell_of(point, _linked_side(reach)).cast("string"))
+    spots = materialize(placed.select(point, "label", F.lit(1).alias("weight")).distinct(), "spots")
+    probes = spots.select(point.withField("node", F.col("label")).alias("probe"))
+    matches = _search(probes, spots, reach, spots_per_cube, undecided)
     components = connected_components(links(matches).select("node", "label"))
     return with_component(placed, "label", components, "cluster").select(*sites.columns, "cluster")
 
@@ -138,7 +137,8 @@ def _search(
         side /= _CUTS_PER_AXIS
         spots = lookup(spots.withColumn("parent", F.col("cube")), deeper.select("parent").distinct(), "parent", "semi")
         spots = materialize(spots.withColumn("cube", geo.cell_of(F.col("point"), side)), "spots")
-        visits = deeper.join(_describe_cubes(spots, "parent", "cube"), "parent")
+        parts = materialize(_describe_cubes(spots, "parent", "cube"), "cubes")
+        visits = over_all_cores(deeper, "probe").join(parts, "parent")
     return stack(matches)
 
 
@@ -180,7 +180,8 @@ def _measure(visits: DataFrame, reach: float) -> DataFrame:
 
 
 def _compare(visits: DataFrame, spots: DataFrame, reach: float) -> DataFrame:
-    pairs = lookup(visits, spots, "cube").select(
+    """The spots are stored, so Spark knows whether they fit a broadcast, and otherwise splits a much-visited cube."""
+    pairs = over_all_cores(visits, "probe").join(spots, "cube").select(
         "probe",
         "label",
         geo.chord(F.col("probe"), F.col("point")).alias("distance"),

@@ -50,3 +50,10 @@ def spread(scan: DataFrame) -> DataFrame:
     """Deal the rows of a scan out to all cores if it has too few splits to occupy them; large scans are untouched."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
+def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows ahead of a step that multiplies them. Adaptive execution sees few bytes and would use one task."""
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
+    return rows.repartition(tasks, *keys)

@@ -10,6 +10,7 @@ from spate.functions.times import HOUR, slot_start
 from spate.operators.ranking import latest_loads
 from spate.operators.skew import lookup
 from spate.plans.features.readings import HIGH_PERCENT, current_readings, hourly_levels, station_timeline
+from spate.workspace import materialize
 
 _HOURS_PER_BLOCK = 24
 
@@ -76,18 +77,20 @@ def river_lag_correlation(history: DataFrame, stations: DataFrame, max_lag: int
     day, with margins for the lags, so each hour of another station finds all its partners with a single lookup.
     """
     hour = F.col("hour")
-    series = hourly_levels(current_readings(history)).select("station_id", "hour", "level")
-    observed = series.groupBy("station_id").agg(F.count("level").alias("hours")).join(station_rivers(stations), "station_id")
+    series = materialize(hourly_levels(current_readings(history)).drop("reading_count"), "hourly-levels")
+    observed = series.groupBy("station_id").agg(F.count("*").alias("hours"))
+    observed = observed.join(station_rivers(stations), "station_id")
     bases = observed.groupBy("river_name").agg(
         F.min_by("station_id", F.struct(-F.col("hours"), "station_id")).alias("base_station_id"),
         F.count("*").alias("stations"),
     )
     roles = lookup(observed, bases.where(F.col("stations") > 1), "river_name")
-    series = lookup(series, roles.select("station_id", "river_name", "base_station_id"), "station_id")
+    roles = materialize(roles.select("station_id", "river_name", "base_station_id"), "roles")
+    series = series.join(roles, "station_id")
     is_base = F.col("station_id") == F.col("base_station_id")
 
     offset = (hour - F.col("block") * _HOURS_PER_BLOCK).cast("int")
-    reached_blocks = F.sequence(F.floor((hour - max_lag) / _HOURS_PER_BLOCK), F.floor((hour + max_lag) / _HOURS_PER_BLOCK))
+    reached_blocks = F.sequence(*[F.floor((hour + margin) / _HOURS_PER_BLOCK) for margin in (-max_lag, max_lag)])
     by_offset = F.map_from_entries(F.collect_list(F.struct(offset, "level")))
     offsets = F.sequence(F.lit(-max_lag), F.lit(_HOURS_PER_BLOCK + max_lag - 1))
     packed = (

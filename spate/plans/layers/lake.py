@@ -1,4 +1,4 @@
-"""One restartable run from the message topics through bronze and silver to gold."""
+"""One restartable run from the message topics through bronze and silver to gold and the tables of the reports."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spate.operators.frames import stack
-from spate.plans.layers import gold
+from spate.plans.layers import gold, serving
 from spate.plans.layers.silver import SilverTable
 from spate.session import side_by_side
 from spate.sources.dated import on_dates
-from spate.sources.topics import TOPICS, Broker
+from spate.sources.topics import STATIONS, TOPICS, Broker
 from spate.streaming import bronze
 
-LAYERS = ("bronze", "silver", "gold")
+LAYERS = ("bronze", "silver", "gold", "tables")
 
 
 @dataclass(frozen=True)
@@ -26,7 +26,7 @@ class Lake:
     file_format: str = "parquet"
 
     def run(self, broker: Broker | None, dates: Sequence[str] | None = None, layers: Sequence[str] = LAYERS) -> None:
-        """Land the waiting messages, then rebuild silver and gold for some landing dates or for all.
+        """Land the waiting messages, then rebuild the later layers for some landing dates or for all.
 
         Every layer reads only what the one before has stored, and repeating a layer changes no row. A run that was
         stopped is therefore resumed by running it again, either whole or with just the missing ``layers``.
@@ -34,16 +34,29 @@ class Lake:
         if unknown := sorted(set(layers) - set(LAYERS)):
             raise ValueError(f"Unknown layers {unknown}; choose from {LAYERS}.")
         if "bronze" in layers:
-            bronze.ingest(self.spark, broker, f"{self.root}/bronze", f"{self.root}/checkpoints")
+            if broker is None:
+                raise ValueError("The bronze layer needs a broker to read from.")
+            self.ingest(broker)
 
         def refine(topic: str) -> None:
             if "silver" in layers:
                 self.silver(topic).load(self.bronze([topic]), dates)
             if "gold" in layers:
                 gold.promote(self.silver(topic), dates)
+            if "tables" in layers:
+                serving.store_loads(self._serving_items(topic, dates), topic, self.data_dir)
 
         side_by_side(self.spark, refine, TOPICS)
 
+    def ingest(self, broker: Broker, every: str | None = None) -> None:
+        """Land the messages of all topics: those that are waiting, or new ones at an interval until stopped."""
+        bronze.ingest(self.spark, broker, f"{self.root}/bronze", f"{self.root}/checkpoints", every=every)
+
+    @property
+    def data_dir(self) -> str:
+        """The data folder on which reports, charts and models run."""
+        return f"{self.root}/tables"
+
     def bronze(self, topics: Sequence[str] = TOPICS) -> DataFrame:
         """The landed records of some topics."""
         return bronze.read(self.spark, f"{self.root}/bronze", topics)
@@ -75,3 +88,9 @@ class Lake:
         counted = ("bronze_rows", "unreadable_records", "silver_rows", "gold_rows")
         counts = [F.count_if(F.col("layer") == layer).alias(layer) for layer in counted]
         return stack(parts).groupBy("topic").agg(*counts, F.count_distinct("id").alias("distinct_ids"))
+
+    def _serving_items(self, topic: str, dates: Sequence[str] | None) -> DataFrame:
+        """Silver has every field that the reports need except a station's type, so only stations are parsed again."""
+        if topic == STATIONS:
+            return serving.polled_items(on_dates(self.bronze([topic]), dates), topic)
+        return self.silver(topic).read(dates)

@@ -7,9 +7,10 @@ from spate.operators.frames import stack
 from spate.plans.layers import gold, landed, recovery, serving
 from spate.plans.layers.lake import Lake
 from spate.plans.layers.silver import SilverTable, flatten_flood_area
+from spate.plans.quality.tables import freshness
 from spate.session import side_by_side
 from spate.sources import topics
-from spate.sources.tables import read_table
+from spate.sources.tables import read_serving_tables, read_table
 from spate.workspace import new_folder
 
 
@@ -31,7 +32,7 @@ def topics_to_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
     broker = topics.FolderBroker(f"{root}/topics")
     broker.publish(read_table(spark, data_dir, "topic_messages"))
     lake = Lake(spark, root)
-    lake.run(broker)
+    lake.run(broker, layers=["bronze", "silver", "gold"])
     return lake.reconcile()
 
 
@@ -117,3 +118,14 @@ def serving_flood_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
 def serving_flood_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest state of each flood area."""
     return _serving(spark, data_dir, topics.FLOOD_AREAS)
+
+
+def report_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the five tables that the reports read from the bronze records, and return their sizes and load times."""
+    records, loaded = read_table(spark, data_dir, "bronze_records"), new_folder(spark, "tables")
+
+    def load(topic: str) -> None:
+        serving.store_loads(serving.polled_items(records, topic), topic, loaded)
+
+    side_by_side(spark, load, topics.TOPICS)
+    return freshness(read_serving_tables(spark, loaded))

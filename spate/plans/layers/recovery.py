@@ -3,6 +3,8 @@
 Such a file is a bronze file of JSON lines behind a header of arbitrary bytes.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,22 +13,21 @@ from spate.functions.text import decode_utf8
 from spate.functions.times import parse_iso_time
 from spate.operators.frames import stack
 from spate.plans.layers import responses
+from spate.plans.layers.silver import ITEMS, NOT_AN_OBJECT, PART, SilverTable, items_and_rejects
 from spate.session import side_by_side
 from spate.sources.dated import replace_dates
 from spate.sources.topics import TOPICS
-from spate.workspace import cached
 
 # How every line of a bronze file starts.
 RECORD_MARKER = '{"data":'
 
 UNKNOWN_TOPICS = "unknown-topics"
-UNREADABLE = "unreadable"
 
 _ORIGIN = ("file_path", "line_no", "topic", "date_str", "kafka_timestamp")
 
 
 def recover_lines(objects: DataFrame) -> DataFrame:
-    """One row per line from the marker on: its ``line_no``, its ``line`` text and, if it is a record, its ``data``.
+    """One row per non-empty line from the marker on: its ``line_no``, and its record's ``data`` or else the ``line``.
 
     A file without the marker gives one row with a null ``line_no``.
     """
@@ -37,6 +38,7 @@ def recover_lines(objects: DataFrame) -> DataFrame:
         "file_path", "topic", "date_str", F.posexplode_outer(F.split(text, "\n")).alias("position", "line")
     )
     record = F.col("record")
+    lines = lines.where(~F.col("line").eqNullSafe(""))
     return lines.withColumn("record", _whole_record(F.col("line"))).select(
         "file_path",
         (F.col("position") + 1).alias("line_no"),
@@ -55,37 +57,28 @@ def _whole_record(line: Column) -> Column:
     return F.transform(F.array(values), lambda parsed: F.when(F.array_size(parsed) == 2, parsed[0]))[0]
 
 
-def unreadable_lines(lines: DataFrame) -> DataFrame:
-    """The files and the non-empty lines that gave no items, each with its ``reason`` and ``offending_text``."""
-    reason = (
-        F.when(F.col("line_no").isNull(), "no_marker").when(F.col("data").isNull(), "bad_line").otherwise(F.col("fault"))
+def recover_items(objects: DataFrame, fields: Mapping[str, responses.Field]) -> DataFrame:
+    """The items and rejects in stored files. Files without the marker and broken lines are rejects too."""
+    lines = recover_lines(objects)
+    fault = F.when(F.col("line_no").isNull(), "no_marker").when(F.col("data").isNull(), "bad_line")
+    parsed = responses.with_items(lines, fields).withColumns(
+        {"fault": fault.otherwise(F.col("fault")), "data": F.coalesce("line", "data")}
     )
-    parsed = responses.with_items(lines.where(~F.col("line").eqNullSafe("")), {"id": responses.ITEM_ID})
-    offending_text = F.coalesce("line", "data").alias("offending_text")
-    return parsed.where(F.col("items").isNull()).select(*_ORIGIN, reason.alias("reason"), offending_text)
+    return items_and_rejects(parsed, fields, *_ORIGIN)
 
 
 def recover_to_silver(objects: DataFrame, root: str) -> DataFrame:
-    """Write each topic's recovered items with its silver fields under ``root``, and return where each came from.
+    """Write each topic's recovered items to a silver table under ``root``, and return where each element came from.
 
-    The tables are partitioned by date, and a rerun replaces the dates of its own files. Items of other topics keep
-    only their id, in ``unknown-topics``. What could not be read is reported in ``unreadable``.
+    These tables also name each row's file and line, so ``root`` must not be that of a running lake. A rerun replaces
+    the dates of its own files. Items of other topics go to the table ``unknown-topics``.
     """
-    spark = objects.sparkSession
+    table_name = F.when(F.col("topic").isin(*TOPICS), F.col("topic")).otherwise(UNKNOWN_TOPICS)
 
     def store(name: str) -> DataFrame:
-        if name == UNREADABLE:
-            own, rows = F.lit(True), unreadable_lines(lines)
-        else:
-            own = F.when(F.col("topic").isin(*TOPICS), F.col("topic")).otherwise(UNKNOWN_TOPICS) == name
-            fields = responses.FIELDS_BY_TOPIC.get(name, {"id": responses.ITEM_ID})
-            elements = responses.explode_items(responses.with_items(lines.where(own), fields), *_ORIGIN)
-            rows = elements.select(*_ORIGIN, "item_no", *responses.item_columns(fields))
-        replace_dates(rows, f"{root}/{name}", objects.where(own))
-        return spark.read.schema(rows.schema).parquet(f"{root}/{name}")
-
-    with cached(recover_lines(objects)) as lines:
-        *tables, _ = side_by_side(spark, store, [*TOPICS, UNKNOWN_TOPICS, UNREADABLE])
-    return stack(
-        table.select("file_path", "line_no", "item_no", "topic", "date_str", "kafka_timestamp", "id") for table in tables
-    )
+        silver, own = SilverTable(objects.sparkSession, root, name), objects.where(table_name == name)
+        replace_dates(silver.table, recover_items(own, silver.fields), own, dates=None)
+        elements = silver.table.read().where((F.col(PART) == ITEMS) | (F.col("reason") == NOT_AN_OBJECT))
+        return elements.select("file_path", "line_no", "item_no", "topic", "date_str", "kafka_timestamp", "id")
+
+    return stack(side_by_side(objects.sparkSession, store, [*TOPICS, UNKNOWN_TOPICS]))

@@ -30,6 +30,10 @@ class Field:
         """The field as parsed."""
         return item[self.key]
 
+    def is_present(self, item: Column) -> Column:
+        """Whether a `typed` field exists and is not JSON null."""
+        return json_values.is_present(self.raw(item))
+
     def of(self, item: Column) -> Column:
         """The field as a typed column."""
         return self.convert(self.raw(item)) if self.convert else self.raw(item)
@@ -170,6 +174,6 @@ def unwrap(parsed: DataFrame, fields: Mapping[str, Field], *keep: str) -> DataFr
 
 
 def topic_items(records: DataFrame, topic: str, fields: Mapping[str, Field] | None = None) -> DataFrame:
-    """The items of one topic's bronze records, with the ``kafka_timestamp`` of the poll that brought them."""
+    """The items of one topic's bronze records, with the date and time of the poll that brought them."""
     fields = fields or FIELDS_BY_TOPIC[topic]
-    return unwrap(with_items(records.where(F.col("topic") == topic), fields), fields, "kafka_timestamp")
+    return unwrap(with_items(records.where(F.col("topic") == topic), fields), fields, "date_str", "kafka_timestamp")

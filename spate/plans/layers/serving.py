@@ -1,10 +1,12 @@
-"""Serving rows: each id's latest snapshot, typed and under the names that the reports use.
+"""Polled items as serving rows: typed, cleaned and under the names that the reports use.
 
-The feed sends whole snapshots again at every poll. A serving row comes wholly from the newest one, so a field that
-has since gone missing is null and is not filled from older polls.
+The feed sends whole snapshots again at every poll. `store_loads` keeps every poll's rows in the tables that the
+reports read. `refresh` keeps each id's newest row, whole: a field that has since gone missing is null and is not
+filled from older polls.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,103 +14,133 @@ from pyspark.sql import functions as F
 from spate.functions.text import last_segment, non_empty, station_of_measure, title_case
 from spate.functions.times import calendar_parts, hours_between, parse_iso_time
 from spate.operators.ranking import LOAD_TIME, greatest_per_key
-from spate.plans.layers.responses import AREA_FIELDS, STATION_FIELDS, WARNING_FIELDS, Field, topic_items
+from spate.plans.layers import responses
 from spate.sources import topics
+from spate.sources.dated import DATE_COLUMN
+from spate.sources.tables import table_path
 from spate.sources.versioned import VersionedTable
 
+_WARNING_TIMES = ("time_raised", "time_severity_changed", "time_message_changed")
 
-def reading_snapshots(records: DataFrame, topic: str) -> DataFrame:
-    """Every polled reading of a topic that has an id, in the columns of the stored reading tables."""
-    items = topic_items(records, topic).where(F.col("id").isNotNull())
-    return items.select(
-        F.col("id").alias("reading_id"),
-        station_of_measure(F.col("measure")).alias("station_id"),
-        "measure",
-        parse_iso_time(F.col("date_time")).alias("reading_datetime"),
-        F.col("value").alias("water_level"),
-        F.col("kafka_timestamp").alias(LOAD_TIME),
-    )
 
+def warning_duration_hours() -> Column:
+    """The hours from a warning's last change of severity to its last change of message; negative if reversed."""
+    return hours_between(F.col("time_severity_changed"), F.col("time_message_changed")).alias("warning_duration_hours")
 
-def readings(records: DataFrame, topic: str) -> DataFrame:
-    """One row per reading of a topic, with its station and the hour, month and year in which it was taken."""
+
+def reading_calendar() -> list[Column]:
+    """The ``hour``, ``month`` and ``year`` in which a reading was taken."""
     parts = calendar_parts(F.col("reading_datetime"))
-    return _latest(reading_snapshots(records, topic).drop("measure")).select(
-        "reading_id",
-        "station_id",
-        "reading_datetime",
-        "water_level",
-        *[parts[name].alias(name) for name in ("hour", "month", "year")],
-        LOAD_TIME,
-    )
-
-
-def stations(records: DataFrame) -> DataFrame:
-    """One row per station, with its type taken from the end of the type's URL."""
-    fields = {**_only(STATION_FIELDS, "label", "river_name", "town", "lat", "long"), "type": Field("type")}
-    snapshots = topic_items(records, topics.STATIONS, fields).select(
-        _short_id().alias("station_id"),
-        title_case(F.col("label")).alias("station_name"),
-        last_segment(F.col("type")).alias("station_type"),
-        title_case(F.col("river_name")).alias("river_name"),
-        title_case(F.col("town")).alias("town"),
-        F.col("lat").alias("latitude"),
-        F.col("long").alias("longitude"),
-        F.col("kafka_timestamp").alias(LOAD_TIME),
-    )
-    return _latest(snapshots)
-
-
-def flood_areas(records: DataFrame) -> DataFrame:
-    """One row per flood area."""
-    names = ("label", "county", "river_or_sea")
-    snapshots = topic_items(records, topics.FLOOD_AREAS, _only(AREA_FIELDS, *names, "lat", "long")).select(
-        _short_id().alias("area_id"),
-        *[title_case(F.col(name)).alias(name) for name in names],
-        F.col("lat").alias("latitude"),
-        F.col("long").alias("longitude"),
-        F.col("kafka_timestamp").alias(LOAD_TIME),
-    )
-    return _latest(snapshots)
-
-
-def flood_warnings(records: DataFrame) -> DataFrame:
-    """One row per warning, with its area's county and the hours from its last change of severity to its message."""
-    times = ("time_raised", "time_severity_changed", "time_message_changed")
-    fields = _only(WARNING_FIELDS, "flood_area_id", "ea_area_name", "flood_area", "severity", "severity_level", *times)
-    raised, severity_changed, message_changed = (parse_iso_time(F.col(name)) for name in times)
-    snapshots = topic_items(records, topics.FLOOD_WARNINGS, fields).select(
-        _short_id().alias("warning_id"),
-        F.trim("flood_area_id").alias("flood_area_id"),
-        F.trim("ea_area_name").alias("area_name"),
-        F.trim("flood_area.county").alias("county"),
-        F.trim("severity").alias("severity"),
-        "severity_level",
-        raised.alias("time_raised"),
-        hours_between(severity_changed, message_changed).alias("warning_duration_hours"),
-        F.col("kafka_timestamp").alias(LOAD_TIME),
-    )
-    return _latest(snapshots)
+    return [parts[name].alias(name) for name in ("hour", "month", "year")]
 
 
-def refresh(records: DataFrame, root: str, topic: str, file_format: str = "parquet") -> VersionedTable:
-    """Rebuild one topic's serving table under a lake's root folder from bronze records, in one commit."""
-    snapshots = {topics.STATIONS: stations, topics.FLOOD_AREAS: flood_areas, topics.FLOOD_WARNINGS: flood_warnings}
-    rows = readings(records, topic) if topic in topics.READING_TOPICS else snapshots[topic](records)
-    table = VersionedTable(records.sparkSession, f"{root}/serving/{topic}", file_format)
-    table.overwrite(rows)
-    return table
+def _short_id() -> Column:
+    return non_empty(F.trim(last_segment(F.col("id"))))
 
 
-def _only(fields: Mapping[str, Field], *names: str) -> dict[str, Field]:
-    """The id and the named fields, so that the parser skips all others."""
-    return {name: fields[name] for name in ("id", *names)}
+def _reading() -> dict[str, Column]:
+    return {
+        "reading_id": F.col("id"),
+        "station_id": station_of_measure(F.col("measure")),
+        "measure": F.col("measure"),
+        "reading_datetime": parse_iso_time(F.col("date_time")),
+        "water_level": F.col("value"),
+    }
 
 
-def _short_id() -> Column:
-    return non_empty(F.trim(last_segment(F.col("id"))))
+def _station() -> dict[str, Column]:
+    return {
+        "station_id": _short_id(),
+        "station_name": title_case(F.col("label")),
+        "station_type": last_segment(F.col("type")),
+        "river_name": title_case(F.col("river_name")),
+        "town": title_case(F.col("town")),
+        "latitude": F.col("lat"),
+        "longitude": F.col("long"),
+    }
+
+
+def _area() -> dict[str, Column]:
+    names = {name: title_case(F.col(name)) for name in ("label", "county", "river_or_sea")}
+    return {"area_id": _short_id(), **names, "latitude": F.col("lat"), "longitude": F.col("long")}
+
+
+def _warning() -> dict[str, Column]:
+    return {
+        "warning_id": _short_id(),
+        "flood_area_id": F.trim("flood_area_id"),
+        "area_name": F.trim("ea_area_name"),
+        "county": F.trim("flood_area.county"),
+        "description": F.trim("description"),
+        "is_tidal": F.col("is_tidal"),
+        "message": F.trim("message"),
+        "severity": F.trim("severity"),
+        "severity_level": F.col("severity_level"),
+        **{name: parse_iso_time(F.col(name)) for name in _WARNING_TIMES},
+    }
+
+
+def _current_reading() -> list[Column | str]:
+    return ["reading_id", "station_id", "reading_datetime", "water_level", *reading_calendar(), LOAD_TIME]
+
+
+def _current_warning() -> list[Column | str]:
+    kept = ["warning_id", "flood_area_id", "area_name", "county", "severity", "severity_level", "time_raised"]
+    return [*kept, warning_duration_hours(), LOAD_TIME]
+
+
+@dataclass(frozen=True)
+class ServingLayout:
+    """A topic's table, the item fields to parse, its columns with the id first, and those of its current state."""
+
+    table: str
+    fields: Mapping[str, responses.Field]
+    columns: Callable[[], dict[str, Column]]
+    current: Callable[[], list[Column | str]] | None = None
+
+
+LAYOUTS = {
+    topics.FLOOD_WARNINGS: ServingLayout("flood_warnings", responses.WARNING_FIELDS, _warning, _current_warning),
+    topics.FLOOD_AREAS: ServingLayout("flood_areas", responses.AREA_FIELDS, _area),
+    topics.WATER_LEVELS: ServingLayout("water_levels", responses.READING_FIELDS, _reading, _current_reading),
+    topics.STATIONS: ServingLayout("stations", {**responses.STATION_FIELDS, "type": responses.Field("type")}, _station),
+    topics.HISTORICAL_READINGS: ServingLayout(
+        "historical_readings", responses.READING_FIELDS, _reading, _current_reading
+    ),
+}
+
+
+def polled_items(records: DataFrame, topic: str) -> DataFrame:
+    """The items of a topic's bronze records with all fields that its serving rows need."""
+    return responses.topic_items(records, topic, LAYOUTS[topic].fields)
+
+
+def snapshots(items: DataFrame, topic: str, *keep: str) -> DataFrame:
+    """Every item that has an id, in the columns of the topic's table."""
+    columns = [column.alias(name) for name, column in LAYOUTS[topic].columns().items()]
+    rows = items.select(*columns, F.col("kafka_timestamp").alias(LOAD_TIME), *keep)
+    return rows.where(F.col(rows.columns[0]).isNotNull())
+
+
+def current_rows(records: DataFrame, topic: str) -> DataFrame:
+    """One row per id in a topic's bronze records, from the newest poll."""
+    rows, current = snapshots(polled_items(records, topic), topic), LAYOUTS[topic].current
+    return greatest_per_key(rows.select(*current()) if current else rows, rows.columns[:1], [LOAD_TIME])
+
+
+def refresh(records: DataFrame, root: str, topic: str, file_format: str = "parquet") -> VersionedTable:
+    """Rebuild the table of a topic's `current_rows` under a lake's root folder, in one commit."""
+    table = VersionedTable(records.sparkSession, f"{root}/serving/{topic}", file_format)
+    table.overwrite(current_rows(records, topic))
+    return table
+
 
+def store_loads(items: DataFrame, topic: str, data_dir: str) -> None:
+    """Store one row per id and poll in a data folder's table, replacing the landing dates that the items have.
 
-def _latest(snapshots: DataFrame) -> DataFrame:
-    key = snapshots.columns[0]
-    return greatest_per_key(snapshots.where(F.col(key).isNotNull()), [key], [LOAD_TIME])
+    The table is plain Parquet for any engine to read. Its files are sorted by load time, by which reports skip data.
+    """
+    rows = snapshots(items, topic, DATE_COLUMN)
+    loads = greatest_per_key(rows, [rows.columns[0], LOAD_TIME, DATE_COLUMN], [])
+    writer = loads.sortWithinPartitions(DATE_COLUMN, LOAD_TIME).write.option("partitionOverwriteMode", "dynamic")
+    writer.mode("overwrite").partitionBy(DATE_COLUMN).parquet(table_path(data_dir, LAYOUTS[topic].table))

@@ -1,92 +1,77 @@
-"""The silver layer: one typed row per item of every bronze record, partitioned by landing date."""
+"""The silver layer: one typed row per item of every bronze record, partitioned by landing date.
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import cache
+A topic's table has two parts, ``items`` and ``rejects``. Both are written by the same pass over the records, so each
+response is parsed once, nothing is shuffled or cached, and a date's items and rejects always commit together.
+"""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from spate.functions.json_values import is_present
-from spate.operators.frames import stack
 from spate.plans.layers import responses
-from spate.session import side_by_side
-from spate.sources.dated import on_dates, replace_dates
-from spate.sources.tables import SCHEMAS
-from spate.sources.topics import READING_TOPICS
-from spate.workspace import cached
-
-REJECTS_SCHEMA = "date_str string, kafka_timestamp timestamp_ntz, item_no int, reason string, offending_text string"
-
-_RECORD_COLUMNS = ("date_str", "kafka_timestamp")
+from spate.sources.dated import DATE_COLUMN, on_dates, replace_dates
+from spate.sources.versioned import Commit, VersionedTable
+
+PART, ITEMS, REJECTS = "part", "items", "rejects"
+NOT_AN_OBJECT = "not_an_object"
+
+_RECORD_COLUMNS = (DATE_COLUMN, "kafka_timestamp")
+
+
+def items_and_rejects(parsed: DataFrame, fields: Mapping[str, responses.Field], *keep: str) -> DataFrame:
+    """The typed items of parsed records and what could not be read of them, told apart by ``part``.
+
+    A reject has a ``reason`` and the ``offending_text``. It is a whole record, with a null ``item_no``, an element
+    that is no object, or a reading whose value is not a number. Such a reading is also an item, without its value.
+    """
+    item, reason = F.col("item"), F.col("reason")
+    faulty_text = F.when(F.col("fault").isNotNull(), F.col("data")).alias("data")
+    elements = parsed.select(*keep, "fault", faulty_text, "items").select(
+        *keep, "fault", "data", F.posexplode_outer("items").alias("position", "item")
+    )
+    typed = elements.select("*", *responses.item_columns(fields))
+    fault = F.when(F.col("position").isNull(), F.col("fault")).when(item.isNull(), NOT_AN_OBJECT)
+    if "value" in fields:
+        fault = fault.when(F.col("value").isNull() & fields["value"].is_present(item), "bad_value")
+
+    parts = F.when(item.isNotNull(), F.when(reason.isNull(), F.lit([ITEMS])).otherwise(F.lit([ITEMS, REJECTS])))
+    parts = parts.when(reason.isNotNull(), F.lit([REJECTS]))
+    return typed.withColumn("reason", fault).select(
+        F.explode(parts).alias(PART),
+        *keep,
+        (F.col("position") + 1).alias("item_no"),
+        *fields,
+        reason,
+        F.when(reason.isNotNull(), F.coalesce("data", F.to_json(item))).alias("offending_text"),
+    )
 
 
-@dataclass(frozen=True)
 class SilverTable:
-    """One topic's silver table under a lake's root folder, and beside it the report of what could not be read."""
+    """One topic's silver table under a lake's root folder. Items of an unknown topic keep only their id."""
 
-    spark: SparkSession
-    root: str
-    topic: str
-    file_format: str = "parquet"
+    def __init__(self, spark: SparkSession, root: str, topic: str, file_format: str = "parquet"):
+        self.spark, self.root, self.topic, self.file_format = spark, root, topic, file_format
+        self.fields = responses.FIELDS_BY_TOPIC.get(topic, {"id": responses.ITEM_ID})
+        self.table = VersionedTable(spark, f"{root}/silver/{topic}", file_format, [PART, DATE_COLUMN])
 
-    def load(self, records: DataFrame, dates: Sequence[str] | None = None) -> None:
+    def load(self, records: DataFrame, dates: Sequence[str] | None = None) -> Commit:
         """Unwrap the topic's bronze records of some dates, or of all, and replace those dates in the table.
 
-        Each response is parsed once and nothing is shuffled. Unreadable records and readings whose value is not a
-        number are reported in `rejects` and do not stop the job.
+        What cannot be read is reported in `rejects` and does not stop the job.
         """
-        fields = responses.FIELDS_BY_TOPIC[self.topic]
         records = on_dates(records.where(F.col("topic") == self.topic), dates)
-        faulty_text = F.when(F.col("fault").isNotNull(), F.col("data")).alias("offending_text")
-        lean = responses.with_items(records, fields).select(*_RECORD_COLUMNS, "items", "fault", faulty_text)
-        with cached(lean) as parsed:
-            outputs = {"silver": responses.unwrap(parsed, fields, *_RECORD_COLUMNS), "rejects": self._faults(parsed)}
-
-            def store(layer: str) -> None:
-                replace_dates(outputs[layer], self._path(layer), records, dates, file_format=self.file_format)
-
-            side_by_side(self.spark, store, outputs)
+        rows = items_and_rejects(responses.with_items(records, self.fields), self.fields, *_RECORD_COLUMNS)
+        return replace_dates(self.table, rows, records, dates)
 
     def read(self, dates: Sequence[str] | None = None) -> DataFrame:
-        """The stored rows of some dates, or of all."""
-        return self._read("silver", _silver_schema(self.topic), dates)
+        """The stored items of some dates, or of all."""
+        return self.part(ITEMS, dates).select(*_RECORD_COLUMNS, *self.fields)
 
     def rejects(self, dates: Sequence[str] | None = None) -> DataFrame:
-        """What `load` set aside: whole records, with a null ``item_no``, and values that are not numbers."""
-        return self._read("rejects", StructType.fromDDL(REJECTS_SCHEMA), dates)
-
-    def _path(self, layer: str) -> str:
-        return f"{self.root}/{layer}/{self.topic}"
-
-    def _read(self, layer: str, schema: StructType, dates: Sequence[str] | None) -> DataFrame:
-        stored = self.spark.read.format(self.file_format).schema(schema).load(self._path(layer))
-        return on_dates(stored, dates).select(*schema.names)
-
-    def _faults(self, parsed: DataFrame) -> DataFrame:
-        records = parsed.where(F.col("fault").isNotNull()).select(
-            *_RECORD_COLUMNS, F.lit(None).cast("int").alias("item_no"), F.col("fault").alias("reason"), "offending_text"
-        )
-        if self.topic not in READING_TOPICS:
-            return records
-        value, item = responses.READING_FIELDS["value"], F.col("item")
-        values = (
-            responses.explode_items(parsed, *_RECORD_COLUMNS)
-            .where(is_present(value.raw(item)) & value.of(item).isNull())
-            .withColumns({"reason": F.lit("bad_value"), "offending_text": F.to_json(item)})
-        )
-        return stack([records, values.drop("item")])
-
-
-@cache
-def _silver_schema(topic: str) -> StructType:
-    fields = responses.FIELDS_BY_TOPIC[topic]
-    no_records = SparkSession.active().createDataFrame([], SCHEMAS["bronze_records"])
-    return responses.unwrap(responses.with_items(no_records, fields), fields, *_RECORD_COLUMNS).schema
-
-
-def flatten_flood_area(warnings: DataFrame) -> DataFrame:
-    """Silver warnings with the fields of the nested ``flood_area`` as ``area_`` columns."""
-    names = warnings.schema["flood_area"].dataType.names
-    return warnings.withColumns({f"area_{name}": F.col("flood_area")[name] for name in names}).drop("flood_area")
+        """What `load` set aside on some dates, or on all."""
+        return self.part(REJECTS, dates).select(*_RECORD_COLUMNS, "item_no", "reason", "offending_text")
+
+    def part(self, name: str, dates: Sequence[str] | None = None) -> DataFrame:
+        """The items or the rejects with every stored column."""
+        return on_dates(self.table.read(), dates).where(F.col(PART) == name)

@@ -11,8 +11,7 @@ from spate.functions import json_values
 from spate.functions.times import time_literal
 from spate.operators.frames import stack
 from spate.operators.ranking import LOAD_TIME
-from spate.plans.layers import responses
-from spate.plans.layers.serving import reading_snapshots
+from spate.plans.layers import responses, serving
 from spate.sources import topics
 from spate.sources.versioned import Commit, VersionedTable
 from spate.workspace import cached
@@ -43,7 +42,8 @@ def drop_readings_before(table: VersionedTable, first_kept: date) -> Commit:
 
 def merge_polled_history(table: VersionedTable, records: DataFrame) -> Commit:
     """Merge the station histories in bronze records into a table with one row per reading; later polls win."""
-    return table.merge(reading_snapshots(records, topics.HISTORICAL_READINGS), ["reading_id"], [LOAD_TIME])
+    polled = serving.polled_items(records, topics.HISTORICAL_READINGS)
+    return table.merge(serving.snapshots(polled, topics.HISTORICAL_READINGS), ["reading_id"], [LOAD_TIME])
 
 
 def append_fitting_responses(
@@ -60,7 +60,7 @@ def append_fitting_responses(
 
     def misfit(item: Column) -> Column:
         wrong_types = [
-            F.when(json_values.is_present(field.raw(item)) & field.of(item).isNull(), f"wrong_type:{name}")
+            F.when(field.is_present(item) & field.of(item).isNull(), f"wrong_type:{name}")
             for name, field in fields.items()
             if field.convert
         ]

@@ -1,17 +1,12 @@
 """Reports on flood risk, from the feature table and from the warnings."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spate.functions.times import hours_between
 from spate.operators.frames import stack
 from spate.operators.ranking import latest_loads
 from spate.plans.features.readings import STATION_ATTRIBUTES
-
-
-def warning_duration_hours() -> Column:
-    """The hours from a warning's last change of severity to its last change of message; negative if reversed."""
-    return hours_between(F.col("time_severity_changed"), F.col("time_message_changed"))
+from spate.plans.layers.serving import warning_duration_hours
 
 
 def warning_severity(warnings: DataFrame) -> DataFrame:

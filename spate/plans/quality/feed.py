@@ -6,11 +6,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spate.functions.json_values import is_present
 from spate.functions.times import parse_iso_time, seconds_between, slot_of
 from spate.plans.layers.responses import ITEM_ID, READING_FIELDS, with_items
-from spate.sources.dated import on_dates, replace_dates
+from spate.sources.dated import DATE_COLUMN, on_dates, replace_dates
 from spate.sources.topics import READING_TOPICS
+from spate.sources.versioned import VersionedTable
 
 _SILENCE_SLOT = timedelta(minutes=1)
 
@@ -32,7 +32,7 @@ def find_faults(records: DataFrame) -> DataFrame:
         .when(ITEM_ID.of(item).isNull(), "no_id")
         .when(~F.col("topic").isin(*READING_TOPICS), None)
         .when(parse_iso_time(time.of(item)).isNull(), "bad_time")
-        .when(is_present(value.raw(item)) & value.of(item).isNull(), "bad_value")
+        .when(value.is_present(item) & value.of(item).isNull(), "bad_value")
     )
     faults = elements.select(
         *origin,
@@ -47,9 +47,9 @@ def find_faults(records: DataFrame) -> DataFrame:
 def quarantine(records: DataFrame, path: str, dates: Sequence[str] | None = None) -> DataFrame:
     """Replace some dates, or all of the records' dates, in the quarantine table, and return the stored table."""
     records = on_dates(records, dates)
-    faults = find_faults(records)
-    replace_dates(faults, path, records, dates, partition_by=["topic", "date_str"])
-    return records.sparkSession.read.schema(faults.schema).parquet(path).select(*faults.columns)
+    table = VersionedTable(records.sparkSession, path, partition_by=["topic", DATE_COLUMN])
+    replace_dates(table, find_faults(records), records, dates)
+    return table.read()
 
 
 def payload_counts(records: DataFrame) -> DataFrame:

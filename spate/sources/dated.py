@@ -1,12 +1,11 @@
 """Tables partitioned by landing date, in which a run replaces its own dates and no others."""
 
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spate.sources.filesystem import FileSystem
+from spate.sources.versioned import Commit, VersionedTable
 
 DATE_COLUMN = "date_str"
 
@@ -18,34 +17,14 @@ def on_dates(rows: DataFrame, dates: Sequence[str] | None) -> DataFrame:
     return rows if dates is None else rows.where(F.col(DATE_COLUMN).isin(list(dates)))
 
 
-def replace_dates(
-    rows: DataFrame,
-    path: str,
-    source: DataFrame,
-    dates: Sequence[str] | None = None,
-    partition_by: Sequence[str] = (DATE_COLUMN,),
-    file_format: str = "parquet",
-) -> None:
+def replace_dates(table: VersionedTable, rows: DataFrame, source: DataFrame, dates: Sequence[str] | None) -> Commit:
     """Make ``rows`` the table's contents for the given dates, or else for every date that ``source`` holds.
 
-    A dynamic partition overwrite alone would leave the old rows of a date for which this run yields none, such as
-    faults that have since been repaired. Those partitions are overwritten with nothing.
+    All dates change in one commit. Unlike a dynamic partition overwrite, that also empties a date for which this run
+    yields no rows, such as one whose faults have since been repaired.
     """
-    spark = rows.sparkSession
-
-    def stored_files() -> set[str]:
-        return set(spark.read.format(file_format).schema(rows.schema).load(path).inputFiles())
-
-    before = stored_files() if FileSystem(spark).exists(path) else set()
-    writer = rows.write.format(file_format).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*partition_by).save(path)
-    if not before:
-        return
-
+    if not table.exists():
+        return table.overwrite(rows)
     if dates is None:
         dates = [date for (date,) in source.select(DATE_COLUMN).distinct().collect()]
-    own_partitions = tuple(f"/{DATE_COLUMN}={date}" for date in dates)
-    untouched = {unquote(file).rpartition("/")[0] for file in before & stored_files()}
-    for folder in untouched:
-        if folder.endswith(own_partitions):
-            rows.drop(*partition_by).limit(0).write.format(file_format).mode("overwrite").save(folder)
+    return table.replace_where(F.col(DATE_COLUMN).isin(list(dates)), rows)

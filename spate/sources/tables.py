@@ -51,8 +51,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a data folder."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """One table of a data folder, without any further columns by which its files are partitioned."""
+    declared = [column.split()[0] for column in SCHEMAS[name].split(", ")]
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)).selectExpr(*declared)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -23,8 +23,9 @@ from pyspark.sql.types import DataType, StructType
 from spate.functions.times import as_utc, utc_now
 from spate.operators import edits
 from spate.operators.frames import stack
+from spate.operators.ranking import greatest_per_key
 from spate.sources.filesystem import FileSystem
-from spate.workspace import cached
+from spate.workspace import cached, staged
 
 _SEGMENT = "segment_id"
 _ROW_HISTORY = ("_action", "_version")
@@ -95,6 +96,10 @@ class VersionedTable:
         commit = self.commit(version, at)
         return self._scan(commit, commit.paths).select(*commit.schema.names)
 
+    def cache(self) -> DataFrame:
+        """The current version, kept on the executors until it is unpersisted. Reads of that version then use it."""
+        return self.read().cache()
+
     def read_with_actions(self, version: int | None = None) -> DataFrame:
         """The rows of a version, with the ``action`` that it took on each: inserted, updated or kept."""
         commit = self.commit(version)
@@ -119,17 +124,18 @@ class VersionedTable:
         base = self.head()
         if base.columns is None or evolve:
             base = replace(base, columns=rows.schema.toNullable().jsonValue())
-        return self._insert(replace(base, paths=[], row_count=0), "overwrite", rows, notes)
+        return self._change(replace(base, paths=[], row_count=0), "overwrite", _inserted(rows, base), notes=notes)
 
     def append(self, rows: DataFrame, **notes: int) -> Commit:
         """Add rows, or raise `edits.SchemaMismatch` and make no version if they do not fit."""
-        return self._insert(self.commit(), "append", rows, notes)
+        base = self.commit()
+        return self._change(base, "append", _inserted(rows, base), notes=notes)
 
     def insert_new(self, rows: DataFrame, keys: Sequence[str]) -> Commit:
         """Append those of the rows whose keys the table does not hold yet."""
         base = self.commit()
         new = edits.conform(rows, base.schema).join(self.read(base.version), list(keys), "anti")
-        return self._insert(base, "append", new, {})
+        return self._change(base, "append", _inserted(new, base))
 
     def add_column(self, name: str, data_type: DataType | str) -> Commit:
         """Add a column without rewriting any file; it reads as null in existing rows."""
@@ -140,18 +146,24 @@ class VersionedTable:
     def update(self, predicate: Column, assignments: Mapping[str, Any]) -> Commit:
         """Assign new values wherever the predicate is true."""
         base = self.commit()
-        hits = self._scan(base, base.paths).where(predicate)
-        files, metrics = _tally(hits.withColumn("_action", F.lit("updated")))
+        files, metrics = self._matches(base, predicate, "updated")
         marked = {**assignments, "_action": "updated", "_version": base.version + 1}
         rewritten = edits.update_where(self._scan(base, files), predicate, marked)
-        return self._rewrite(base, "update", files, rewritten, metrics)
+        return self._change(base, "update", rewritten if files else None, files, metrics)
 
     def delete(self, predicate: Column) -> Commit:
         """Remove the rows for which the predicate is true."""
         base = self.commit()
-        hits = self._scan(base, base.paths).where(predicate)
-        files, metrics = _tally(hits.withColumn("_action", F.lit("deleted")))
-        return self._rewrite(base, "delete", files, edits.delete_where(self._scan(base, files), predicate), metrics)
+        files, metrics = self._matches(base, predicate, "deleted")
+        staying = edits.delete_where(self._scan(base, files), predicate)
+        return self._change(base, "delete", staying if files else None, files, metrics)
+
+    def replace_where(self, predicate: Column, rows: DataFrame) -> Commit:
+        """`delete` and `append` in one version. A predicate on partition columns rewrites no stored row."""
+        base = self.commit()
+        files, metrics = self._matches(base, predicate, "deleted")
+        staying = edits.delete_where(self._scan(base, files), predicate)
+        return self._change(base, "replace", stack([staying, _inserted(rows, base)]), files, metrics)
 
     def merge(
         self,
@@ -161,16 +173,22 @@ class VersionedTable:
         delete_when: Column | None = None,
         **notes: int,
     ) -> Commit:
-        """Insert, update and delete by non-null keys in one version, as `edits.merge_changes` decides."""
+        """Insert, update and delete by non-null keys in one version, as `edits.merge_changes` decides.
+
+        Of a key's source rows the one with the greatest ``precedence`` counts. These are written out first, so that
+        Spark knows their size: a small source is broadcast, and the stored rows are then never shuffled.
+        """
         base = self.commit()
         target = self._scan(base, base.paths).drop(*_ROW_HISTORY)
-        planned = edits.merge_changes(target, edits.conform(source, base.schema), keys, precedence, delete_when)
-        with cached(planned) as changes:
+        with (
+            staged(greatest_per_key(edits.conform(source, base.schema), keys, precedence), "merge") as latest,
+            cached(edits.merge_changes(target, latest, keys, precedence, delete_when)) as changes,
+        ):
             files, metrics = _tally(changes)
             displaced = changes.where(F.col("_action") != "inserted").select(*keys)
             staying = self._scan(base, files).join(displaced, list(keys), "anti")
             arriving = changes.where(F.col("_action") != "deleted").withColumn("_version", F.lit(base.version + 1))
-            return self._rewrite(base, "merge", files, staying.unionByName(arriving), metrics, notes)
+            return self._change(base, "merge", stack([staying, arriving]) if metrics else None, files, metrics, notes)
 
     def _commit_file(self, version: int) -> str:
         return f"{self.path}/commits/{version:012d}.json"
@@ -195,38 +213,36 @@ class VersionedTable:
         rows = reader.schema(stored).load([f"{self.path}/data/{path}" for path in paths])
         return rows.select(*stored.names, F.col("_metadata.file_path").alias("_file"))
 
-    def _write_segment(self, base: Commit, rows: DataFrame) -> str:
-        segment = f"{_SEGMENT}=s{uuid.uuid4().hex}"
-        writer = rows.select(*base.schema.names, *_ROW_HISTORY).write.format(base.file_format)
-        writer.partitionBy(*base.partition_by).save(f"{self.path}/data/{segment}")
-        return segment
-
-    def _insert(self, base: Commit, operation: str, rows: DataFrame, notes: Mapping[str, int]) -> Commit:
-        marks = {"_action": F.lit("inserted"), "_version": F.lit(base.version + 1)}
-        written = Observation()
-        rows = edits.conform(rows, base.schema).withColumns(marks).observe(written, F.count("*").alias("rows"))
-        segment = self._write_segment(base, rows)
-        inserted = written.get["rows"]
-        paths = [*base.paths, segment] if inserted else base.paths
-        return self._publish(replace(base, paths=paths), operation, {"inserted": inserted}, notes)
-
-    def _rewrite(
+    def _matches(self, base: Commit, predicate: Column, action: str) -> tuple[list[str], dict[str, int]]:
+        return _tally(self._scan(base, base.paths).where(predicate).withColumn("_action", F.lit(action)))
+
+    def _change(
         self,
         base: Commit,
         operation: str,
-        files: Sequence[str],
-        replacement: DataFrame,
-        metrics: Mapping[str, int],
+        written: DataFrame | None,
+        replaced_files: Sequence[str] = (),
+        metrics: Mapping[str, int] | None = None,
         notes: Mapping[str, int] | None = None,
     ) -> Commit:
-        """Commit a version in which the replacement rows take the place of some files."""
-        paths = base.paths
-        if files:
-            paths = sorted(set(map(_relative, self._scan(base, base.paths).inputFiles())) - set(files))
-        if metrics:
-            paths = [*paths, self._write_segment(base, replacement)]
+        """Commit a version in which newly written rows, if there are any, take the place of some files."""
+        paths, metrics = self._paths_without(base, replaced_files), dict(metrics or {})
+        if written is not None:
+            segment, counts = f"{_SEGMENT}=s{uuid.uuid4().hex}", Observation()
+            is_new = (F.col("_version") == base.version + 1) & (F.col("_action") == "inserted")
+            rows = written.select(*base.schema.names, *_ROW_HISTORY)
+            rows = rows.observe(counts, F.count("*").alias("rows"), F.count_if(is_new).alias("inserted"))
+            rows.write.format(base.file_format).partitionBy(*base.partition_by).save(f"{self.path}/data/{segment}")
+            metrics["inserted"] = counts.get["inserted"]
+            paths = [*paths, segment] if counts.get["rows"] else paths
         return self._publish(replace(base, paths=paths), operation, metrics, notes)
 
+    def _paths_without(self, base: Commit, files: Sequence[str]) -> list[str]:
+        """A segment stays one path until it loses a file; only then are its other files named one by one."""
+        touched = {file.partition("/")[0] for file in files} & set(base.paths)
+        siblings = map(_relative, self._scan(base, sorted(touched)).inputFiles()) if touched else ()
+        return sorted({*base.paths, *siblings} - touched - set(files))
+
     def _publish(
         self, base: Commit, operation: str, metrics: Mapping[str, int], notes: Mapping[str, int] | None = None
     ) -> Commit:
@@ -247,6 +263,11 @@ class VersionedTable:
         return commit
 
 
+def _inserted(rows: DataFrame, base: Commit) -> DataFrame:
+    marks = {"_action": F.lit("inserted"), "_version": F.lit(base.version + 1)}
+    return edits.conform(rows, base.schema).withColumns(marks)
+
+
 def _relative(file_uri: str) -> str:
     return unquote(file_uri[file_uri.rindex(f"/{_SEGMENT}=") + 1 :])
 

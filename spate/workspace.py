@@ -43,10 +43,19 @@ def release(spark: SparkSession) -> None:
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Cut a frame's lineage by writing it out, which also tells Spark its true size."""
+    return _stored(frame, new_folder(frame.sparkSession, label))
+
+
+@contextmanager
+def staged(frame: DataFrame, label: str) -> Iterator[DataFrame]:
+    """`materialize` for the length of a ``with`` block, so that a step repeated for weeks leaves nothing behind."""
     spark = frame.sparkSession
     folder = new_folder(spark, label)
-    frame.write.parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    try:
+        yield _stored(frame, folder)
+    finally:
+        _folders_by_application[spark.sparkContext.applicationId].remove(folder)
+        FileSystem(spark).remove(folder)
 
 
 @contextmanager
@@ -57,3 +66,8 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         yield frame
     finally:
         frame.unpersist()
+
+
+def _stored(frame: DataFrame, folder: str) -> DataFrame:
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)

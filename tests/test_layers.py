@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spate.operators.edits import SchemaMismatch
 from spate.plans.layers import gold, landed, recovery, serving
 from spate.plans.layers.lake import Lake
-from spate.plans.layers.silver import SilverTable
+from spate.plans.layers.silver import ITEMS, REJECTS, SilverTable
 from spate.plans.maintenance.readings import append_fitting_responses
 from spate.plans.quality.feed import quarantine
 from spate.sources import folders, topics
@@ -52,7 +52,7 @@ def test_a_silver_rerun_replaces_only_its_own_dates(spark, tmp_path, file_format
 
 def test_silver_warnings_keep_the_flood_area_nested(spark, awkward_dir, tmp_path):
     SilverTable(spark, str(tmp_path), topics.FLOOD_WARNINGS).load(read_table(spark, awkward_dir, "bronze_records"))
-    stored = spark.read.parquet(f"{tmp_path}/silver/{topics.FLOOD_WARNINGS}")
+    stored = spark.read.parquet(f"{tmp_path}/silver/{topics.FLOOD_WARNINGS}/data")
     assert stored.schema["flood_area"].dataType.names == ["county", "notation", "polygon", "river_or_sea"]
 
 
@@ -151,7 +151,7 @@ def test_a_folder_of_stored_objects_is_recovered_with_all_silver_fields(spark, t
     files = {f"{folder}/a/part.1": b"\xff\n\x00" + f"{line}\n{line[:-9]}\n".encode(), f"{folder}/b/part.1": b"\x00\x01"}
     objects = folders.read_stored_objects(spark, write_files(tmp_path / "disk", files))
     recovery.recover_to_silver(objects, str(tmp_path / "out"))
-    items = spark.read.parquet(f"{tmp_path}/out/{topics.WATER_LEVELS}/date_str={MONDAY}")
+    silver = SilverTable(spark, str(tmp_path / "out"), topics.WATER_LEVELS)
+    items = silver.part(ITEMS, [MONDAY])
     assert_rows(items.select("line_no", "id", "date_time", "value"), [(1, "r1.5", "2024-03-01T00:00:00Z", 1.5)])
-    unreadable = spark.read.parquet(f"{tmp_path}/out/{recovery.UNREADABLE}")
-    assert_rows(unreadable.select("line_no", "reason"), [(2, "bad_line"), (None, "no_marker")])
+    assert_rows(silver.part(REJECTS).select("line_no", "reason"), [(2, "bad_line"), (None, "no_marker")])

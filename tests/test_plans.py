@@ -9,7 +9,8 @@ from spate import workspace
 from spate.operators.skew import HOT_KEY_ROWS_OPTION, lookup
 from spate.plans.features import readings
 from spate.plans.layers import responses, serving
-from spate.plans.layers.silver import SilverTable
+from spate.plans.layers.recovery import recover_items
+from spate.plans.layers.silver import SilverTable, items_and_rejects
 from spate.plans.marts import queries as marts
 from spate.plans.quality.feed import find_faults
 from spate.session import session_options, side_by_side
@@ -60,7 +61,13 @@ def test_a_lookup_is_split_at_its_hot_key(spark):
 
 def test_each_response_is_parsed_once_and_in_the_jvm(spark, small_dir):
     records = read_table(spark, small_dir, "bronze_records")
-    frames = [responses.topic_items(records, topics.STATIONS), serving.flood_warnings(records), find_faults(records)]
+    frames = [
+        responses.topic_items(records, topics.STATIONS),
+        items_and_rejects(responses.with_items(records, responses.READING_FIELDS), responses.READING_FIELDS),
+        recover_items(read_table(spark, small_dir, "bronze_objects"), responses.READING_FIELDS),
+        serving.current_rows(records, topics.FLOOD_WARNINGS),
+        find_faults(records),
+    ]
     for plan in map(final_plan, frames):
         assert plan.count("StructField(_rejected") == 1
         assert "Python" not in plan
