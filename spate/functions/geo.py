@@ -33,7 +33,8 @@ def chord_of_arc(arc_km: float) -> float:
 
 def arc_of_chord(chord_km: Column) -> Column:
     """The great-circle distance that belongs to a straight-line distance."""
-    return 2 * EARTH_RADIUS_KM * F.asin(F.when(chord_km > 2 * EARTH_RADIUS_KM, 1.0).otherwise(chord_km / (2 * EARTH_RADIUS_KM)))
+    diameter = 2 * EARTH_RADIUS_KM
+    return diameter * F.asin(F.when(chord_km > diameter, 1.0).otherwise(chord_km / diameter))
 
 
 def _length(component: Callable[[str], Column]) -> Column:

@@ -43,7 +43,8 @@ def examples(history: DataFrame, test_start: date) -> DataFrame:
         return (level - threshold) / (threshold - F.col("low") + _SMALLEST_RANGE)
 
     trend = steady + hourly.HORIZON_HOURS * F.coalesce(steady - hours_away(steady, -1), F.lit(0.0))
-    margins = [margin(F.coalesce(level, steady)) for level in (steady, trend, hours_away(steady, -3), hours_away(steady, -9))]
+    levels = [steady, trend, hours_away(steady, -3), hours_away(steady, -9)]
+    margins = [margin(F.coalesce(level, steady)) for level in levels]
     inputs = [
         reached.cast("double"),
         F.avg(reached.cast("double")).over(hourly.over_hours(-hourly.MEMORY_HOURS, 0)),
@@ -87,8 +88,10 @@ def backtest(
     """Train on the history before a date, and estimate every later hour with the saved model."""
     known, held_out = hourly.split_by_time(examples(history, test_start), test_start)
     labelled = _with_features(known).withColumn("label", F.col("is_high").cast("double"))
-    model = fit_or_constant([LogisticRegression(regParam=penalty, maxIter=25, tol=1e-4)], labelled, 1 - HIGH_PERCENT / 100)
-    run = registry.track(TASK, model, {"test_start": test_start, "penalty": penalty}, partial(evaluate, held_out=held_out))
+    regression = LogisticRegression(regParam=penalty, maxIter=25, tol=1e-4)
+    model = fit_or_constant([regression], labelled, constant=1 - HIGH_PERCENT / 100)
+    parameters = {"test_start": test_start, "penalty": penalty}
+    run = registry.track(TASK, model, parameters, partial(evaluate, held_out=held_out))
     estimates = predict(registry.model(run.run_id), held_out)
     return estimates.select("station_id", "hour_start", "threshold", "is_high", "probability")
 

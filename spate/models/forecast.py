@@ -39,8 +39,9 @@ def with_inputs(hours: DataFrame, stations: DataFrame) -> DataFrame:
 
     pasts = [*[hours_away(anchor, -lag) for lag in _LAGS], F.avg(anchor).over(recent)]
     changes = F.array(*[clip(past - anchor, _LARGEST_CHANGE) for past in pasts])
-    regime = F.when(F.col("station_type") == "Coastal", 0).when(F.col("station_type") == "Meteorological", 1).otherwise(2)
-    blocks = [F.when(regime == block, F.col("changes")).otherwise(F.array_repeat(F.lit(0.0), len(pasts))) for block in range(3)]
+    station_type, zeros = F.col("station_type"), F.array_repeat(F.lit(0.0), len(pasts))
+    regime = F.when(station_type == "Coastal", 0).when(station_type == "Meteorological", 1).otherwise(2)
+    blocks = [F.when(regime == block, F.col("changes")).otherwise(zeros) for block in range(3)]
     types = latest_loads(stations, "station_id").select("station_id", "station_type")
     return (
         hours.withColumn("changes", changes)

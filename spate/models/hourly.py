@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spate.functions.times import HOUR, slot_of, slot_start, time_literal
-from spate.plans.maintenance.readings import ERROR_CODE
+from spate.plans.codes import ERROR_CODE
 
 HORIZON_HOURS = 3
 # One tide.

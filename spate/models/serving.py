@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -15,6 +16,7 @@ from spate.operators.skew import lookup
 from spate.session import side_by_side
 from spate.streaming.jobs import StreamJob
 from spate.streaming.upserts import UpsertTable
+from spate.workspace import materialize
 
 # The inputs of an hour reach back through three stacked windows of `hourly.MEMORY_HOURS`.
 _CONTEXT_DAYS = 2
@@ -27,7 +29,7 @@ def retrain_and_release(
 
     All are judged on the same examples, those from ``test_start`` on, which the serving model must not have seen.
     """
-    runs = side_by_side(registry.spark, lambda penalty: forecast.train(registry, examples, test_start, penalty), penalties)
+    runs = side_by_side(registry.spark, partial(forecast.train, registry, examples, test_start), penalties)
     best = min(runs, key=lambda run: run.scores["mae"] or 0.0)
     serving = registry.current_release(forecast.TASK)
     if serving is not None:
@@ -50,7 +52,7 @@ class LiveForecasts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, registry: ModelRegistry, stations: DataFrame):
         super().__init__(spark, folder)
         self._registry = registry
-        self._stations = stations
+        self._stations = materialize(stations, "stations")
         self.readings = UpsertTable(spark, f"{folder}/readings", self._READING, order=[F.desc(LOAD_TIME)])
         self.table = UpsertTable(spark, f"{folder}/table", ["station_id", "hour_start"])
 

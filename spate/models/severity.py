@@ -14,18 +14,16 @@ from spate.models.hourly import TEST_START
 from spate.models.registry import ModelRegistry, Scores
 from spate.models.training import fit_or_constant
 from spate.operators.skew import lookup
+from spate.plans.codes import MILDEST_LEVEL, STOOD_DOWN, WORST_LEVEL
 from spate.workspace import materialize
 
 TASK = "warning_severity"
 
-# The mildest level of a warning in force, predicted when there is nothing to learn from.
-_DEFAULT_LEVEL = 3
-
 
 def examples(warnings: DataFrame, test_start: date) -> DataFrame:
-    """The distinct sightings with a message and a level. A warning is ``held_out`` whole if first seen from the date on."""
+    """The distinct sightings with a message and a level. Warnings first seen from the date on are ``held_out``."""
     sides = warnings.groupBy("warning_id").agg((F.min("processed_at") >= time_literal(test_start)).alias("held_out"))
-    usable = warnings.where((F.col("message") != "") & F.col("severity_level").between(1, 4))
+    usable = warnings.where((F.col("message") != "") & F.col("severity_level").between(WORST_LEVEL, STOOD_DOWN))
     distinct = usable.select("warning_id", "processed_at", "severity_level", "message").distinct()
     return materialize(lookup(distinct, sides, "warning_id"), "examples")
 
@@ -56,7 +54,7 @@ def backtest(
         NaiveBayes(),
     ]
     labelled = _with_words(known).withColumnRenamed("severity_level", "known_level")
-    model = fit_or_constant(stages, labelled, _DEFAULT_LEVEL)
+    model = fit_or_constant(stages, labelled, MILDEST_LEVEL)
     parameters = {"test_start": test_start, "word_buckets": word_buckets}
     run = registry.track(TASK, model, parameters, partial(evaluate, held_out=held_out))
     classified = predict(registry.model(run.run_id), held_out)

@@ -42,7 +42,7 @@ def export_charts(spark: SparkSession, input_dir: str, output_dir: str) -> DataF
     def write(name: str) -> DataFrame:
         path = f"{output_dir}/{name}"
         if name == SUMMARY:
-            return write_summary(summarize(spark, *map(inputs.get, ["stations", "flood_warnings", "water_levels"])), path)
+            return write_summary(summarize(spark, inputs), path)
         build, needs = CHARTS[name]
         dataset = build(*[inputs[table] for table in needs])
         dataset.write.mode("overwrite").parquet(path)

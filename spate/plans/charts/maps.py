@@ -101,7 +101,9 @@ def high_level_points(
     return points.where(F.col("water_level") >= limit).withColumn("threshold", limit)
 
 
-def risk_map_layers(levels: DataFrame, stations: DataFrame, warnings: DataFrame, rank_error: float = 0.001) -> DataFrame:
+def risk_map_layers(
+    levels: DataFrame, stations: DataFrame, warnings: DataFrame, rank_error: float = 0.001
+) -> DataFrame:
     """The layers ``high_level`` and ``warning`` in one frame, each null in the columns of the other."""
     high_levels = high_level_points(levels, stations, rank_error=rank_error).select(
         F.lit("high_level").alias("layer"),

@@ -44,8 +44,7 @@ def time_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the dashboard's JSON summary from whichever inputs exist, and return its numbers as rows."""
-    inputs = export.load_inputs(spark, data_dir)
-    document = summary.summarize(spark, *map(inputs.get, ["stations", "flood_warnings", "water_levels"]))
+    document = summary.summarize(spark, export.load_inputs(spark, data_dir))
     return summary.flatten(summary.write_summary(document, new_folder(spark, "summary")))
 
 

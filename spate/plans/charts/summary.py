@@ -1,5 +1,7 @@
 """The dashboard's summary document."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +16,9 @@ def level_stats(levels: DataFrame) -> DataFrame:
     return levels.agg(F.min(level).alias("min"), F.avg(level).alias("avg"), F.max(level).alias("max"))
 
 
-def summarize(
-    spark: SparkSession, stations: DataFrame | None, warnings: DataFrame | None, levels: DataFrame | None
-) -> DataFrame:
-    """The summary as one nested row. The entries of an input that is None are left out."""
+def summarize(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The summary of the named serving tables as one nested row. The entries of a missing table are left out."""
+    stations, warnings, levels = map(tables.get, ["stations", "flood_warnings", "water_levels"])
     entries = {}
     if stations is not None:
         entries["total_stations"] = stations.agg(F.count("*")).scalar()

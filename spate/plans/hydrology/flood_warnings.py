@@ -2,24 +2,25 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spate.functions.stats import Maximum, Moments, pearson
-from spate.functions.times import HOUR, MICROSECOND, slot_of, slot_start
+from spate.functions.times import HOUR, MICROSECOND, hours_between, slot_of, slot_start
 from spate.operators.components import connected_components, with_component
 from spate.operators.frames import stack
 from spate.operators.proximity import nearest_within
 from spate.operators.ranking import first_per_key, latest_loads
 from spate.operators.skew import lookup
 from spate.operators.trailing import trailing_summaries
+from spate.plans.codes import MILDEST_LEVEL, STOOD_DOWN, WORST_LEVEL
 from spate.plans.features.readings import current_readings
 from spate.plans.hydrology.series import station_rivers
 from spate.workspace import materialize
 
 
 def raised_warnings(warnings: DataFrame, areas: DataFrame) -> DataFrame:
-    """One row per warning with a time and an area: when it was first ``raised_at``, its ``river_name`` and ``county``."""
+    """One row per warning with a time and an area: its first ``raised_at``, its ``river_name`` and ``county``."""
     raised = warnings.groupBy("warning_id").agg(
         F.min("time_raised").alias("raised_at"), F.min("flood_area_id").alias("area_id")
     )
@@ -29,7 +30,8 @@ def raised_warnings(warnings: DataFrame, areas: DataFrame) -> DataFrame:
 
 def nearest_station_per_area(areas: DataFrame, stations: DataFrame, radius_km: float = 25.0) -> DataFrame:
     """The closest current station within the radius of each area's centre, and how many lie within it."""
-    nearest = nearest_within(latest_loads(areas, "area_id"), latest_loads(stations, "station_id"), "station_id", radius_km)
+    areas, stations = latest_loads(areas, "area_id"), latest_loads(stations, "station_id")
+    nearest = nearest_within(areas, stations, "station_id", radius_km)
     return nearest.select("area_id", "station_id", "distance_km", F.col("sites_in_range").alias("stations_in_range"))
 
 
@@ -114,7 +116,7 @@ def warnings_in_force_hourly(warnings: DataFrame, lapse_hours: int = 24) -> Data
     replaced = F.lead("hour").over(Window.partitionBy("warning_id").orderBy("hour"))
     return (
         states.withColumn("last_hour", F.least(replaced, F.col("hour") + lapse_hours) - 1)
-        .where(F.col("severity_level").between(1, 3))
+        .where(_is_in_force())
         .select("county", "severity_level", F.explode(F.sequence("hour", "last_hour")).alias("hour"))
         .groupBy("county", "hour")
         .agg(F.count("*").alias("warning_count"), F.min("severity_level").alias("worst_level"))
@@ -122,6 +124,35 @@ def warnings_in_force_hourly(warnings: DataFrame, lapse_hours: int = 24) -> Data
     )
 
 
+def warning_lifecycles(warnings: DataFrame) -> DataFrame:
+    """Each warning that was ever seen in force: from when, how bad it got, and when it was stood down for good.
+
+    ``stood_down_at`` is the first such sighting after the last one in force. It is null, as is ``hours_in_force``,
+    for a warning that is still open.
+    """
+    seen, level = F.col("processed_at"), F.col("severity_level")
+    per_level = warnings.where(_is_in_force()).groupBy("warning_id", level)
+    spans = (
+        per_level.agg(F.min(seen).alias("first"), F.max(seen).alias("last"))
+        .groupBy("warning_id")
+        .agg(
+            F.min("first").alias("first_seen_at"),
+            F.min(level).alias("worst_level"),
+            F.min_by("first", level).alias("worst_seen_at"),
+            F.max("last").alias("last_in_force_at"),
+        )
+    )
+    stand_downs = warnings.where(level == STOOD_DOWN).select("warning_id", seen)
+    ends = (
+        lookup(stand_downs, spans, "warning_id")
+        .where(seen > F.col("last_in_force_at"))
+        .groupBy("warning_id")
+        .agg(F.min(seen).alias("stood_down_at"))
+    )
+    duration = hours_between(F.col("first_seen_at"), F.col("stood_down_at"))
+    return spans.join(ends, "warning_id", "left").withColumn("hours_in_force", duration)
+
+
 def flood_event_groups(warnings: DataFrame, areas: DataFrame, max_gap: timedelta = timedelta(hours=6)) -> DataFrame:
     """Each warning's flood event: all warnings chained by a shared river or county and a gap of at most ``max_gap``.
 
@@ -146,6 +177,10 @@ def flood_event_groups(warnings: DataFrame, areas: DataFrame, max_gap: timedelta
     return lookup(members.select("event", "warning_id"), events, "event").drop("event")
 
 
+def _is_in_force() -> Column:
+    return F.col("severity_level").between(WORST_LEVEL, MILDEST_LEVEL)
+
+
 def _spells(raised: DataFrame, place: str, max_gap: timedelta) -> DataFrame:
     """The spell of each place and slot. A slot is as wide as the gap, so its warnings always belong together."""
     slots = (

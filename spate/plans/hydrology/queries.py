@@ -43,6 +43,11 @@ def warnings_in_force_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return flood_warnings.warnings_in_force_hourly(read_table(spark, data_dir, "flood_warnings"))
 
 
+def warning_lifecycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each warning came into force, how bad it got and when it was stood down."""
+    return flood_warnings.warning_lifecycles(read_table(spark, data_dir, "flood_warnings"))
+
+
 def flood_event_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warnings grouped into flood events along rivers and across counties."""
     return flood_warnings.flood_event_groups(*read_tables(spark, data_dir, "flood_warnings", "flood_areas"))

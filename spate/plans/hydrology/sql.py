@@ -11,7 +11,9 @@ HOURLY_LEVELS = f"""(
 
 _RAISED_WARNINGS = f"""(
     SELECT warning_id, raised_at, river_or_sea AS river_name, county
-    FROM (SELECT warning_id, min(time_raised) AS raised_at, min(flood_area_id) AS area_id FROM flood_warnings GROUP BY ALL)
+    FROM (
+        SELECT warning_id, min(time_raised) AS raised_at, min(flood_area_id) AS area_id FROM flood_warnings GROUP BY ALL
+    )
     LEFT JOIN {CURRENT_AREAS} USING (area_id)
     WHERE raised_at IS NOT NULL AND area_id IS NOT NULL
 )"""
@@ -43,7 +45,8 @@ FROM numbered GROUP BY ALL
 
 HOURLY_LEVELS_FILLED = f"""
 WITH neighbours AS (
-    SELECT *, lead(level) OVER in_order AS next_level, datediff('hour', hour_start, lead(hour_start) OVER in_order) AS hours
+    SELECT *, lead(level) OVER in_order AS next_level,
+           datediff('hour', hour_start, lead(hour_start) OVER in_order) AS hours
     FROM {HOURLY_LEVELS} WINDOW in_order AS (PARTITION BY station_id ORDER BY hour_start)
 )
 SELECT station_id, hour_start, reading_count, level FROM neighbours
@@ -92,7 +95,9 @@ GROUP BY ALL
 LEVEL_WARNING_CORRELATION = f"""
 WITH levels AS (
     SELECT river_name, reading_datetime::DATE AS day, avg(above_normal) AS x
-    FROM (SELECT *, water_level - avg(water_level) OVER (PARTITION BY station_id) AS above_normal FROM {_RIVER_READINGS})
+    FROM (
+        SELECT *, water_level - avg(water_level) OVER (PARTITION BY station_id) AS above_normal FROM {_RIVER_READINGS}
+    )
     GROUP BY ALL
 ),
 days AS (
@@ -131,3 +136,17 @@ SELECT warning_id, event_id, count(*) OVER members AS event_size,
 FROM raised JOIN (SELECT warning_id, min(origin) AS event_id FROM reached GROUP BY ALL) USING (warning_id)
 WINDOW members AS (PARTITION BY event_id)
 """
+
+WARNING_LIFECYCLES = """
+SELECT spans.*, min(later.processed_at) AS stood_down_at,
+       epoch(min(later.processed_at) - min(first_seen_at)) / 3600 AS hours_in_force
+FROM (
+    SELECT warning_id, min(processed_at) AS first_seen_at, min(severity_level) AS worst_level,
+           first(processed_at ORDER BY severity_level, processed_at) AS worst_seen_at,
+           max(processed_at) AS last_in_force_at
+    FROM flood_warnings WHERE severity_level BETWEEN 1 AND 3 GROUP BY warning_id
+) AS spans
+LEFT JOIN flood_warnings AS later
+    ON later.warning_id = spans.warning_id AND later.severity_level = 4 AND later.processed_at > last_in_force_at
+GROUP BY ALL
+"""

@@ -6,13 +6,11 @@ from pyspark.sql import functions as F
 from spate.functions.text import last_segment, non_empty
 from spate.operators.edits import delete_where
 from spate.operators.ranking import LOAD_TIME, latest_loads
+from spate.plans.codes import STOOD_DOWN
 from spate.plans.layers.responses import WARNING_FIELDS, topic_items
 from spate.sources import topics
 from spate.sources.versioned import Commit, VersionedTable
 
-# The severity level of a warning that is no longer in force.
-STOOD_DOWN = 4
-
 
 def _is_stood_down() -> Column:
     return F.col("severity_level") == STOOD_DOWN

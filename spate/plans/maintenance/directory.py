@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spate.operators.frames import stack
 from spate.operators.ranking import latest_loads
 from spate.plans.charts.maps import NOT_AVAILABLE
 from spate.sources.versioned import VersionedTable
@@ -21,3 +22,15 @@ def open_directory(stations: DataFrame, path: str) -> VersionedTable:
     directory.delete(F.col("station_type") == "Meteorological")
     directory.add_column("phone", "string")
     return directory
+
+
+def read_back(directory: VersionedTable) -> DataFrame:
+    """Every state in the directory's history, with its ``table_version``.
+
+    Earlier states are looked up by their commit time, as an audit would ask for them. The current one is what
+    people keep querying, so it is served from the cache.
+    """
+    *earlier, current = directory.history().select("version", "committed_at").orderBy("version").collect()
+    states = {entry.version: directory.read(at=entry.committed_at) for entry in earlier}
+    states[current.version] = directory.cache()
+    return stack(rows.select(F.lit(version).alias("table_version"), "*") for version, rows in states.items())

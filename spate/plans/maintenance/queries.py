@@ -9,6 +9,7 @@ from spate.operators.changelog import ChangeLog
 from spate.operators.ranking import latest_loads
 from spate.operators.skew import spread
 from spate.plans.maintenance import active_warnings, publishing, readings
+from spate.plans.marts.analysts import analyst_tables
 from spate.sources import topics
 from spate.sources.catalog import Database
 from spate.sources.tables import read_serving_tables, read_table, read_tables
@@ -16,6 +17,7 @@ from spate.sources.versioned import VersionedTable
 from spate.workspace import new_folder
 
 SERVING_DATABASE = "flood_serving"
+ANALYST_DATABASE = "flood_analytics"
 PLOT_DATABASE = "model_plots"
 
 
@@ -104,6 +106,13 @@ def serving_catalog_publish(spark: SparkSession, data_dir: str, file_format: str
     return publishing.describe_tables(database, like="%flood%")
 
 
+def analyst_database_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the serving tables with their derived columns, and the features, in ``flood_analytics``."""
+    database = Database(spark, ANALYST_DATABASE, new_folder(spark, ANALYST_DATABASE))
+    publishing.publish_tables(database, analyst_tables(spark, data_dir))
+    return publishing.describe_tables(database).drop("matches_pattern")
+
+
 def image_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the plots of model runs into ``model_plots.images``, and list their sizes and pixel checksums."""
     database = Database(spark, PLOT_DATABASE, new_folder(spark, PLOT_DATABASE))

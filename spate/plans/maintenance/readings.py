@@ -11,14 +11,12 @@ from spate.functions import json_values
 from spate.functions.times import time_literal
 from spate.operators.frames import stack
 from spate.operators.ranking import LOAD_TIME
+from spate.plans.codes import ERROR_CODE
 from spate.plans.layers import responses, serving
 from spate.sources import topics
 from spate.sources.versioned import Commit, VersionedTable
 from spate.workspace import cached
 
-# What a sensor reports when it cannot measure.
-ERROR_CODE = -99.0
-
 # The item field that fills each column of a table of live readings.
 LIVE_READING_KEYS = {"reading_id": "@id", "water_level": "value", "quality": "quality"}
 

@@ -75,9 +75,8 @@ def dashboard_metrics(stations: DataFrame, warnings: DataFrame, features: DataFr
         "High Risk Stations": (features.where(F.col("risk_level") == "HIGH"), F.count_distinct("station_id")),
         "Latest Reading Time": (levels, to_the_second),
     }
+    last_load = F.max("processed_at").alias("last_updated")
     return stack(
-        rows.agg(
-            F.lit(name).alias("metric"), value.cast("string").alias("value"), F.max("processed_at").alias("last_updated")
-        )
+        rows.agg(F.lit(name).alias("metric"), value.cast("string").alias("value"), last_load)
         for name, (rows, value) in metrics.items()
     )

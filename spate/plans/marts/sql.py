@@ -75,7 +75,10 @@ ORDER BY reading_datetime DESC, processed_at DESC, reading_id DESC
 
 LEVEL_PERCENTILES = """
 WITH sorted AS (SELECT list_sort(list(water_level)) AS levels FROM historical_readings WHERE water_level IS NOT NULL),
-picked AS (SELECT pct, levels[(pct * len(levels) + 99) // 100] AS level FROM (SELECT unnest([50, 90, 99]) AS pct, * FROM sorted))
+picked AS (
+    SELECT pct, levels[(pct * len(levels) + 99) // 100] AS level
+    FROM (SELECT unnest([50, 90, 99]) AS pct, * FROM sorted)
+)
 SELECT pct, level, (SELECT count(*) FROM historical_readings WHERE water_level >= level) AS rows_at_or_above FROM picked
 """
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spate.operators.frames import stack
-from spate.plans.quality import feed, tables
+from spate.plans.quality import feed, sensors, tables
 from spate.sources.tables import read_serving_tables, read_table, read_tables
 from spate.workspace import new_folder
 
@@ -52,3 +52,19 @@ def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_coverage_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many stations and readings lie behind the rows of both feeds, per day, per month and overall."""
     return tables.approximate_coverage(stack(read_tables(spark, data_dir, "water_levels", "historical_readings")))
+
+
+def sensor_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing levels, error codes, jumps and stuck days for each sensor of the history."""
+    return sensors.sensor_health(read_table(spark, data_dir, "historical_readings"))
+
+
+def silent_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live sensors that have had no new level for more than six hours."""
+    return sensors.silent_sensors(read_table(spark, data_dir, "water_levels"))
+
+
+def load_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after they were taken readings are first and last loaded, in both feeds."""
+    feeds = ("water_levels", "historical_readings")
+    return sensors.load_delays({name: read_table(spark, data_dir, name) for name in feeds})

@@ -1,5 +1,6 @@
 """What the checks on the serving tables return, in plain DuckDB SQL."""
 
+from spate.plans.features.sql import LATEST_HISTORY
 from spate.sources.tables import SERVING_TABLES
 
 _LOAD_SPAN = "min(processed_at) AS first_processed, max(processed_at) AS last_processed"
@@ -60,3 +61,45 @@ FROM (
 )
 GROUP BY period
 """
+
+SENSOR_HEALTH = f"""
+WITH steps AS (
+    SELECT *, nullif(water_level, -99) AS sound, abs(sound - lag(sound) OVER in_order) AS change,
+           epoch(reading_datetime - lag(reading_datetime) OVER in_order) AS seconds,
+           count(sound) OVER its_day >= 12 AND min(sound) OVER its_day = max(sound) OVER its_day AS stuck
+    FROM {LATEST_HISTORY} WHERE measure IS NOT NULL AND reading_datetime IS NOT NULL
+    WINDOW in_order AS (PARTITION BY measure ORDER BY reading_datetime, reading_id),
+           its_day AS (PARTITION BY measure, reading_datetime::DATE)
+)
+SELECT measure, count(*) AS reading_count, count(*) - count(water_level) AS missing_levels,
+       count(water_level) - count(sound) AS error_codes, count(*) FILTER (change > 1 AND seconds <= 3600) AS jumps,
+       count(DISTINCT reading_datetime::DATE) FILTER (stuck) AS stuck_days
+FROM steps GROUP BY measure
+"""
+
+SILENT_SENSORS = """
+SELECT station_id, measure, max(reading_datetime) AS last_reading_at,
+       epoch(max(last_load) - last_reading_at) / 3600 AS silent_hours
+FROM (SELECT *, max(processed_at) OVER () AS last_load FROM water_levels)
+WHERE measure IS NOT NULL AND water_level IS NOT NULL
+GROUP BY station_id, measure
+HAVING silent_hours > 6
+"""
+
+LOAD_DELAYS = """
+WITH loads AS (
+    SELECT *, epoch(processed_at - reading_datetime) / 60 AS minutes
+    FROM (
+        SELECT 'water_levels' AS table_name, * FROM water_levels
+        UNION ALL SELECT 'historical_readings', * FROM historical_readings
+    )
+    WHERE reading_datetime IS NOT NULL
+),
+delays AS (
+    SELECT table_name, 'first' AS which_load, min(minutes) AS minutes FROM loads GROUP BY table_name, reading_id
+    UNION ALL SELECT table_name, 'last', max(minutes) FROM loads GROUP BY table_name, reading_id
+)
+SELECT table_name, which_load, sorted[(n + 1) // 2] AS p50_minutes, sorted[(9 * n + 9) // 10] AS p90_minutes,
+       sorted[(99 * n + 99) // 100] AS p99_minutes, sorted[n] AS max_minutes
+FROM (SELECT table_name, which_load, list_sort(list(minutes)) AS sorted, count(*) AS n FROM delays GROUP BY ALL)
+"""

@@ -52,8 +52,17 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder, without any further columns by which its files are partitioned."""
-    declared = [column.split()[0] for column in SCHEMAS[name].split(", ")]
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)).selectExpr(*declared)
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)).selectExpr(*_column_names(name))
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table of a data folder as a stream of the files that it has and gains.
+
+    A reload of a date replaces its files, so a file that has vanished is skipped: its rows come again in a new one.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name]).options(recursiveFileLookup=True, ignoreMissingFiles=True)
+    # Given as a pattern, the path may be a single file as well as a folder.
+    return reader.parquet(table_path(data_dir, "{" + name + "}"))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -70,3 +79,7 @@ def read_existing_tables(spark: SparkSession, data_dir: str, names: Iterable[str
 def read_serving_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The five tables that the analytic queries use, by name."""
     return {name: read_table(spark, data_dir, name) for name in SERVING_TABLES}
+
+
+def _column_names(table: str) -> list[str]:
+    return [column.split()[0] for column in SCHEMAS[table].split(", ")]

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from spate.operators.frames import stack
 from spate.operators.skew import hot_keys, lookup
 from spate.operators.timeline import Timeline
-from spate.plans.maintenance.active_warnings import STOOD_DOWN
+from spate.plans.codes import STOOD_DOWN, WORST_LEVEL
 from spate.streaming.jobs import StreamJob
 from spate.streaming.upserts import UpsertTable
 from spate.workspace import cached
@@ -27,8 +27,9 @@ class WarningTransitions(StreamJob):
         self.table = UpsertTable(spark, f"{folder}/table", ["warning_id", "seen_at"])
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        graded = stream.where(F.col("severity_level").between(1, STOOD_DOWN))
-        return graded.withColumnRenamed("processed_at", "seen_at").select(*_SIGHTING).writeStream.foreachBatch(self.apply)
+        graded = stream.where(F.col("severity_level").between(WORST_LEVEL, STOOD_DOWN))
+        sightings = graded.withColumnRenamed("processed_at", "seen_at").select(*_SIGHTING)
+        return sightings.writeStream.foreachBatch(self.apply)
 
     def apply(self, sightings: DataFrame, batch_id: int) -> None:
         """Put one batch's sightings in line with the stored ones of the same warnings."""

@@ -216,11 +216,13 @@ def merged(target: dict[str, tuple], source: dict[str, set[tuple]]) -> dict[str,
 
 
 def checked_append(data_dir: str) -> list[tuple]:
-    rows = [(row["reading_id"], row["water_level"], row["processed_at"], None) for row in table(data_dir, "water_levels")]
+    stored = table(data_dir, "water_levels")
+    rows = [(row["reading_id"], row["water_level"], row["processed_at"], None) for row in stored]
     for record in table(data_dir, "bronze_records"):
         items = (elements(record["data"]) or []) if record["topic"] == "water-levels" else []
         values = [get(item, "value") for item in items]
-        if all(get(item, "@id") is not None for item in items) and all(v is None or number(v) is not None for v in values):
+        have_ids = all(get(item, "@id") is not None for item in items)
+        if have_ids and all(value is None or number(value) is not None for value in values):
             sent = record["kafka_timestamp"]
             rows += [(text(item["@id"]), number(item.get("value")), sent, text(item.get("quality"))) for item in items]
     return rows
@@ -240,7 +242,8 @@ def quarantine(data_dir: str) -> Iterator[tuple]:
     for record in table(data_dir, "bronze_records"):
         origin, data = (record["topic"], record["date_str"], record["kafka_timestamp"]), record["data"]
         if elements(data) is None:
-            yield *origin, None, None, "no_data" if not data else "bad_json" if leading_object(data) is None else "no_items"
+            reason = "no_data" if not data else "bad_json" if leading_object(data) is None else "no_items"
+            yield *origin, None, None, reason
         for position, item in enumerate(elements(data) or [], 1):
             if fault := _item_fault(item, record["topic"]):
                 yield *origin, position, text(get(item, "@id")), fault
@@ -291,7 +294,8 @@ def layer_counts(data_dir: str) -> Iterator[tuple]:
         payloads = [message["payload"] for message in table(data_dir, "topic_messages") if message["topic"] == topic]
         items = [item for payload in payloads for item in objects(payload)]
         ids = {trimmed(item.get("@id")) for item in items} - {None}
-        yield topic, len(payloads), sum(elements(payload) is None for payload in payloads), len(items), len(items), len(ids)
+        unreadable = sum(elements(payload) is None for payload in payloads)
+        yield topic, len(payloads), unreadable, len(items), len(items), len(ids)
 
 
 def current_levels(data_dir: str) -> list[tuple]:

@@ -18,7 +18,12 @@ def evaluate(spark, function, values: list, data_type: str = "string") -> list:
 @pytest.mark.parametrize("zone", ["UTC", "America/St_Johns", "Asia/Kathmandu"])
 def test_iso_times_are_read_as_utc_in_any_session_zone(spark, zone):
     skipped_by_summer_time = datetime(2024, 3, 10, 2, 30)
-    readable = ["2024-03-10T02:30:00", "2024-03-10T02:30:00Z", "2024-03-10T03:30:00+01:00", "2024-03-09T23:00:00.0-0330"]
+    readable = [
+        "2024-03-10T02:30:00",
+        "2024-03-10T02:30:00Z",
+        "2024-03-10T03:30:00+01:00",
+        "2024-03-09T23:00:00.0-0330",
+    ]
     unreadable = ["2024-02-30T00:00:00", "2024-03-10T24:00:00", "2024", "now", "2024-03-10T02:30:00\n", "", None]
     with session_options(spark, {"spark.sql.session.timeZone": zone}):
         parsed = evaluate(spark, times.parse_iso_time, readable + unreadable)
@@ -26,8 +31,14 @@ def test_iso_times_are_read_as_utc_in_any_session_zone(spark, zone):
 
 
 def test_slots_start_on_the_clock_also_before_1970(spark):
-    moments = [datetime(1969, 12, 31, 23, 59, 59, 999999), datetime(2024, 3, 10, 2), datetime(2024, 3, 10, 2, 59, 59, 9)]
-    starts = evaluate(spark, lambda at: times.slot_start(times.slot_of(at, times.HOUR), times.HOUR), moments, "timestamp_ntz")
+    moments = [
+        datetime(1969, 12, 31, 23, 59, 59, 999999),
+        datetime(2024, 3, 10, 2),
+        datetime(2024, 3, 10, 2, 59, 59, 9),
+    ]
+    starts = evaluate(
+        spark, lambda at: times.slot_start(times.slot_of(at, times.HOUR), times.HOUR), moments, "timestamp_ntz"
+    )
     assert starts == [moment.replace(minute=0, second=0, microsecond=0) for moment in moments]
 
 

@@ -42,7 +42,8 @@ def test_a_silver_rerun_replaces_only_its_own_dates(spark, tmp_path, file_format
     )
 
     silver.load(records(spark, (MONDAY, response(7)), (TUESDAY, response(3))), dates=[TUESDAY])
-    assert_rows(silver.read().select("date_str", "kafka_timestamp", "value"), [(MONDAY, SENT, 1.0), (TUESDAY, SENT, 3.0)])
+    stored = silver.read().select("date_str", "kafka_timestamp", "value")
+    assert_rows(stored, [(MONDAY, SENT, 1.0), (TUESDAY, SENT, 3.0)])
     assert_rows(silver.rejects().select("date_str"), [(MONDAY,)])
 
     silver.load(records(spark, (MONDAY, response())))

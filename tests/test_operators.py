@@ -38,7 +38,8 @@ def closure(edges) -> set[frozenset]:
 
 def haversine(a: tuple, b: tuple) -> float:
     north_a, east_a, north_b, east_b = map(math.radians, (*a[1:], *b[1:]))
-    h = math.sin((north_a - north_b) / 2) ** 2 + math.cos(north_a) * math.cos(north_b) * math.sin((east_a - east_b) / 2) ** 2
+    across = math.cos(north_a) * math.cos(north_b) * math.sin((east_a - east_b) / 2) ** 2
+    h = math.sin((north_a - north_b) / 2) ** 2 + across
     return 2 * 6371 * math.asin(math.sqrt(min(h, 1)))
 
 

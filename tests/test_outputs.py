@@ -63,7 +63,8 @@ def test_the_risk_map_holds_exactly_the_points_from_its_threshold_up_and_all_war
     points = as_tuples(run_sql(f"SELECT reading_id, latitude, water_level FROM ({LEVEL_HEATMAP_POINTS})", data_dir))
     levels = [point[-1] for point in points]
     assert threshold in levels and sum(level <= threshold for level in levels) >= 0.89 * len(levels)
-    assert_rows(high.select("item_id", "latitude", "water_level"), [point for point in points if point[-1] >= threshold])
+    reaching = [point for point in points if point[-1] >= threshold]
+    assert_rows(high.select("item_id", "latitude", "water_level"), reaching)
     columns = ["county", "severity", "severity_level", "description"]
     sightings = run_sql(f"SELECT warning_id, {', '.join(columns)}, NULL FROM flood_warnings", data_dir)
     assert_rows(warnings.select("item_id", *columns, "threshold"), as_tuples(sightings))

@@ -48,7 +48,8 @@ def test_a_station_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, medi
 
 
 def test_a_lookup_is_split_at_its_hot_key(spark):
-    rows = spark.range(200_000, numPartitions=8).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0))
+    key = F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0)
+    rows = spark.range(200_000, numPartitions=8).withColumn("key", key)
     tiny_limits = {
         "spark.sql.shuffle.partitions": "64",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",

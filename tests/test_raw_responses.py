@@ -93,11 +93,15 @@ def test_whole_result(spark, data_dir, query, expected):
     assert_rows(query(spark, data_dir), expected(data_dir))
 
 
+def as_text(payload: bytes | None) -> str | None:
+    return None if payload is None else payload.decode(errors="replace")
+
+
 def test_bronze_holds_each_subscribed_message_once(spark, data_dir):
     started = utc_now() - timedelta(milliseconds=1)
     rows = rows_of(streaming.bronze_ingest_stream(spark, data_dir))
     sent = [
-        (row["topic"], None if row["payload"] is None else row["payload"].decode(errors="replace"), row["kafka_timestamp"])
+        (row["topic"], as_text(row["payload"]), row["kafka_timestamp"])
         for row in brute_force.table(data_dir, "topic_messages")
         if row["topic"] in topics.TOPICS
     ]

@@ -17,7 +17,7 @@ from tests.support.compare import assert_matches_sql, assert_rows
 
 
 def deliver_shuffled_with_a_crash(job: jobs.StreamJob, rows) -> None:
-    """Deliver rows in three random parts. The second batch reaches the table but not the checkpoint, and is replayed."""
+    """Deliver rows in three random parts. The second reaches the table but not the checkpoint, and is replayed."""
     first, second, third = rows.randomSplit([1.0, 1.0, 1.0], seed=1)
     job.deliver(first)
     job.deliver(second)

@@ -91,7 +91,8 @@ def test_merge_inserts_updates_and_deletes_in_one_version(spark, table):
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(table):
-    failing = table.read().withColumn("level", F.when(F.col("id") == 3, F.raise_error("lost")).otherwise(F.col("level")))
+    level = F.when(F.col("id") == 3, F.raise_error("lost")).otherwise(F.col("level"))
+    failing = table.read().withColumn("level", level)
     with pytest.raises(PySparkException, match="lost"):
         table.overwrite(failing)
     assert_rows(table.read(), ROWS)
