@@ -32,6 +32,7 @@ from spate.sources.tables import read_existing_tables, read_table, read_tables,
 from spate.sources.versioned import VersionedTable
 from spate.streaming import jobs, levels
 from spate.streaming import queries as stream_queries
+from spate.streaming.daily import DailyLevels
 from spate.streaming.transitions import WarningTransitions
 
 QUERY_MODULES = (
@@ -151,7 +152,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
         job_types = {
             "distinct-readings": levels.DistinctReadings,
             "rolling-levels": levels.RollingLevels,
-            "daily-levels": levels.DailyLevels,
+            "daily-levels": DailyLevels,
             "warning-transitions": WarningTransitions,
         }
         job = job_types[args.job](spark, args.into)

@@ -77,6 +77,11 @@ def slot_start(slot: Column, width: timedelta) -> Column:
     return time_literal(_ORIGIN) + slot * F.lit(width)
 
 
+def week_of(time: Column) -> Column:
+    """The date of the Monday that starts the week of a date or time."""
+    return F.trunc(time, "week")
+
+
 def calendar_parts(time: Column) -> dict[str, Column]:
     """Hour, weekday (Sunday is 1), day of the month, month and year of a time."""
     return {

@@ -11,10 +11,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from spate.functions.times import HOUR, slot_of
 from spate.models import forecast, hourly
 from spate.models.registry import ModelRegistry, Release
-from spate.operators.ranking import LOAD_TIME, first_per_key
-from spate.operators.skew import lookup
+from spate.operators.ranking import LOAD_TIME
 from spate.session import side_by_side
 from spate.streaming.jobs import StreamJob
+from spate.streaming.loads import StoredLoads
 from spate.streaming.upserts import UpsertTable
 from spate.workspace import materialize
 
@@ -43,37 +43,33 @@ def retrain_and_release(
 class LiveForecasts(StreamJob):
     """Keeps a forecast for every station-hour of the live stream, each with the release that made it.
 
-    The job looks up the current release for every batch, so a new model takes over without a restart. An hour is
-    scored again only when one of its readings is new or corrected; polls that merely repeat leave it alone.
+    The job looks up the current release for every batch, so a new model takes over without a restart. A batch scores
+    the hours that its own readings fall in, from the stored readings of those stations' last days.
     """
 
-    _READING = ("station_id", "reading_datetime", "reading_id")
-
     def __init__(self, spark: SparkSession, folder: str, registry: ModelRegistry, stations: DataFrame):
         super().__init__(spark, folder)
         self._registry = registry
         self._stations = materialize(stations, "stations")
-        self.readings = UpsertTable(spark, f"{folder}/readings", self._READING, order=[F.desc(LOAD_TIME)])
+        self.loads = StoredLoads(spark, f"{folder}/loads")
         self.table = UpsertTable(spark, f"{folder}/table", ["station_id", "hour_start"])
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        readings = stream.dropna(subset=list(self._READING)).select(*self._READING, "water_level", LOAD_TIME)
-        return readings.writeStream.foreachBatch(self.apply)
+        placed = stream.dropna(subset=["station_id", "reading_datetime"])
+        readings = placed.select("reading_id", "station_id", "reading_datetime", "water_level", LOAD_TIME)
+        return readings.withColumn("reading_date", F.to_date("reading_datetime")).writeStream.foreachBatch(self.apply)
 
     def apply(self, readings: DataFrame, batch_id: int) -> None:
         """Store one batch's readings, and forecast the hours that they fall in."""
         release = self._registry.current_release(forecast.TASK)
         if release is None:
             raise LookupError(f"No model has been released for {forecast.TASK}.")
-        self.readings.upsert(first_per_key(readings, self._READING, [F.desc(LOAD_TIME)]), batch_id)
+        arrived = self.loads.add(readings, batch_id)
 
-        time = F.col("reading_datetime")
-        arrived = self.readings.changes(batch_id)
-        days = F.sequence(F.date_sub(F.to_date(time), _CONTEXT_DAYS), F.to_date(time))
-        needed = arrived.select("station_id", F.explode(days).alias("day")).distinct()
-        context = lookup(self.readings.read().withColumn("day", F.to_date(time)), needed, ["station_id", "day"], "semi")
+        days = F.sequence(F.date_sub("reading_date", _CONTEXT_DAYS), "reading_date")
+        context = self.loads.of_days(arrived.withColumn("reading_date", F.explode(days)))
         hours = forecast.with_inputs(hourly.station_hours(context.dropna(subset="water_level")), self._stations)
-        touched = arrived.select("station_id", slot_of(time, HOUR).alias("hour")).distinct()
+        touched = arrived.select("station_id", slot_of(F.col("reading_datetime"), HOUR).alias("hour")).distinct()
 
         scored = forecast.predict(self._registry.model(release.run_id), hours.join(touched, ["station_id", "hour"]))
         forecasts = scored.select(

@@ -1,10 +1,13 @@
 """Finding keys too large for one task, and keeping work spread out in spite of them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spate.session import shipped
+
 HOT_KEY_ROWS_OPTION = "spark.spate.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 10_000
@@ -37,13 +40,14 @@ def hot_keys(rows: DataFrame, key: str, time: str | None = None) -> list:
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows with possibly hot keys to a table that was just aggregated by those keys.
+    """Join rows with possibly hot keys to a table, in a form that adaptive execution can split at those keys.
 
-    Adaptive execution splits a skewed join only when both sides come straight from a shuffle, and an aggregate on
-    the join keys hides its side's shuffle. Rebalancing the table restores it, and shows Spark the table's measured
-    size, by which it chooses between a broadcast and a split sort-merge join.
+    It refuses in two cases. One is a side that does not come straight from a shuffle, such as an aggregate on the join
+    keys; rebalancing the table restores the shuffle and also shows whether it is small enough to broadcast. The other
+    is a next step that reuses the join's partitioning, so the keys leave the join as equal but new columns.
     """
-    return rows.join(table.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+    keys = [on] if isinstance(on, str) else list(on)
+    return rows.join(table.hint("rebalance"), keys, how).withColumns({key: F.greatest(key, key) for key in keys})
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -57,3 +61,17 @@ def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     spark = rows.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
     return rows.repartition(tasks, *keys)
+
+
+def thin_out_copies(stream: DataFrame) -> DataFrame:
+    """Drop the repeats within every few thousand rows, where they are read.
+
+    A streaming ``dropDuplicates`` has no step before its shuffle, and would send all copies of a row to one task.
+    """
+
+    @shipped
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct, stream.schema.toNullable())

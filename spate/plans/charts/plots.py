@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from spate.functions.times import calendar_parts
 from spate.operators.frames import stack
+from spate.operators.numbering import with_row_numbers
 from spate.operators.ranking import most_frequent
-from spate.operators.skew import hot_key_rows
-from spate.operators.timeline import Timeline
 
 
 def busiest_stations(history: DataFrame, count: int) -> list[Row]:
@@ -21,13 +20,12 @@ def top_station_series(history: DataFrame, count: int = 5) -> DataFrame:
     """Every row of the busiest stations, numbered in order of time with rows that have none at the end."""
     busiest = busiest_stations(history, count)
     ids = [station.station_id for station in busiest]
-    hot = [station.station_id for station in busiest if station.row_count > hot_key_rows(history.sparkSession)]
     rows = history.where(F.col("station_id").isin(ids)).drop("measure")
-    timeline = Timeline.of(rows, "station_id", "reading_datetime", ["reading_id", "processed_at"], hot=hot)
+    numbered = with_row_numbers(rows, "station_id", ["reading_datetime", "reading_id", "processed_at"], "point_no")
 
     rank = F.array_position(F.lit(ids).cast("array<string>"), F.col("station_id")).cast("int")
     sizes = F.lit([station.row_count for station in busiest]).cast("array<long>")
-    return timeline.with_position("point_no").rows.select(
+    return numbered.select(
         "station_id",
         "point_no",
         rank.alias("station_rank"),

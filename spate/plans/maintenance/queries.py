@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spate.operators.changelog import ChangeLog
-from spate.operators.ranking import latest_loads
 from spate.operators.skew import spread
 from spate.plans.maintenance import active_warnings, publishing, readings
 from spate.plans.marts.analysts import analyst_tables
@@ -30,9 +29,9 @@ def _stored(rows: DataFrame, label: str) -> VersionedTable:
 def historical_readings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after merging in the newly polled readings, with what the merge did to each row."""
     history, records = read_tables(spark, data_dir, "historical_readings", "bronze_records")
-    table = _stored(latest_loads(history, "reading_id"), "history")
+    table = readings.store_history(history, new_folder(spark, "history"))
     readings.merge_polled_history(table, records)
-    return table.read_with_actions()
+    return table.read_with_actions().drop("week")
 
 
 def active_warnings_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from spate.functions import json_values
-from spate.functions.times import time_literal
+from spate.functions.times import time_literal, week_of
 from spate.operators.frames import stack
-from spate.operators.ranking import LOAD_TIME
+from spate.operators.ranking import LOAD_TIME, latest_loads
 from spate.plans.codes import ERROR_CODE
 from spate.plans.layers import responses, serving
 from spate.sources import topics
@@ -38,10 +38,24 @@ def drop_readings_before(table: VersionedTable, first_kept: date) -> Commit:
     return table.delete(F.col("reading_datetime") < time_literal(first_kept))
 
 
+def store_history(history: DataFrame, path: str) -> VersionedTable:
+    """Store each reading's latest load, partitioned by the ``week`` in which it was taken.
+
+    Polls bring recent readings, so with this layout a merge rewrites the files of a few weeks and not the table.
+    """
+    table = VersionedTable(history.sparkSession, path, partition_by=["week"])
+    table.overwrite(_with_week(latest_loads(history, "reading_id")).hint("rebalance", "week"))
+    return table
+
+
 def merge_polled_history(table: VersionedTable, records: DataFrame) -> Commit:
-    """Merge the station histories in bronze records into a table with one row per reading; later polls win."""
-    polled = serving.polled_items(records, topics.HISTORICAL_READINGS)
-    return table.merge(serving.snapshots(polled, topics.HISTORICAL_READINGS), ["reading_id"], [LOAD_TIME])
+    """Merge the station histories in bronze records into a table made by `store_history`; later polls win."""
+    items = serving.polled_items(records, topics.HISTORICAL_READINGS)
+    return table.merge(_with_week(serving.snapshots(items, topics.HISTORICAL_READINGS)), ["reading_id"], [LOAD_TIME])
+
+
+def _with_week(readings: DataFrame) -> DataFrame:
+    return readings.withColumn("week", week_of(F.col("reading_datetime")))
 
 
 def append_fitting_responses(

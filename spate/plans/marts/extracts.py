@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from spate.functions.times import JSON_TIME_FORMAT, time_literal
 from spate.operators.ranking import latest_loads, loads_affecting
-from spate.operators.skew import hot_keys
+from spate.operators.skew import hot_keys, lookup
 from spate.operators.timeline import Timeline
+from spate.workspace import materialize
 
 
 def in_trailing_days(history: DataFrame, days: int, as_of: date | None = None) -> Column:
@@ -32,7 +33,8 @@ def sample_station_history(
     of_type = latest_loads(stations, "station_id").where(F.col("station_type") == station_type)
     sample = [row.station_id for row in of_type.select("station_id").orderBy("station_id").take(sample_size)]
     wanted = F.col("station_id").isin(sample) & in_trailing_days(history, days, as_of)
-    their_loads = history.join(history.where(wanted).select("reading_id"), "reading_id", "semi")
+    ids = materialize(history.where(wanted).select("reading_id").distinct(), "sampled-readings")
+    their_loads = lookup(loads_affecting(history, wanted), ids, "reading_id", "semi")
     return (
         latest_loads(their_loads, "reading_id")
         .where(wanted)

@@ -12,7 +12,7 @@ from spate.sources.dated import DATE_COLUMN, on_dates, replace_dates
 from spate.sources.topics import READING_TOPICS
 from spate.sources.versioned import VersionedTable
 
-_SILENCE_SLOT = timedelta(minutes=1)
+_SILENCE = "longest_silence_seconds"
 
 
 def find_faults(records: DataFrame) -> DataFrame:
@@ -55,38 +55,35 @@ def quarantine(records: DataFrame, path: str, dates: Sequence[str] | None = None
 def payload_counts(records: DataFrame) -> DataFrame:
     """Responses, items, sizes and the longest silence for each topic and landing date.
 
-    A topic's day is never sorted as a whole. Steps between records are measured within each minute, and then
-    between the ends of the minutes.
+    A topic's day is never sorted as a whole. Records sent at the same instant are reduced to one row, steps are
+    measured within each minute, and then between the ends of the minutes.
     """
     group = ("topic", "date_str")
     sent, items = F.col("kafka_timestamp"), F.col("items")
-    sizes = with_items(records, {"id": ITEM_ID}).select(
-        *group,
-        sent,
-        slot_of(sent, _SILENCE_SLOT).alias("slot"),
-        F.array_size(items).cast("long").alias("items"),
-        F.octet_length("data").cast("long").alias("bytes"),
-    )
     totals = {
         "record_count": F.count("*"),
         "unreadable_count": F.count_if(items.isNull()),
         "empty_count": F.count_if(items == 0),
         "item_count": F.sum(F.coalesce(items, F.lit(0))),
     }
-    extremes = {"max_items": F.max(items), "max_bytes": F.max("bytes"), "longest_silence_seconds": F.max("step")}
-    previous = F.lag(sent).over(Window.partitionBy(*group, "slot").orderBy(sent))
-    slots = (
-        sizes.withColumn("step", seconds_between(previous, sent))
-        .groupBy(*group, "slot")
-        .agg(
-            *[aggregate.alias(name) for name, aggregate in (totals | extremes).items()],
-            F.min(sent).alias("first"),
-            F.max(sent).alias("last"),
+    extremes = {"max_items": F.max(items), "max_bytes": F.max("bytes"), _SILENCE: F.when(F.count("*") > 1, 0.0)}
+
+    def merged(stretches: DataFrame, *keys: str) -> DataFrame:
+        """One stretch for all those with the same keys, counting the silences between them too."""
+        step_in = seconds_between(F.lag("last").over(Window.partitionBy(*keys).orderBy("first")), F.col("first"))
+        return (
+            stretches.withColumn(_SILENCE, F.greatest(_SILENCE, step_in))
+            .groupBy(*keys)
+            .agg(
+                *[F.sum(name).alias(name) for name in totals],
+                *[F.max(name).alias(name) for name in (*extremes, "last")],
+                F.min("first").alias("first"),
+            )
         )
+
+    sizes = with_items(records, {"id": ITEM_ID}).withColumns(
+        {"items": F.array_size(items).cast("long"), "bytes": F.octet_length("data").cast("long")}
     )
-    step_in = seconds_between(F.lag("last").over(Window.partitionBy(*group).orderBy("slot")), F.col("first"))
-    return (
-        slots.withColumn("longest_silence_seconds", F.greatest("longest_silence_seconds", step_in))
-        .groupBy(*group)
-        .agg(*[F.sum(name).alias(name) for name in totals], *[F.max(name).alias(name) for name in extremes])
-    )
+    instants = sizes.groupBy(*group, sent).agg(*[value.alias(name) for name, value in (totals | extremes).items()])
+    instants = instants.withColumns({"first": sent, "last": sent, "minute": slot_of(sent, timedelta(minutes=1))})
+    return merged(merged(instants, *group, "minute"), *group).drop("first", "last")

@@ -106,6 +106,11 @@ class VersionedTable:
         action = F.when(F.col("_version") == commit.version, F.col("_action")).otherwise("kept")
         return self._scan(commit, commit.paths).select(*commit.schema.names, action.alias("action"))
 
+    def read_appended(self, version: int) -> DataFrame:
+        """The rows that an `append` or `overwrite` wrote as that version, without touching any other file."""
+        commit, earlier = self.commit(version), self.commit(version - 1).paths if version else ()
+        return self._scan(commit, sorted(set(commit.paths) - set(earlier))).select(*commit.schema.names)
+
     def read_all_versions(self) -> DataFrame:
         """The rows of every version with its ``table_version``; a column is null in versions that lack it."""
         versions = range(self._version_count())

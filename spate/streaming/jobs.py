@@ -20,6 +20,9 @@ _STATE_OPTIONS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Small row groups let every core share in a delivery that was written as a few large files.
+_INBOX_ROW_GROUP_BYTES = 4 * 2**20
+
 
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Start a stream that runs at an interval such as ``"15 minutes"``, or else ends once it has caught up.
@@ -78,7 +81,7 @@ class StreamJob(ABC):
     def deliver(self, rows: DataFrame) -> None:
         """Add rows to the job's inbox, run the job on the inbox until it has caught up, and stop it again."""
         inbox = f"{self.folder}/inbox"
-        rows.write.mode("append").parquet(inbox)
+        rows.write.mode("append").option("parquet.block.size", _INBOX_ROW_GROUP_BYTES).parquet(inbox)
         await_all([self.start(self.spark.readStream.schema(rows.schema).parquet(inbox))])
 
     def backfill(self, rows: DataFrame, arrival_time: str, batches: int = 3) -> DataFrame:

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from spate.functions.text import decode_utf8
-from spate.functions.times import parse_iso_time
+from spate.functions.times import microseconds, parse_iso_time
 from spate.operators.ranking import first_per_key, greatest_per_key, latest_loads
-from spate.operators.skew import lookup
+from spate.operators.skew import lookup, thin_out_copies
 from spate.plans.features.readings import current_readings, high_water_thresholds
 from spate.plans.layers import responses
-from spate.plans.marts.levels import daily_statistics
 from spate.sources.versioned import VersionedTable
 from spate.streaming.jobs import StreamJob
 from spate.streaming.upserts import UpsertTable
@@ -27,8 +26,9 @@ def drop_repolled(readings: DataFrame, forget_after: str | None = None) -> DataF
     the price of dropping loads that arrive later than that and of repeating an observation still polled after it.
     """
     if forget_after is None:
-        return readings.select(*OBSERVATION).dropDuplicates()
-    timed = readings.withColumn("loaded", F.col("processed_at").cast("timestamp")).withWatermark("loaded", forget_after)
+        return thin_out_copies(readings.select(*OBSERVATION)).dropDuplicates()
+    timed = readings.select(*OBSERVATION, F.timestamp_micros(microseconds(F.col("processed_at"))).alias("loaded"))
+    timed = thin_out_copies(timed).withWatermark("loaded", forget_after)
     return timed.dropDuplicatesWithinWatermark(OBSERVATION).select(*OBSERVATION)
 
 
@@ -129,7 +129,7 @@ class HighLevelAlerts(StreamJob):
 
     def apply(self, readings: DataFrame, batch_id: int) -> None:
         """Raise one batch's alerts. As a batch join this one adapts to the thresholds' size and to hot stations."""
-        reached = readings.join(self._thresholds, "station_id").where(F.col("water_level") >= F.col("threshold"))
+        reached = lookup(readings, self._thresholds, "station_id").where(F.col("water_level") >= F.col("threshold"))
         alerts = reached.select(
             *self._KEYS,
             "station_name",
@@ -142,45 +142,3 @@ class HighLevelAlerts(StreamJob):
 
     def read(self) -> DataFrame:
         return self.table.read()
-
-
-class DailyLevels(StreamJob):
-    """Keeps the statistics of every station-day right as readings arrive late, are corrected or are withdrawn.
-
-    A maximum cannot be corrected without the other values of its day, so the current readings are kept too,
-    partitioned by week. State holds each reading's latest load and the station-days under which it was ever filed:
-    one, unless a correction moved it. A batch recomputes only the station-days that it touched.
-    """
-
-    _DAY = ("station_id", "reading_date")
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.readings = UpsertTable(spark, f"{folder}/readings", [*self._DAY, "reading_id"], partition_by=["week"])
-        self.table = UpsertTable(spark, f"{folder}/table", self._DAY)
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        day = F.struct("station_id", F.to_date("reading_datetime").alias("reading_date"))
-        states = stream.groupBy("reading_id").agg(
-            F.max_by(F.struct(day.alias("day"), "water_level"), "processed_at").alias("latest"),
-            F.collect_set(day).alias("days"),
-        )
-        level = F.when(F.col("day") == F.col("latest.day"), F.col("latest.water_level"))
-        filed = states.withColumn("day", F.explode("days")).select("day.*", "reading_id", level.alias("water_level"))
-        return filed.dropna(subset=list(self._DAY)).writeStream.outputMode("update").foreachBatch(self.apply)
-
-    def apply(self, filed: DataFrame, batch_id: int) -> None:
-        """Store one batch's readings, null where they were withdrawn from a day, and recompute their days."""
-        self.readings.upsert(filed.withColumn("week", F.trunc("reading_date", "week")), batch_id)
-        changed = self.readings.changes(batch_id)
-        dates = changed.select("week", "reading_date").distinct().collect()
-        on_those_dates = self.readings.read().where(
-            F.col("week").isin([row.week for row in dates])
-            & F.col("reading_date").isin([row.reading_date for row in dates])
-        )
-        affected = lookup(on_those_dates, changed.select(*self._DAY).distinct(), self._DAY, "semi")
-        days = affected.groupBy(*self._DAY).agg(F.count("water_level").alias("reading_count"), *daily_statistics())
-        self.table.upsert(days, batch_id)
-
-    def read(self) -> DataFrame:
-        return self.table.read().where(F.col("reading_count") > 0)

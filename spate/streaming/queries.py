@@ -10,6 +10,7 @@ from spate.operators.ranking import LOAD_TIME
 from spate.sources import topics
 from spate.sources.tables import read_table, read_tables
 from spate.streaming import bronze, levels
+from spate.streaming.daily import DailyLevels
 from spate.streaming.jobs import deliveries
 from spate.streaming.transitions import WarningTransitions
 from spate.workspace import new_folder
@@ -57,7 +58,7 @@ def stream_high_level_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics of every station-day after all late loads and corrections."""
-    job = levels.DailyLevels(spark, new_folder(spark, "daily-levels"))
+    job = DailyLevels(spark, new_folder(spark, "daily-levels"))
     return job.backfill(_readings(spark, data_dir, "historical_readings"), LOAD_TIME)
 
 

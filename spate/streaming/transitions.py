@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from spate.operators.frames import stack
-from spate.operators.skew import hot_keys, lookup
+from spate.operators.skew import hot_keys
 from spate.operators.timeline import Timeline
 from spate.plans.codes import STOOD_DOWN, WORST_LEVEL
 from spate.streaming.jobs import StreamJob
@@ -37,7 +37,7 @@ class WarningTransitions(StreamJob):
             return
         parts = [sightings.withColumn("stored", F.lit(None).cast("struct<previous_level:int>"))]
         if self.table.log.exists():
-            earlier = lookup(self.table.read(), sightings.select("warning_id").distinct(), "warning_id", "semi")
+            earlier = self.table.read(among=sightings.select("warning_id").distinct())
             parts.append(earlier.select(*_SIGHTING, F.struct("previous_level").alias("stored")))
 
         with cached(stack(parts).groupBy(*_SIGHTING).agg(F.max("stored").alias("stored"))) as known:

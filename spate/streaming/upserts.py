@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spate.operators.ranking import first_per_key
+from spate.operators.skew import lookup
 from spate.sources.versioned import VersionedTable
 
 
@@ -35,30 +36,39 @@ class UpsertTable:
         return self.log.head().notes.get("batch", -1) >= batch_id
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Apply a batch with at most one row per key, exactly once."""
+        """Apply a batch exactly once. If it has several rows for a key, ``order`` must choose between them."""
         if self.has_applied(batch_id):
             # Stateful operators commit their state only when the batch is computed, even if its rows are not needed.
             rows.write.format("noop").mode("append").save()
             return
-        write = self.log.append if self.log.exists() else self.log.overwrite
-        commit = write(rows.withColumn("batch", F.lit(batch_id).cast("long")), batch=batch_id)
+        version = self.log.head().version + 1
+        write = self.log.append if version else self.log.overwrite
+        commit = write(rows.withColumn("batch", F.lit(batch_id).cast("long")), batch=batch_id, batch_version=version)
         if len(commit.paths) > self._min_batches and commit.row_count >= 2 * self._rows_after_compaction(commit.notes):
             self.compact()
 
-    def read(self) -> DataFrame:
-        """Each key's winning row. Filters on keys and partitions reach the scan."""
-        return self._winners().drop("batch")
+    def read(self, where: Column | None = None, among: DataFrame | None = None) -> DataFrame:
+        """Each key's winning row.
 
-    def changes(self, batch_id: int) -> DataFrame:
-        """The rows that the latest batch wrote."""
-        return self.log.read().where(F.col("batch") == batch_id).drop("batch")
+        A filter, and a frame of distinct values of some key columns, narrow the read before the winners are chosen.
+        The filter must treat all rows of a key alike.
+        """
+        rows = self.log.read() if where is None else self.log.read().where(where)
+        return self._winners(rows if among is None else lookup(rows, among, among.columns, "semi")).drop("batch")
+
+    def written_by(self, batch_id: int) -> DataFrame:
+        """The rows of an applied batch, read from its own files alone."""
+        commit = self.log.commit()
+        while commit.notes["batch"] > batch_id:
+            commit = self.log.commit(commit.version - 1)
+        return self.log.read_appended(commit.notes["batch_version"]).drop("batch")
 
     def compact(self) -> None:
         """Rewrite the table as just its winning rows, in files of a good size."""
-        self.log.overwrite(self._winners(), compacted_version=self.log.head().version + 1)
+        self.log.overwrite(self._winners(self.log.read()), compacted_version=self.log.head().version + 1)
 
-    def _winners(self) -> DataFrame:
-        return first_per_key(self.log.read(), self._keys, self._order)
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, self._keys, self._order)
 
     def _rows_after_compaction(self, notes: dict[str, int]) -> int:
         return self.log.commit(notes.get("compacted_version", 0)).row_count

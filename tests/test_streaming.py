@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from spate.sources import topics
 from spate.sources.tables import read_table, read_tables
 from spate.streaming import bronze, jobs, levels, sql
+from spate.streaming.daily import DailyLevels
 from spate.streaming.transitions import WarningTransitions
 from spate.streaming.upserts import UpsertTable
 from tests.support import brute_force
@@ -31,7 +32,7 @@ def deliver_shuffled_with_a_crash(job: jobs.StreamJob, rows) -> None:
     [
         (levels.DistinctReadings, "water_levels", sql.STREAM_READINGS_DEDUP),
         (levels.RollingLevels, "water_levels", sql.STREAM_ROLLING_LEVELS),
-        (levels.DailyLevels, "historical_readings", sql.STREAM_DAILY_LEVELS),
+        (DailyLevels, "historical_readings", sql.STREAM_DAILY_LEVELS),
         (WarningTransitions, "flood_warnings", sql.STREAM_WARNING_TRANSITIONS),
     ],
     ids=["distinct", "rolling", "daily", "transitions"],
@@ -61,7 +62,7 @@ def readings(spark, *rows: tuple):
 
 
 def test_daily_levels_follow_a_reading_that_is_corrected_moved_and_withdrawn(spark, tmp_path):
-    job = levels.DailyLevels(spark, str(tmp_path))
+    job = DailyLevels(spark, str(tmp_path))
     january, june = datetime(2024, 1, 5), datetime(2024, 6, 5)
     steps = [
         (("r", "A", january, 9.0, datetime(2025, 1, 2)), [("A", january.date(), 9.0)]),
