@@ -55,10 +55,17 @@ def build_parser() -> ArgumentParser:
     command(commands.recover, folder, into)
     command(commands.prepare, data, into)
     command(commands.charts, data, into)
-    command(commands.publish, data, database, into, file_format)
+    any_format = _argument("--format", default="parquet", help="parquet, orc, or another that the session can write")
+    command(commands.publish, data, database, into, any_format)
     command(commands.images, folder, database, into, _argument("--table", default="images"))
     command(commands.history, table, _result)
     command(commands.read, table, _as_of, _result)
+    where = _argument("--where", required=True, help="a condition in SQL")
+    assignment = _argument("--set", required=True, type=_pair, action="append", metavar="COLUMN=EXPRESSION")
+    command(commands.update, table, assignment, where)
+    command(commands.delete, table, where)
+    command(commands.add_column, table, _argument("column"), _argument("type", help="a SQL type, such as string"))
+    command(commands.expired, table, _argument("--keep", required=True, type=int, help="how many versions to keep"))
     command(commands.stream, _argument("job", choices=commands.STREAM_SOURCES), data, into, every, _result)
     command(commands.current_levels, _broker(), into, every, _result)
     test_start = _argument("--test-start", required=True, type=date.fromisoformat, help="the first held-out date")

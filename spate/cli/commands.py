@@ -5,6 +5,7 @@ from argparse import Namespace
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spate.models import forecast
 from spate.models import queries as model_queries
@@ -29,7 +30,7 @@ from spate.sources import folders, topics
 from spate.sources.catalog import Database
 from spate.sources.images import read_image_folder
 from spate.sources.tables import read_existing_tables, read_table, read_tables, stream_table
-from spate.sources.versioned import VersionedTable
+from spate.sources.versioned import Commit, VersionedTable
 from spate.streaming import jobs, levels
 from spate.streaming import queries as stream_queries
 from spate.streaming.daily import DailyLevels
@@ -143,6 +144,28 @@ def read(spark: SparkSession, args: Namespace) -> None:
     _deliver(VersionedTable(spark, args.table).read(args.version, args.at), args)
 
 
+def update(spark: SparkSession, args: Namespace) -> None:
+    """Change the rows of a versioned table for which a SQL condition is true."""
+    assignments = {column.strip(): F.expr(value) for column, value in args.set}
+    _announce(VersionedTable(spark, args.table).update(F.expr(args.where), assignments))
+
+
+def delete(spark: SparkSession, args: Namespace) -> None:
+    """Make a new version of a table without the rows for which a SQL condition is true."""
+    _announce(VersionedTable(spark, args.table).delete(F.expr(args.where)))
+
+
+def add_column(spark: SparkSession, args: Namespace) -> None:
+    """Add a column to a versioned table; it is null in existing rows."""
+    _announce(VersionedTable(spark, args.table).add_column(args.column, args.type))
+
+
+def expired(spark: SparkSession, args: Namespace) -> None:
+    """List the folders of a versioned table that its newest versions do not need."""
+    for folder in VersionedTable(spark, args.table).expired_folders(args.keep):
+        print(folder)
+
+
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table up to date from the files that arrive in a data folder."""
     if args.job == "alerts":
@@ -187,6 +210,11 @@ def _broker(args: Namespace) -> topics.Broker | None:
     return topics.FolderBroker(args.topics, options) if args.topics else None
 
 
+def _announce(commit: Commit) -> None:
+    changes = ", ".join(f"{count} {action}" for action, count in commit.metrics.items())
+    print(f"Version {commit.version}: {changes}.")
+
+
 def _follow(job: jobs.StreamJob, source: DataFrame, args: Namespace) -> None:
     jobs.await_all([job.start(source, args.every)])
     _deliver(job.read(), args)

@@ -31,7 +31,8 @@ _ROC_STEPS = 1000
 
 def examples(history: DataFrame, test_start: date) -> DataFrame:
     """Every station-hour with a known outcome ``is_high``, for stations with readings before the date."""
-    readings = current_readings(history)
+    readings = current_readings(history).select("station_id", "reading_datetime", "water_level")
+    readings = materialize(readings, "readings")
     before = F.when(F.col("reading_datetime") < time_literal(test_start), F.col("water_level"))
     ranges = exact_percentiles(
         readings.withColumn("before", before), ["station_id"], "before", low=100 - HIGH_PERCENT, threshold=HIGH_PERCENT

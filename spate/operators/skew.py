@@ -3,40 +3,38 @@
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spate.session import shipped
 
 HOT_KEY_ROWS_OPTION = "spark.spate.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
+DENSE_DAY_ROWS_OPTION = "spark.spate.denseDayRows"
 MAX_HOT_KEYS = 10_000
 
-_DENSE_DAYS = 50
-
-
-def hot_key_rows(spark: SparkSession) -> int:
-    """The number of rows above which a key is split over several tasks."""
-    return int(spark.conf.get(HOT_KEY_ROWS_OPTION, str(DEFAULT_HOT_KEY_ROWS)))
+_DEFAULT_LIMITS = {HOT_KEY_ROWS_OPTION: "100000", DENSE_DAY_ROWS_OPTION: "2000"}
 
 
 def hot_keys(rows: DataFrame, key: str, time: str | None = None) -> list:
     """The non-null keys with more rows than ``spark.spate.hotKeyRows``, found by a scan of that one column.
 
-    Given a ``time`` column, a key is also hot if it is dense: if one day holds more than a fiftieth of that many.
+    Given a ``time`` column, a key is also hot if one of its days has more rows than ``spark.spate.denseDayRows``.
 
     At most `MAX_HOT_KEYS` are named, which bounds whatever is broadcast for them. The list only steers how work is
     split, never what is computed: a key that misses it takes the route of the ordinary keys.
     """
-    threshold = hot_key_rows(rows.sparkSession)
-    keyed = rows.where(F.col(key).isNotNull())
+
+    def exceeds(column: str, option: str) -> Column:
+        return F.col(column) > int(rows.sparkSession.conf.get(option, _DEFAULT_LIMITS[option]))
+
+    keyed, is_hot = rows.where(F.col(key).isNotNull()), exceeds("size", HOT_KEY_ROWS_OPTION)
     if time is None:
-        sizes = keyed.groupBy(key).agg(F.count("*").alias("size")).where(F.col("size") > threshold)
+        sizes = keyed.groupBy(key).agg(F.count("*").alias("size"))
     else:
         days = keyed.groupBy(key, F.to_date(time)).count()
         sizes = days.groupBy(key).agg(F.sum("count").alias("size"), F.max("count").alias("busiest_day"))
-        sizes = sizes.where(F.greatest("size", F.col("busiest_day") * _DENSE_DAYS) > threshold)
-    return [row[key] for row in sizes.orderBy(F.desc("size")).take(MAX_HOT_KEYS)]
+        is_hot |= exceeds("busiest_day", DENSE_DAY_ROWS_OPTION)
+    return [row[key] for row in sizes.where(is_hot).orderBy(F.desc("size")).take(MAX_HOT_KEYS)]
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:

@@ -121,6 +121,18 @@ class VersionedTable:
         schema = "version int, committed_at timestamp_ntz, operation string, metrics map<string,long>, row_count long"
         return self.spark.read.schema(schema).json(f"{self.path}/commits")
 
+    def expired_folders(self, keep_versions: int) -> list[str]:
+        """The data folders that only versions before the newest ``keep_versions`` need, for an operator to delete."""
+        if keep_versions < 1:
+            raise ValueError("At least the current version must be kept.")
+        versions = range(self._version_count())
+
+        def segments(numbers: range) -> set[str]:
+            return {path.partition("/")[0] for number in numbers for path in self.commit(number).paths}
+
+        expired = segments(versions[:-keep_versions]) - segments(versions[-keep_versions:])
+        return [f"{self.path}/data/{segment}" for segment in sorted(expired)]
+
     def overwrite(self, rows: DataFrame, evolve: bool = False, **notes: int) -> Commit:
         """Create the table or replace all its rows. Other columns than the stored ones need ``evolve``.
 

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from spate.session import build_session
+from spate.sources.tables import SCHEMAS
 from tests.support import awkward
 
 
@@ -18,6 +19,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(scratch / "checkpoints"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("spate-tests", "local[*]", options)
@@ -39,3 +41,8 @@ def medium_dir() -> str:
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     return awkward.write_tables(tmp_path_factory.mktemp("awkward"), awkward.all_tables(seed=7))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return awkward.write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(SCHEMAS, []))

@@ -198,6 +198,12 @@ def serving_warning(item: dict) -> tuple:
     return *_values(item, [*fields, ("severityLevel", integer), ("timeRaised", utc)]), hours
 
 
+def stored_warning(item: dict) -> tuple:
+    texts = [("description", trimmed), ("isTidal", boolean), *_fields(trimmed, "message severity")]
+    times = _fields(utc, "timeRaised timeSeverityChanged timeMessageChanged")
+    return *serving_warning(item)[:4], *_values(item, [*texts, ("severityLevel", integer), *times])
+
+
 def active_warning(item: dict) -> tuple:
     return segment(item.get("@id")) or None, trimmed(item.get("floodAreaID")), integer(item.get("severityLevel"))
 

@@ -9,6 +9,7 @@ from spate.cli import commands, main
 from spate.plans.marts import sql as marts_sql
 from spate.sources import topics
 from spate.sources.tables import SERVING_TABLES, read_table
+from spate.sources.versioned import VersionedTable
 from spate.streaming import sql as streaming_sql
 from tests.support import brute_force
 from tests.support.compare import assert_matches_sql, assert_rows
@@ -101,6 +102,17 @@ def test_messages_reach_the_reports(spark, spate, small_dir, tmp_path):
     assert_rows(distinct, loaded.select(*distinct.columns).distinct())
 
 
+def test_a_table_is_edited_version_by_version(spark, spate, tmp_path, capsys):
+    VersionedTable(spark, str(tmp_path)).overwrite(spark.range(3, numPartitions=1))
+    spate("add-column", tmp_path, "note", "string")
+    spate("update", tmp_path, "--set", "note = IF(id = 2, 'a=b', NULL)", "--where", "id > 0")
+    spate("delete", tmp_path, "--where", "note IS NULL")
+    spate("expired", tmp_path, "--keep", 1)
+    printed = capsys.readouterr().out
+    assert "Version 3: 0 inserted, 0 updated, 2 deleted." in printed and printed.count(f"{tmp_path}/data/") == 2
+    assert_rows(spate("read", tmp_path, result=True), [(2, "a=b")])
+
+
 def test_loose_files_are_sent_recovered_and_decoded(spark, spate, small_dir, tmp_path):
     for table in ("landed_files", "bronze_objects", "chart_images"):
         for file in brute_force.table(small_dir, table):

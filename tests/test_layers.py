@@ -11,7 +11,7 @@ from spate.operators.edits import SchemaMismatch
 from spate.plans.layers import gold, landed, recovery, serving
 from spate.plans.layers.lake import Lake
 from spate.plans.layers.silver import ITEMS, REJECTS, SilverTable
-from spate.plans.maintenance.readings import append_fitting_responses
+from spate.plans.maintenance.readings import append_fitting_responses, merge_polled_history, store_history
 from spate.plans.quality.feed import quarantine
 from spate.sources import folders, topics
 from spate.sources.tables import SCHEMAS, read_table
@@ -51,6 +51,24 @@ def test_a_silver_rerun_replaces_only_its_own_dates(spark, tmp_path, file_format
     assert silver.rejects().isEmpty()
 
 
+def test_elements_that_are_no_objects_are_reported(spark, tmp_path):
+    silver = SilverTable(spark, str(tmp_path), topics.WATER_LEVELS)
+    silver.load(records(spark, (MONDAY, '{"items": [7, {"@id": "r"}, null]}')))
+    assert_rows(silver.read().select("id"), [("r",)])
+    assert_rows(silver.rejects().select("item_no", "reason"), [(1, "not_an_object"), (3, "not_an_object")])
+
+
+def test_a_merge_of_polled_history_rewrites_only_its_weeks_and_is_repeatable(spark, tmp_path):
+    loaded = datetime(2024, 3, 1)
+    history = [("old", "A", None, datetime(2023, 6, 1), 0.0, loaded), ("r1", "A", None, loaded, 0.0, loaded)]
+    table = store_history(spark.createDataFrame(history, SCHEMAS["historical_readings"]), str(tmp_path))
+    polls = records(spark, (MONDAY, response(1, 2)), topic=topics.HISTORICAL_READINGS)
+    assert merge_polled_history(table, polls).metrics == {"inserted": 1, "updated": 1, "deleted": 0}
+    (untouched,) = set(table.read(0).inputFiles()) & set(table.read().inputFiles())
+    assert "week=2023-05-29" in untouched
+    assert not any(merge_polled_history(table, polls).metrics.values())
+
+
 def test_silver_warnings_keep_the_flood_area_nested(spark, awkward_dir, tmp_path):
     SilverTable(spark, str(tmp_path), topics.FLOOD_WARNINGS).load(read_table(spark, awkward_dir, "bronze_records"))
     stored = spark.read.parquet(f"{tmp_path}/silver/{topics.FLOOD_WARNINGS}/data")

@@ -3,6 +3,8 @@
 import math
 from collections import defaultdict
 from datetime import datetime
+from itertools import groupby
+from operator import itemgetter
 from random import Random
 
 import pytest
@@ -12,6 +14,7 @@ from spate.operators import ranking, skew
 from spate.operators.changelog import ChangeLog
 from spate.operators.components import connected_components
 from spate.operators.fanout import count_linked
+from spate.operators.numbering import with_row_numbers
 from spate.operators.percentiles import exact_percentiles
 from spate.operators.proximity import linked_clusters, nearest_within
 from spate.session import session_options
@@ -134,6 +137,38 @@ def test_hot_keys_are_the_large_non_null_ones_up_to_a_bound(spark, monkeypatch):
         assert skew.hot_keys(frame, "key") == ["a", "b"]
 
 
+def test_a_key_with_one_dense_day_is_hot(spark):
+    rows = [("dense", datetime(2024, 1, 1, hour)) for hour in range(9)] + [("dense", None)]
+    rows += [("sparse", datetime(2024, 1, day)) for day in range(1, 30)]
+    frame = spark.createDataFrame(rows, "key string, time timestamp_ntz")
+    with session_options(spark, {skew.DENSE_DAY_ROWS_OPTION: "8"}):
+        assert skew.hot_keys(frame, "key", "time") == ["dense"]
+
+
+def test_thinning_out_keeps_every_distinct_row(spark):
+    rows = [("a", datetime(2024, 3, 10, 2, 30), 1.0), ("a", None, 1.0), (None, None, None), ("", None, None)]
+    frame = spark.createDataFrame(rows * 500, "id string, time timestamp_ntz, level double").coalesce(1)
+    assert_rows(skew.thin_out_copies(frame), rows)
+
+
+@pytest.mark.parametrize("rows_per_file", ["0", "7"])
+def test_row_numbers_run_through_files_and_identical_rows(spark, rows_per_file):
+    random = Random(5)
+    rows = [("big", 4)] * 200 + [(random.choice("abc"), random.choice([*range(9), None])) for _ in range(200)]
+    rows += [("big", value) for value in (None, 9, 0)]
+    frame = spark.createDataFrame(random.sample(rows, len(rows)), "key string, value int")
+    many_files = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.files.maxRecordsPerFile": rows_per_file,
+    }
+    with session_options(spark, many_files):
+        numbered = with_row_numbers(frame, "key", ["value"], "number")
+    in_order = sorted(rows, key=lambda row: (row[0], row[1] is None, row[1]))
+    expected = [(*row, number) for _, own in groupby(in_order, itemgetter(0)) for number, row in enumerate(own, 1)]
+    assert_rows(numbered, expected)
+    assert len(numbered.inputFiles()) > 3
+
+
 def test_change_log_reads_agree_with_each_other(spark, awkward_dir):
     log = ChangeLog(read_table(spark, awkward_dir, "station_changes"), "station_id")
     assert log.as_of_timestamp(datetime(2000, 1, 1)).isEmpty()

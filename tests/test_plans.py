@@ -47,17 +47,28 @@ def test_a_station_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, medi
     assert tasks.value_counts(normalize=True).max() < 0.15
 
 
+def test_the_routes_of_a_hot_station_deduplicate_the_history_once(spark, medium_dir):
+    with session_options(spark, {HOT_KEY_ROWS_OPTION: "3000"}):
+        features = readings.feature_table(*read_tables(spark, medium_dir, "historical_readings", "stations"))
+        plan = final_plan(features.agg(F.max(F.hash(*features.columns))))
+    by_slice = re.findall(r"(Reused)?Exchange[^\n]*hashpartitioning\(station_id#\d+, _slice[^\n]*BY_COL", plan)
+    assert by_slice.count("") == 1 and by_slice.count("Reused") >= 3
+
+
 def test_a_lookup_is_split_at_its_hot_key(spark):
     key = F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0)
     rows = spark.range(200_000, numPartitions=8).withColumn("key", key)
     tiny_limits = {
         "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
     }
     with session_options(spark, AT_SCALE | tiny_limits):
         joined = lookup(rows, rows.groupBy("key").count(), "key", "left")
-        assert "skew=true" in final_plan(joined.agg(F.sum(F.col("id") + F.col("count"))))
+        total = F.sum(F.col("id") + F.col("count"))
+        assert "skew=true" in final_plan(joined.agg(total))
+        assert "skew=true" in final_plan(joined.groupBy("key").agg(total.alias("total")).agg(F.max("total")))
 
 
 def test_each_response_is_parsed_once_and_in_the_jvm(spark, small_dir):
@@ -90,6 +101,13 @@ def test_intermediate_results_lie_in_the_shared_folder_until_released(spark):
     assert not files.exists(written) and files.exists(f"{shared}/spate/from-another-run")
 
 
+def test_a_staged_frame_is_gone_after_its_block(spark):
+    with workspace.staged(spark.range(3, numPartitions=1), "numbers") as numbers:
+        (written,) = numbers.inputFiles()
+        assert numbers.count() == 3
+    assert not FileSystem(spark).exists(written)
+
+
 def test_a_failure_among_jobs_run_side_by_side_is_raised(spark):
     assert side_by_side(spark, lambda size: spark.range(size).count(), [3, 1, 2]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):

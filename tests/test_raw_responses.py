@@ -1,14 +1,17 @@
 """The jobs that parse raw responses agree with a row-by-row reading by Python's JSON parser."""
 
+from collections import defaultdict
 from datetime import timedelta
 
 import pytest
 
 from spate.functions.times import utc_now
 from spate.plans.layers import queries as layers
+from spate.plans.layers import serving
 from spate.plans.maintenance import queries as maintenance
 from spate.plans.quality import queries as quality
 from spate.sources import topics
+from spate.sources.tables import SCHEMAS, read_table, table_path
 from spate.streaming import queries as streaming
 from tests.support import brute_force
 from tests.support.compare import assert_rows, rows_of
@@ -60,6 +63,28 @@ def test_serving_readings_are_kept_apart_by_topic(spark, data_dir):
         assert_one_allowed_row_per_key([row[1:] for row in rows if row[0] == topic], allowed)
 
 
+@pytest.mark.parametrize(
+    ("topic", "to_row"),
+    [
+        (topics.STATIONS, brute_force.serving_station),
+        (topics.FLOOD_AREAS, brute_force.serving_area),
+        (topics.FLOOD_WARNINGS, brute_force.stored_warning),
+        (topics.WATER_LEVELS, brute_force.stored_reading),
+    ],
+)
+def test_report_tables_hold_one_row_per_id_and_poll(spark, data_dir, tmp_path, topic, to_row):
+    allowed = defaultdict(set)
+    for record, item in brute_force.polled(data_dir, topic):
+        row = (*to_row(item), record["kafka_timestamp"], record["date_str"])
+        if row[0] is not None:
+            allowed[row[0], *row[-2:]].add(((row[0], *row[-2:]), *row))
+    table = serving.LAYOUTS[topic].table
+    items = serving.polled_items(read_table(spark, data_dir, "bronze_records"), topic)
+    serving.store_loads(items, topic, str(tmp_path))
+    stored = spark.read.schema(f"{SCHEMAS[table]}, date_str string").parquet(table_path(str(tmp_path), table))
+    assert_one_allowed_row_per_key([((row[0], *row[-2:]), *row) for row in rows_of(stored)], allowed)
+
+
 def test_history_upsert(spark, data_dir):
     result = maintenance.historical_readings_upsert(spark, data_dir)
     target = brute_force.latest_loads(data_dir, "historical_readings", result.columns[:-1])

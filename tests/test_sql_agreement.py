@@ -1,33 +1,60 @@
-"""Every query that SQL can state returns what DuckDB computes from that SQL."""
+"""Every query that SQL can state returns what DuckDB computes from that SQL, and all others cope with empty tables."""
 
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
+from spate.cli.commands import QUERIES
 from spate.operators.skew import HOT_KEY_ROWS_OPTION
 from spate.session import session_options
 from tests.support.compare import assert_matches_sql
 
 PACKAGES = ["plans.marts", "plans.features", "plans.charts", "plans.quality", "plans.hydrology", "plans.maintenance"]
 
+STATEMENTS = {
+    name.lower(): statement
+    for package in [*PACKAGES, "streaming"]
+    for name, statement in vars(import_module(f"spate.{package}.sql")).items()
+    if name.lower() in QUERIES
+}
 
-def stated_queries() -> list:
-    """Each query function, with the statement of the same name beside it."""
-    cases = []
-    for package in [*PACKAGES, "streaming"]:
-        queries, statements = import_module(f"spate.{package}.queries"), import_module(f"spate.{package}.sql")
-        for name, query in vars(queries).items():
-            if getattr(query, "__module__", None) == queries.__name__ and hasattr(statements, name.upper()):
-                cases.append(pytest.param(query, getattr(statements, name.upper()), id=name))
-    return cases
+# Reports that have a row for each topic or table, however empty that is.
+ROWS_WITHOUT_INPUT = {"topics_to_gold_run": 5, "report_tables_load": 5, "analyst_database_publish": 6}
 
 
-@pytest.mark.parametrize(("query", "statement"), stated_queries())
-def test_on_the_sample_tables(spark, medium_dir, query, statement):
-    assert_matches_sql(query(spark, medium_dir), statement, medium_dir)
+def run_ahead(request, job: Callable[[str], object]) -> Iterator[dict[str, Future]]:
+    """Start the job for the ``name`` of each selected test that uses the fixture; one small query leaves cores idle."""
+    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = dict.fromkeys(item.callspec.params["name"] for item in users)
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(job, name) for name in names}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(("query", "statement"), stated_queries())
-def test_on_awkward_tables_with_a_hot_station(spark, awkward_dir, query, statement):
-    with session_options(spark, {HOT_KEY_ROWS_OPTION: "1000"}):
-        assert_matches_sql(query(spark, awkward_dir), statement, awkward_dir)
+@pytest.fixture(scope="module", params=["medium_dir", "awkward_dir", "empty_dir"])
+def comparisons(spark, request):
+    """On the awkward tables one station counts as hot, so that both routes of the timelines are compared."""
+    data_dir = request.getfixturevalue(request.param)
+
+    def compare(name: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
+
+    with session_options(spark, {HOT_KEY_ROWS_OPTION: "1000"} if request.param == "awkward_dir" else {}):
+        yield from run_ahead(request, compare)
+
+
+@pytest.fixture(scope="module")
+def sizes_without_input(spark, empty_dir, request):
+    yield from run_ahead(request, lambda name: QUERIES[name](spark, empty_dir).count())
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_the_result_is_that_of_the_statement(comparisons, name):
+    comparisons[name].result()
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])
+def test_empty_tables_give_an_empty_result(sizes_without_input, name):
+    assert sizes_without_input[name].result() == ROWS_WITHOUT_INPUT.get(name, 0)

@@ -13,8 +13,8 @@ from spate.streaming import bronze, jobs, levels, sql
 from spate.streaming.daily import DailyLevels
 from spate.streaming.transitions import WarningTransitions
 from spate.streaming.upserts import UpsertTable
-from tests.support import brute_force
-from tests.support.compare import assert_matches_sql, assert_rows
+from tests.support import awkward, brute_force
+from tests.support.compare import assert_matches_sql, assert_rows, rows_of
 
 
 def deliver_shuffled_with_a_crash(job: jobs.StreamJob, rows) -> None:
@@ -76,6 +76,17 @@ def test_daily_levels_follow_a_reading_that_is_corrected_moved_and_withdrawn(spa
         assert_rows(job.read().select("station_id", "reading_date", "daily_max_level"), expected)
 
 
+def test_daily_levels_find_earlier_loads_by_the_date_in_the_id(spark, awkward_dir, tmp_path):
+    """Ids name one of the tables' dates or an impossible one, and their loads agree with it or not."""
+    named = F.lit(["2023-12-31", "2024-01-01", "2024-03-09", "2024-02-30"])[F.pmod(F.hash("reading_id"), F.lit(4))]
+    history = read_table(spark, awkward_dir, "historical_readings")
+    history = history.withColumn("reading_id", F.concat_ws("/", "reading_id", named))
+    data_dir = awkward.write_tables(tmp_path, {"historical_readings": rows_of(history)})
+    job = DailyLevels(spark, str(tmp_path / "job"))
+    deliver_shuffled_with_a_crash(job, history)
+    assert_matches_sql(job.read(), sql.STREAM_DAILY_LEVELS, data_dir)
+
+
 def test_bounded_deduplication_drops_copies_within_its_memory(spark, tmp_path):
     job = levels.DistinctReadings(spark, str(tmp_path), forget_after="1 day")
     observation = ("r", "A", datetime(2024, 1, 1), 1.0)

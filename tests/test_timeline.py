@@ -79,6 +79,13 @@ def test_rows_without_a_time_come_last(spark, hot):
     assert_rows(numbered.select("id", "position"), [(3, 1), (2, 2), (0, 3), (1, 4)])
 
 
+def test_percentiles_of_ordinary_keys_do_not_round_their_rank_up(spark):
+    rows = [(str(size), START, number, number + 1.0) for size in (10, 70, 100) for number in range(size)]
+    percents = {f"p{percent}": percent for percent in (7, 10, 55, 90)}
+    result = timeline(spark, rows, []).with_percentiles("value", **percents).rows.select("key", *percents).distinct()
+    assert_rows(result, [("10", 1.0, 1.0, 6.0, 9.0), ("70", 5.0, 7.0, 39.0, 63.0), ("100", 7.0, 10.0, 55.0, 90.0)])
+
+
 def test_a_span_must_be_whole_slices(spark, rows):
     with pytest.raises(ValueError, match="multiple"):
         timeline(spark, rows, []).with_trailing(timedelta(minutes=20), values=Moments("value"))

@@ -76,6 +76,29 @@ def test_only_touched_files_are_rewritten_and_a_repeat_touches_none(table):
     assert set(table.read().inputFiles()) == after
 
 
+def test_replacing_a_partition_is_one_version_and_leaves_the_other_files_alone(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), partition_by=["town"])
+    table.overwrite(spark.createDataFrame(ROWS, SCHEMA))
+    others = {file for file in table.read().inputFiles() if "town=Ford" not in file}
+    for level in (1.0, 2.0):
+        replacement = [(7, "Ford", level), (8, "Ford", level)]
+        commit = table.replace_where(F.col("town") == "Ford", spark.createDataFrame(replacement, SCHEMA))
+        assert_rows(table.read(), [*ROWS[1:], *replacement])
+    assert (commit.version, commit.row_count, commit.metrics["deleted"]) == (2, 4, 2)
+    assert others < set(table.read().inputFiles())
+    assert_rows(table.read(0), ROWS)
+
+
+def test_expired_folders_are_those_that_no_kept_version_reads(spark, table):
+    table.delete(F.col("id") == 1)
+    assert table.expired_folders(keep_versions=1) == []
+    table.overwrite(table.read())
+    assert table.expired_folders(keep_versions=2) == table.expired_folders(keep_versions=9) == []
+    expired = [folder.rpartition("/")[2] for folder in table.expired_folders(keep_versions=1)]
+    assert expired and all(any(name in file for name in expired) for file in table.read(0).inputFiles())
+    assert not any(name in file for name in expired for file in table.read().inputFiles())
+
+
 def test_merge_inserts_updates_and_deletes_in_one_version(spark, table):
     changes = [(1, "older", 0.4), (1, "tied", 0.5), (2, "newer", 1.0), (2, "newest", 2.0), (3, "gone", 0.0)]
     source = spark.createDataFrame([*changes, (4, None, 0.0), (5, "gone", 0.0)], SCHEMA)
