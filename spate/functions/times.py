@@ -54,12 +54,12 @@ def parse_iso_time(text: Column) -> Column:
 
 def seconds_between(start: Column, end: Column) -> Column:
     """``end - start`` in seconds, with fractions."""
-    return (end - start).cast("decimal(18,6)").cast("double")
+    return _whole_steps(end - start, MICROSECOND) / 1e6
 
 
 def microseconds(time: Column) -> Column:
     """A time as a whole number, over which a window can take a range."""
-    return F.call_function("div", time - time_literal(_EPOCH), F.lit(MICROSECOND))
+    return _whole_steps(time - time_literal(_EPOCH), MICROSECOND)
 
 
 def hours_between(start: Column, end: Column) -> Column:
@@ -69,7 +69,7 @@ def hours_between(start: Column, end: Column) -> Column:
 
 def slot_of(time: Column, width: timedelta) -> Column:
     """The number of the clock-aligned slot of the given width that holds a time."""
-    return F.call_function("div", time - time_literal(_ORIGIN), F.lit(width))
+    return _whole_steps(time - time_literal(_ORIGIN), width)
 
 
 def slot_start(slot: Column, width: timedelta) -> Column:
@@ -91,3 +91,7 @@ def calendar_parts(time: Column) -> dict[str, Column]:
         "month": F.month(time),
         "year": F.year(time),
     }
+
+
+def _whole_steps(duration: Column, step: timedelta) -> Column:
+    return F.call_function("div", duration, F.lit(step))

@@ -51,10 +51,11 @@ def backtest(
     stages = [
         StringIndexer(inputCol="known_level", outputCol="label"),
         HashingTF(inputCol="words", outputCol="features", numFeatures=word_buckets, binary=True),
-        NaiveBayes(),
+        NaiveBayes(weightCol="count"),
     ]
-    labelled = _with_words(known).withColumnRenamed("severity_level", "known_level")
-    model = fit_or_constant(stages, labelled, MILDEST_LEVEL)
+    # A message is seen in poll after poll, so it is split into words once and weighed by its sightings.
+    messages = known.groupBy("message", F.col("severity_level").alias("known_level")).count()
+    model = fit_or_constant(stages, _with_words(materialize(messages, "messages")), MILDEST_LEVEL)
     parameters = {"test_start": test_start, "word_buckets": word_buckets}
     run = registry.track(TASK, model, parameters, partial(evaluate, held_out=held_out))
     classified = predict(registry.model(run.run_id), held_out)

@@ -10,26 +10,25 @@ from pyspark.sql import functions as F
 from spate.session import shipped
 from spate.workspace import materialize
 
-# A graph with this many edges fills a few tens of megabytes, less than an ordinary input split.
+# The most edges that a task holds at once; they fill a few tens of megabytes.
 EDGES_PER_TASK = 500_000
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """``node`` and ``component`` for a two-column frame of edges; a component is named by one of its nodes.
 
-    Each pass merges every node into the neighbour with the smallest hash, which removes a constant share of the
+    In each pass every node draws a hash. Each task connects the edges that it happens to read, and a node is merged
+    into the node with the smallest draw that any task found it connected to. That removes a constant share of the
     nodes whatever the shape of the graph, so even a long chain needs only logarithmically many passes. Hubs are
-    absorbed by map-side minima and by skew-split joins. Passes go on until the remaining edges are counted and found
-    to fit one task. Nodes that only link to themselves are left out.
+    absorbed within the tasks and by skew-split joins. Nodes that only link to themselves are left out.
     """
     edges = materialize(_proper(edges.toDF("a", "b")), "edges")
     merges = []
-    while edges.count() > edges_per_task:
-        merges.append(materialize(_merge_targets(edges, seed=len(merges)), "merges"))
+    while not merges or not edges.isEmpty():
+        merges.append(materialize(_merge_targets(edges, len(merges), edges_per_task), "merges"))
         edges = materialize(_proper(_relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])), "edges")
 
-    schema = edges.toDF("node", "component").schema
-    labels = materialize(edges.coalesce(1).mapInArrow(_label_remainder, schema), "components")
+    labels = merges.pop()
     for merge in reversed(merges):
         labels = materialize(_relabel(merge, "component", labels), "components")
     return labels
@@ -45,30 +44,46 @@ def _proper(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    def ticket(end: str) -> Column:
-        return F.struct(F.xxhash64(end, F.lit(seed)).alias("draw"), F.col(end).alias("node"))
-
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(ticket("a"), ticket("b")).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
-
-
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     renamed = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
     return rows.join(renamed, column, "left").withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
 
 
-@shipped
-def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Label a bounded graph: hook each root under its smallest neighbouring root, flatten the trees, repeat."""
-    batches = list(batches)
-    if not batches:
-        return
-    ends = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in batches]).dictionary_encode()
-    a, b = np.split(ends.indices.to_numpy(), 2)
-    root = np.arange(len(ends.dictionary))
+def _merge_targets(edges: DataFrame, seed: int, edges_per_task: int) -> DataFrame:
+    def draw(node: str) -> Column:
+        return F.xxhash64(node, F.lit(seed))
+
+    @shipped
+    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(_smallest_connected, _portions(batches, max(edges_per_task, 1)))
+
+    drawn = edges.withColumns({"a_draw": draw("a"), "b_draw": draw("b")})
+    offers = drawn.mapInArrow(connect, edges.toDF("node", "offer").schema)
+    return offers.groupBy("node").agg(F.min_by("offer", draw("offer")).alias("component"))
+
+
+def _portions(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    held = None
+    for table in map(pa.table, batches):
+        held = table if held is None else pa.concat_tables([held, table])
+        while len(held) > size:
+            yield held[:size]
+            held = held[size:]
+    if held:
+        yield held
+
+
+def _smallest_connected(edges: pa.Table) -> pa.RecordBatch:
+    """Number the nodes by their draws, then hook each root under its smallest neighbouring root until none is left."""
+    ends = pa.concat_arrays([*edges["a"].chunks, *edges["b"].chunks]).dictionary_encode()
+    draws = np.empty(len(ends.dictionary), np.int64)
+    draws[ends.indices] = np.concatenate([edges["a_draw"], edges["b_draw"]])
+    by_draw = draws.argsort()
+    a, b = np.split(by_draw.argsort()[ends.indices], 2)
+    root = np.arange(len(draws))
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while (root[root] != root).any():
             root = root[root]
-    yield pa.record_batch({"node": ends.dictionary, "component": ends.dictionary.take(root)})
+    nodes = ends.dictionary.take(by_draw)
+    return pa.record_batch({"node": nodes, "offer": nodes.take(root)})

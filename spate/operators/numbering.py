@@ -9,19 +9,19 @@ from spate.operators.skew import lookup
 from spate.workspace import materialize
 
 
-def with_row_numbers(rows: DataFrame, key: str, order: Sequence[str], name: str) -> DataFrame:
-    """Number the rows of each non-null key from 1, ascending by ``order`` with nulls last.
+def with_row_numbers(rows: DataFrame, key: str, order: Sequence[str], name: str, keep: Sequence[str]) -> DataFrame:
+    """Each row's non-null key, its number from 1 by ascending ``order`` with nulls last, and the columns to ``keep``.
 
     The rows are sorted into files of even size, which cuts through keys and through runs of equal rows. A row's number
     is then its index in its file plus an offset, and the only window sees one row per file and key.
     """
     ascending = [F.asc_nulls_last(column) for column in order]
     tie_broken = rows.withColumn("_split", F.spark_partition_id()).orderBy(key, *ascending, "_split")
-    stored = materialize(tie_broken.withColumn("_range", F.spark_partition_id()), "sorted").withColumns(
+    stored = materialize(tie_broken.select(key, *keep, F.spark_partition_id().alias("_range")), "sorted").withColumns(
         {"_file": F.col("_metadata.file_name"), "_index": F.col("_metadata.row_index")}
     )
     runs = stored.groupBy(key, "_range", "_file").agg(F.count("*").alias("size"), F.min("_index").alias("start"))
     in_order = Window.partitionBy(key).orderBy("_range", F.length("_file"), "_file")
     offset = F.sum("size").over(in_order) - F.col("size") - F.col("start")
     numbered = lookup(stored, runs.select(key, "_file", offset.alias("_offset")), [key, "_file"])
-    return numbered.select(*rows.columns, (F.col("_offset") + F.col("_index") + 1).alias(name))
+    return numbered.select(key, (F.col("_offset") + F.col("_index") + 1).alias(name), *keep)

@@ -20,8 +20,9 @@ def top_station_series(history: DataFrame, count: int = 5) -> DataFrame:
     """Every row of the busiest stations, numbered in order of time with rows that have none at the end."""
     busiest = busiest_stations(history, count)
     ids = [station.station_id for station in busiest]
-    rows = history.where(F.col("station_id").isin(ids)).drop("measure")
-    numbered = with_row_numbers(rows, "station_id", ["reading_datetime", "reading_id", "processed_at"], "point_no")
+    rows = history.where(F.col("station_id").isin(ids))
+    order = ["reading_datetime", "reading_id", "processed_at"]
+    numbered = with_row_numbers(rows, "station_id", order, "point_no", keep=["reading_datetime", "water_level"])
 
     rank = F.array_position(F.lit(ids).cast("array<string>"), F.col("station_id")).cast("int")
     sizes = F.lit([station.row_count for station in busiest]).cast("array<long>")

@@ -62,8 +62,8 @@ def load_delays(tables: Mapping[str, DataFrame]) -> DataFrame:
     or corrected, which is how long a stream must remember it.
     """
     delay = seconds_between(F.col("reading_datetime"), F.col(LOAD_TIME)) / 60
-    timed = stack(rows.withColumn("table_name", F.lit(name)) for name, rows in tables.items())
-    spans = timed.groupBy("table_name", "reading_id").agg(F.min(delay).alias("first"), F.max(delay).alias("last"))
+    timed = stack(rows.withColumns({"table_name": F.lit(name), "delay": delay}) for name, rows in tables.items())
+    spans = timed.groupBy("table_name", "reading_id").agg(F.min("delay").alias("first"), F.max("delay").alias("last"))
     delays = spans.unpivot("table_name", ["first", "last"], "which_load", "minutes")
     percents = {"p50_minutes": 50, "p90_minutes": 90, "p99_minutes": 99, "max_minutes": 100}
     return exact_percentiles(delays, ["table_name", "which_load"], "minutes", **percents)

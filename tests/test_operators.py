@@ -162,7 +162,7 @@ def test_row_numbers_run_through_files_and_identical_rows(spark, rows_per_file):
         "spark.sql.files.maxRecordsPerFile": rows_per_file,
     }
     with session_options(spark, many_files):
-        numbered = with_row_numbers(frame, "key", ["value"], "number")
+        numbered = with_row_numbers(frame, "key", ["value"], "number", keep=["value"]).select("key", "value", "number")
     in_order = sorted(rows, key=lambda row: (row[0], row[1] is None, row[1]))
     expected = [(*row, number) for _, own in groupby(in_order, itemgetter(0)) for number, row in enumerate(own, 1)]
     assert_rows(numbered, expected)
