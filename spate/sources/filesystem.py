@@ -16,6 +16,11 @@ class FileSystem:
         path = self._path_class(location)
         return path.getFileSystem(self._configuration), path
 
+    def absolute(self, location: str) -> str:
+        """The location with its scheme and, if it is relative, the working folder."""
+        store, path = self._resolve(location)
+        return store.makeQualified(path).toString()
+
     def exists(self, location: str) -> bool:
         """Whether there is a file or folder at the location."""
         store, path = self._resolve(location)

@@ -25,7 +25,7 @@ from spate.operators import edits
 from spate.operators.frames import stack
 from spate.operators.ranking import greatest_per_key
 from spate.sources.filesystem import FileSystem
-from spate.workspace import cached, staged
+from spate.workspace import staged
 
 _SEGMENT = "segment_id"
 _ROW_HISTORY = ("_action", "_version")
@@ -199,7 +199,7 @@ class VersionedTable:
         target = self._scan(base, base.paths).drop(*_ROW_HISTORY)
         with (
             staged(greatest_per_key(edits.conform(source, base.schema), keys, precedence), "merge") as latest,
-            cached(edits.merge_changes(target, latest, keys, precedence, delete_when)) as changes,
+            staged(edits.merge_changes(target, latest, keys, precedence, delete_when), "changes") as changes,
         ):
             files, metrics = _tally(changes)
             displaced = changes.where(F.col("_action") != "inserted").select(*keys)

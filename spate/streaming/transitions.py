@@ -10,7 +10,7 @@ from spate.operators.timeline import Timeline
 from spate.plans.codes import STOOD_DOWN, WORST_LEVEL
 from spate.streaming.jobs import StreamJob
 from spate.streaming.upserts import UpsertTable
-from spate.workspace import cached
+from spate.workspace import staged
 
 _SIGHTING = ("warning_id", "seen_at", "flood_area_id", "severity_level")
 
@@ -40,7 +40,7 @@ class WarningTransitions(StreamJob):
             earlier = self.table.read(among=sightings.select("warning_id").distinct())
             parts.append(earlier.select(*_SIGHTING, F.struct("previous_level").alias("stored")))
 
-        with cached(stack(parts).groupBy(*_SIGHTING).agg(F.max("stored").alias("stored"))) as known:
+        with staged(stack(parts).groupBy(*_SIGHTING).agg(F.max("stored").alias("stored")), "sightings") as known:
             timeline = Timeline.of(known, "warning_id", "seen_at", hot=hot_keys(known, "warning_id"))
             ordered = timeline.with_previous("previous", ["severity_level"]).rows
             before = F.col("previous.severity_level")

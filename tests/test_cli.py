@@ -1,6 +1,7 @@
 """The command line, from messages and loose files to reports."""
 
 import json
+import os
 from pathlib import Path
 
 import pytest
@@ -69,7 +70,9 @@ def test_sql_sees_the_derived_columns(spate, awkward_dir, statement, expected):
 
 
 def test_published_tables_are_found_by_name(spark, spate, small_dir, tmp_path):
-    spate("publish", "--data", small_dir, "--database", "cli_tables", "--into", tmp_path, "--format", "orc")
+    into = os.path.relpath(tmp_path / "the tables")
+    spate("publish", "--data", small_dir, "--database", "cli_tables", "--into", into, "--format", "orc")
+    assert list(Path(into, "stations").glob("*.orc"))
     assert {table.name for table in spark.catalog.listTables("cli_tables") if not table.isTemporary} == {
         *SERVING_TABLES,
         "ml_features",
