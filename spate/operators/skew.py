@@ -55,7 +55,7 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition rows ahead of a step that multiplies them. Adaptive execution sees few bytes and would use one task."""
+    """Partition rows ahead of a costly step. Adaptive execution goes by bytes alone, and would leave cores idle."""
     spark = rows.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
     return rows.repartition(tasks, *keys)

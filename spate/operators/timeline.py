@@ -20,7 +20,7 @@ from spate.functions.stats import Summary
 from spate.functions.times import MICROSECOND, microseconds, slot_of
 from spate.operators.frames import shared
 from spate.operators.percentiles import exact_percentiles, percentile_of_small_group
-from spate.operators.skew import lookup
+from spate.operators.skew import lookup, over_all_cores
 from spate.operators.trailing import trailing_summaries
 
 SLICE_WIDTH = timedelta(minutes=15)
@@ -57,7 +57,7 @@ class Timeline:
         is_hot = F.col(key).isin(list(hot))
         number = F.when(is_hot, F.coalesce(slot_of(F.col(time), SLICE_WIDTH), F.lit(_AFTER_ALL_TIMES)))
         sliced = rows.withColumn(_SLICE, number.otherwise(_WHOLE_KEY))
-        shuffled = shared(sliced.repartition(key, _SLICE)).withColumn(_TICK, tick)
+        shuffled = shared(over_all_cores(sliced, key, _SLICE)).withColumn(_TICK, tick)
         ordinary, hot_rows = shuffled.where(F.col(_SLICE) == _WHOLE_KEY), shuffled.where(F.col(_SLICE) != _WHOLE_KEY)
         return cls(key, time, tuple(ties), ordinary, hot_rows, hot_rows, is_hot)
 

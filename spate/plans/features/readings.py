@@ -45,14 +45,15 @@ def high_water_thresholds(readings: DataFrame, percent: int = HIGH_PERCENT) -> D
     return exact_percentiles(readings, ["station_id"], "water_level", threshold=percent)
 
 
-def station_timeline(history: DataFrame, *columns: str) -> Timeline:
+def station_timeline(history: DataFrame, *columns: str, for_rolling: bool = False) -> Timeline:
     """The current readings of each station in order of time, all its sensors together.
 
     Besides station, time and level it carries only the given columns. Ties go by ``reading_id`` if that is one.
+    ``for_rolling`` also slices small but dense stations, whose rolling windows would be slow to slide.
     """
     readings = current_readings(history).select("station_id", "reading_datetime", "water_level", *columns)
     ties = ["reading_id"] if "reading_id" in columns else []
-    hot = hot_keys(history, "station_id", "reading_datetime")
+    hot = hot_keys(history, "station_id", "reading_datetime" if for_rolling else None)
     return Timeline.of(readings, "station_id", "reading_datetime", ties, hot=hot)
 
 
@@ -86,7 +87,7 @@ def level_change(history: DataFrame) -> DataFrame:
 
 def rolling_stats(history: DataFrame) -> DataFrame:
     """Each current reading with the statistics of its station's last three hours."""
-    return with_rolling_stats(station_timeline(history, "reading_id")).rows.select(
+    return with_rolling_stats(station_timeline(history, "reading_id", for_rolling=True)).rows.select(
         "reading_id", "station_id", "reading_datetime", "window_count", "rolling_avg_3h", "rolling_std_3h"
     )
 
@@ -115,7 +116,7 @@ def feature_table(history: DataFrame, stations: DataFrame) -> DataFrame:
     An ordinary station's readings are shuffled twice: by id to drop superseded loads, and by station for the rest.
     """
     attributes = latest_loads(stations, "station_id").select("station_id", *STATION_ATTRIBUTES)
-    timeline = station_timeline(history, "reading_id", LOAD_TIME)
+    timeline = station_timeline(history, "reading_id", LOAD_TIME, for_rolling=True)
     timeline = with_rolling_stats(with_risk_level(with_level_change(timeline)))
     return timeline.joined_to(attributes).rows.select(
         "reading_id",

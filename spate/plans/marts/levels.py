@@ -39,7 +39,7 @@ def daily_levels(history: DataFrame, since: date = REPORTS_START, limit: int = 1
 def station_days_rolling(history: DataFrame, since: date) -> DataFrame:
     """Statistics of the current readings for every station-day from a date on, with the mean rolling level."""
     in_reach = F.col("reading_datetime") >= time_literal(since) - F.lit(ROLLING_SPAN)
-    readings = with_rolling_stats(station_timeline(loads_affecting(history, in_reach))).rows
+    readings = with_rolling_stats(station_timeline(loads_affecting(history, in_reach), for_rolling=True)).rows
     mean, *others = daily_statistics()
     return _by_station_day(readings, since).agg(
         mean, F.avg("rolling_avg_3h").alias("daily_avg_rolling_3h"), *others, F.count("*").alias("reading_count")
