@@ -51,7 +51,7 @@ def test_the_routes_of_a_hot_station_deduplicate_the_history_once(spark, medium_
     with session_options(spark, {HOT_KEY_ROWS_OPTION: "3000"}):
         features = readings.feature_table(*read_tables(spark, medium_dir, "historical_readings", "stations"))
         plan = final_plan(features.agg(F.max(F.hash(*features.columns))))
-    by_slice = re.findall(r"(Reused)?Exchange[^\n]*hashpartitioning\(station_id#\d+, _slice[^\n]*BY_COL", plan)
+    by_slice = re.findall(r"(Reused)?Exchange[^\n]*hashpartitioning\(station_id#\d+, _slice[^\n]*BY_NUM", plan)
     assert by_slice.count("") == 1 and by_slice.count("Reused") >= 3
 
 
