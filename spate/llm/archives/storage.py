@@ -1,0 +1,15 @@
+"""Reaching the shared storage from inside a task."""
+
+import re
+
+from pyarrow import fs
+
+from spate.session import shipped
+
+
+@shipped
+def resolve(location: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a location as Spark writes it."""
+    if location.startswith(("/", "file:")):
+        return fs.LocalFileSystem(), re.sub("^file:/+", "/", location)
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", location))
