@@ -7,6 +7,7 @@ byte-level BPE. The model is therefore written straight from the vocabulary, and
 
 import base64
 import struct
+import sys
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
@@ -14,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _TO_PIECE = {byte: 0x100 + byte for byte in range(256)}
 _FROM_PIECE = {char: byte for byte, char in _TO_PIECE.items()}
 
+_NONCHARACTER = "\uffff"
 _CACHED_PRE_TOKENS = 300_000
 _CACHED_LENGTH = 64
 _ROWS_PER_BATCH = 256
@@ -34,18 +37,22 @@ _ROWS_PER_BATCH = 256
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A serialised sentencepiece model, the token id of each of its pieces, and the pattern for pre-tokens."""
+    """A serialised sentencepiece model, the token id of each of its pieces, and the pattern for pre-tokens.
+
+    The pattern takes the characters in ``unassigned`` for neither letters nor digits.
+    """
 
     model: bytes
     token_ids: tuple[int, ...]
-    pattern: str = SPLIT_PATTERN
+    pattern: str
+    unassigned: frozenset[str]
 
     @classmethod
     def from_ranks(cls, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> "Vocabulary":
         """From each token's rank, which is also its id. Every single byte must be a token."""
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes.")
-        return cls(_model_proto(ranks), tuple(ranks.values()), pattern)
+        return cls(_model_proto(ranks), tuple(ranks.values()), pattern, _too_new_for_tiktoken())
 
     @classmethod
     def from_file(cls, path: str, pattern: str = SPLIT_PATTERN) -> "Vocabulary":
@@ -103,9 +110,9 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 class _Codec(dict):
     """One task's encoder and decoder. As a mapping it remembers the packed ids of the pre-tokens it has met."""
 
-    def __init__(self, model: bytes, token_ids: tuple[int, ...], pattern: str):
+    def __init__(self, model: bytes, token_ids: tuple[int, ...], pattern: str, unassigned: frozenset[str]):
         self._processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self._pre_tokens = regex.compile(pattern).findall
+        self._pattern, self._unassigned = regex.compile(pattern), unassigned
         self._packed_ids = [struct.pack("<I", token_id) for token_id in token_ids]
         pieces = self._processor.id_to_piece(list(range(len(token_ids))))
         self._tokens = dict(zip(token_ids, (piece.translate(_FROM_PIECE).encode("latin-1") for piece in pieces)))
@@ -128,6 +135,21 @@ class _Codec(dict):
     def decode(self, packed: bytes) -> bytes:
         return b"".join(map(self._tokens.__getitem__, np.frombuffer(packed, "<u4").tolist()))
 
+    def _pre_tokens(self, text: str) -> list[str]:
+        if text.isascii() or self._unassigned.isdisjoint(text):
+            return self._pattern.findall(text)
+        masked = text.translate(dict.fromkeys(map(ord, self._unassigned.intersection(text)), _NONCHARACTER))
+        return [text[match.start() : match.end()] for match in self._pattern.finditer(masked)]
+
+
+def _too_new_for_tiktoken() -> frozenset[str]:
+    """Letters and digits from Unicode versions that ``regex`` knows and tiktoken, whose ids must be met, does not."""
+    wanted = r"[\p{L}\p{N}]"
+    known = "".join(regex.findall(wanted, "".join(map(chr, range(sys.maxunicode + 1)))))
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    matcher = tiktoken.Encoding("letters", pat_str=wanted, mergeable_ranks=single_bytes, special_tokens={})
+    return frozenset(known).difference(matcher.decode(matcher.encode_ordinary(known)))
+
 
 def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
