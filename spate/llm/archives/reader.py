@@ -9,6 +9,7 @@ import base64
 import gzip
 import hashlib
 import json
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 from itertools import groupby, islice
@@ -39,6 +40,7 @@ _RECORD = pa.schema(
         "payload_digest": pa.string(),
     }
 )
+_INDEX_NAME = r"indexes/.*\.cdxj?(\.gz)?"
 _INDEX_CHUNK_BYTES = 1 << 18
 _ENTRIES_PER_BATCH = 10_000
 # Wanted records at most this far apart are fetched with one read.
@@ -91,7 +93,8 @@ def resolve_revisits(records: DataFrame, *inherited: str) -> DataFrame:
     They stay null if the response is not among the records. The frame is read twice, so store it first.
     """
     responses = records.where(F.col("record_type") == "response").dropDuplicates(["record_id"])
-    originals = responses.select(F.col("record_id").alias("original_id"), F.struct("page_id", *inherited).alias("original"))
+    original = F.struct("page_id", *inherited).alias("original")
+    originals = responses.select(F.col("record_id").alias("original_id"), original)
     keyed = records.withColumn("original_id", F.coalesce("refers_to_record", "record_id"))
     filled = {name: F.coalesce(name, F.col("original")[name]) for name in inherited}
     filled["refers_to"] = F.when(F.col("record_type") == "revisit", F.col("original.page_id"))
@@ -103,8 +106,7 @@ def _entries(package: str) -> Iterator[dict]:
     try:
         with store.open_input_file(path) as file:
             listed = {member.name: member for member in members(file)}
-            endings = (".cdxj", ".cdx", ".cdxj.gz", ".cdx.gz")
-            indexes = [member for name, member in listed.items() if name.startswith("indexes/") and name.endswith(endings)]
+            indexes = [member for name, member in listed.items() if re.fullmatch(_INDEX_NAME, name)]
             if not indexes:
                 raise ValueError("no index")
             for line in (line for index in indexes for line in _lines(file, index)):
@@ -125,7 +127,8 @@ def _located(entry: dict, listed: dict[str, Member]) -> dict:
 
 def _lines(file: pa.NativeFile, member: Member) -> Iterator[bytes]:
     end = member.offset + member.size
-    chunks = (file.read_at(min(_INDEX_CHUNK_BYTES, end - at), at) for at in range(member.offset, end, _INDEX_CHUNK_BYTES))
+    starts = range(member.offset, end, _INDEX_CHUNK_BYTES)
+    chunks = (file.read_at(min(_INDEX_CHUNK_BYTES, end - start), start) for start in starts)
     if member.method == DEFLATED:
         chunks = _inflated(chunks, _RAW_DEFLATE)
     if member.name.endswith(".gz"):

@@ -52,7 +52,8 @@ def predict_domains(docs: DataFrame, model: DomainModel, evidence: float = 4.0)
     """
     tokens = docs.select(row_key(), words(whole_text()).alias("words"))
     tokens = tokens.select("row_key", F.posexplode_outer("words").alias("position", "word"))
-    scored = tokens.select("row_key", "position", _bucket(model.buckets)).join(F.broadcast(model.table), "bucket", "left")
+    hashed = tokens.select("row_key", "position", _bucket(model.buckets))
+    scored = hashed.join(F.broadcast(model.table), "bucket", "left")
     means = [F.coalesce(F.avg(F.col("log_likelihoods")[at]), F.lit(0.0)) for at in range(len(model.domains))]
     texts = scored.groupBy("row_key.doc_id", "row_key.text_hash").agg(
         F.count_if(F.coalesce("position", F.lit(0)) == 0).alias("n_rows"),

@@ -55,9 +55,10 @@ def sets_with_company(docs: DataFrame, classes: DataFrame, width: int, radius: f
         return _as_lists([shingles[: np.searchsorted(shingles, below)] for shingles in sets])
 
     held = _over_sets(docs.where(F.col("doc_id").isNotNull()), width, witnesses, "shingles array<long>")
-    holders = held.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    by_shingle = held.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    holders = by_shingle.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_rows"))
     # A shingle is private to a set exactly if it occurs in as many rows as that set does.
-    tallies = holders.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_rows")).groupBy("doc_id", "n_rows").count()
+    tallies = holders.groupBy("doc_id", "n_rows").count()
     oddness = (F.coalesce("count", F.lit(0)) / F.col("n_shingles")).alias("oddness")
     near = classes.join(tallies, ["doc_id", "n_rows"], "left").select("doc_id", oddness)
     near = materialize(near.where(F.col("oddness") <= radius + ROUNDING), "sets-with-company")

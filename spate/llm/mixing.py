@@ -21,7 +21,7 @@ _STEPS_PER_WRITE = 10
 
 @dataclass(frozen=True)
 class Mixture:
-    """``rates`` adds ``rate`` and the ``copies`` drawn to the columns of `predict_domains`; the totals are by domain."""
+    """``rates`` adds ``rate`` and the ``copies`` drawn to the columns of `predict_domains`; totals are by domain."""
 
     rates: DataFrame
     target_tokens: dict[str, float]

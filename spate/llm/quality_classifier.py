@@ -112,7 +112,8 @@ def _epoch(examples: DataFrame, state: Broadcast, optimiser: Ftrl) -> pa.Table:
         touched = np.flatnonzero(z)
         return pa.table({"slot": touched, "z": z[touched], "n": n[touched]})
 
-    changes = over_all_cores(examples, "shard").groupBy("shard").applyInArrow(learn_shard, "slot long, z double, n double")
+    shards = over_all_cores(examples, "shard").groupBy("shard")
+    changes = shards.applyInArrow(learn_shard, "slot long, z double, n double")
     return changes.groupBy("slot").agg(F.sum("z").alias("z"), F.sum("n").alias("n")).toArrow()
 
 

@@ -109,9 +109,9 @@ def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's probability of being of good quality, and whether its label was held out from training."""
     docs, labels = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
-    return quality_classifier.score(docs, recipe.quality_model(docs, labels)).select(
-        "doc_id", recipe.is_held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
-    )
+    scores = quality_classifier.score(docs, recipe.quality_model(docs, labels))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scores.select("doc_id", recipe.is_held_out().alias("held_out"), "score", predicted)
 
 
 def _floor(x: Column) -> Column:

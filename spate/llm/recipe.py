@@ -41,7 +41,7 @@ def secret_findings(docs: DataFrame) -> DataFrame:
 
 
 def language_mixture(docs: DataFrame, labels: DataFrame) -> Mixture:
-    """Rates that meet `LANGUAGE_WEIGHTS`. Only the documents that were labelled are trusted to have the right ``lang``."""
+    """Rates that meet `LANGUAGE_WEIGHTS`. Only labelled documents are trusted to have the right ``lang``."""
     tagged = docs.select("doc_id", F.col("lang").alias("domain")).join(labels.select("doc_id"), "doc_id", "semi")
     return fit_mixture(docs, fit_domains(docs, tagged, list(LANGUAGE_WEIGHTS)), LANGUAGE_WEIGHTS)
 

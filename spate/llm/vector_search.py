@@ -96,13 +96,14 @@ def search(
     exclude_own_id: bool = True,
     queries_per_task: int = 256,
 ) -> DataFrame:
-    """``query_id``, ``rank``, ``vec_id`` and ``distance`` of the ``k`` nearest rows to each ``query_id`` and ``vector``.
+    """``query_id``, ``rank``, ``vec_id`` and ``distance`` of the ``k`` rows nearest to each query's ``vector``.
 
     Ties go to the smaller id, and a query gets fewer results only if there are fewer rows. Queries are left out as in
     `build_index`; an id given twice keeps its smallest vector. A shorter vector counts as padded with zeros. Distances
     are doubles, which are exact for integer components while they stay below 2**53.
     """
-    queries = materialize(_usable(queries, "query_id").groupBy("query_id").agg(F.min("vector").alias("query")), "queries")
+    by_id = _usable(queries, "query_id").groupBy("query_id")
+    queries = materialize(by_id.agg(F.min("vector").alias("query")), "queries")
     wanted = k + exclude_own_id
     candidates = _scan_cells(index, queries, wanted, metric, queries_per_task)
     nearest = _read_in_bound_order(index, queries, candidates, wanted, metric)
@@ -143,13 +144,15 @@ def _scan_cells(index: VectorIndex, queries: DataFrame, k: int, metric: Metric,
 
     tile = ["shard", "batch"]
     cells = over_all_cores(index.cells.withColumn("batch", every(batches)), *tile)
-    dealt = queries.withColumn("batch", F.pmod(F.xxhash64("query_id"), batches)).withColumn("shard", every(index.shards))
+    dealt = queries.withColumns({"batch": F.pmod(F.xxhash64("query_id"), batches), "shard": every(index.shards)})
     tiles = cells.groupBy(*tile).cogroup(over_all_cores(dealt, *tile).groupBy(*tile))
     bounded = materialize(tiles.applyInArrow(scan, "query_id long, head long, lower double, upper double"), "bounds")
     return _still_possible(bounded, top_per_key(bounded, ["query_id"], ["upper", "head"], k, "place"), "upper", k)
 
 
-def _read_in_bound_order(index: VectorIndex, queries: DataFrame, pending: DataFrame, k: int, metric: Metric) -> DataFrame:
+def _read_in_bound_order(
+    index: VectorIndex, queries: DataFrame, pending: DataFrame, k: int, metric: Metric
+) -> DataFrame:
     """Each query's ``k`` nearest heads. All queries advance together, reading eight times more in every pass."""
     terms = F.zip_with("query", "vector", lambda a, b: metric.term(F.nvl(a, F.lit(0.0)), F.nvl(b, F.lit(0.0))))
     distance = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term).alias("distance")
