@@ -10,18 +10,15 @@ from spate.session import shipped
 
 HOT_KEY_ROWS_OPTION = "spark.spate.hotKeyRows"
 DENSE_DAY_ROWS_OPTION = "spark.spate.denseDayRows"
-MAX_HOT_KEYS = 10_000
 
 _DEFAULT_LIMITS = {HOT_KEY_ROWS_OPTION: "100000", DENSE_DAY_ROWS_OPTION: "2000"}
 
 
-def hot_keys(rows: DataFrame, key: str, time: str | None = None) -> list:
+def hot_keys(rows: DataFrame, key: str, time: str | None = None) -> DataFrame:
     """The non-null keys with more rows than ``spark.spate.hotKeyRows``, found by a scan of that one column.
 
     Given a ``time`` column, a key is also hot if one of its days has more rows than ``spark.spate.denseDayRows``.
-
-    At most `MAX_HOT_KEYS` are named, which bounds whatever is broadcast for them. The list only steers how work is
-    split, never what is computed: a key that misses it takes the route of the ordinary keys.
+    The frame only steers how work is split, never what is computed.
     """
 
     def exceeds(column: str, option: str) -> Column:
@@ -34,7 +31,7 @@ def hot_keys(rows: DataFrame, key: str, time: str | None = None) -> list:
         days = keyed.groupBy(key, F.to_date(time)).count()
         sizes = days.groupBy(key).agg(F.sum("count").alias("size"), F.max("count").alias("busiest_day"))
         is_hot |= exceeds("busiest_day", DENSE_DAY_ROWS_OPTION)
-    return [row[key] for row in sizes.where(is_hot).orderBy(F.desc("size")).take(MAX_HOT_KEYS)]
+    return sizes.where(is_hot).select(key)
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:

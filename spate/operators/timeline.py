@@ -25,7 +25,7 @@ from spate.operators.trailing import trailing_summaries
 
 SLICE_WIDTH = timedelta(minutes=15)
 
-_SLICE, _TICK, _CARRIED = "_slice", "_tick", "_carried"
+_SLICE, _TICK, _CARRIED, _IS_HOT = "_slice", "_tick", "_carried", "_is_hot"
 _WHOLE_KEY = -1
 _AFTER_ALL_TIMES = 2**62
 
@@ -46,20 +46,22 @@ class Timeline:
     ordinary: DataFrame
     hot: DataFrame | None = None
     hot_source: DataFrame | None = None
-    is_hot: Column | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, time: str, ties: Sequence[str] = (), *, hot: Sequence) -> Timeline:
-        """Order rows whose key is not null; ``hot`` lists the keys to slice, as `skew.hot_keys` finds them."""
+    def of(cls, rows: DataFrame, key: str, time: str, ties: Sequence[str] = (), *, hot: DataFrame) -> Timeline:
+        """Order rows whose key is not null; ``hot`` holds the keys to slice, as `skew.hot_keys` finds them.
+
+        It is read twice and may be of any size. If it is stored, Spark knows whether it is small enough to broadcast.
+        """
         tick = microseconds(F.col(time))
-        if not hot:
+        if hot.isEmpty():
             return cls(key, time, tuple(ties), rows.withColumn(_TICK, tick))
-        is_hot = F.col(key).isin(list(hot))
-        number = F.when(is_hot, F.coalesce(slot_of(F.col(time), SLICE_WIDTH), F.lit(_AFTER_ALL_TIMES)))
-        sliced = rows.withColumn(_SLICE, number.otherwise(_WHOLE_KEY))
+        flagged = rows.join(hot.withColumn(_IS_HOT, F.lit(True)), key, "left")
+        number = F.when(F.col(_IS_HOT), F.coalesce(slot_of(F.col(time), SLICE_WIDTH), F.lit(_AFTER_ALL_TIMES)))
+        sliced = flagged.select(*rows.columns, number.otherwise(_WHOLE_KEY).alias(_SLICE))
         shuffled = shared(over_all_cores(sliced, key, _SLICE)).withColumn(_TICK, tick)
         ordinary, hot_rows = shuffled.where(F.col(_SLICE) == _WHOLE_KEY), shuffled.where(F.col(_SLICE) != _WHOLE_KEY)
-        return cls(key, time, tuple(ties), ordinary, hot_rows, hot_rows, is_hot)
+        return cls(key, time, tuple(ties), ordinary, hot_rows, hot_rows)
 
     @property
     def rows(self) -> DataFrame:
@@ -144,7 +146,7 @@ class Timeline:
         placed = table if self.hot is None else table.withColumn(_SLICE, F.lit(_WHOLE_KEY).cast("long"))
         return self._then(
             lambda rows: rows.join(placed, self._partition),
-            lambda rows: self._join_hot_keys(rows, table.where(self.is_hot)),
+            lambda rows: self._join_hot_keys(rows, table),
         )
 
     def _then(self, ordinary: Step, hot: Step) -> Timeline:
@@ -170,6 +172,7 @@ class Timeline:
     def _carry(self, rows: DataFrame, per_slice: DataFrame, name: str, value: Column) -> DataFrame:
         return rows.join(per_slice, [self.key, _SLICE], "left").withColumn(name, value).drop(_CARRIED)
 
-    def _join_hot_keys(self, rows: DataFrame, per_hot_key: DataFrame) -> DataFrame:
-        """The table has one row per hot key, so at most `skew.MAX_HOT_KEYS`."""
-        return rows.join(F.broadcast(per_hot_key), self.key)
+    def _join_hot_keys(self, rows: DataFrame, per_key: DataFrame) -> DataFrame:
+        """Copy each hot key's row of a table to all its slices, so that the rows themselves need not meet."""
+        per_slice = self.hot_source.select(self.key, _SLICE).distinct().join(per_key, self.key)
+        return rows.join(per_slice, [self.key, _SLICE])

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from spate.functions.stats import Moments, sample_std
 from spate.functions.times import HOUR, slot_of
+from spate.operators.frames import stack
 from spate.operators.percentiles import exact_percentiles
 from spate.operators.ranking import LOAD_TIME, latest_loads
 from spate.operators.skew import hot_keys
 from spate.operators.timeline import Timeline
+from spate.workspace import materialize
 
 ROLLING_SPAN = timedelta(hours=3)
 MEDIUM_PERCENT = 50
@@ -53,7 +55,7 @@ def station_timeline(history: DataFrame, *columns: str, for_rolling: bool = Fals
     """
     readings = current_readings(history).select("station_id", "reading_datetime", "water_level", *columns)
     ties = ["reading_id"] if "reading_id" in columns else []
-    hot = hot_keys(history, "station_id", "reading_datetime" if for_rolling else None)
+    hot = materialize(hot_keys(history, "station_id", "reading_datetime" if for_rolling else None), "hot-stations")
     return Timeline.of(readings, "station_id", "reading_datetime", ties, hot=hot)
 
 
@@ -92,6 +94,13 @@ def rolling_stats(history: DataFrame) -> DataFrame:
     )
 
 
+def history_with_rolling_mean(history: DataFrame) -> DataFrame:
+    """Every row of the history with ``rolling_avg_3h``, which is set in exactly one row of each current reading."""
+    timeline = with_rolling_stats(station_timeline(history, "reading_id", "measure", LOAD_TIME, for_rolling=True))
+    current = timeline.rows.select(*history.columns, "rolling_avg_3h")
+    return stack([current, history.exceptAll(current_readings(history))])
+
+
 def risk_levels(history: DataFrame) -> DataFrame:
     """Each current reading with its station's median and 90th percentile, and its grade against them."""
     return with_risk_level(station_timeline(history, "reading_id")).rows.select(
@@ -110,15 +119,19 @@ def graded_readings(history: DataFrame, stations: DataFrame) -> DataFrame:
     return listed.rows.select("station_id", "risk_level", LOAD_TIME)
 
 
+def feature_timeline(history: DataFrame) -> Timeline:
+    """The current readings of all stations, listed or not, with every feature."""
+    timeline = station_timeline(history, "reading_id", LOAD_TIME, for_rolling=True)
+    return with_rolling_stats(with_risk_level(with_level_change(timeline)))
+
+
 def feature_table(history: DataFrame, stations: DataFrame) -> DataFrame:
     """All features of every current reading of a listed station, with that station's latest attributes.
 
     An ordinary station's readings are shuffled twice: by id to drop superseded loads, and by station for the rest.
     """
     attributes = latest_loads(stations, "station_id").select("station_id", *STATION_ATTRIBUTES)
-    timeline = station_timeline(history, "reading_id", LOAD_TIME, for_rolling=True)
-    timeline = with_rolling_stats(with_risk_level(with_level_change(timeline)))
-    return timeline.joined_to(attributes).rows.select(
+    return feature_timeline(history).joined_to(attributes).rows.select(
         "reading_id",
         "station_id",
         *STATION_ATTRIBUTES,

@@ -10,6 +10,7 @@ from spate.operators.ranking import latest_loads, loads_affecting
 from spate.operators.skew import hot_keys, lookup
 from spate.operators.timeline import Timeline
 from spate.workspace import materialize
+from spate.workspace import materialize
 
 
 def in_trailing_days(history: DataFrame, days: int, as_of: date | None = None) -> Column:
@@ -46,7 +47,7 @@ def trailing_days(history: DataFrame, days: int = 7, as_of: date | None = None)
     """Every station's recent readings, as last loaded, numbered in order of time."""
     wanted = F.col("station_id").isNotNull() & in_trailing_days(history, days, as_of)
     recent = latest_loads(loads_affecting(history, wanted), "reading_id").where(wanted).drop("measure", "processed_at")
-    hot = hot_keys(history.where(wanted), "station_id")
+    hot = materialize(hot_keys(history.where(wanted), "station_id"), "hot-stations")
     numbered = Timeline.of(recent, "station_id", "reading_datetime", ["reading_id"], hot=hot).with_position("row_no")
     return numbered.rows.select("reading_id", "station_id", "row_no", "reading_datetime", "water_level")
 

@@ -13,6 +13,7 @@ from spate.operators.ranking import LOAD_TIME, latest_loads
 from spate.operators.skew import hot_keys
 from spate.operators.timeline import Timeline
 from spate.plans.codes import ERROR_CODE
+from spate.workspace import materialize
 
 
 def sensor_health(history: DataFrame, max_jump: float = 1.0, stuck_from: int = 12) -> DataFrame:
@@ -26,7 +27,8 @@ def sensor_health(history: DataFrame, max_jump: float = 1.0, stuck_from: int = 1
     readings = readings.select(
         "measure", time, "reading_id", level, F.nullif(level, F.lit(ERROR_CODE)).alias("sound_level")
     )
-    timeline = Timeline.of(readings, "measure", "reading_datetime", ["reading_id"], hot=hot_keys(history, "measure"))
+    hot = materialize(hot_keys(history, "measure"), "hot-sensors")
+    timeline = Timeline.of(readings, "measure", "reading_datetime", ["reading_id"], hot=hot)
     follows_closely = time - F.col("previous.reading_datetime") <= F.lit(HOUR)
     counts = {
         "reading_count": F.count("*"),

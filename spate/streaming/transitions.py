@@ -1,9 +1,10 @@
 """Changes of severity, kept up to date from a stream of repeated warning snapshots."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from spate.functions.times import week_of
 from spate.operators.frames import stack
 from spate.operators.skew import hot_keys
 from spate.operators.timeline import Timeline
@@ -12,40 +13,52 @@ from spate.streaming.jobs import StreamJob
 from spate.streaming.upserts import UpsertTable
 from spate.workspace import staged
 
-_SIGHTING = ("warning_id", "seen_at", "flood_area_id", "severity_level")
+_SIGHTING = ("warning_id", "seen_at", "flood_area_id", "severity_level", "week")
+_WARNING_WEEK = ["warning_id", "week"]
 
 
 class WarningTransitions(StreamJob):
     """Keeps each warning's first sighting and every later one whose level differs from the one before.
 
     A late sighting can turn its successor into a transition or stop it from being one. So the table keeps every
-    distinct sighting with the level before it, and a batch rewrites the rows for which that has changed.
+    distinct sighting with the level before it, partitioned by week. A second, small table lists the weeks in which
+    each warning was seen, and tells a batch which few partitions to read, however old the stream is.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = UpsertTable(spark, f"{folder}/table", ["warning_id", "seen_at"])
+        self.table = UpsertTable(spark, f"{folder}/table", ["warning_id", "seen_at"], partition_by=["week"])
+        self.weeks = UpsertTable(spark, f"{folder}/weeks", _WARNING_WEEK)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         graded = stream.where(F.col("severity_level").between(WORST_LEVEL, STOOD_DOWN))
-        sightings = graded.withColumnRenamed("processed_at", "seen_at").select(*_SIGHTING)
-        return sightings.writeStream.foreachBatch(self.apply)
+        sightings = graded.withColumnRenamed("processed_at", "seen_at").withColumn("week", week_of(F.col("seen_at")))
+        return sightings.select(*_SIGHTING).writeStream.foreachBatch(self.apply)
 
     def apply(self, sightings: DataFrame, batch_id: int) -> None:
-        """Put one batch's sightings in line with the stored ones of the same warnings."""
+        """Put one batch's sightings in line with the stored ones, and write the new ones and their successors."""
         if self.table.has_applied(batch_id):
             return
-        parts = [sightings.withColumn("stored", F.lit(None).cast("struct<previous_level:int>"))]
-        if self.table.log.exists():
-            earlier = self.table.read(among=sightings.select("warning_id").distinct())
-            parts.append(earlier.select(*_SIGHTING, F.struct("previous_level").alias("stored")))
-
-        with staged(stack(parts).groupBy(*_SIGHTING).agg(F.max("stored").alias("stored")), "sightings") as known:
-            timeline = Timeline.of(known, "warning_id", "seen_at", hot=hot_keys(known, "warning_id"))
-            ordered = timeline.with_previous("previous", ["severity_level"]).rows
-            before = F.col("previous.severity_level")
-            changed = ordered.where(F.col("stored").isNull() | ~before.eqNullSafe(F.col("stored.previous_level")))
-            self.table.upsert(changed.select(*_SIGHTING, before.alias("previous_level")), batch_id)
+        with staged(sightings.distinct(), "sightings") as arrived:
+            self.weeks.upsert(arrived.select(*_WARNING_WEEK).distinct(), batch_id)
+            parts = [arrived.withColumn("is_new", F.lit(True))]
+            if self.table.log.exists():
+                parts.append(self.stored_around(arrived).select(*_SIGHTING, F.lit(False).alias("is_new")))
+            with staged(stack(parts).groupBy(*_SIGHTING).agg(F.every("is_new").alias("is_new")), "known") as known:
+                timeline = Timeline.of(known, "warning_id", "seen_at", hot=hot_keys(known, "warning_id"))
+                ordered = timeline.with_previous("previous", ["severity_level", "is_new"]).rows
+                changed = ordered.where(F.col("is_new") | F.col("previous.is_new"))
+                before = F.col("previous.severity_level").alias("previous_level")
+                self.table.upsert(changed.select(*_SIGHTING, before).hint("rebalance", "week"), batch_id)
+
+    def stored_around(self, sightings: DataFrame) -> DataFrame:
+        """The stored sightings of the same warnings, from just the weeks that can hold a predecessor or successor."""
+        touched = sightings.select(*_WARNING_WEEK).distinct()
+        warnings = touched.select("warning_id").distinct()
+        adjacent = Window.partitionBy("warning_id").orderBy("week").rowsBetween(-1, 1)
+        spans = self.weeks.read(among=warnings).withColumn("nearby", F.collect_list("week").over(adjacent))
+        weeks = spans.join(touched, _WARNING_WEEK, "semi").select(F.explode("nearby")).distinct()
+        return self.table.read(F.col("week").isin([week for (week,) in weeks.collect()]), among=warnings)
 
     def read(self) -> DataFrame:
         before, level = F.col("previous_level"), F.col("severity_level")

@@ -31,7 +31,8 @@ def rows() -> list[tuple]:
 
 
 def timeline(spark, rows: list[tuple], hot: list[str]) -> Timeline:
-    return Timeline.of(spark.createDataFrame(rows[::-1], SCHEMA), "key", "time", ["id"], hot=hot)
+    keys = spark.range(1).select(F.explode(F.lit(hot).cast("array<string>")).alias("key"))
+    return Timeline.of(spark.createDataFrame(rows[::-1], SCHEMA), "key", "time", ["id"], hot=keys)
 
 
 @HOT_KEYS
