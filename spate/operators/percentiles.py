@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from spate.operators.frames import shared
 
-# Values are binned on a signed logarithmic scale, each bin about 0.0015% wide: finer than any gauge measures.
-_BINS_PER_UNIT = 2**16
+# Values are binned on a signed logarithmic scale, each bin under 1% wide, so the doubles fill at most 182,000 bins.
+_BINS_PER_UNIT = 2**7
 
 
 def reaches_rank(rank: Column, total: Column, percent: int | Column) -> Column:
@@ -51,6 +51,12 @@ def rank_candidates(rows: DataFrame, keys: Sequence[str], value: str, percents:
     )
 
 
+def rows_reaching(percent: int) -> Column:
+    """Aggregate over a group's `rank_candidates`: how many of its rows are at or above that percentile."""
+    rank, total = F.col("last_rank"), F.col("total")
+    return F.max(F.when(reaches_rank(rank, total, percent), total - rank + F.col("copies")))
+
+
 def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, **percents: int) -> DataFrame:
     """For each group and ``name=percent``, the value at ascending rank ``ceil(percent * n / 100)``."""
     candidates = rank_candidates(rows, keys, value, list(percents.values()))

@@ -4,7 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spate.plans.features.readings import feature_table
+from spate.plans.features.readings import feature_table, history_with_rolling_mean
 from spate.plans.layers.serving import reading_calendar, warning_duration_hours
 from spate.sources.tables import SERVING_TABLES, read_table, read_tables
 
@@ -13,10 +13,15 @@ ANALYST_TABLES = (*SERVING_TABLES, FEATURE_TABLE)
 
 
 def analyst_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The feature table, or a serving table with a reading's calendar parts or a warning's duration added."""
+    """The feature table, or a serving table with a reading's calendar parts or a warning's duration added.
+
+    The history also has the rolling mean of each current reading.
+    """
     if name == FEATURE_TABLE:
         return feature_table(*read_tables(spark, data_dir, "historical_readings", "stations"))
     rows = read_table(spark, data_dir, name)
+    if name == "historical_readings":
+        rows = history_with_rolling_mean(rows)
     if "reading_datetime" in rows.columns:
         return rows.select("*", *reading_calendar())
     return rows.select("*", warning_duration_hours()) if name == "flood_warnings" else rows

@@ -7,10 +7,9 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from spate.functions.times import time_literal
-from spate.operators.percentiles import rank_candidates, reaches_rank
+from spate.operators.percentiles import rank_candidates, reaches_rank, rows_reaching
 from spate.operators.ranking import first_per_key, loads_affecting
-from spate.plans.features.readings import ROLLING_SPAN, station_timeline, usable_readings, with_rolling_stats
-from spate.workspace import materialize
+from spate.plans.features.readings import ROLLING_SPAN, station_timeline, with_rolling_stats
 
 REPORTS_START = date(2024, 1, 1)
 
@@ -47,17 +46,8 @@ def station_days_rolling(history: DataFrame, since: date) -> DataFrame:
 
 
 def daily_levels_rolling(history: DataFrame, since: date = REPORTS_START, limit: int = 100) -> DataFrame:
-    """The newest rows of `station_days_rolling`, the highest first within a day.
-
-    Older dates cannot enter a report that newer ones fill. So the work starts from the date that leaves twice the
-    limit of loaded station-days, and goes back to ``since`` only if withdrawn readings leave too few of them.
-    """
-    loaded = _by_station_day(usable_readings(history), since).count()
-    start = loaded.orderBy(F.desc("reading_date")).limit(2 * limit).agg(F.min("reading_date")).first()[0] or since
-    report = materialize(_newest_first(station_days_rolling(history, start), limit), "daily-levels")
-    if start > since and report.count() < limit:
-        report = station_days_rolling(history, since)
-    return _newest_first(report, limit)
+    """The newest rows of `station_days_rolling`, the highest first within a day."""
+    return _newest_first(station_days_rolling(history, since), limit)
 
 
 def hour_month_pattern(history: DataFrame) -> DataFrame:
@@ -78,14 +68,13 @@ def latest_reading_per_station(levels: DataFrame) -> DataFrame:
 
 def level_percentiles(history: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """The exact percentiles of all levels in the network, with the number of levels that reach each."""
-    rank, total = F.col("last_rank"), F.col("total")
 
     def percentile(percent: int) -> Column:
-        reached = reaches_rank(rank, total, percent)
+        reached = reaches_rank(F.col("last_rank"), F.col("total"), percent)
         return F.struct(
             F.lit(percent).alias("pct"),
             F.min(F.when(reached, F.col("water_level"))).alias("level"),
-            F.coalesce(F.max(F.when(reached, total - rank + F.col("copies"))), F.lit(0)).alias("rows_at_or_above"),
+            F.coalesce(rows_reaching(percent), F.lit(0)).alias("rows_at_or_above"),
         )
 
     candidates = rank_candidates(history, [], "water_level", percents)

@@ -2,12 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spate.operators.fanout import count_linked
+from spate.operators.frames import shared, stack
 from spate.operators.ranking import latest_loads, top_per_key
-from spate.operators.skew import lookup
 
 # The types by which the station feed can be filtered.
 STATION_TYPES = ("SingleLevel", "MultiTraceLevel", "Coastal", "Groundwater", "Meteorological")
@@ -67,35 +66,37 @@ def county_overview(areas: DataFrame, warnings: DataFrame, stations: DataFrame)
     """Stations and warnings per county, linking areas to warnings by id and to stations by river name.
 
     The result is that of left-joining all three tables, in which a station's position weighs once for every area
-    row and warning row that it meets. That product is never built: each area row is joined to one row of totals
-    for its warnings and one for its river.
+    row and warning row that it meets. That product is never built. Each table is read and reduced once, and the
+    stations that were ever on the same rivers meet a county as one row of totals.
     """
-    areas = areas.where(F.col("county").isNotNull())
-    per_area = warnings.groupBy(F.col("flood_area_id").alias("area_id")).agg(
-        F.count("*").alias("sightings"), F.max("processed_at").alias("warnings_last_updated")
+    places = areas.dropna(subset="county").groupBy("county", "area_id", "river_or_sea").count()
+    sighted = warnings.groupBy(F.col("flood_area_id").alias("area_id"), "warning_id").agg(
+        F.count("*").alias("sightings"), F.max("processed_at").alias("warned")
     )
-    per_river = stations.groupBy(F.col("river_name").alias("river_or_sea")).agg(
-        *[F.sum(name).alias(f"{name}_sum") for name in _COORDINATES],
-        *[F.count(name).alias(f"{name}_count") for name in _COORDINATES],
-        F.max("processed_at").alias("stations_last_updated"),
+    warned = shared(places.join(sighted, "area_id", "left"))
+    weight = F.sum(F.col("count").cast("double") * F.coalesce("sightings", F.lit(1)))
+    rivers = warned.groupBy("county", F.col("river_or_sea").alias("river_name")).agg(weight.alias("weight"))
+
+    totals = {f"{name}_{kind.__name__}": kind(name) for name in _COORDINATES for kind in (F.sum, F.count)}
+    loaded = F.max("processed_at").alias("processed_at")
+    alike = (
+        stations.groupBy("station_id", "river_name")
+        .agg(loaded, *[total.alias(name) for name, total in totals.items()])
+        .withColumn("all_rivers", F.sort_array(F.collect_list("river_name").over(Window.partitionBy("station_id"))))
+        .groupBy("river_name", "all_rivers")
+        .agg(loaded, F.count("*").alias("stations"), *[F.sum(name).alias(name) for name in totals])
     )
-    weight = F.coalesce("sightings", F.lit(1)).cast("double")
-    means = [
-        F.try_divide(F.sum(weight * F.col(f"{name}_sum")), F.sum(weight * F.col(f"{name}_count"))).alias(f"avg_{name}")
-        for name in _COORDINATES
-    ]
-    load_times = ("stations_last_updated", "warnings_last_updated")
-    counties = (
-        lookup(lookup(areas, per_area, "area_id", "left"), per_river, "river_or_sea", "left")
+    weighed = [F.sum(F.col("weight") * F.col(name)).alias(name) for name in totals]
+    met = rivers.join(alike, "river_name").groupBy("county", "all_rivers", "stations").agg(loaded, *weighed)
+    distinct_warnings = warned.groupBy("county", "warning_id").agg(F.max("warned").alias("warned"))
+    return (
+        stack([met, distinct_warnings])
         .groupBy("county")
-        .agg(*means, *[F.max(name).alias(name) for name in load_times])
+        .agg(
+            F.coalesce(F.sum("stations"), F.lit(0)).alias("station_count"),
+            F.count("warning_id").alias("warning_count"),
+            *[F.try_divide(F.sum(f"{it}_sum"), F.sum(f"{it}_count")).alias(f"avg_{it}") for it in _COORDINATES],
+            F.max("processed_at").alias("stations_last_updated"),
+            F.max("warned").alias("warnings_last_updated"),
+        )
     )
-
-    links = {
-        "station_count": (areas.select("county", "river_or_sea"), stations.select("station_id", "river_name")),
-        "warning_count": (areas.select("county", "area_id"), warnings.select("warning_id", "flood_area_id")),
-    }
-    for name, (groups, members) in links.items():
-        counties = counties.join(count_linked(groups, members, name), "county", "left")
-    counts = [F.coalesce(name, F.lit(0)).alias(name) for name in links]
-    return counties.select("county", *counts, "avg_latitude", "avg_longitude", *load_times)

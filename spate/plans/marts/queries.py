@@ -1,11 +1,18 @@
 """The reports, run on a folder of tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from spate.plans.features.readings import feature_table, graded_readings
-from spate.plans.marts import extracts, levels, network, risk
+from spate.plans.features.readings import feature_table, feature_timeline, graded_readings
+from spate.plans.maintenance.publishing import publish_tables
+from spate.plans.marts import extracts, levels, network, risk, script
+from spate.plans.marts.analysts import analyst_tables
+from spate.sources.catalog import Database
 from spate.sources.tables import read_table, read_tables
-from spate.workspace import new_folder
+from spate.workspace import materialize, new_folder
+
+REPORT_DATABASE = "flood_reporting"
 
 
 def station_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,14 +20,16 @@ def station_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.station_overview(read_table(spark, data_dir, "stations"))
 
 
-def stations_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def stations_by_type(
+    spark: SparkSession, data_dir: str, types: tuple[str, ...] = network.STATION_TYPES, limit: int = 500
+) -> DataFrame:
     """The first 500 stations of each type, and of all types together."""
-    return network.stations_by_type(read_table(spark, data_dir, "stations"))
+    return network.stations_by_type(read_table(spark, data_dir, "stations"), types, limit)
 
 
-def levels_by_river(spark: SparkSession, data_dir: str) -> DataFrame:
+def levels_by_river(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
     """The twenty river and town pairs with the highest live levels."""
-    return network.levels_by_river(*read_tables(spark, data_dir, "stations", "water_levels"))
+    return network.levels_by_river(*read_tables(spark, data_dir, "stations", "water_levels"), limit)
 
 
 def county_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,14 +37,16 @@ def county_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.county_overview(*read_tables(spark, data_dir, "flood_areas", "flood_warnings", "stations"))
 
 
-def daily_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_levels(spark: SparkSession, data_dir: str, since: date = levels.REPORTS_START, limit: int = 100) -> DataFrame:
     """Level statistics of the hundred newest station-days."""
-    return levels.daily_levels(read_table(spark, data_dir, "historical_readings"))
+    return levels.daily_levels(read_table(spark, data_dir, "historical_readings"), since, limit)
 
 
-def daily_levels_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_levels_rolling(
+    spark: SparkSession, data_dir: str, since: date = levels.REPORTS_START, limit: int = 100
+) -> DataFrame:
     """Level statistics of the hundred newest station-days, with the mean three-hour rolling level."""
-    return levels.daily_levels_rolling(read_table(spark, data_dir, "historical_readings"))
+    return levels.daily_levels_rolling(read_table(spark, data_dir, "historical_readings"), since, limit)
 
 
 def hour_month_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,15 +74,17 @@ def warning_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.warning_severity(read_table(spark, data_dir, "flood_warnings"))
 
 
-def high_risk_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_risk_stations(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
     """The twenty stations with the most high-risk readings."""
-    return risk.high_risk_stations(feature_table(*read_tables(spark, data_dir, "historical_readings", "stations")))
+    history, stations = read_tables(spark, data_dir, "historical_readings", "stations")
+    riskiest = materialize(risk.readings_of_riskiest(history, stations, limit), "riskiest-readings")
+    return risk.high_risk_stations(feature_table(riskiest, stations), limit)
 
 
 def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean features by station type and risk level."""
     history, stations = read_tables(spark, data_dir, "historical_readings", "stations")
-    return risk.feature_summary(feature_table(history, stations), stations)
+    return risk.feature_summary(feature_timeline(history).rows, stations)
 
 
 def dashboard_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +100,14 @@ def sample_station_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracts.sample_station_history(*read_tables(spark, data_dir, "stations", "historical_readings"))
 
 
-def trailing_days_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def trailing_days_export(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
     """Export every station's last seven days as sorted JSON lines, and return what was written."""
-    recent = extracts.trailing_days(read_table(spark, data_dir, "historical_readings"))
+    recent = extracts.trailing_days(read_table(spark, data_dir, "historical_readings"), days)
     return extracts.export_sorted(recent, new_folder(spark, "trailing-days"))
+
+
+def sql_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the analysts' tables, run their SQL script on them, and give each saved report's size and control total."""
+    database = Database(spark, REPORT_DATABASE, new_folder(spark, REPORT_DATABASE))
+    publish_tables(database, analyst_tables(spark, data_dir))
+    return script.run_reports(spark, script.standard_script(), database.name, new_folder(spark, "reports"))

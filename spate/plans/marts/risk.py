@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spate.operators.frames import stack
+from spate.operators.frames import shared, stack
+from spate.operators.percentiles import rank_candidates, rows_reaching
 from spate.operators.ranking import latest_loads
-from spate.plans.features.readings import STATION_ATTRIBUTES
+from spate.plans.features.readings import HIGH_PERCENT, STATION_ATTRIBUTES, current_readings
 from spate.plans.layers.serving import warning_duration_hours
 
 
@@ -37,6 +38,18 @@ def high_risk_stations(features: DataFrame, limit: int = 20) -> DataFrame:
     return report.orderBy(F.desc("risk_occurrence_count"), "station_id").limit(limit)
 
 
+def readings_of_riskiest(history: DataFrame, stations: DataFrame, limit: int = 20) -> DataFrame:
+    """The current readings of just those stations that `high_risk_stations` reports.
+
+    All stations are ranked, but from histograms of their levels. Only the winners then need sorting by time.
+    """
+    readings = shared(current_readings(history).drop("measure"))
+    around_threshold = rank_candidates(readings, ["station_id"], "water_level", [HIGH_PERCENT])
+    counts = around_threshold.groupBy("station_id").agg(rows_reaching(HIGH_PERCENT).alias("high"))
+    winners = counts.join(stations, "station_id", "semi").orderBy(F.desc("high"), "station_id").limit(limit)
+    return readings.join(F.broadcast(winners), "station_id", "semi")
+
+
 def feature_summary(features: DataFrame, stations: DataFrame) -> DataFrame:
     """The mean features for each station type and risk level. Types are joined to totals per station, not to rows."""
     means = {

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from spate.operators import ranking, skew
 from spate.operators.changelog import ChangeLog
 from spate.operators.components import connected_components
-from spate.operators.fanout import count_linked
 from spate.operators.numbering import with_row_numbers
 from spate.operators.percentiles import exact_percentiles
 from spate.operators.proximity import linked_clusters, nearest_within
+from spate.plans.marts.network import county_overview
 from spate.session import session_options
 from spate.sources.tables import read_table
 from tests.support.compare import assert_rows, rows_of
@@ -75,15 +75,20 @@ def test_percentiles_are_exact_for_any_spread_of_values(spark):
     )
 
 
-def test_linked_counts_see_members_with_several_links_once(spark):
+def test_a_county_counts_a_station_on_several_of_its_rivers_once(spark):
     random = Random(2)
-    links = [0, 0, 0, 1, 2, 3, 4, 5, 6, None]
-    groups = [(random.randrange(25), random.choice(links)) for _ in range(60)]
-    members = [(random.randrange(50), random.choice([*links, 99])) for _ in range(120)]
-    reached = {(group, member) for group, a in groups for member, b in members if a == b and a is not None}
-    frames = [spark.createDataFrame(rows, "id int, link int") for rows in (groups, members)]
-    expected = {(group, sum(other == group for other, _ in reached)) for group, _ in reached}
-    assert_rows(count_linked(*frames, "members"), expected)
+    rivers = [0, 0, 0, 1, 2, 3, 4, 5, 6, None]
+    areas = [(random.randrange(25), random.choice(rivers)) for _ in range(60)]
+    stations = [(random.randrange(50), random.choice([*rivers, 99])) for _ in range(120)]
+    reached = {(county, station) for county, a in areas for station, b in stations if a == b and a is not None}
+    others = dict.fromkeys("area_id flood_area_id warning_id latitude longitude processed_at".split(), F.lit(0))
+    overview = county_overview(
+        spark.createDataFrame(areas, "county int, river_or_sea int").withColumns(others),
+        spark.range(1).withColumns(others),
+        spark.createDataFrame(stations, "station_id int, river_name int").withColumns(others),
+    )
+    expected = {(county, sum(other == county for other, _ in reached)) for county, _ in areas}
+    assert_rows(overview.select("county", "station_count"), expected)
 
 
 @pytest.mark.parametrize("edges_per_task", [0, 60, 10_000])
@@ -127,14 +132,13 @@ def test_a_limit_too_large_for_map_side_pruning_gives_the_same_rows(spark):
         assert_rows(top, [(499 - back, (499 - back) % 2, back // 2 + 1) for back in range(6)])
 
 
-def test_hot_keys_are_the_large_non_null_ones_up_to_a_bound(spark, monkeypatch):
+def test_hot_keys_are_the_large_non_null_ones_however_many(spark):
     sizes = {None: 90, "a": 60, "b": 50, "c": 40, "d": 10}
     frame = spark.createDataFrame([(key,) for key, size in sizes.items() for _ in range(size)], "key string")
-    assert skew.hot_keys(frame, "key") == []
+    assert skew.hot_keys(frame, "key").isEmpty()
     with session_options(spark, {skew.HOT_KEY_ROWS_OPTION: "10"}):
-        assert skew.hot_keys(frame, "key") == ["a", "b", "c"]
-        monkeypatch.setattr(skew, "MAX_HOT_KEYS", 2)
-        assert skew.hot_keys(frame, "key") == ["a", "b"]
+        assert_rows(skew.hot_keys(frame, "key"), [("a",), ("b",), ("c",)])
+        assert skew.hot_keys(spark.range(11 * 20_000).selectExpr("id div 11 AS key"), "key").count() == 20_000
 
 
 def test_a_key_with_one_dense_day_is_hot(spark):
@@ -142,7 +146,7 @@ def test_a_key_with_one_dense_day_is_hot(spark):
     rows += [("sparse", datetime(2024, 1, day)) for day in range(1, 30)]
     frame = spark.createDataFrame(rows, "key string, time timestamp_ntz")
     with session_options(spark, {skew.DENSE_DAY_ROWS_OPTION: "8"}):
-        assert skew.hot_keys(frame, "key", "time") == ["dense"]
+        assert_rows(skew.hot_keys(frame, "key", "time"), [("dense",)])
 
 
 def test_thinning_out_keeps_every_distinct_row(spark):

@@ -12,6 +12,7 @@ from spate.plans.layers import responses, serving
 from spate.plans.layers.recovery import recover_items
 from spate.plans.layers.silver import SilverTable, items_and_rejects
 from spate.plans.marts import queries as marts
+from spate.plans.marts import risk
 from spate.plans.quality.feed import find_faults
 from spate.session import session_options, side_by_side
 from spate.sources import topics
@@ -55,6 +56,23 @@ def test_the_routes_of_a_hot_station_deduplicate_the_history_once(spark, medium_
     assert by_slice.count("") == 1 and by_slice.count("Reused") >= 3
 
 
+def shuffles(plan: str) -> list[str]:
+    return re.findall(r"(?<!Reused)(?<!\], )Exchange hashpartitioning\((\w+)", plan)
+
+
+def test_stations_are_ranked_from_one_deduplication_and_without_sorting_by_time(spark, small_dir):
+    with session_options(spark, AT_SCALE):
+        plan = final_plan(risk.readings_of_riskiest(*read_tables(spark, small_dir, "historical_readings", "stations")))
+    assert shuffles(plan).count("reading_id") == 1 and len(shuffles(plan)) <= 8
+    assert not re.search(r"Sort \[[^\]]*(reading_datetime|_tick)", plan)
+
+
+def test_the_county_report_reads_each_table_once(spark, small_dir):
+    with session_options(spark, AT_SCALE):
+        plan = final_plan(marts.county_overview(spark, small_dir))
+    assert plan.count("FileScan") == 3 and len(shuffles(plan)) <= 13
+
+
 def test_a_lookup_is_split_at_its_hot_key(spark):
     key = F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0)
     rows = spark.range(200_000, numPartitions=8).withColumn("key", key)

@@ -21,7 +21,12 @@ STATEMENTS = {
 }
 
 # Reports that have a row for each topic or table, however empty that is.
-ROWS_WITHOUT_INPUT = {"topics_to_gold_run": 5, "report_tables_load": 5, "analyst_database_publish": 6}
+ROWS_WITHOUT_INPUT = {
+    "topics_to_gold_run": 5,
+    "report_tables_load": 5,
+    "analyst_database_publish": 6,
+    "sql_reports_run": 13,
+}
 
 
 def run_ahead(request, job: Callable[[str], object]) -> Iterator[dict[str, Future]]:
