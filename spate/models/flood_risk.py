@@ -5,19 +5,14 @@ range, so that one model fits brooks and estuaries alike.
 """
 
 from datetime import date
-from functools import partial
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spate.functions.times import time_literal
-from spate.models import hourly
+from spate.models import hourly, odds
 from spate.models.hourly import clip, hours_away
-from spate.models.registry import ModelRegistry, Scores
-from spate.models.training import fit_or_constant
+from spate.models.registry import ModelRegistry
 from spate.operators.percentiles import exact_percentiles
 from spate.plans.features.readings import HIGH_PERCENT, current_readings
 from spate.workspace import materialize
@@ -26,7 +21,6 @@ TASK = "flood_risk"
 
 # Keeps the margins of a station whose level has hardly moved within reason.
 _SMALLEST_RANGE = 0.01
-_ROC_STEPS = 1000
 
 
 def examples(history: DataFrame, test_start: date) -> DataFrame:
@@ -63,39 +57,11 @@ def examples(history: DataFrame, test_start: date) -> DataFrame:
     return materialize(hours.dropna(subset="is_high"), "examples")
 
 
-def predict(model: PipelineModel, hours: DataFrame) -> DataFrame:
-    """Add the ``probability`` of high water to station-hours that have their inputs."""
-    scored = model.transform(_with_features(hours))
-    probability = vector_to_array(F.col("probability"))[1] if "probability" in scored.columns else F.col("prediction")
-    return scored.select(*hours.columns, probability.alias("probability"))
-
-
-def evaluate(model: PipelineModel, held_out: DataFrame) -> Scores:
-    """The area under the ROC curve, from counts at a thousand steps of probability; None without both outcomes."""
-    high, low = F.col("high"), F.col("low")
-    steps = (
-        predict(model, held_out)
-        .groupBy(F.floor(F.col("probability") * _ROC_STEPS).alias("step"))
-        .agg(F.count_if("is_high").cast("double").alias("high"), F.count_if(~F.col("is_high")).alias("low"))
-        .withColumn("outranked", F.sum(low).over(Window.orderBy("step")) - low / 2)
-    )
-    area = F.try_divide(F.sum(high * F.col("outranked")), F.sum(high) * F.sum(low))
-    return steps.agg(area.alias("auc"), F.sum(high + low).alias("rows")).first().asDict()
-
-
 def backtest(
     registry: ModelRegistry, history: DataFrame, test_start: date = hourly.TEST_START, penalty: float = 0.001
 ) -> DataFrame:
     """Train on the history before a date, and estimate every later hour with the saved model."""
-    known, held_out = hourly.split_by_time(examples(history, test_start), test_start)
-    labelled = _with_features(known).withColumn("label", F.col("is_high").cast("double"))
-    regression = LogisticRegression(regParam=penalty, maxIter=25, tol=1e-4)
-    model = fit_or_constant([regression], labelled, constant=1 - HIGH_PERCENT / 100)
-    parameters = {"test_start": test_start, "penalty": penalty}
-    run = registry.track(TASK, model, parameters, partial(evaluate, held_out=held_out))
-    estimates = predict(registry.model(run.run_id), held_out)
+    labelled = examples(history, test_start).withColumn("outcome", F.col("is_high"))
+    known, held_out = hourly.split_by_time(labelled, test_start)
+    estimates = odds.train_and_estimate(registry, TASK, known, held_out, penalty, test_start=test_start)
     return estimates.select("station_id", "hour_start", "threshold", "is_high", "probability")
-
-
-def _with_features(hours: DataFrame) -> DataFrame:
-    return hours.withColumn("features", array_to_vector(F.col("inputs")))

@@ -75,12 +75,17 @@ def evaluate(model: PipelineModel, held_out: DataFrame) -> Scores:
     return predict(model, held_out).agg(*scores).first().asDict()
 
 
-def train(registry: ModelRegistry, all_examples: DataFrame, test_start: date, penalty: float = 0.001) -> Run:
-    """Fit on the examples before a date, score on the others, and track the run."""
+def train(
+    registry: ModelRegistry, all_examples: DataFrame, test_start: date, penalty: float = 0.001, huber_scale: float = 5.0
+) -> Run:
+    """Fit on all examples before a date, score on the others, and track the run.
+
+    As under Huber's loss, a change beyond ``huber_scale`` pulls on the fit no harder than one of that size.
+    """
     known, held_out = hourly.split_by_time(all_examples, test_start)
-    plausible = _with_features(known.where(F.abs("label") <= _LARGEST_CHANGE))
-    model = fit_or_constant([LinearRegression(solver="normal", regParam=penalty)], plausible, 0.0)
-    parameters = {"test_start": test_start, "penalty": penalty, "lags": _LAGS}
+    bounded = _with_features(known.withColumn("label", clip(F.col("label"), huber_scale)))
+    model = fit_or_constant([LinearRegression(solver="normal", regParam=penalty)], bounded, 0.0)
+    parameters = {"test_start": test_start, "penalty": penalty, "huber_scale": huber_scale, "lags": _LAGS}
     return registry.track(TASK, model, parameters, partial(evaluate, held_out=held_out))
 
 

@@ -52,7 +52,7 @@ def station_hours(readings: DataFrame) -> DataFrame:
     )
 
 
-def split_by_time(examples: DataFrame, test_start: date) -> tuple[DataFrame, DataFrame]:
+def split_by_time(examples: DataFrame, test_start: date, horizon: int = HORIZON_HOURS) -> tuple[DataFrame, DataFrame]:
     """The examples whose outcome was known before a date, and those that begin on or after it."""
     boundary = slot_of(time_literal(test_start), HOUR)
-    return examples.where(F.col("hour") < boundary - HORIZON_HOURS), examples.where(F.col("hour") >= boundary)
+    return examples.where(F.col("hour") < boundary - horizon), examples.where(F.col("hour") >= boundary)

@@ -4,7 +4,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spate.models import flood_risk, forecast, regimes, severity
+from spate.models import area_warnings, flood_risk, forecast, regimes, severity
 from spate.models.hourly import TEST_START
 from spate.models.registry import ModelRegistry
 from spate.models.serving import LiveForecasts, retrain_and_release
@@ -28,6 +28,12 @@ def flood_risk_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return flood_risk.backtest(_registry(spark), read_table(spark, data_dir, "historical_readings"))
 
 
+def area_warning_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out probabilities that a flood area gets a new warning within six hours, beside what happened."""
+    tables = read_tables(spark, data_dir, "historical_readings", "stations", "flood_areas", "flood_warnings")
+    return area_warnings.backtest(_registry(spark), *tables)
+
+
 def warning_severity_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The severity read from the messages of held-out warnings, beside the true one."""
     return severity.backtest(_registry(spark), read_table(spark, data_dir, "flood_warnings"))

@@ -1,5 +1,6 @@
 """Choosing the forecast model that serves, and scoring the live stream with it."""
 
+import math
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
@@ -8,18 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from spate.functions.times import HOUR, slot_of
+from spate.functions.times import HOUR, slot_of, slot_start
 from spate.models import forecast, hourly
 from spate.models.registry import ModelRegistry, Release
 from spate.operators.ranking import LOAD_TIME
 from spate.session import side_by_side
 from spate.streaming.jobs import StreamJob
-from spate.streaming.loads import StoredLoads
+from spate.streaming.loads import STATION_DAY, StoredLoads
 from spate.streaming.upserts import UpsertTable
 from spate.workspace import materialize
 
-# The inputs of an hour reach back through three stacked windows of `hourly.MEMORY_HOURS`.
-_CONTEXT_DAYS = 2
+# The inputs of an hour reach back through three stacked windows.
+_REACH_HOURS = 3 * hourly.MEMORY_HOURS
+_CONTEXT_DAYS = math.ceil(_REACH_HOURS / 24)
+_HOUR_KEY = ["station_id", "hour"]
 
 
 def retrain_and_release(
@@ -44,7 +47,8 @@ class LiveForecasts(StreamJob):
     """Keeps a forecast for every station-hour of the live stream, each with the release that made it.
 
     The job looks up the current release for every batch, so a new model takes over without a restart. A batch scores
-    the hours that its own readings fall in, from the stored readings of those stations' last days.
+    every hour that its readings are in or have left, and the later hours that remember one of those. Under one
+    release the table is therefore the same for any order and batching.
     """
 
     def __init__(self, spark: SparkSession, folder: str, registry: ModelRegistry, stations: DataFrame):
@@ -55,32 +59,33 @@ class LiveForecasts(StreamJob):
         self.table = UpsertTable(spark, f"{folder}/table", ["station_id", "hour_start"])
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        placed = stream.dropna(subset=["station_id", "reading_datetime"])
-        readings = placed.select("reading_id", "station_id", "reading_datetime", "water_level", LOAD_TIME)
+        readings = stream.select("reading_id", "station_id", "reading_datetime", "water_level", LOAD_TIME)
         return readings.withColumn("reading_date", F.to_date("reading_datetime")).writeStream.foreachBatch(self.apply)
 
     def apply(self, readings: DataFrame, batch_id: int) -> None:
-        """Store one batch's readings, and forecast the hours that they fall in."""
+        """Store one batch's readings and forecast again what they affect. An emptied hour gets a row without levels."""
         release = self._registry.current_release(forecast.TASK)
         if release is None:
             raise LookupError(f"No model has been released for {forecast.TASK}.")
-        arrived = self.loads.add(readings, batch_id)
-
-        days = F.sequence(F.date_sub("reading_date", _CONTEXT_DAYS), "reading_date")
-        context = self.loads.of_days(arrived.withColumn("reading_date", F.explode(days)))
-        hours = forecast.with_inputs(hourly.station_hours(context.dropna(subset="water_level")), self._stations)
-        touched = arrived.select("station_id", slot_of(F.col("reading_datetime"), HOUR).alias("hour")).distinct()
-
-        scored = forecast.predict(self._registry.model(release.run_id), hours.join(touched, ["station_id", "hour"]))
-        forecasts = scored.select(
-            "station_id",
-            "hour_start",
-            F.col("level").alias("current_level"),
-            "predicted_level",
-            F.lit(release.number).alias("release"),
-            F.lit(release.run_id).alias("run_id"),
-        )
-        self.table.upsert(forecasts, batch_id)
+        with self.loads.adding(readings, batch_id) as touched:
+            days = F.sequence(F.date_sub("reading_date", _CONTEXT_DAYS), F.date_add("reading_date", _CONTEXT_DAYS))
+            around = touched.select(*STATION_DAY).distinct().withColumn("reading_date", F.explode(days))
+            context = self.loads.of_days(around).dropna(subset="water_level")
+            hours = forecast.with_inputs(hourly.station_hours(context), self._stations)
+
+            hour = slot_of(F.col("reading_datetime"), HOUR).alias("hour")
+            changed = touched.select("station_id", hour).dropna().distinct()
+            remembering = changed.withColumn("hour", F.explode(F.sequence("hour", F.col("hour") + _REACH_HOURS)))
+            scored = forecast.predict(self._registry.model(release.run_id), hours.join(remembering, _HOUR_KEY, "semi"))
+            forecasts = scored.join(changed, _HOUR_KEY, "full").select(
+                "station_id",
+                slot_start(F.col("hour"), HOUR).alias("hour_start"),
+                F.col("level").alias("current_level"),
+                "predicted_level",
+                F.lit(release.number).alias("release"),
+                F.lit(release.run_id).alias("run_id"),
+            )
+            self.table.upsert(forecasts, batch_id)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().dropna(subset="current_level")

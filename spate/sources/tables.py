@@ -55,12 +55,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)).selectExpr(*_column_names(name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, skip_lost_files: bool = False) -> DataFrame:
     """One table of a data folder as a stream of the files that it has and gains.
 
-    A reload of a date replaces its files, so a file that has vanished is skipped: its rows come again in a new one.
+    A file that vanishes before it is read fails the stream. ``skip_lost_files`` suits a table whose dates are reloaded
+    while the stream runs, where the rows of a replaced file come again in a new one.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).options(recursiveFileLookup=True, ignoreMissingFiles=True)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = reader.options(recursiveFileLookup=True, ignoreMissingFiles=skip_lost_files)
     # Given as a pattern, the path may be a single file as well as a folder.
     return reader.parquet(table_path(data_dir, "{" + name + "}"))
 

@@ -4,21 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from spate.operators.frames import stack
 from spate.operators.ranking import LOAD_TIME
-from spate.operators.skew import lookup
 from spate.plans.marts.levels import daily_statistics
 from spate.streaming.jobs import StreamJob
 from spate.streaming.loads import STATION_DAY, StoredLoads
 from spate.streaming.upserts import UpsertTable
-from spate.workspace import staged
 
 
 class DailyLevels(StreamJob):
     """Keeps the statistics of every station-day. A batch recomputes only the station-days that it touches.
 
-    A maximum cannot be corrected without the other values of its day, so the loads are stored too. A correction may
-    also *move* a reading to another station or day, and then withdraws it from the old one.
+    A maximum cannot be corrected without the other values of its day, so the loads are stored too.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -31,33 +27,10 @@ class DailyLevels(StreamJob):
         return dated.select("reading_id", *STATION_DAY, "water_level", LOAD_TIME).writeStream.foreachBatch(self.apply)
 
     def apply(self, loads: DataFrame, batch_id: int) -> None:
-        """Store one batch's loads, withdraw moved readings from their old days, and recompute all those days."""
-        step = 2 * batch_id
-        added = self.loads.add(loads, step)
-        known = self.loads.around_ids_of(added).withColumn("id_hash", F.xxhash64("reading_id"))
-        with staged(_moved_ids(known, step), "moved") as moved:
-            if not moved.isEmpty():
-                added = stack([added, self.loads.add(_withdrawals(known.join(moved, "id_hash", "semi")), step + 1)])
-        days = self.loads.of_days(added).groupBy(*STATION_DAY)
-        self.table.upsert(days.agg(F.count("water_level").alias("reading_count"), *daily_statistics()), batch_id)
+        """Store one batch's loads, and recompute the days that its readings are in or have left."""
+        with self.loads.adding(loads, batch_id) as touched:
+            days = self.loads.of_days(touched).groupBy(*STATION_DAY)
+            self.table.upsert(days.agg(F.count("water_level").alias("reading_count"), *daily_statistics()), batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read().where(F.col("reading_count") > 0)
-
-
-def _moved_ids(known: DataFrame, step: int) -> DataFrame:
-    """The ``id_hash`` of a step's readings that are filed under several station-days. Only numbers are shuffled.
-
-    Two ids that share a hash look like one moved reading, which costs a closer look and changes no result.
-    """
-    place = F.xxhash64("station_id", F.col("station_id").isNull(), "reading_date")
-    moved = (F.min(place) < F.max(place)) & (F.max("step") >= step)
-    return known.groupBy("id_hash").agg(moved.alias("moved")).where("moved")
-
-
-def _withdrawals(loads: DataFrame) -> DataFrame:
-    """A load without a level for each station-day that a reading has left, as new as that reading's latest load."""
-    places = loads.groupBy("reading_id", *STATION_DAY).agg(F.max(LOAD_TIME).alias("last_there"))
-    latest = places.groupBy("reading_id").agg(F.max("last_there").alias(LOAD_TIME))
-    left = lookup(places, latest, "reading_id").where(F.col("last_there") < F.col(LOAD_TIME))
-    return left.drop("last_there").withColumn("water_level", F.lit(None).cast("double"))

@@ -1,11 +1,16 @@
 """The loads that a stream has seen, stored so that a batch can fetch those of its own days and ids."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spate.functions.times import week_of
+from spate.operators.frames import stack
 from spate.operators.ranking import LOAD_TIME
 from spate.streaming.upserts import UpsertTable
+from spate.workspace import staged
 
 STATION_DAY = ("station_id", "reading_date")
 
@@ -15,30 +20,53 @@ _READING = (*STATION_DAY, "reading_id")
 class StoredLoads:
     """Loads of readings with a ``reading_date``, partitioned by week.
 
+    A correction may *move* a reading to another station or day. It is then withdrawn from the old one by a load
+    without a level, so that each station-day can be read by itself.
+
     The feed's ids spell out their reading's date. That ``id_date`` is the same for all loads of an id, so it tells in
-    which week to look for them, with no index or stream state. A load whose two dates do not agree on the week is
-    kept in the null partition, which every lookup reads: ids of another form make lookups slower, never wrong.
+    which week to look for them. A load whose two dates do not agree on the week is kept in the null partition, whose
+    ids every lookup scans. Either way only the loads of a batch's own ids leave the scan.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = UpsertTable(spark, path, _READING, order=[F.desc(LOAD_TIME)], partition_by=["week"])
 
-    def add(self, loads: DataFrame, step: int) -> DataFrame:
-        """Store loads under an ascending step number, exactly once, and return them as stored."""
-        id_date = F.regexp_substr("reading_id", F.lit(r"\d{4}-\d\d-\d\d")).try_cast("date")
-        week = week_of(F.col("reading_date"))
-        dated = loads.withColumn("id_date", id_date)
-        self._table.upsert(dated.withColumn("week", F.when(week == week_of(F.col("id_date")), week)), step)
-        return self._table.written_by(step).drop("week")
+    @contextmanager
+    def adding(self, loads: DataFrame, batch_id: int) -> Iterator[DataFrame]:
+        """Store a batch exactly once. The block gets all loads of its ids: every place that it can have changed."""
+        self._store(loads, 2 * batch_id)
+        with staged(self.of_ids(self._table.written_by(2 * batch_id)).select(*loads.columns), "touched") as touched:
+            withdrawals = _withdrawals(touched)
+            if not withdrawals.isEmpty():
+                self._store(stack([touched.limit(0), withdrawals]), 2 * batch_id + 1)
+            yield touched
 
     def of_days(self, days: DataFrame) -> DataFrame:
         """Each id's latest load within each of some station-days."""
         days = days.select(*STATION_DAY).dropna()
         return self._table.read(_on_dates_of(days, "reading_date"), among=days.distinct()).drop("week")
 
-    def around_ids_of(self, stored: DataFrame) -> DataFrame:
-        """Loads that include all those with the ids of some that `add` returned, each with its ``step``."""
-        return self._table.log.read().where(_on_dates_of(stored, "id_date")).withColumnRenamed("batch", "step")
+    def of_ids(self, readings: DataFrame) -> DataFrame:
+        """All stored loads with the ids of some readings."""
+        ids = readings.select("reading_id")
+        nearby = self._table.log.read().where(_on_dates_of(ids.select(_id_date()), "id_date"))
+        return nearby.join(ids.distinct(), "reading_id", "semi")
+
+    def _store(self, loads: DataFrame, step: int) -> None:
+        week = week_of(F.col("reading_date"))
+        dated = loads.select("*", _id_date())
+        self._table.upsert(dated.withColumn("week", F.when(week == week_of(F.col("id_date")), week)), step)
+
+
+def _id_date() -> Column:
+    return F.regexp_substr("reading_id", F.lit(r"\d{4}-\d\d-\d\d")).try_cast("date").alias("id_date")
+
+
+def _withdrawals(loads: DataFrame) -> DataFrame:
+    """Each station-day that a reading has left, with the time of that reading's latest load."""
+    places = loads.groupBy(*_READING).agg(F.max(LOAD_TIME).alias("last_there"))
+    latest = places.withColumn(LOAD_TIME, F.max("last_there").over(Window.partitionBy("reading_id")))
+    return latest.where(F.col("last_there") < F.col(LOAD_TIME)).drop("last_there")
 
 
 def _on_dates_of(rows: DataFrame, column: str) -> Column:

@@ -7,15 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from spate.functions.times import time_literal
-from spate.models import flood_risk, forecast, queries, regimes, severity
+from spate.models import area_warnings, flood_risk, forecast, queries, regimes, severity
 from spate.models.hourly import TEST_START
 from spate.models.registry import ModelRegistry
 from spate.models.serving import LiveForecasts, retrain_and_release
-from spate.plans.features.sql import CURRENT_READINGS, STATION_PERCENTILES
+from spate.plans.features.sql import CURRENT_READINGS, CURRENT_STATIONS, STATION_PERCENTILES
 from spate.plans.hydrology.sql import HOURLY_LEVELS
 from spate.sources.tables import read_table, read_tables
 from spate.streaming.jobs import deliveries
 from tests.support.compare import as_tuples, assert_rows, run_sql
+from tests.test_streaming import deliver_shuffled_with_a_crash, readings
 
 
 @pytest.fixture
@@ -39,6 +40,50 @@ def test_the_forecast_beats_assuming_no_change(spark, medium_dir, registry):
     assert run.scores["mae"] == pytest.approx(error) and run.parameters["test_start"] == "2024-02-20"
 
 
+def area_under_roc(probability, outcome) -> float:
+    yes, no = outcome.sum(), (~outcome).sum()
+    return (probability.rank()[outcome].sum() - yes * (yes + 1) / 2) / (yes * no)
+
+
+def test_the_forecast_learns_from_large_changes_too(spark, registry):
+    jumps = spark.range(40).selectExpr("id AS hour", "array(double(id % 2)) AS inputs", "id % 2 * 99D AS label")
+    jumps = jumps.withColumns(dict.fromkeys(["anchor", "level", "actual_level"], F.lit(0.0)))
+    model = registry.model(forecast.train(registry, jumps, TEST_START, huber_scale=7.0).run_id)
+    assert forecast.predict(model, jumps).agg(F.max("predicted_level")).first()[0] == pytest.approx(7.0, abs=0.01)
+
+
+def test_area_warnings_are_foreseen(spark, medium_dir):
+    result = queries.area_warning_forecast(spark, medium_dir)
+    outcomes = f"""
+        WITH areas AS (SELECT DISTINCT ON (area_id) * FROM flood_areas ORDER BY processed_at DESC),
+        starts AS (SELECT min(flood_area_id) AS area, min(time_raised) AS start FROM flood_warnings GROUP BY warning_id)
+        SELECT DISTINCT area_id, hour_start, EXISTS (
+            FROM starts WHERE area = area_id
+            AND start >= hour_start + INTERVAL 1 HOUR AND start < hour_start + INTERVAL 7 HOURS
+        )
+        FROM {HOURLY_LEVELS} JOIN {CURRENT_STATIONS} USING (station_id) JOIN areas ON river_name = river_or_sea
+        WHERE hour_start >= '2024-02-20'
+    """
+    assert_rows(result.drop("probability"), as_tuples(run_sql(outcomes, medium_dir)))
+    rows = result.toPandas()
+    assert rows.probability.between(0, 1).all() and area_under_roc(rows.probability, rows.is_warned) > 0.75
+
+
+def test_area_warning_estimates_use_nothing_after_their_hour(spark, medium_dir, registry):
+    tables = "historical_readings", "stations", "flood_areas", "flood_warnings"
+    history, stations, areas, warnings = read_tables(spark, medium_dir, *tables)
+    turn = time_literal(datetime(2024, 2, 20, 2))
+    level = F.when(F.col("reading_datetime") >= turn, 1).otherwise(0) + F.col("water_level")
+    altered = history.withColumn("water_level", level), stations, areas, warnings.where(F.col("time_raised") < turn)
+
+    def estimates(*inputs):
+        return area_warnings.backtest(registry, *inputs).where(F.col("hour_start") < turn).drop("is_warned").collect()
+
+    original = estimates(history, stations, areas, warnings)
+    assert original
+    assert_rows(estimates(*altered), original)
+
+
 def test_flood_risk_ranks_high_water_first(spark, medium_dir, registry):
     result = flood_risk.backtest(registry, read_table(spark, medium_dir, "historical_readings"))
     outcomes = f"""
@@ -54,8 +99,7 @@ def test_flood_risk_ranks_high_water_first(spark, medium_dir, registry):
     assert_rows(result.drop("probability"), as_tuples(run_sql(outcomes, medium_dir)))
     rows = result.toPandas()
     assert rows.probability.between(0, 1).all()
-    high, low = rows.is_high.sum(), (~rows.is_high).sum()
-    area = (rows.probability.rank()[rows.is_high].sum() - high * (high + 1) / 2) / (high * low)
+    area = area_under_roc(rows.probability, rows.is_high)
     assert area > 0.92
     assert registry.runs().first().scores["auc"] == pytest.approx(area, abs=0.01)
 
@@ -66,9 +110,9 @@ def test_level_models_use_nothing_after_their_hour(spark, small_dir, registry):
     level = F.col("water_level")
     altered = history.withColumn("water_level", F.when(F.col("reading_datetime") >= turn, level + 1).otherwise(level))
 
-    def estimates(readings):
-        levels = forecast.backtest(registry, readings, stations).select("station_id", "hour_start", "predicted_level")
-        risks = flood_risk.backtest(registry, readings).select("station_id", "hour_start", "probability")
+    def estimates(rows):
+        levels = forecast.backtest(registry, rows, stations).select("station_id", "hour_start", "predicted_level")
+        risks = flood_risk.backtest(registry, rows).select("station_id", "hour_start", "probability")
         return levels.union(risks).where(F.col("hour_start") < turn).collect()
 
     original = estimates(history)
@@ -136,3 +180,34 @@ def test_every_live_hour_gets_one_forecast(spark, small_dir):
     expected = run_sql(f"SELECT station_id, hour_start, level FROM {live_hours}", small_dir)
     assert_rows(result.select("station_id", "hour_start", "current_level"), as_tuples(expected))
     assert np.isfinite(result.toPandas().predicted_level).all()
+
+
+@pytest.fixture(scope="module")
+def live_job(spark, small_dir, tmp_path_factory):
+    """Makes new scoring jobs that all use one release."""
+    history, stations = read_tables(spark, small_dir, "historical_readings", "stations")
+    models = ModelRegistry(spark, str(tmp_path_factory.mktemp("models")))
+    retrain_and_release(models, forecast.examples(history, stations), TEST_START, penalties=[0.001])
+    return lambda: LiveForecasts(spark, str(tmp_path_factory.mktemp("live")), models, stations)
+
+
+def test_live_forecasts_do_not_depend_on_order_or_replays(spark, awkward_dir, live_job):
+    rows, whole, shuffled = read_table(spark, awkward_dir, "historical_readings"), live_job(), live_job()
+    whole.deliver(rows)
+    deliver_shuffled_with_a_crash(shuffled, rows)
+    assert_rows(shuffled.read(), whole.read())
+
+
+def test_live_forecasts_follow_late_nulled_and_moved_readings(spark, live_job):
+    def load(day: int, *rows: tuple):
+        timed = [(key, at, hour and datetime(2024, 3, 1, hour), level) for key, at, hour, level in rows]
+        return readings(spark, *[(*row, datetime(2024, 3, day)) for row in timed])
+
+    first = load(2, ("now", "X", 2, 2.0), ("nulled", "Y", 2, 1.0), ("moved", "Z", 2, 1.0), ("lost", "W", 2, 1.0))
+    second = load(3, ("late", "X", 1, 1.0), ("nulled", "Y", 2, None), ("moved", "Z", 3, 1.0), ("lost", None, 2, 1.0))
+    whole, stepwise = live_job(), live_job()
+    whole.deliver(first.union(second))
+    stepwise.deliver(first)
+    stepwise.deliver(second)
+    assert_rows(stepwise.read(), whole.read())
+    assert_rows(whole.read().select("station_id", F.hour("hour_start")), [("X", 1), ("X", 2), ("Z", 3)])

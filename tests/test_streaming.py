@@ -1,5 +1,7 @@
 """The streaming jobs under shuffled arrival, crashes and failures."""
 
+import re
+from contextlib import nullcontext
 from datetime import datetime
 from pathlib import Path
 
@@ -8,11 +10,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from spate.sources import topics
-from spate.sources.tables import read_table, read_tables
+from spate.sources.tables import read_table, read_tables, stream_table
 from spate.streaming import bronze, jobs, levels, sql
 from spate.streaming.daily import DailyLevels
 from spate.streaming.transitions import WarningTransitions
 from spate.streaming.upserts import UpsertTable
+from spate.workspace import materialize
 from tests.support import awkward, brute_force
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of
 
@@ -123,3 +126,47 @@ def test_a_failure_in_one_topic_reaches_the_caller_and_stops_the_others(spark, t
 def test_kafka_rows_become_messages_stamped_in_utc(spark):
     records = spark.sql("SELECT TIMESTAMP '2024-03-10 02:30:00Z' AS timestamp, X'7B7D' AS value, 0 AS offset")
     assert_rows(topics.KafkaBroker.to_messages(records), [(datetime(2024, 3, 10, 2, 30), b"{}")])
+
+
+def test_a_daily_batch_shuffles_only_its_own_ids_and_days(spark, awkward_dir, tmp_path):
+    job = DailyLevels(spark, str(tmp_path))
+    job.deliver(read_table(spark, awkward_dir, "historical_readings"))
+    load = spark.sql("SELECT 'no date in this id' AS reading_id, 'A' AS station_id, DATE '2024-01-01' AS reading_date")
+    batch = materialize(load, "batch")
+    for stored, key in ((job.loads.of_ids(batch), "reading_id"), (job.loads.of_days(batch), "station_id")):
+        plan = stored._jdf.queryExecution().executedPlan().toString()
+        between_join_and_scan = re.search(rf"BroadcastHashJoin \[{key}.*?LeftSemi(.*?)FileScan", plan, re.DOTALL)[1]
+        assert "Exchange" not in between_join_and_scan
+
+
+def test_a_transitions_batch_reads_only_the_weeks_around_its_sightings(spark, tmp_path):
+    def sightings(*rows: tuple[str, int, int]):
+        dated = [(warning, "area", level, datetime(2024, month, 1)) for warning, month, level in rows]
+        schema = "warning_id string, flood_area_id string, severity_level int, processed_at timestamp_ntz"
+        return spark.createDataFrame(dated, schema)
+
+    job = WarningTransitions(spark, str(tmp_path))
+    job.deliver(sightings(("w", 1, 1), ("w", 2, 3), ("other", 4, 3), ("w", 6, 2), ("w", 7, 4)))
+    # The other weeks are damaged on purpose while the late sighting arrives, so that reading one would fail.
+    others = {path: path.read_bytes() for path in tmp_path.glob("table/data/*/week=2024-0[147]-01/*.parquet")}
+    assert len(others) == 3
+    for path in others:
+        path.write_bytes(b"not a Parquet file")
+    job.deliver(sightings(("w", 3, 2)))
+    for path, contents in others.items():
+        path.write_bytes(contents)
+    expected = [(1, "first_seen"), (2, "eased"), (3, "escalated"), (4, "first_seen"), (7, "ended")]
+    assert_rows(job.read().select(F.month("seen_at"), "transition"), expected)
+
+
+@pytest.mark.parametrize("options", [{}, {"skip_lost_files": True}])
+def test_a_lost_file_fails_a_stream_unless_the_caller_allows_it(spark, tmp_path, options):
+    data_dir = awkward.write_tables(tmp_path, {"water_levels": [("r", "A", None, None, 1.0, datetime(2024, 1, 1))]})
+
+    def lose_then_read(batch, _) -> None:
+        Path(data_dir, "water_levels.parquet").unlink()
+        batch.collect()
+
+    writer = stream_table(spark, data_dir, "water_levels", **options).writeStream.foreachBatch(lose_then_read)
+    with nullcontext() if options else pytest.raises(StreamingQueryException):
+        jobs.await_all([jobs.start(spark, writer, str(tmp_path / "checkpoint"))])
