@@ -41,12 +41,15 @@ def build_parser() -> ArgumentParser:
     every = _argument("--every", help='an interval such as "15 minutes"; by default stop once caught up')
     file_format = _argument("--format", choices=["parquet", "orc"], default="parquet")
     table = _argument("table", help="the table's folder")
+    parameter = _argument("--param", type=_pair, action="append", default=[], metavar="NAME=VALUE")
+    lost = _argument("--skip-lost-files", action="store_true", help="go on if an input file was replaced meanwhile")
 
     listing = [f"  {name:30}{query.__doc__.splitlines()[0]}" for name, query in commands.QUERIES.items()]
     query = _argument("query", choices=commands.QUERIES, metavar="QUERY", help="one of the queries listed below")
-    command(commands.run, query, data, _result, epilog="\n".join(["queries:", *listing]))
+    command(commands.run, query, data, parameter, _result, epilog="\n".join(["queries:", *listing]))
     command(commands.sql, _argument("statement"), data, _result)
     command(commands.send, folder, _broker(), _argument("--report", required=True, help="where to list every file"))
+    command(commands.poll, folder, lake, _broker(), _result)
     command(commands.ingest, lake, _broker(), every)
     layers = _argument("--layers", nargs="+", choices=LAYERS[1:], default=LAYERS[1:])
     command(commands.refine, lake, _broker(required=False), dates, layers, file_format)
@@ -57,6 +60,9 @@ def build_parser() -> ArgumentParser:
     command(commands.charts, data, into)
     any_format = _argument("--format", default="parquet", help="parquet, orc, or another that the session can write")
     command(commands.publish, data, database, into, any_format)
+    script = _argument("--script", help="a file of SQL reports; by default the thirteen standard ones")
+    tables = _argument("--tables", help="the folder that publish wrote, if the catalog does not outlive a session")
+    command(commands.reports, database, into, script, parameter, tables, any_format, _result)
     command(commands.images, folder, database, into, _argument("--table", default="images"))
     command(commands.history, table, _result)
     command(commands.read, table, _as_of, _result)
@@ -66,11 +72,11 @@ def build_parser() -> ArgumentParser:
     command(commands.delete, table, where)
     command(commands.add_column, table, _argument("column"), _argument("type", help="a SQL type, such as string"))
     command(commands.expired, table, _argument("--keep", required=True, type=int, help="how many versions to keep"))
-    command(commands.stream, _argument("job", choices=commands.STREAM_SOURCES), data, into, every, _result)
+    command(commands.stream, _argument("job", choices=commands.STREAM_SOURCES), data, into, every, lost, _result)
     command(commands.current_levels, _broker(), into, every, _result)
     test_start = _argument("--test-start", required=True, type=date.fromisoformat, help="the first held-out date")
     command(commands.retrain, data, registry, test_start)
-    command(commands.score, data, registry, into, every, _result)
+    command(commands.score, data, registry, into, every, lost, _result)
     return parser
 
 

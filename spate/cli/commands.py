@@ -2,7 +2,8 @@
 
 import inspect
 from argparse import Namespace
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,12 +23,13 @@ from spate.plans.layers.lake import Lake
 from spate.plans.layers.recovery import recover_to_silver
 from spate.plans.maintenance import queries as maintenance_queries
 from spate.plans.maintenance.publishing import describe_tables, publish_tables
-from spate.plans.marts import analysts
+from spate.plans.marts import analysts, script
 from spate.plans.marts import queries as mart_queries
 from spate.plans.quality import feed
 from spate.plans.quality import queries as quality_queries
 from spate.sources import folders, topics
 from spate.sources.catalog import Database
+from spate.sources.filesystem import FileSystem
 from spate.sources.images import read_image_folder
 from spate.sources.tables import read_existing_tables, read_table, read_tables, stream_table
 from spate.sources.versioned import Commit, VersionedTable
@@ -67,7 +69,10 @@ STREAM_SOURCES = {
 
 def run(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a data folder."""
-    _deliver(QUERIES[args.query](spark, args.data), args)
+    query = QUERIES[args.query]
+    _, _, *options = inspect.signature(query).parameters.values()
+    defaults = {option.name: option.default for option in options}
+    _deliver(query(spark, args.data, **_parameters(args.param, defaults)), args)
 
 
 def sql(spark: SparkSession, args: Namespace) -> None:
@@ -78,11 +83,16 @@ def sql(spark: SparkSession, args: Namespace) -> None:
 
 
 def send(spark: SparkSession, args: Namespace) -> None:
-    """Publish a folder of saved responses on their topics."""
-    report = landed.publish(folders.read_response_files(spark, args.folder), _broker(args), args.report)
+    """Publish those saved responses of a folder on their topics that the report does not have as sent."""
+    report = landed.publish_folder(spark, args.folder, _broker(args), args.report)
     report.groupBy("topic", "reason").count().show(truncate=False)
 
 
+def poll(spark: SparkSession, args: Namespace) -> None:
+    """Send a folder's new responses, land them and add them to silver; lists the files that were not sent."""
+    _deliver(Lake(spark, args.lake).poll(args.folder, _broker(args)), args)
+
+
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Land the five topics in a lake's bronze layer."""
     Lake(spark, args.lake).ingest(_broker(args), args.every)
@@ -129,6 +139,15 @@ def publish(spark: SparkSession, args: Namespace) -> None:
     describe_tables(database).drop("matches_pattern").show(truncate=False)
 
 
+def reports(spark: SparkSession, args: Namespace) -> None:
+    """Run a script of SQL reports on a published database, and save each report."""
+    if args.tables:
+        Database(spark, args.database, args.tables).attach(analysts.ANALYST_TABLES, args.format)
+    text = FileSystem(spark).read_text(args.script) if args.script else script.standard_script()
+    parameters = _parameters(args.param, {**dict(args.param), **script.DEFAULT_PARAMETERS})
+    _deliver(script.run_reports(spark, text, args.database, args.into, parameters), args)
+
+
 def images(spark: SparkSession, args: Namespace) -> None:
     """Decode a folder of images into a catalog table."""
     Database(spark, args.database, args.into).save(args.table, read_image_folder(spark, args.folder))
@@ -179,7 +198,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
             "warning-transitions": WarningTransitions,
         }
         job = job_types[args.job](spark, args.into)
-    _follow(job, stream_table(spark, args.data, STREAM_SOURCES[args.job]), args)
+    _follow(job, stream_table(spark, args.data, STREAM_SOURCES[args.job], args.skip_lost_files), args)
 
 
 def current_levels(spark: SparkSession, args: Namespace) -> None:
@@ -200,7 +219,20 @@ def score(spark: SparkSession, args: Namespace) -> None:
     """Forecast from the live readings of a data folder with the released model."""
     stations = read_table(spark, args.data, "stations")
     job = LiveForecasts(spark, args.into, ModelRegistry(spark, args.registry), stations)
-    _follow(job, stream_table(spark, args.data, "water_levels"), args)
+    _follow(job, stream_table(spark, args.data, "water_levels", args.skip_lost_files), args)
+
+
+def _parameters(given: Iterable[tuple[str, str]], defaults: Mapping[str, object]) -> dict[str, object]:
+    """Each ``name=text`` as a value of the same type as that parameter's default."""
+
+    def parse(text: str, like: object) -> object:
+        if isinstance(like, tuple):
+            return tuple(parse(part, like[0]) for part in text.split(","))
+        return type(like).fromisoformat(text) if isinstance(like, date) else type(like)(text)
+
+    if unknown := dict(given).keys() - defaults.keys():
+        raise ValueError(f"Unknown parameters {sorted(unknown)}; choose from {sorted(defaults)}.")
+    return {name: parse(text, defaults[name]) for name, text in given}
 
 
 def _broker(args: Namespace) -> topics.Broker | None:

@@ -19,7 +19,8 @@ JSON_TIME_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"}
 _ORIGIN = datetime.min
 _EPOCH = datetime(1970, 1, 1)
 
-_LOCAL_TIME = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?"
+_TO_THE_MINUTE = r"\d{4}-\d\d-\d\dT\d\d:\d\d"
+_LOCAL_TIME = rf"{_TO_THE_MINUTE}:\d\d(\.\d+)?"
 _OFFSET = r"[+-]\d\d(:?\d\d)?"
 
 
@@ -45,11 +46,16 @@ def to_utc(instant: Column) -> Column:
     return time_literal(_EPOCH) + F.unix_micros(instant) * F.lit(MICROSECOND)
 
 
-def parse_iso_time(text: Column) -> Column:
+def parse_iso_time(text: Column, need_seconds: bool = False) -> Column:
     """An ISO 8601 time with Z, an offset or no zone, in UTC; null for other text and impossible dates."""
-    return F.when(text.rlike(rf"\A{_LOCAL_TIME}Z?\z"), text.try_cast("timestamp_ntz")).when(
-        text.rlike(rf"\A{_LOCAL_TIME}{_OFFSET}\z"), to_utc(text.try_cast("timestamp"))
-    )
+
+    def with_seconds(time: Column) -> Column:
+        return F.when(time.rlike(rf"\A{_LOCAL_TIME}Z?\z"), time.try_cast("timestamp_ntz")).when(
+            time.rlike(rf"\A{_LOCAL_TIME}{_OFFSET}\z"), to_utc(time.try_cast("timestamp"))
+        )
+
+    completed = F.regexp_replace(text, rf"\A({_TO_THE_MINUTE})(?![:.])", "$1:00")
+    return with_seconds(text) if need_seconds else with_seconds(text).otherwise(with_seconds(completed))
 
 
 def seconds_between(start: Column, end: Column) -> Column:

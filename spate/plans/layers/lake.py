@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spate.operators.frames import stack
-from spate.plans.layers import gold, serving
+from spate.plans.layers import gold, landed, serving
 from spate.plans.layers.silver import SilverTable
 from spate.session import side_by_side
-from spate.sources.dated import on_dates
+from spate.sources.dated import dates_of, on_dates
 from spate.sources.topics import STATIONS, TOPICS, Broker
 from spate.streaming import bronze
 
@@ -44,10 +44,32 @@ class Lake:
             if "gold" in layers:
                 gold.promote(self.silver(topic), dates)
             if "tables" in layers:
-                serving.store_loads(self._serving_items(topic, dates), topic, self.data_dir)
+                items = self._serving_items(topic, dates)
+                serving.store_loads(items, topic, self.data_dir, dates_of(self.bronze([topic]), dates))
 
         side_by_side(self.spark, refine, TOPICS)
 
+    def poll(self, folder: str, broker: Broker) -> DataFrame:
+        """One cycle: send a folder's new responses, land them and add them to silver. Returns the unsent files.
+
+        Each step remembers its own progress, so the next cycle finishes whatever a stopped one left undone.
+        """
+        report = landed.publish_folder(self.spark, folder, broker, f"{self.root}/sent")
+        self.ingest(broker)
+        side_by_side(self.spark, lambda topic: self.silver(topic).catch_up(self.bronze([topic])), TOPICS)
+        return report.where(~F.col("published")).select("file_path", "reason")
+
+    def sightings(self) -> DataFrame:
+        """How often each topic's items are in silver, and the times of their first and last message."""
+        items = stack(
+            self.silver(topic).read().select(F.lit(topic).alias("topic"), "id", "kafka_timestamp") for topic in TOPICS
+        )
+        return items.groupBy("topic", F.col("id").alias("item_id")).agg(
+            F.count("*").alias("sightings"),
+            F.min("kafka_timestamp").alias("first_seen"),
+            F.max("kafka_timestamp").alias("last_seen"),
+        )
+
     def ingest(self, broker: Broker, every: str | None = None) -> None:
         """Land the messages of all topics: those that are waiting, or new ones at an interval until stopped."""
         bronze.ingest(self.spark, broker, f"{self.root}/bronze", f"{self.root}/checkpoints", every=every)

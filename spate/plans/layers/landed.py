@@ -1,12 +1,16 @@
 """Publishing responses that the pollers saved as files named ``yyyyMMdd_HHmmss_KIND.json``."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spate.functions.json_values import field_count
-from spate.functions.text import last_segment
+from spate.functions.text import decode_utf8, last_segment
+from spate.functions.times import time_literal, utc_now
+from spate.operators.ranking import first_per_key
 from spate.plans.layers.responses import item_texts
 from spate.sources import topics
+from spate.sources.filesystem import FileSystem
+from spate.sources.folders import read_files
 from spate.workspace import cached
 
 _FILE_NAME = r"(?s)\A(\d{4})(\d\d)(\d\d)_(\d\d)(\d\d)(\d\d)_(.*)\.json\z"
@@ -20,22 +24,29 @@ _TOPIC_BY_KIND = {
     "historical_.+_30d": topics.HISTORICAL_READINGS,
 }
 
+_REPORT_SCHEMA = (
+    "file_path string, landed_at timestamp_ntz, topic string, item_count bigint, published boolean, reason string, "
+    "n_bytes bigint, judged_at timestamp_ntz"
+)
+
 
 def route(files: DataFrame, max_bytes: int = topics.MAX_MESSAGE_BYTES) -> DataFrame:
     """Each file's ``landed_at``, ``topic`` and ``item_count``, and its ``payload`` or the ``reason`` it has none."""
-    name, body = last_segment(F.col("file_path")), F.col("body")
+    name, body = last_segment(F.col("file_path")), F.col("text")
     stamp = F.when(name.rlike(_FILE_NAME), F.regexp_replace(name, _FILE_NAME, "$1-$2-$3 $4:$5:$6"))
     topic = F.when(F.col("landed_at").isNotNull(), _topic_of(F.regexp_extract(name, _FILE_NAME, 7)))
     reason = (
         F.when(F.col("landed_at").isNull(), "irregular_name")
         .when(F.col("topic").isNull(), "unknown_kind")
+        .when(F.octet_length(body) == 0, "empty_file")
         .when(F.col("fields").isNull(), "bad_json")
         .when(F.col("fields") == 0, "empty_response")
         .when(F.octet_length(body) > max_bytes, "too_large")
     )
     on_one_line = F.get_json_object(body, "$").cast("binary")
     return (
-        files.withColumns({"landed_at": stamp.try_cast("timestamp_ntz"), "fields": field_count(body)})
+        files.withColumn("text", decode_utf8(F.col("body")))
+        .withColumns({"landed_at": stamp.try_cast("timestamp_ntz"), "fields": field_count(body)})
         .withColumn("topic", topic)
         .withColumn("reason", reason)
         .select(
@@ -45,18 +56,39 @@ def route(files: DataFrame, max_bytes: int = topics.MAX_MESSAGE_BYTES) -> DataFr
             F.array_size(item_texts(body)).cast("long").alias("item_count"),
             F.col("reason").isNull().alias("published"),
             "reason",
+            F.octet_length("body").cast("long").alias("n_bytes"),
             F.when(F.col("reason").isNull(), on_one_line).alias("payload"),
         )
     )
 
 
 def publish(files: DataFrame, broker: topics.Broker, report_path: str) -> DataFrame:
-    """Send each publishable file as one message, and store and return a report with a row for every file."""
-    with cached(route(files)) as routed:
-        broker.publish(routed.where("published").withColumnRenamed("landed_at", "kafka_timestamp"))
-        report = routed.drop("payload")
-        report.write.mode("overwrite").parquet(report_path)
-    return files.sparkSession.read.schema(report.schema).parquet(report_path)
+    """Send each publishable file as one message unless the report has it as sent, and return the updated report.
+
+    A file that was refused is judged again once its size has changed, as when it was caught half written.
+    """
+    spark = files.sparkSession
+    judged = read_report(spark, report_path).select(F.col("file_path").alias("judged_path"), "published", "n_bytes")
+    is_settled = judged["published"] | (judged["n_bytes"] == F.octet_length("body"))
+    with cached(route(files.join(judged, (F.col("file_path") == F.col("judged_path")) & is_settled, "anti"))) as routed:
+        if not routed.isEmpty():
+            as_message = {"landed_at": "kafka_timestamp", "file_path": "key"}
+            broker.publish(routed.where("published").withColumnsRenamed(as_message))
+            report = routed.drop("payload").withColumn("judged_at", time_literal(utc_now()))
+            report.write.mode("append").parquet(report_path)
+    return read_report(spark, report_path)
+
+
+def publish_folder(spark: SparkSession, folder: str, broker: topics.Broker, report_path: str) -> DataFrame:
+    """`publish` for a growing folder, without reading the files again that the report already has."""
+    return publish(read_files(spark, folder, seen=read_report(spark, report_path)), broker, report_path)
+
+
+def read_report(spark: SparkSession, report_path: str) -> DataFrame:
+    """One row for every file met so far: whether it was ``published``, or else the ``reason``."""
+    FileSystem(spark).make_folder(report_path)
+    judgements = spark.read.schema(_REPORT_SCHEMA).parquet(report_path)
+    return first_per_key(judgements, ["file_path"], [F.desc("published"), F.desc("judged_at")])
 
 
 def _topic_of(kind: Column) -> Column:

@@ -9,7 +9,8 @@ from spate.plans.layers.lake import Lake
 from spate.plans.layers.silver import SilverTable, flatten_flood_area
 from spate.plans.quality.tables import freshness
 from spate.session import side_by_side
-from spate.sources import topics
+from spate.sources import folders, topics
+from spate.sources.dated import dates_of
 from spate.sources.tables import read_serving_tables, read_table
 from spate.workspace import new_folder
 
@@ -18,7 +19,17 @@ def landed_files_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route saved response files to their topics by name, and report on every file."""
     root = new_folder(spark, "landed")
     files = read_table(spark, data_dir, "landed_files")
-    return landed.publish(files, topics.FolderBroker(f"{root}/topics"), f"{root}/report").drop("reason")
+    report = landed.publish(files, topics.FolderBroker(f"{root}/topics"), f"{root}/report")
+    return report.select("file_path", "landed_at", "topic", "item_count", "published")
+
+
+def poll_cycles_to_silver(spark: SparkSession, data_dir: str, cycles: int = 3) -> DataFrame:
+    """Replay the saved responses as a growing folder, one polling cycle after another, and count what silver holds."""
+    files, lake = read_table(spark, data_dir, "landed_files"), Lake(spark, new_folder(spark, "lake"))
+    for cycle in range(cycles):
+        folders.write_files(files.where(F.pmod(F.xxhash64("file_path"), cycles) == cycle), f"{lake.root}/saved")
+        lake.poll(f"{lake.root}/saved", topics.FolderBroker(f"{lake.root}/topics"))
+    return lake.sightings()
 
 
 def stored_objects_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,9 +134,10 @@ def serving_flood_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the five tables that the reports read from the bronze records, and return their sizes and load times."""
     records, loaded = read_table(spark, data_dir, "bronze_records"), new_folder(spark, "tables")
+    dates = dates_of(records)
 
     def load(topic: str) -> None:
-        serving.store_loads(serving.polled_items(records, topic), topic, loaded)
+        serving.store_loads(serving.polled_items(records, topic), topic, loaded, dates)
 
     side_by_side(spark, load, topics.TOPICS)
     return freshness(read_serving_tables(spark, loaded))

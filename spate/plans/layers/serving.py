@@ -5,10 +5,11 @@ reports read. `refresh` keeps each id's newest row, whole: a field that has sinc
 filled from older polls.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from spate.functions.text import last_segment, non_empty, station_of_measure, title_case
@@ -16,7 +17,8 @@ from spate.functions.times import calendar_parts, hours_between, parse_iso_time
 from spate.operators.ranking import LOAD_TIME, greatest_per_key
 from spate.plans.layers import responses
 from spate.sources import topics
-from spate.sources.dated import DATE_COLUMN
+from spate.sources.dated import DATE_COLUMN, on_dates
+from spate.sources.filesystem import FileSystem
 from spate.sources.tables import table_path
 from spate.sources.versioned import VersionedTable
 
@@ -135,12 +137,23 @@ def refresh(records: DataFrame, root: str, topic: str, file_format: str = "parqu
     return table
 
 
-def store_loads(items: DataFrame, topic: str, data_dir: str) -> None:
-    """Store one row per id and poll in a data folder's table, replacing the landing dates that the items have.
+def store_loads(items: DataFrame, topic: str, data_dir: str, dates: Sequence[str]) -> None:
+    """Make the items of some landing dates those dates' rows in a data folder's table; a date without any is emptied.
 
-    The table is plain Parquet for any engine to read. Its files are sorted by load time, by which reports skip data.
+    The table has one row per id and poll. A poll that landed on several dates stays under the date that has it
+    already, or else goes under the last. The table is plain Parquet for any engine to read. Its files are sorted by
+    load time, by which reports skip data.
     """
-    rows = snapshots(items, topic, DATE_COLUMN)
-    loads = greatest_per_key(rows, [rows.columns[0], LOAD_TIME, DATE_COLUMN], [])
-    writer = loads.sortWithinPartitions(DATE_COLUMN, LOAD_TIME).write.option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").partitionBy(DATE_COLUMN).parquet(table_path(data_dir, LAYOUTS[topic].table))
+    spark, path = items.sparkSession, table_path(data_dir, LAYOUTS[topic].table)
+    rows = snapshots(on_dates(items, dates), topic, DATE_COLUMN)
+    key, written = [rows.columns[0], LOAD_TIME], Observation()
+    loads = greatest_per_key(rows, key, [DATE_COLUMN])
+    if FileSystem(spark).exists(path):
+        elsewhere = spark.read.schema(rows.schema).parquet(path).where(~F.col(DATE_COLUMN).isin(list(dates)))
+        loads = loads.join(elsewhere, key, "anti").select(*rows.columns)
+    loads = loads.sortWithinPartitions(DATE_COLUMN, LOAD_TIME).observe(written, F.collect_set(DATE_COLUMN).alias("on"))
+    loads.write.option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy(DATE_COLUMN).parquet(path)
+    for emptied in set(dates) - set(written.get["on"]):
+        partition = f"{path}/{DATE_COLUMN}={quote(emptied, safe='')}"
+        if FileSystem(spark).exists(partition):
+            rows.drop(DATE_COLUMN).limit(0).write.mode("overwrite").parquet(partition)

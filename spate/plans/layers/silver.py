@@ -5,10 +5,12 @@ response is parsed once, nothing is shuffled or cached, and a date's items and r
 """
 
 from collections.abc import Mapping, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spate.functions.times import microseconds
 from spate.plans.layers import responses
 from spate.sources.dated import DATE_COLUMN, on_dates, replace_dates
 from spate.sources.versioned import Commit, VersionedTable
@@ -61,8 +63,26 @@ class SilverTable:
         What cannot be read is reported in `rejects` and does not stop the job.
         """
         records = on_dates(records.where(F.col("topic") == self.topic), dates)
-        rows = items_and_rejects(responses.with_items(records, self.fields), self.fields, *_RECORD_COLUMNS)
-        return replace_dates(self.table, rows, records, dates)
+        return replace_dates(self.table, self._unwrapped(records), records, dates)
+
+    def catch_up(self, records: DataFrame) -> None:
+        """Append the items of the bronze records that have landed since the last call; without any, do nothing.
+
+        How far it has come is committed with the rows. If something else has changed the table meanwhile, the dates
+        from there on are replaced instead, so that no record is unwrapped twice.
+        """
+        head = self.table.head()
+        mark, landed = head.notes.get("landed_until", 0), microseconds(F.col("ingest_timestamp"))
+        since = datetime.fromtimestamp(mark // 1_000_000, UTC)
+        recent = records.where((F.col("topic") == self.topic) & (F.col(DATE_COLUMN) >= f"{since:%F}"))
+        newest = recent.agg(F.max(landed)).first()[0] or mark
+        if newest == mark and self.table.exists():
+            return
+        new = recent.where((landed > mark) & (landed <= newest))
+        if head.notes.get("caught_up_in", -1) != head.version:
+            head, new = self.load(recent.where(landed <= newest)), new.limit(0)
+        write = self.table.append if self.table.exists() else self.table.overwrite
+        write(self._unwrapped(new), landed_until=newest, caught_up_in=head.version + 1)
 
     def read(self, dates: Sequence[str] | None = None) -> DataFrame:
         """The stored items of some dates, or of all."""
@@ -76,6 +96,9 @@ class SilverTable:
         """The items or the rejects with every stored column."""
         return on_dates(self.table.read(), dates).where(F.col(PART) == name)
 
+    def _unwrapped(self, records: DataFrame) -> DataFrame:
+        return items_and_rejects(responses.with_items(records, self.fields), self.fields, *_RECORD_COLUMNS)
+
 
 def flatten_flood_area(warnings: DataFrame) -> DataFrame:
     """Silver warnings with the fields of the nested ``flood_area`` as ``area_`` columns."""

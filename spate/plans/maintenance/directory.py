@@ -1,13 +1,19 @@
 """A versioned directory of the water-level stations, for the people who look after them."""
 
+import logging
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spate.operators.edits import SchemaMismatch
 from spate.operators.frames import stack
 from spate.operators.ranking import latest_loads
 from spate.plans.charts.maps import NOT_AVAILABLE
 from spate.sources.versioned import VersionedTable
 
+logger = logging.getLogger(__name__)
+
 DIRECTORY_COLUMNS = ("station_id", "station_name", "station_type", "town")
 
 
@@ -34,3 +40,17 @@ def read_back(directory: VersionedTable) -> DataFrame:
     states = {entry.version: directory.read(at=entry.committed_at) for entry in earlier}
     states[current.version] = directory.cache()
     return stack(rows.select(F.lit(version).alias("table_version"), "*") for version, rows in states.items())
+
+
+def directory_session(stations: DataFrame, submissions: Iterable[DataFrame], path: str) -> DataFrame:
+    """Open the directory, insert the new stations of each submission as one version, and `read_back` all versions.
+
+    A submission that does not fit the directory's columns is refused with a warning, and makes no version.
+    """
+    directory = open_directory(stations, path)
+    for submission in submissions:
+        try:
+            directory.insert_new(submission, ["station_id"])
+        except SchemaMismatch as refusal:
+            logger.warning("A submission was refused. %s", refusal)
+    return read_back(directory)

@@ -51,9 +51,9 @@ def readings_update_where(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readings_delete_where(spark: SparkSession, data_dir: str, first_kept: date = date(2024, 1, 1)) -> DataFrame:
     """The history after deleting the readings taken before a date."""
-    table = _stored(spread(read_table(spark, data_dir, "historical_readings")), "history")
+    table = readings.store_by_week(read_table(spark, data_dir, "historical_readings"), new_folder(spark, "history"))
     readings.drop_readings_before(table, first_kept)
-    return table.read()
+    return table.read().drop("week")
 
 
 def readings_checked_append(spark: SparkSession, data_dir: str) -> DataFrame:

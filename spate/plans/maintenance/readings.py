@@ -38,16 +38,21 @@ def drop_readings_before(table: VersionedTable, first_kept: date) -> Commit:
     return table.delete(F.col("reading_datetime") < time_literal(first_kept))
 
 
-def store_history(history: DataFrame, path: str) -> VersionedTable:
-    """Store each reading's latest load, partitioned by the ``week`` in which it was taken.
+def store_by_week(readings: DataFrame, path: str) -> VersionedTable:
+    """Store all rows, partitioned by the ``week`` in which the reading was taken. Null times get a partition.
 
-    Polls bring recent readings, so with this layout a merge rewrites the files of a few weeks and not the table.
+    With this layout a merge of recent polls rewrites a few weeks, and old weeks leave the table without a rewrite.
     """
-    table = VersionedTable(history.sparkSession, path, partition_by=["week"])
-    table.overwrite(_with_week(latest_loads(history, "reading_id")).hint("rebalance", "week"))
+    table = VersionedTable(readings.sparkSession, path, partition_by=["week"])
+    table.overwrite(_with_week(readings).hint("rebalance", "week"))
     return table
 
 
+def store_history(history: DataFrame, path: str) -> VersionedTable:
+    """Store each reading's latest load by week."""
+    return store_by_week(latest_loads(history, "reading_id"), path)
+
+
 def merge_polled_history(table: VersionedTable, records: DataFrame) -> Commit:
     """Merge the station histories in bronze records into a table made by `store_history`; later polls win."""
     items = serving.polled_items(records, topics.HISTORICAL_READINGS)

@@ -31,7 +31,7 @@ def find_faults(records: DataFrame) -> DataFrame:
         F.when(F.col("position").isNull(), fault)
         .when(ITEM_ID.of(item).isNull(), "no_id")
         .when(~F.col("topic").isin(*READING_TOPICS), None)
-        .when(parse_iso_time(time.of(item)).isNull(), "bad_time")
+        .when(parse_iso_time(time.of(item), need_seconds=True).isNull(), "bad_time")
         .when(value.is_present(item) & value.of(item).isNull(), "bad_value")
     )
     faults = elements.select(

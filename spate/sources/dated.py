@@ -17,6 +17,11 @@ def on_dates(rows: DataFrame, dates: Sequence[str] | None) -> DataFrame:
     return rows if dates is None else rows.where(F.col(DATE_COLUMN).isin(list(dates)))
 
 
+def dates_of(source: DataFrame, dates: Sequence[str] | None = None) -> list[str]:
+    """The given dates, or else every date that the source holds."""
+    return [date for (date,) in source.select(DATE_COLUMN).distinct().collect()] if dates is None else list(dates)
+
+
 def replace_dates(table: VersionedTable, rows: DataFrame, source: DataFrame, dates: Sequence[str] | None) -> Commit:
     """Make ``rows`` the table's contents for the given dates, or else for every date that ``source`` holds.
 
@@ -25,6 +30,4 @@ def replace_dates(table: VersionedTable, rows: DataFrame, source: DataFrame, dat
     """
     if not table.exists():
         return table.overwrite(rows)
-    if dates is None:
-        dates = [date for (date,) in source.select(DATE_COLUMN).distinct().collect()]
-    return table.replace_where(F.col(DATE_COLUMN).isin(list(dates)), rows)
+    return table.replace_where(F.col(DATE_COLUMN).isin(dates_of(source, dates)), rows)

@@ -1,22 +1,76 @@
 """Folders of loose files, read by the executors as one row per file."""
 
+from collections.abc import Iterator
+from urllib.parse import quote
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spate.functions.text import decode_utf8, non_empty
+from spate.functions.text import non_empty
+from spate.operators.frames import stack
+from spate.session import shipped
+from spate.sources.filesystem import FileSystem
+from spate.sources.task_storage import resolve
 
 _OBJECT_PATH = r".*/([^/]+)/date_str=([^/]+)/"
 
 
-def read_files(spark: SparkSession, folder: str, name_pattern: str = "*") -> DataFrame:
-    """``file_path`` and binary ``body`` of the matching files at any depth. Spark skips files of no bytes."""
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=name_pattern)
-    return reader.load(folder).select(F.col("path").alias("file_path"), F.col("content").alias("body"))
+def scan_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Spark's scan of the files at any depth, which skips those of no bytes. Only ``body`` makes it open a file."""
+    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    return scan.withColumnsRenamed({"path": "file_path", "length": "n_bytes", "content": "body"})
+
+
+def empty_files(scan: DataFrame) -> DataFrame:
+    """``file_path`` and percent-encoded ``uri`` of the files that `scan_files` has listed but skips.
+
+    The names go from Spark's own listing to the executors without passing through Python.
+    """
+    spark = scan.sparkSession
+    uris = getattr(spark._jvm, "scala.Predef").genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    listed = DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark).toDF("uri")
+    decoded = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
+    return listed.withColumn("file_path", F.regexp_replace(decoded, ":///", ":/")).join(scan, "file_path", "anti")
+
+
+def read_files(spark: SparkSession, folder: str, seen: DataFrame | None = None) -> DataFrame:
+    """``file_path``, ``n_bytes`` and binary ``body`` of the files at any depth, empty ones included.
+
+    Files that ``seen`` has with the same path and size are left out, and not opened unless a wanted file is as old.
+    """
+    files = scan_files(spark, folder)
+    empty = empty_files(files).select("file_path", F.lit(0).alias("n_bytes"), F.lit(b"").alias("body"))
+    if seen is not None:
+        files, empty = (part.join(seen, ["file_path", "n_bytes"], "anti") for part in (files, empty))
+        oldest = files.agg(F.min(F.unix_micros("modificationTime"))).first()[0]
+        files = files.where(F.col("modificationTime") >= F.timestamp_micros(F.lit(oldest).cast("long")))
+    return stack([files.drop("modificationTime"), empty])
+
+
+def write_files(files: DataFrame, folder: str) -> None:
+    """Unpack a table of ``file_path`` and ``body`` into loose files, as for replaying archived responses.
+
+    Each path's folder becomes one subfolder and both it and the name are percent-encoded, so no path leads outside.
+    """
+    root = FileSystem(files.sparkSession).absolute(folder)
+    FileSystem(files.sparkSession).make_folder(root)
 
+    @shipped
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, base = resolve(root)
+        for batch in batches:
+            for path, body in zip(*batch.columns):
+                parent, _, name = (quote(part, safe="") for part in path.as_py().rpartition("/"))
+                store.create_dir(f"{base}/from-{parent}")
+                target = f"{base}/from-{parent}/{name if name.strip('.') else 'unnamed' + name}"
+                with store.open_output_stream(target, compression=None) as file:
+                    file.write(body.as_py() or b"")
+            yield batch.select(["file_path"])
 
-def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Responses that a poller saved, each one document over many lines, as ``file_path`` and text ``body``."""
-    return read_files(spark, folder).withColumn("body", decode_utf8(F.col("body")))
+    written = files.select("file_path", F.col("body").cast("binary")).mapInArrow(write, "file_path string")
+    written.write.format("noop").mode("append").save()
 
 
 def read_stored_objects(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,7 +33,7 @@ class Broker(Protocol):
         """A topic from its earliest message on, as ``kafka_timestamp`` and ``payload``."""
 
     def publish(self, messages: DataFrame) -> None:
-        """Send rows of ``topic``, ``kafka_timestamp`` and ``payload``."""
+        """Send rows of ``topic``, ``kafka_timestamp`` and ``payload``, and maybe a ``key`` that names the message."""
 
 
 @dataclass(frozen=True)
@@ -53,7 +53,8 @@ class KafkaBroker:
     def publish(self, messages: DataFrame) -> None:
         """Send each message at least once. Kafka stamps it with the time of sending."""
         options = self._options({"kafka.max.request.size": MAX_MESSAGE_BYTES})
-        messages.select("topic", F.col("payload").alias("value")).write.format("kafka").options(**options).save()
+        records = _keyed(messages).select("topic", "key", F.col("payload").alias("value"))
+        records.write.format("kafka").options(**options).save()
 
     @staticmethod
     def to_messages(records: DataFrame) -> DataFrame:
@@ -81,6 +82,13 @@ class FolderBroker:
         return spark.readStream.schema(MESSAGE_SCHEMA).options(**self.options).parquet(self.folder(topic))
 
     def publish(self, messages: DataFrame) -> None:
-        """Append each message to the folder of its topic."""
-        columns = messages.select("topic", "kafka_timestamp", "payload")
+        """Append each message to the folder of its topic, unless a message with its key is there already."""
+        spark = messages.sparkSession
+        if "key" in messages.columns and FileSystem(spark).exists(self.root):
+            messages = messages.join(spark.read.schema("key string").parquet(self.root).select("key"), "key", "anti")
+        columns = _keyed(messages).select("topic", "key", "kafka_timestamp", "payload")
         columns.write.mode("append").partitionBy("topic").parquet(self.root)
+
+
+def _keyed(messages: DataFrame) -> DataFrame:
+    return messages if "key" in messages.columns else messages.withColumn("key", F.lit(None).cast("string"))

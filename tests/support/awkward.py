@@ -111,7 +111,8 @@ def _item(random: Random, topic: str, serial: int) -> dict:
     number = [51.25, -3, 0.0, 1e-07, "0.53", "-2", "NaN", "Infinity", "1d", "fault", "", [1.5, 2.5], True, {}]
     whole = [1, 2, 3, 4, 4, 2**31, 2**70, 2.0, "3", [1], False]
     day = ["2024-03-10T02:30:00", "2024-03-10T02:30:00Z", "2024-03-01T00:30:00.25+01:00", "2024-03-09T23:00:00-03:30"]
-    time = [*day, *day, "2024-02-30T10:00:00Z", "2024-03-10T24:30:00", "2024", "pending", "", 5]
+    time = [*day, *day[:2], "2024-03-09T10:15Z", "2024-03-09T10:15+0100"]
+    time += ["2024-02-30T10:00:00Z", "2024-03-10T24:30:00", "2024", "pending", "", 5]
     kinds = {
         topics.FLOOD_AREAS: dict.fromkeys(["county", "description", "eaAreaName", "floodWatchArea", "fwdCode"], text)
         | dict.fromkeys(["label", "notation", "polygon", "quickDialNumber", "riverOrSea"], text)

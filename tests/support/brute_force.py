@@ -80,7 +80,7 @@ def boolean(value) -> bool | None:
 
 def utc(value) -> datetime | None:
     try:
-        moment = datetime.fromisoformat(value) if value[10] == "T" and value[16] == ":" else None
+        moment = datetime.fromisoformat(value) if value[10] == "T" and value[13] == ":" else None
     except (TypeError, ValueError, IndexError):
         return None
     return moment.astimezone(UTC).replace(tzinfo=None) if moment and moment.tzinfo else moment
@@ -237,7 +237,7 @@ def checked_append(data_dir: str) -> list[tuple]:
 def _item_fault(item, topic: str) -> str | None:
     if get(item, "@id") is None:
         return "no_id"
-    if topic in READING_TOPICS and utc(item.get("dateTime")) is None:
+    if topic in READING_TOPICS and (utc(item.get("dateTime")) is None or item["dateTime"][16:17] != ":"):
         return "bad_time"
     if topic in READING_TOPICS and item.get("value") is not None and decimal(item["value"]) is None:
         return "bad_value"
@@ -282,6 +282,14 @@ def landed_files(data_dir: str) -> Iterator[tuple]:
         yield file["file_path"], landed, topic, count, bool(topic and leading_object(file["body"]))
 
 
+def sent_items(data_dir: str) -> list[tuple]:
+    stamps = defaultdict(list)
+    for file, (_, landed, topic, _, published) in zip(table(data_dir, "landed_files"), landed_files(data_dir)):
+        for item in objects(file["body"]) if published else []:
+            stamps[topic, text(item.get("@id"))].append(landed)
+    return [(*key, len(times), min(times), max(times)) for key, times in stamps.items()]
+
+
 def recovered_items(data_dir: str) -> Iterator[tuple]:
     for file in table(data_dir, "bronze_objects"):
         _, marker, rest = file["body"].partition(b'{"data":')

@@ -64,6 +64,14 @@ def test_a_query_is_stored_whole(spate, small_dir):
     assert_matches_sql(result, marts_sql.DAILY_LEVELS, small_dir)
 
 
+def test_a_query_takes_parameters(spate, small_dir):
+    words = "run", "stations_by_type", "--data", small_dir, "--param"
+    result = spate(*words, "types=SingleLevel,None", "--param", "limit=1", result=True)
+    assert_rows(result.select("type_filter"), [("all",), ("SingleLevel",)])
+    with pytest.raises(ValueError, match="limit"):
+        spate(*words, "days=3")
+
+
 @pytest.mark.parametrize(("statement", "expected"), ANALYST_REPORTS, ids=["seasons", "severities"])
 def test_sql_sees_the_derived_columns(spate, awkward_dir, statement, expected):
     assert_matches_sql(spate("sql", statement, "--data", awkward_dir, result=True), expected, awkward_dir)
@@ -79,6 +87,13 @@ def test_published_tables_are_found_by_name(spark, spate, small_dir, tmp_path):
     }
     assert_rows(spark.table("cli_tables.ml_features"), spate("run", "ml_features", "--data", small_dir, result=True))
 
+    script = tmp_path / "own.sql"
+    script.write_text("-- report: few\nSELECT * FROM ml_features WHERE risk_level = :grade LIMIT :risk_limit;")
+    words = "--database", "cli_again", "--tables", into, "--format", "orc", "--script", script
+    parameters = "--param", "grade=LOW", "--param", "risk_limit=3"
+    sizes = spate("reports", *words, *parameters, "--into", tmp_path / "out", result=True)
+    assert_rows(sizes, [("few", 3, None)])
+
 
 def test_messages_reach_the_reports(spark, spate, small_dir, tmp_path):
     broker, lake = topics.FolderBroker(str(tmp_path / "topics")), tmp_path / "lake"
@@ -134,6 +149,7 @@ def test_loose_files_are_sent_recovered_and_decoded(spark, spate, small_dir, tmp
 
     spate("images", "--folder", tmp_path / "chart_images", "--database", "cli_plots", "--into", tmp_path / "plots")
     assert not spark.table("cli_plots.images").where("width > 0").isEmpty()
+    assert spark.table("cli_plots.images").count() == len(brute_force.table(small_dir, "chart_images"))
 
 
 def test_charts_are_drawn_from_prepared_datasets(spate, small_dir, tmp_path):

@@ -1,7 +1,8 @@
 """How the layer jobs store, replace, refuse and report."""
 
 import json
-from datetime import datetime
+import os
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -11,9 +12,16 @@ from spate.operators.edits import SchemaMismatch
 from spate.plans.layers import gold, landed, recovery, serving
 from spate.plans.layers.lake import Lake
 from spate.plans.layers.silver import ITEMS, REJECTS, SilverTable
-from spate.plans.maintenance.readings import append_fitting_responses, merge_polled_history, store_history
+from spate.plans.maintenance.readings import (
+    append_fitting_responses,
+    drop_readings_before,
+    merge_polled_history,
+    store_by_week,
+    store_history,
+)
 from spate.plans.quality.feed import quarantine
 from spate.sources import folders, topics
+from spate.sources.images import read_image_folder
 from spate.sources.tables import SCHEMAS, read_table
 from spate.sources.versioned import VersionedTable
 from tests.support import brute_force
@@ -140,7 +148,7 @@ def write_files(folder: Path, files: dict[str, bytes]) -> str:
 
 def test_each_published_file_becomes_the_same_object_on_one_line(spark, awkward_dir, tmp_path):
     bodies = {file["file_path"]: file["body"].encode() for file in brute_force.table(awkward_dir, "landed_files")}
-    files = folders.read_response_files(spark, write_files(tmp_path / "saved", bodies))
+    files = folders.read_files(spark, write_files(tmp_path / "saved", bodies))
     broker = topics.FolderBroker(str(tmp_path / "topics"))
     report = landed.publish(files, broker, str(tmp_path / "report"))
 
@@ -168,9 +176,84 @@ def test_a_folder_of_stored_objects_is_recovered_with_all_silver_fields(spark, t
     folder = f"bronze/{topics.WATER_LEVELS}/date_str={MONDAY}"
     # The damaged header and the cut-off line are made up for the test.
     files = {f"{folder}/a/part.1": b"\xff\n\x00" + f"{line}\n{line[:-9]}\n".encode(), f"{folder}/b/part.1": b"\x00\x01"}
+    files[f"{folder}/c/part.1"] = b""
     objects = folders.read_stored_objects(spark, write_files(tmp_path / "disk", files))
     recovery.recover_to_silver(objects, str(tmp_path / "out"))
     silver = SilverTable(spark, str(tmp_path / "out"), topics.WATER_LEVELS)
     items = silver.part(ITEMS, [MONDAY])
     assert_rows(items.select("line_no", "id", "date_time", "value"), [(1, "r1.5", "2024-03-01T00:00:00Z", 1.5)])
-    assert_rows(silver.part(REJECTS).select("line_no", "reason"), [(2, "bad_line"), (None, "no_marker")])
+    assert_rows(silver.part(REJECTS).select("line_no", "reason"), [(2, "bad_line"), *[(None, "no_marker")] * 2])
+
+
+def test_every_file_of_a_folder_has_one_row_even_if_it_is_empty(spark, tmp_path):
+    # The file that is no image is made up for the test.
+    bodies = {"a b+c%20/é.png": b"", "a b+c%20/ü.png": b"text", "plain.png": b""}
+    folder = write_files(tmp_path, bodies)
+    expected = [(f"file:{folder}/{name}", len(body), body) for name, body in bodies.items()]
+    assert_rows(folders.read_files(spark, folder), expected)
+    assert_rows(read_image_folder(spark, folder).drop("origin"), [(-1, -1, -1, -1, None)] * 3)
+
+
+def test_polling_cycles_send_each_file_once_and_resume_after_a_stop(spark, tmp_path):
+    lake, broker = Lake(spark, str(tmp_path / "lake")), topics.FolderBroker(str(tmp_path / "topics"))
+    silver, saved = lake.silver(topics.WATER_LEVELS), tmp_path / "saved"
+
+    def save(hour: int, body: str) -> str:
+        name = f"20240301_{hour:02d}0000_latest_readings.json"
+        write_files(saved, {name: body.encode()})
+        os.utime(saved / name, (0, 1_000_000 - hour))
+        return str(saved)
+
+    def stored_files() -> set[Path]:
+        return {*tmp_path.rglob("part-*"), *tmp_path.glob("lake/silver/*/commits/*")}
+
+    save(1, response(1))
+    assert_rows(lake.poll(save(2, ""), broker).select("reason"), [("empty_file",)])
+    before = stored_files()
+    assert_rows(lake.poll(str(saved), broker).select("reason"), [("empty_file",)])
+    assert stored_files() == before
+
+    # Stopped once before the lake's own report was written, and once after landing.
+    landed.publish_folder(spark, save(2, response(2)), broker, str(tmp_path / "lost report"))
+    lake.ingest(broker)
+    assert lake.poll(save(3, response(1)), broker).isEmpty()
+    assert_rows(silver.read().select("value"), [(1.0,), (1.0,), (2.0,)])
+
+    landed.publish_folder(spark, save(4, response(4)), broker, f"{lake.root}/sent")
+    lake.run(broker, layers=["bronze", "silver"])
+    lake.poll(str(saved), broker)
+    assert_rows(silver.read().select("value"), [(1.0,), (1.0,), (2.0,), (4.0,)])
+    assert lake.bronze().count() == 4
+
+
+def test_a_broker_that_knows_no_keys_is_only_given_new_files(spark, tmp_path):
+    class Recorder(list):
+        def publish(self, messages) -> None:
+            self.append(sorted(row.key for row in messages.collect()))
+
+    broker, names = Recorder(), [f"{folder}/20240301_120000_stations.json" for folder in "ab"]
+    for count in (1, 2, 2):
+        files = spark.createDataFrame([(name, response(1)) for name in names[:count]], SCHEMAS["landed_files"])
+        assert landed.publish(files, broker, str(tmp_path)).where("published").count() == count
+    assert broker == [names[:1], names[1:]]
+
+
+def test_report_tables_empty_a_date_and_keep_a_poll_of_two_dates_once(spark, tmp_path):
+    def load(dates: list[str], *dated: tuple[str, str]):
+        items = serving.polled_items(records(spark, *dated), topics.WATER_LEVELS)
+        serving.store_loads(items, topics.WATER_LEVELS, str(tmp_path), dates)
+        return read_table(spark, str(tmp_path), "water_levels").select("reading_id")
+
+    both = [(MONDAY, response(1, 2)), (TUESDAY, response(2, 3))]
+    assert_rows(load([MONDAY, TUESDAY], *both), [("r1",), ("r2",), ("r3",)])
+    assert_rows(load([MONDAY], *both), [("r1",), ("r2",), ("r3",)])
+    assert_rows(load([MONDAY], (MONDAY, response())), [("r2",), ("r3",)])
+
+
+def test_deleting_old_weeks_leaves_the_other_files_as_they_are(spark, awkward_dir, tmp_path):
+    history = read_table(spark, awkward_dir, "historical_readings")
+    table = store_by_week(history, str(tmp_path))
+    drop_readings_before(table, date(2024, 1, 1))
+    before = set(table.read(0).inputFiles())
+    assert set(table.read().inputFiles()) == {file for file in before if "week=2023" not in file} < before
+    assert_rows(table.read().drop("week"), history.where("(year(reading_datetime) < 2024) IS NOT TRUE"))

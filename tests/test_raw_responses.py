@@ -11,6 +11,7 @@ from spate.plans.layers import serving
 from spate.plans.maintenance import queries as maintenance
 from spate.plans.quality import queries as quality
 from spate.sources import topics
+from spate.sources.dated import dates_of
 from spate.sources.tables import SCHEMAS, read_table, table_path
 from spate.streaming import queries as streaming
 from tests.support import brute_force
@@ -63,26 +64,33 @@ def test_serving_readings_are_kept_apart_by_topic(spark, data_dir):
         assert_one_allowed_row_per_key([row[1:] for row in rows if row[0] == topic], allowed)
 
 
-@pytest.mark.parametrize(
-    ("topic", "to_row"),
-    [
-        (topics.STATIONS, brute_force.serving_station),
-        (topics.FLOOD_AREAS, brute_force.serving_area),
-        (topics.FLOOD_WARNINGS, brute_force.stored_warning),
-        (topics.WATER_LEVELS, brute_force.stored_reading),
-    ],
-)
-def test_report_tables_hold_one_row_per_id_and_poll(spark, data_dir, tmp_path, topic, to_row):
+def allowed_loads(data_dir: str, topic: str) -> dict[tuple, set[tuple]]:
+    to_row = {
+        topics.STATIONS: brute_force.serving_station,
+        topics.FLOOD_AREAS: brute_force.serving_area,
+        topics.FLOOD_WARNINGS: brute_force.stored_warning,
+    }.get(topic, brute_force.stored_reading)
     allowed = defaultdict(set)
     for record, item in brute_force.polled(data_dir, topic):
         row = (*to_row(item), record["kafka_timestamp"], record["date_str"])
         if row[0] is not None:
-            allowed[row[0], *row[-2:]].add(((row[0], *row[-2:]), *row))
-    table = serving.LAYOUTS[topic].table
-    items = serving.polled_items(read_table(spark, data_dir, "bronze_records"), topic)
-    serving.store_loads(items, topic, str(tmp_path))
+            allowed[row[0], row[-2]].add(((row[0], row[-2]), *row))
+    return allowed
+
+
+@pytest.mark.parametrize("topic", [topics.STATIONS, topics.FLOOD_AREAS, topics.FLOOD_WARNINGS, topics.WATER_LEVELS])
+def test_report_tables_hold_one_row_per_id_and_poll(spark, data_dir, tmp_path, topic):
+    table, records = serving.LAYOUTS[topic].table, read_table(spark, data_dir, "bronze_records")
+    serving.store_loads(serving.polled_items(records, topic), topic, str(tmp_path), dates_of(records))
     stored = spark.read.schema(f"{SCHEMAS[table]}, date_str string").parquet(table_path(str(tmp_path), table))
-    assert_one_allowed_row_per_key([((row[0], *row[-2:]), *row) for row in rows_of(stored)], allowed)
+    keyed = [((row[0], row[-2]), *row) for row in rows_of(stored)]
+    assert_one_allowed_row_per_key(keyed, allowed_loads(data_dir, topic))
+
+
+def test_loaded_report_tables_have_the_sizes_and_times_of_their_polls(spark, small_dir):
+    polls = {topic: [poll for _, poll in allowed_loads(small_dir, topic)] for topic in topics.TOPICS}
+    expected = [(serving.LAYOUTS[topic].table, len(times), min(times), max(times)) for topic, times in polls.items()]
+    assert_rows(layers.report_tables_load(spark, small_dir), expected)
 
 
 def test_history_upsert(spark, data_dir):
@@ -106,6 +114,7 @@ def test_active_warnings_merge(spark, data_dir):
     ("query", "expected"),
     [
         (layers.landed_files_publish, brute_force.landed_files),
+        (layers.poll_cycles_to_silver, brute_force.sent_items),
         (layers.stored_objects_to_silver, brute_force.recovered_items),
         (layers.topics_to_gold_run, brute_force.layer_counts),
         (quality.bronze_quarantine, brute_force.quarantine),

@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from spate.operators.edits import SchemaMismatch
-from spate.plans.maintenance.directory import open_directory
+from spate.plans.maintenance.directory import directory_session, open_directory
 from spate.sources.tables import read_table
 from spate.sources.versioned import ConcurrentCommit, VersionedTable
 from spate.workspace import cached
@@ -154,3 +154,20 @@ def test_the_station_directory_keeps_stations_of_unknown_type(spark, awkward_dir
         if kind != "Meteorological"
     ]
     assert_rows(directory.read(), expected)
+
+
+def test_a_directory_session_reads_every_version_back(spark, tmp_path, caplog):
+    stations = spark.sql(
+        "SELECT * FROM VALUES ('A', 'Old', NULL, 'Ford', 1), ('A', 'Weir', NULL, NULL, 2), "
+        "('B', 'Mast', 'Meteorological', 'Ford', 1) AS t(station_id, station_name, station_type, town, processed_at)"
+    )
+    # The phone numbers are made up for the test.
+    offered = spark.sql(
+        "SELECT * FROM VALUES ('A', 'Twin', 'Coastal', 'Bay', '1'), ('C', 'Pier', 'Coastal', 'Bay', '2') "
+        "AS t(station_id, station_name, station_type, town, phone)"
+    )
+    versions = directory_session(stations, [offered.drop("phone"), offered], str(tmp_path))
+    expected = [(version, "A", "Weir", None, "N/A" if version else None, None) for version in range(5)]
+    expected += [(version, "B", "Mast", "Meteorological", "Ford", None) for version in (0, 1)]
+    assert_rows(versions, [*expected, (4, "C", "Pier", "Coastal", "Bay", "2")])
+    assert "refused" in caplog.text and "phone" in caplog.text
