@@ -20,9 +20,9 @@ from spate.llm.jaccard.tiles import link_regions
 from spate.llm.jaccard.voronoi import home_regions, subdivide, window_guests
 from spate.operators.components import connected_components
 from spate.operators.frames import stack
-from spate.operators.skew import lookup
+from spate.operators.skew import lookup, over_all_cores
 from spate.session import session_options
-from spate.workspace import materialize
+from spate.workspace import cached, materialize
 
 
 @dataclass(frozen=True)
@@ -44,7 +44,7 @@ def similar_pairs(docs: DataFrame, options: JoinOptions = JoinOptions()) -> tupl
     A set is named by its smallest ``doc_id``. The second frame gives every row its ``n_shingles`` and that ``set_id``.
     """
     with _regions(docs, options) as (membership, sets, homes, guests):
-        links = _join(stack([homes, guests]), homes, sets, options, spanning=False)
+        links = materialize(_join(stack([homes, guests]), homes, sets, options, spanning=False), "links")
     ends = F.least("probe", "target").alias("left_id"), F.greatest("probe", "target").alias("right_id")
     return links.select(*ends, "similarity").distinct(), membership
 
@@ -70,7 +70,7 @@ def drop_near_duplicates(docs: DataFrame, options: JoinOptions = JoinOptions())
     """One row of each group, that with the smallest id, with all its columns. Rows with a null id all stay."""
     groups = similarity_groups(docs, options).where(F.col("doc_id") == F.col("component_id"))
     rows = docs.select("doc_id", F.struct("*").alias("doc"))
-    firsts = lookup(rows, groups.select("doc_id").distinct(), "doc_id", "semi").dropDuplicates(["doc_id"])
+    firsts = rows.dropDuplicates(["doc_id"]).join(groups.select("doc_id").distinct(), "doc_id").select(*rows.columns)
     return firsts.unionByName(rows.where(F.col("doc_id").isNull())).select("doc.*")
 
 
@@ -87,8 +87,10 @@ def _regions(docs: DataFrame, options: JoinOptions) -> Iterator[tuple[DataFrame,
         membership = rows.join(heads, "fingerprint", "left").select("doc_id", "n_shingles", set_id)
 
         sets = materialize(sets_with_company(docs, classes, options.width, 1 - options.threshold), "sets")
-        homes = materialize(home_regions(sets), "homes")
-        yield membership, sets, homes, materialize(window_guests(sets, homes, options.threshold), "guests")
+        # Partitioned by id once, the sets stay in place for all the joins that look them up.
+        with cached(over_all_cores(sets, "id").sortWithinPartitions("id")) as sets:
+            homes = materialize(home_regions(sets), "homes")
+            yield membership, sets, homes, materialize(window_guests(sets, homes, options.threshold), "guests")
 
 
 def _join(probes: DataFrame, targets: DataFrame, sets: DataFrame, options: JoinOptions, spanning: bool) -> DataFrame:

@@ -63,22 +63,22 @@ def sets_with_company(docs: DataFrame, classes: DataFrame, width: int, radius: f
     near = classes.join(tallies, ["doc_id", "n_rows"], "left").select("doc_id", oddness)
     near = materialize(near.where(F.col("oddness") <= radius + ROUNDING), "sets-with-company")
 
-    texts = docs.select("doc_id", "text").join(near, "doc_id", "semi")
-    sets = _over_sets(texts, width, _as_lists, "shingles array<long>").join(near, "doc_id").dropDuplicates(["doc_id"])
+    texts = docs.select("doc_id", "text").join(near.hint("shuffle_hash"), "doc_id").dropDuplicates(["doc_id"])
+    sets = _over_sets(texts, width, _as_lists, "shingles array<long>", "oddness")
     return sets.select(F.col("doc_id").alias("id"), "shingles", F.size("shingles").alias("size"), "oddness")
 
 
 def _over_sets(
-    docs: DataFrame, width: int, describe: Callable[[list[np.ndarray]], dict[str, pa.Array]], columns: str
+    docs: DataFrame, width: int, describe: Callable[[list[np.ndarray]], dict[str, pa.Array]], columns: str, *keep: str
 ) -> DataFrame:
     @shipped
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in pa.table(batch).to_batches(_TEXTS_PER_BATCH)):
             sets = [shingle_set(text, width) for text in part["text"].to_pylist()]
-            yield pa.record_batch({"doc_id": part["doc_id"], **describe(sets)})
+            yield pa.record_batch({name: part[name] for name in ("doc_id", *keep)} | describe(sets))
 
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
-    return texts.mapInArrow(run, f"doc_id long, {columns}")
+    texts = docs.select(F.col("doc_id").cast("long"), *keep, whole_text().cast("binary").alias("text"))
+    return texts.mapInArrow(run, f"{texts.drop('text').schema.toNullable().toDDL()}, {columns}")
 
 
 def _as_lists(sets: list[np.ndarray]) -> dict[str, pa.Array]:

@@ -107,7 +107,7 @@ def _border_shingles(sets: DataFrame, homes: DataFrame, threshold: float) -> Dat
     spread = held.groupBy("shingle").agg(
         (F.min("pivot") != F.max("pivot")).alias("crosses"), F.count_if(F.col("id") == F.col("pivot")).alias("n_pivots")
     )
-    crossing = lookup(held.drop("pivot"), spread.where("crosses"), "shingle")
+    crossing = lookup(held.drop("pivot"), spread.where("crosses").hint("shuffle_hash"), "shingle")
     rest = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("n_pivots"), "shingle"))
     ranked = crossing.select("id", "shingle", rest.alias("rest")).join(homes, "id")
     return ranked.where(F.col("rest") >= (threshold - ROUNDING) * F.col("size"))
