@@ -101,11 +101,16 @@ def spans_by_document(docs: DataFrame, findings: DataFrame) -> DataFrame:
 
 
 def redact(
-    docs: DataFrame, findings: DataFrame, spare: Sequence[str] = ("example",), marker: str = "<SECRET>"
+    docs: DataFrame,
+    findings: DataFrame,
+    spare: Sequence[str] = ("example",),
+    marker: str = "<SECRET>",
+    length_column: str | None = None,
 ) -> DataFrame:
     """The documents with each secret value replaced by the marker, unless its verdict is one to ``spare``.
 
-    Values that overlap or touch become one marker. Texts without findings, null included, are returned as they are.
+    Values that overlap or touch become one marker, and ``length_column`` is set to the length of a changed text. Rows
+    without findings, null texts included, are returned as they are.
     """
     earlier = Window.partitionBy("row_key").orderBy("value_start", "end").rowsBetween(Window.unboundedPreceding, -1)
     values = findings.where(~F.col("verdict").isin(list(spare))).withColumn("covered", F.max("end").over(earlier))
@@ -117,8 +122,11 @@ def redact(
     text = F.col("doc.text")
     kept = F.transform("stretches", lambda it: F.substr(text, it["start"] + 1, it["end"] - it["start"]))
     cleaned = F.array_join(F.array_append(kept, F.substr(text, F.col("tail") + 1)), marker)
-    edited = F.col("doc").withField("text", F.coalesce(cleaned, text))
-    return with_facts(docs, edits).select(edited.alias("doc")).select("doc.*")
+    edited = F.col("doc").withField("text", cleaned)
+    if length_column:
+        edited = edited.withField(length_column, F.length(cleaned).cast(docs.schema[length_column].dataType))
+    doc = F.when(F.col("tail").isNull(), F.col("doc")).otherwise(edited)
+    return with_facts(docs, edits).select(doc.alias("doc")).select("doc.*")
 
 
 def _candidates(docs: DataFrame, owner: Column, repository: Column, min_entropy: float) -> DataFrame:

@@ -67,7 +67,8 @@ def test_no_pair_is_lost_at_borders_or_in_crowded_regions(spark, options):
     scored = [(heads[left], heads[right], jaccard(left, right)) for left, right in combinations(heads, 2)]
     pairs, membership = similar_pairs(corpus.frame(spark, rows), options)
     assert_rows(pairs, [pair for pair in scored if pair[2] >= options.threshold])
-    assert_rows(membership.select("doc_id", "set_id"), [(row[0], heads[shingles(row[1], options.width)]) for row in rows])
+    holders = [(doc_id, heads[shingles(text, options.width)]) for doc_id, text, *_ in rows]
+    assert_rows(membership.select("doc_id", "set_id"), holders)
 
 
 def test_a_crowded_region_is_cut_recursively_and_keeps_each_close_pair_once(spark):

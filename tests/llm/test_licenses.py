@@ -46,7 +46,8 @@ def test_edited_notices_are_found_across_diagonals(spark):
     texts = [before + edited + before, notice + notice, notice[:25], sorted(notice), notice[30:] + notice[:30]]
     result = scan_licenses(corpus.frame(spark, corpus.documents(map(" ".join, texts))), NOTICES)
     size = len(notice)
-    expected = [(0, 30, 30 + len(edited), "mit", 1 - 6 / size), (1, 0, size, "mit", 1.0), (1, size, 2 * size, "mit", 1.0)]
+    expected = [(0, 30, 30 + len(edited), "mit", 1 - 6 / size)]
+    expected += [(1, 0, size, "mit", 1.0), (1, size, 2 * size, "mit", 1.0)]
     assert_rows(result.selectExpr("doc_id", "inline(matches)").drop("template"), expected)
 
 

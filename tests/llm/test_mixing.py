@@ -31,8 +31,8 @@ def test_languages_reach_their_target_shares(spark, medium_dir):
         expected[lang] += result[doc_id].rate * result[doc_id].n_tokens
         drawn[lang] += result[doc_id].copies * result[doc_id].n_tokens
     total = sum(row.n_tokens for row in result.values())
-    assert {lang: tokens / total for lang, tokens in expected.items()} == pytest.approx(recipe.LANGUAGE_WEIGHTS, abs=0.01)
-    assert {lang: tokens / total for lang, tokens in drawn.items()} == pytest.approx(recipe.LANGUAGE_WEIGHTS, abs=0.05)
+    for tokens, tolerance in ((expected, 0.01), (drawn, 0.05)):
+        assert {lang: tokens[lang] / total for lang in tokens} == pytest.approx(recipe.LANGUAGE_WEIGHTS, abs=tolerance)
 
 
 def test_soft_memberships_meet_the_targets_and_decide_the_copies(spark, blended):

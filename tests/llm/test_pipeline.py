@@ -48,6 +48,7 @@ def test_secrets_are_gone_and_other_texts_untouched(stages):
     before, after = ({row[:2] for row in stages[name].collect()} for name in ("jaccard_join", "secret_scan"))
     assert before - after == {row for row in before if scanned(*row)[-1]} != set()
     assert len(after) == len(before) and not any(scanned(*row)[-1] for row in after)
+    assert stages["secret_scan"].where("n_chars <> length(text)").isEmpty()
 
 
 def test_mixing_thins_the_common_language_and_repeats_the_rare_one(stages):

@@ -53,8 +53,9 @@ def test_each_rule_sets_its_own_bit(spark):
 def test_policies_and_ablations_need_only_the_bits(spark):
     few, shout, lines, bullets = (mask([r]) for r in ("too_few_words", "shouting", "repeated_lines", "mostly_bullets"))
     bits = [0, few, few, few | shout, lines, lines | bullets]
-    ledger = literal_table(spark, [(at, 10 * at, b) for at, b in enumerate(bits)], "at int, n_words long, failed_bits long")
-    assert [row.kept for row in apply_policy(ledger).orderBy("at").collect()] == [True, False, False, False, True, False]
+    rows = [(at, 10 * at, failed) for at, failed in enumerate(bits)]
+    ledger = literal_table(spark, rows, "doc_id long, n_words long, failed_bits long")
+    assert_rows(apply_policy(ledger).where("kept").select("doc_id"), [(0,), (4,)])
     assert apply_policy(ledger, Policy("lenient", ("shouting",))).where("kept").count() == 5
     expected = [
         ("too_few_words", 3, 2, 30, few, few | shout),

@@ -69,4 +69,5 @@ def test_redaction_replaces_values_and_nothing_else(spark):
     texts = [f'😀 token = "x{KEY}-{KEY}", {KEY}', f"{KEY} tail", *["secret=Zq81LmT4vXc9"] * 7]
     docs = corpus.frame(spark, corpus.documents(texts) + corpus.odd_documents())
     cleaned = F.when(F.col("doc_id") == 0, '😀 token = "<SECRET>", <SECRET>').when(F.col("doc_id") == 1, "<SECRET> tail")
-    assert_rows(secrets.redact(docs, recipe.secret_findings(docs)), docs.withColumn("text", F.coalesce(cleaned, "text")))
+    expected = docs.withColumn("text", F.coalesce(cleaned, "text"))
+    assert_rows(secrets.redact(docs, recipe.secret_findings(docs)), expected)

@@ -3,11 +3,11 @@
 import random
 import re
 
-from spate.llm import queries, recipe
+from spate.llm import queries, recipe, sql
 from spate.llm.tables import literal_table
 from spate.llm.url_filter import RULE_SCHEMA, judge_urls
 from tests.llm import corpus
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_matches_sql, assert_rows
 
 
 def judged(page_id: int | None, url: str | None, rules, default: str = "allow") -> tuple:
@@ -32,6 +32,10 @@ def test_the_crawl_rules_on_given_and_odd_urls(spark, medium_dir, tmp_path):
     assert_rows(result, [judged(*row[:2], recipe.URL_RULES) for row in rows])
 
 
+def test_the_result_is_that_of_the_statement(spark, medium_dir):
+    assert_matches_sql(queries.url_verdicts(spark, medium_dir), sql.URL_VERDICTS, medium_dir)
+
+
 def test_deeply_nested_and_conflicting_rules_with_one_huge_host(spark):
     rng = random.Random(3)
 

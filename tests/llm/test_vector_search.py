@@ -5,11 +5,11 @@ import math
 import numpy as np
 import pytest
 
-from spate.llm import queries
+from spate.llm import queries, sql
 from spate.llm.tables import literal_table
 from spate.llm.vector_search import NEGATIVE_INNER_PRODUCT, SQUARED_EUCLIDEAN, build_index, search
 from tests.llm import corpus
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_matches_sql, assert_rows
 
 
 def highest_scores(rows: list[tuple]) -> list[tuple]:
@@ -32,12 +32,18 @@ def test_top_five_with_copies_ties_and_unusable_vectors(spark, small_dir, tmp_pa
     rows += [(at, rows[7][1]) for at in range(1000, 1260)] + [rows[0], (None, rows[0][1])]
     odd = [None, [None] * 64, [math.nan] * 64, [math.inf] * 64, [-math.inf], [0.0] * 64, [], [0.5, -0.25], [64.0] * 70]
     rows += [(2000 + 50 * at, vector) for at, vector in enumerate(odd)]
-    assert_rows(queries.nearest_embeddings(spark, corpus.folder(spark, tmp_path, embeddings=rows)), highest_scores(rows))
+    folder = corpus.folder(spark, tmp_path, embeddings=rows)
+    assert_rows(queries.nearest_embeddings(spark, folder), highest_scores(rows))
 
 
-def test_fewer_candidates_than_wanted(spark, tmp_path):
-    rows = [(0, [1.0]), (-50, [-1.0]), (3, [0.5])]
-    assert_rows(queries.nearest_embeddings(spark, corpus.folder(spark, tmp_path, embeddings=rows)), highest_scores(rows))
+def test_the_result_is_that_of_the_statement(spark, medium_dir):
+    assert_matches_sql(queries.nearest_embeddings(spark, medium_dir), sql.NEAREST_EMBEDDINGS, medium_dir)
+
+
+@pytest.mark.parametrize("rows", [[(0, [1.0]), (-50, [-1.0]), (3, [0.5])], [(1, [1.0])]], ids=["few", "no queries"])
+def test_tiny_tables(spark, tmp_path, rows):
+    folder = corpus.folder(spark, tmp_path, embeddings=rows)
+    assert_rows(queries.nearest_embeddings(spark, folder), highest_scores(rows))
 
 
 @pytest.mark.parametrize(("metric", "bits"), [(NEGATIVE_INNER_PRODUCT, 1), (SQUARED_EUCLIDEAN, 3)])
