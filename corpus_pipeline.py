@@ -2,10 +2,12 @@
 
 Each stage takes a session, its predecessor's documents and the corpus folder. All but the last return the columns of
 ``documents``. `run` stores every result in the shared folder before the next stage reads it.
+
+A null text is an empty text and stays null. Further columns pass through unchanged, whatever their names. Repeated rows
+become one in the second stage unless their id is null, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spate.llm import byte_bpe, mixing, quality_classifier, recipe, secrets
 from spate.llm.jaccard.join import drop_near_duplicates
@@ -26,8 +28,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with every secret blanked out that is not a widely copied example."""
-    redacted = secrets.redact(docs, recipe.secret_findings(docs))
-    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+    return secrets.redact(docs, recipe.secret_findings(docs), length_column="n_chars")
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
