@@ -15,8 +15,15 @@ from spate.llm.tables import read_corpus_table
 from spate.workspace import materialize
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Texts are held several times over on their way to Python. A session that sets its own bound keeps it."""
+    option = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.set(option, spark.conf.get(option, "4m"))
+
+
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that a classifier trained on the corpus's labels accepts."""
+    _use_small_batches(spark)
     weights = recipe.quality_model(docs, read_corpus_table(spark, sf_dir, "labels"))
     return quality_classifier.keep_accepted(docs, weights)
 
@@ -38,6 +45,7 @@ def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's packed token ids, with checksums of the ids and of the bytes that they decode to."""
+    _use_small_batches(spark)
     return byte_bpe.with_checksums(byte_bpe.encode(docs, recipe.vocabulary(), round_trip=True))
 
 
