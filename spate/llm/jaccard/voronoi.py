@@ -114,9 +114,10 @@ def _border_shingles(sets: DataFrame, homes: DataFrame, threshold: float) -> Dat
 
 
 def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Add the exact ``similarity`` of each row's ``id`` and ``pivot``."""
+    """Add the exact ``similarity`` of each row's ``id`` and ``pivot``. A pivot's rows may spread over many tasks."""
     pivots = sets.select(F.col("id").alias("pivot"), F.col("shingles").alias("pivot_shingles"))
-    both = pairs.join(sets.select("id", "shingles"), "id").join(pivots, "pivot")
+    pivots = pivots.join(pairs.select("pivot").distinct(), "pivot")
+    both = lookup(pairs.join(sets.select("id", "shingles"), "id"), pivots, "pivot")
     shared = F.size(F.array_intersect("shingles", "pivot_shingles"))
     similarity = shared / (F.size("shingles") + F.size("pivot_shingles") - shared)
     return both.select(*pairs.columns, similarity.alias("similarity"))
