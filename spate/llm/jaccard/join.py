@@ -24,6 +24,13 @@ from spate.operators.skew import lookup, over_all_cores
 from spate.session import session_options
 from spate.workspace import cached, materialize
 
+_OPTIONS = {
+    # Every step is stored, so its shuffle files can go as soon as it ends.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held several times over on its way to Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
+
 
 @dataclass(frozen=True)
 class JoinOptions:
@@ -76,8 +83,8 @@ def drop_near_duplicates(docs: DataFrame, options: JoinOptions = JoinOptions())
 
 @contextmanager
 def _regions(docs: DataFrame, options: JoinOptions) -> Iterator[tuple[DataFrame, DataFrame, DataFrame, DataFrame]]:
-    """Membership, sets, home regions and guests. Every step is stored, so its shuffle files are freed as it ends."""
-    with session_options(docs.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    """Membership, sets, home regions and guests."""
+    with session_options(docs.sparkSession, _OPTIONS):
         rows = materialize(fingerprints(docs, options.width), "fingerprints")
         linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
         copies = rows.where(linkable).groupBy("fingerprint", "n_shingles")
