@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spate.models import area_warnings, flood_risk, forecast, regimes, severity
 from spate.models.hourly import TEST_START
 from spate.models.registry import ModelRegistry
-from spate.models.serving import LiveForecasts, retrain_and_release
+from spate.models.serving import LiveForecasts, errors_by_hour, retrain_and_release
 from spate.operators.ranking import LOAD_TIME
 from spate.sources.tables import read_table, read_tables
 from spate.streaming.jobs import deliveries
@@ -60,3 +60,12 @@ def model_release_and_scoring(
         retrain_and_release(registry, examples, test_start)
         job.deliver(delivery)
     return job.read().drop("run_id")
+
+
+def live_forecast_errors(spark: SparkSession, data_dir: str, test_start: date = TEST_START) -> DataFrame:
+    """The released model's error on the longer live feed, hour by hour, once the forecast hours have come."""
+    history, live, stations = read_tables(spark, data_dir, "historical_readings", "live_readings", "stations")
+    registry = _registry(spark)
+    retrain_and_release(registry, forecast.examples(history, stations), test_start)
+    job = LiveForecasts(spark, new_folder(spark, "live-forecasts"), registry, stations)
+    return errors_by_hour(job.backfill(live, LOAD_TIME))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -89,3 +89,16 @@ class LiveForecasts(StreamJob):
 
     def read(self) -> DataFrame:
         return self.table.read().dropna(subset="current_level")
+
+
+def errors_by_hour(forecasts: DataFrame) -> DataFrame:
+    """How each hour's live forecasts turned out, beside assuming no change; a drifting model shows here first."""
+    issued = F.col("hour_start") - F.lit(hourly.HORIZON_HOURS * HOUR)
+    outcomes = forecasts.select("station_id", issued.alias("hour_start"), F.col("current_level").alias("actual"))
+
+    def error(guess: str) -> Column:
+        return F.avg(F.abs(F.col(guess) - F.col("actual")))
+
+    judged = forecasts.join(outcomes, ["station_id", "hour_start"]).groupBy("hour_start", "release")
+    errors = error("predicted_level").alias("mae"), error("current_level").alias("persistence_mae")
+    return judged.agg(F.count("*").alias("forecasts"), *errors)

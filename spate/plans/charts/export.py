@@ -1,6 +1,7 @@
 """The whole chart job: from a folder of inputs to one stored dataset per chart."""
 
 import logging
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from spate.plans.charts.summary import summarize, write_summary
 from spate.plans.features.prepared import PREPARATIONS, read_prepared
 from spate.session import side_by_side
 from spate.sources.tables import read_existing_tables
+from spate.workspace import cached
 
 logger = logging.getLogger(__name__)
 
@@ -49,7 +51,8 @@ def export_charts(spark: SparkSession, input_dir: str, output_dir: str) -> DataF
         return spark.read.schema(dataset.schema).parquet(path)
 
     names = [*possible, SUMMARY]
-    return stack(
-        stored.agg(F.lit(name).alias("dataset"), F.count("*").alias("row_count"))
-        for name, stored in zip(names, side_by_side(spark, write, names))
-    )
+    # Spark finds the cached join again inside the plans of both level maps and of the threshold.
+    has_levels = "level_heatmap" in possible
+    with cached(maps.level_points(inputs["water_levels"], inputs["stations"])) if has_levels else nullcontext():
+        stored = dict(zip(names, side_by_side(spark, write, names)))
+    return stack(stored[name].agg(F.lit(name).alias("dataset"), F.count("*").alias("row_count")) for name in names)

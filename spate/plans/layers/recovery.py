@@ -17,6 +17,7 @@ from spate.plans.layers.silver import ITEMS, NOT_AN_OBJECT, PART, SilverTable, i
 from spate.session import side_by_side
 from spate.sources.dated import replace_dates
 from spate.sources.topics import TOPICS
+from spate.workspace import cached
 
 # How every line of a bronze file starts.
 RECORD_MARKER = '{"data":'
@@ -81,4 +82,5 @@ def recover_to_silver(objects: DataFrame, root: str) -> DataFrame:
         elements = silver.table.read().where((F.col(PART) == ITEMS) | (F.col("reason") == NOT_AN_OBJECT))
         return elements.select("file_path", "line_no", "item_no", "topic", "date_str", "kafka_timestamp", "id")
 
-    return stack(side_by_side(objects.sparkSession, store, [*TOPICS, UNKNOWN_TOPICS]))
+    with cached(objects):
+        return stack(side_by_side(objects.sparkSession, store, [*TOPICS, UNKNOWN_TOPICS]))

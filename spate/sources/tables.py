@@ -36,6 +36,7 @@ SCHEMAS = {
     ),
     "water_levels": _READINGS,
     "historical_readings": _READINGS,
+    "live_readings": _READINGS,
     "station_changes": (
         "change_id bigint, station_id string, commit_version bigint, committed_at timestamp_ntz, change_type string, "
         "station_name string, river_name string, town string, status string"

@@ -211,3 +211,16 @@ def test_live_forecasts_follow_late_nulled_and_moved_readings(spark, live_job):
     stepwise.deliver(second)
     assert_rows(stepwise.read(), whole.read())
     assert_rows(whole.read().select("station_id", F.hour("hour_start")), [("X", 1), ("X", 2), ("Z", 3)])
+
+
+def test_live_forecasts_are_judged_against_what_followed(spark, medium_dir):
+    result = queries.live_forecast_errors(spark, medium_dir)
+    live_hours = HOURLY_LEVELS.replace("historical_readings", "live_readings")
+    unchanged = f"""
+        SELECT now.hour_start, count(*), avg(abs(now.level - later.level)) FROM {live_hours} now
+        JOIN {live_hours} later USING (station_id) WHERE later.hour_start = now.hour_start + INTERVAL 3 HOURS
+        GROUP BY ALL
+    """
+    assert_rows(result.select("hour_start", "forecasts", "persistence_mae"), as_tuples(run_sql(unchanged, medium_dir)))
+    rows = result.toPandas()
+    assert (rows.mae * rows.forecasts).sum() < 0.9 * (rows.persistence_mae * rows.forecasts).sum()
