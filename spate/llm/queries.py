@@ -9,8 +9,8 @@ from spate.llm.archives.writer import write_packages
 from spate.llm.jaccard.join import similarity_groups
 from spate.llm.license_texts import FAMILY_NAMES
 from spate.llm.licenses import scan_licenses
-from spate.llm.tables import literal_table, read_corpus_table
-from spate.llm.url_filter import RULE_SCHEMA, judge_urls
+from spate.llm.tables import read_corpus_table
+from spate.llm.url_filter import judge_urls, rule_table
 from spate.workspace import materialize, new_folder
 
 
@@ -78,7 +78,7 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each page's host and path, the longest rule that fits them, and whether the page is allowed."""
-    return judge_urls(read_corpus_table(spark, sf_dir, "pages"), literal_table(spark, recipe.URL_RULES, RULE_SCHEMA))
+    return judge_urls(read_corpus_table(spark, sf_dir, "pages"), rule_table(spark, recipe.URL_RULES))
 
 
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:

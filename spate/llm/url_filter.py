@@ -4,7 +4,9 @@ Written backwards (``org.example.www.``), a domain is a prefix of all its subdom
 domains above each host, and a second the longest ruled path within each of those domains.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spate.llm.columns import ascii_lower
@@ -20,6 +22,12 @@ _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _SEPARATOR = "#"
 
 
+def rule_table(spark: SparkSession, rules: Sequence[tuple[str, str, str]]) -> DataFrame:
+    """A few rules written out as host, path and verdict. Long lists are better read from a file."""
+    rows = F.array(*(F.struct(*map(F.lit, rule)) for rule in rules))
+    return spark.range(1, numPartitions=1).select(F.inline(rows.cast(f"array<struct<{RULE_SCHEMA}>>")))
+
+
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule`` and ``verdict`` for every row of ``pages`` (``page_id``, ``url``).
 

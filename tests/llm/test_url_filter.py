@@ -5,7 +5,7 @@ import re
 
 from spate.llm import queries, recipe, sql
 from spate.llm.tables import literal_table
-from spate.llm.url_filter import RULE_SCHEMA, judge_urls
+from spate.llm.url_filter import RULE_SCHEMA, judge_urls, rule_table
 from tests.llm import corpus
 from tests.support.compare import assert_matches_sql, assert_rows
 
@@ -51,5 +51,5 @@ def test_deeply_nested_and_conflicting_rules_with_one_huge_host(spark):
 
 
 def test_without_rules_every_page_gets_the_default(spark):
-    result = judge_urls(corpus.frame(spark, [(1, "x://a/b", "")], "pages"), literal_table(spark, [], RULE_SCHEMA))
+    result = judge_urls(corpus.frame(spark, [(1, "x://a/b", "")], "pages"), rule_table(spark, []))
     assert_rows(result, [(1, "a", "/b", None, "allow")])
