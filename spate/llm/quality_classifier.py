@@ -4,7 +4,10 @@ Features are the unigrams and bigrams of the lower-cased words and of their shap
 the model recognise shouting, mark-up and stutter in words and languages that it has never seen.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
@@ -100,20 +103,20 @@ def features(text: bytes, n_features: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _epoch(examples: DataFrame, state: Broadcast, optimiser: Ftrl) -> pa.Table:
-    """The shards' summed changes to the state; at most one row for each feature."""
+    """The shards' summed changes to the state, at most one row for each feature. No task holds a shard whole."""
 
     @shipped
-    def learn_shard(shard: pa.Table) -> pa.Table:
-        z, n = state.value.copy()
-        shard = shard.sort_by("turn")
-        for text, label in zip(shard["text"], shard["label"].to_pylist()):
-            optimiser.learn(z, n, *features(text.as_py(), len(z)), label)
-        z, n = z - state.value[0], n - state.value[1]
-        touched = np.flatnonzero(z)
-        return pa.table({"slot": touched, "z": z[touched], "n": n[touched]})
-
-    shards = over_all_cores(examples, "shard").groupBy("shard")
-    changes = shards.applyInArrow(learn_shard, "slot long, z double, n double")
+    def learn_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, shard in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("shard")):
+            z, n = state.value.copy()
+            for example in shard:
+                optimiser.learn(z, n, *features(example["text"], len(z)), example["label"])
+            z, n = z - state.value[0], n - state.value[1]
+            touched = np.flatnonzero(z)
+            yield pa.record_batch({"slot": touched, "z": z[touched], "n": n[touched]})
+
+    in_turn = over_all_cores(examples, "shard").sortWithinPartitions("shard", "turn")
+    changes = in_turn.mapInArrow(learn_shards, "slot long, z double, n double")
     return changes.groupBy("slot").agg(F.sum("z").alias("z"), F.sum("n").alias("n")).toArrow()
 
 
