@@ -6,6 +6,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spate.workspace import materialize
+
 WHITE_SPACE = r"\x20\x09-\x0D"
 
 
@@ -40,5 +42,9 @@ def row_key() -> Column:
 
 
 def with_facts(docs: DataFrame, facts: DataFrame) -> DataFrame:
-    """Each document as the struct ``doc``, where no name can clash, beside the facts of its ``row_key`` if any."""
-    return docs.select(row_key(), F.struct("*").alias("doc")).join(facts, "row_key", "left")
+    """Each document as the struct ``doc``, where no name can clash, beside the facts of its ``row_key`` if any.
+
+    The facts are stored first. Spark then knows whether they are few enough to bring to the texts, and can otherwise
+    split the join at a much-repeated row.
+    """
+    return docs.select(row_key(), F.struct("*").alias("doc")).join(materialize(facts, "facts"), "row_key", "left")

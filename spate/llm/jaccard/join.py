@@ -74,11 +74,17 @@ def similarity_groups(docs: DataFrame, options: JoinOptions = JoinOptions()) ->
 
 
 def drop_near_duplicates(docs: DataFrame, options: JoinOptions = JoinOptions()) -> DataFrame:
-    """One row of each group, that with the smallest id, with all its columns. Rows with a null id all stay."""
-    groups = similarity_groups(docs, options).where(F.col("doc_id") == F.col("component_id"))
+    """One row of each group, that with the smallest id, with all its columns. Rows with a null id all stay.
+
+    Only the ids that lose a row are joined to the documents, and only the texts of repeated ids are grouped.
+    """
+    ids = similarity_groups(docs, options).dropna(subset="doc_id").groupBy("doc_id")
+    stays = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("stays")
+    surplus = materialize(ids.agg(stays, F.count("*").alias("n_rows")).where("NOT stays OR n_rows > 1"), "surplus-ids")
+    repeated = materialize(surplus.where("stays"), "repeated-ids")
     rows = docs.select("doc_id", F.struct("*").alias("doc"))
-    firsts = rows.dropDuplicates(["doc_id"]).join(groups.select("doc_id").distinct(), "doc_id").select(*rows.columns)
-    return firsts.unionByName(rows.where(F.col("doc_id").isNull())).select("doc.*")
+    firsts = rows.join(repeated, "doc_id", "semi").dropDuplicates(["doc_id"])
+    return rows.join(surplus, "doc_id", "anti").unionByName(firsts).select("doc.*")
 
 
 @contextmanager

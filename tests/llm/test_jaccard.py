@@ -11,7 +11,7 @@ from spate.llm.jaccard.join import JoinOptions, drop_near_duplicates, similar_pa
 from spate.llm.jaccard.voronoi import subdivide
 from spate.llm.tables import literal_table
 from tests.llm import corpus
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, final_plan
 
 
 def shingles(text: str | None, width: int = 5) -> frozenset:
@@ -90,3 +90,8 @@ def test_one_row_of_each_group_stays_whole(spark):
     kept = {None, *components(rows).values()}
     expected = corpus.frame(spark, [row for row in dict.fromkeys(rows) if row[0] in kept])
     assert_rows(drop_near_duplicates(corpus.frame(spark, rows)), expected)
+
+
+def test_a_few_copies_are_dropped_without_shuffling_the_texts(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    assert "Exchange hashpartitioning" not in final_plan(drop_near_duplicates(docs))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spate.llm import queries, recipe, secrets
 from tests.llm import corpus
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, final_plan
 
 KEY = "9f86d081884c7d659a2feaa0c55ad015"
 PATTERNS = (
@@ -71,3 +71,8 @@ def test_redaction_replaces_values_and_nothing_else(spark):
     cleaned = F.when(F.col("doc_id") == 0, '😀 token = "<SECRET>", <SECRET>').when(F.col("doc_id") == 1, "<SECRET> tail")
     expected = docs.withColumn("text", F.coalesce(cleaned, "text"))
     assert_rows(secrets.redact(docs, recipe.secret_findings(docs)), expected)
+
+
+def test_a_few_findings_are_redacted_without_shuffling_the_texts(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    assert "Exchange hashpartitioning" not in final_plan(secrets.redact(docs, recipe.secret_findings(docs)))
