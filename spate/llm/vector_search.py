@@ -6,7 +6,7 @@ the order of their lower bounds, until no bound left can beat the kth result.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spate.operators.frames import stack
 from spate.operators.ranking import top_per_key
 from spate.operators.skew import lookup, over_all_cores
 from spate.session import shipped
@@ -22,6 +23,8 @@ from spate.workspace import materialize
 
 # Bounds are widened by this share of the magnitudes involved, far more than rounding can move them.
 _ROUNDING = 1e-9
+# A task holds the bounds of this many queries against one block at a time.
+_QUERIES_AT_ONCE = 256
 
 _BLOCK_SCHEMA = "shard long, heads array<long>, bits long, low array<double>, step array<double>, cells binary"
 
@@ -94,7 +97,7 @@ def search(
     k: int,
     metric: Metric = NEGATIVE_INNER_PRODUCT,
     exclude_own_id: bool = True,
-    queries_per_task: int = 256,
+    queries_per_task: int = 4096,
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``distance`` of the ``k`` rows nearest to each query's ``vector``.
 
@@ -121,35 +124,45 @@ def _usable(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _scan_cells(index: VectorIndex, queries: DataFrame, k: int, metric: Metric, queries_per_task: int) -> DataFrame:
-    """The heads whose ``lower`` bound is within a query's kth upper bound. A task has one shard and one query batch."""
-    batches, bounds = max(math.ceil(queries.count() / queries_per_task), 1), metric.bounds
+    """The heads whose ``lower`` bound is within a query's kth upper bound.
+
+    A task has one shard and one batch of queries. Every batch needs its own copy of the cells, so there are only as
+    many batches as ``queries_per_task`` demands or as it takes to occupy the cores.
+    """
+    cores, bounds = queries.sparkSession.sparkContext.defaultParallelism, metric.bounds
+    batches = math.ceil(max(queries.count() / queries_per_task, cores / index.shards))
 
     @shipped
-    def scan(blocks: pa.Table, batch: pa.Table) -> pa.Table:
-        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0), np.empty(0))]
-        best, asked = np.full((len(batch), k), np.inf), _matrix(batch["query"])
-        for block in blocks.to_pylist():
-            width = max(asked.shape[1], len(block["step"]))
-            half = _padded(np.array([block["step"]]) / 2, width)[0]
-            lower, upper = bounds(_padded(asked, width), _padded(_centres(block), width), half)
-            best = np.partition(np.hstack([best, upper]), k - 1, axis=1)[:, :k]
-            query, row = np.nonzero(lower <= best[:, -1:])
-            found.append((query, np.array(block["heads"])[row], lower[query, row], upper[query, row]))
-        query, head, lower, upper = map(np.concatenate, zip(*found))
-        table = pa.table({"query_id": batch["query_id"].take(query), "head": head, "lower": lower, "upper": upper})
-        return table.filter(lower <= best[query, -1])
+    def scan(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = pa.Table.from_batches(parts)
+        blocks, batch = tile.filter(tile["cells"].is_valid()).to_pylist(), tile.filter(tile["cells"].is_null())
+        for start in range(0, len(batch), _QUERIES_AT_ONCE):
+            yield from _scan_blocks(blocks, batch.slice(start, _QUERIES_AT_ONCE), k, bounds)
 
     def every(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
 
-    tile = ["shard", "batch"]
-    cells = over_all_cores(index.cells.withColumn("batch", every(batches)), *tile)
     dealt = queries.withColumns({"batch": F.pmod(F.xxhash64("query_id"), batches), "shard": every(index.shards)})
-    tiles = cells.groupBy(*tile).cogroup(over_all_cores(dealt, *tile).groupBy(*tile))
+    both = stack([index.cells.withColumn("batch", every(batches)), dealt])
+    tiles = over_all_cores(both, "shard", "batch").groupBy("shard", "batch")
     bounded = materialize(tiles.applyInArrow(scan, "query_id long, head long, lower double, upper double"), "bounds")
     return _still_possible(bounded, top_per_key(bounded, ["query_id"], ["upper", "head"], k, "place"), "upper", k)
 
 
+def _scan_blocks(blocks: list[dict], queries: pa.Table, k: int, bounds: Callable) -> Iterator[pa.RecordBatch]:
+    """The candidates of each block by the upper bounds so far, passed on at once since ties can make all rows one."""
+    ids, asked = queries["query_id"].to_numpy(), _matrix(queries["query"])
+    best = np.full((len(ids), k), np.inf)
+    for block in blocks:
+        width = max(asked.shape[1], len(block["step"]))
+        half = _padded(np.array([block["step"]]) / 2, width)[0]
+        lower, upper = bounds(_padded(asked, width), _padded(_centres(block), width), half)
+        best = np.partition(np.hstack([best, upper]), k - 1, axis=1)[:, :k]
+        query, row = np.nonzero(lower <= best[:, -1:])
+        found = ids[query], np.array(block["heads"])[row], lower[query, row], upper[query, row]
+        yield pa.record_batch(list(found), names=["query_id", "head", "lower", "upper"])
+
+
 def _read_in_bound_order(
     index: VectorIndex, queries: DataFrame, pending: DataFrame, k: int, metric: Metric
 ) -> DataFrame:

@@ -59,3 +59,12 @@ def test_coarse_cells_over_several_shards_stay_exact(spark, metric, bits):
         for rank, at in enumerate(row.argsort()[:3].tolist(), 1)
     ]
     assert_rows(search(index, wanted, 3, metric, exclude_own_id=False, queries_per_task=5), expected)
+
+
+def test_a_task_works_through_more_queries_than_it_holds_at_once(spark):
+    n_queries = 300 * spark.sparkContext.defaultParallelism
+    vectors, asked = np.split(np.random.default_rng(2).integers(-3, 4, size=(40 + n_queries, 3)).astype(float), [40])
+    rows = literal_table(spark, list(enumerate(vectors.tolist())), "vec_id long, vector array<double>")
+    wanted = literal_table(spark, list(enumerate(asked.tolist())), "query_id long, vector array<double>")
+    found = search(build_index(rows, block_rows=15), wanted, 1, exclude_own_id=False)
+    assert_rows(found.select("query_id", "vec_id"), enumerate((asked @ vectors.T).argmax(axis=1).tolist()))
