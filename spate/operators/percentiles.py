@@ -57,12 +57,12 @@ def rows_reaching(percent: int) -> Column:
     return F.max(F.when(reaches_rank(rank, total, percent), total - rank + F.col("copies")))
 
 
+def value_at(value: str, percent: int) -> Column:
+    """Aggregate over a group's `rank_candidates`: that percentile itself."""
+    return F.min(F.when(reaches_rank(F.col("last_rank"), F.col("total"), percent), F.col(value)))
+
+
 def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, **percents: int) -> DataFrame:
     """For each group and ``name=percent``, the value at ascending rank ``ceil(percent * n / 100)``."""
     candidates = rank_candidates(rows, keys, value, list(percents.values()))
-    return candidates.groupBy(*keys).agg(
-        *[
-            F.min(F.when(reaches_rank(F.col("last_rank"), F.col("total"), percent), F.col(value))).alias(name)
-            for name, percent in percents.items()
-        ]
-    )
+    return candidates.groupBy(*keys).agg(*[value_at(value, percent).alias(name) for name, percent in percents.items()])

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from spate.functions.times import time_literal
-from spate.operators.percentiles import rank_candidates, reaches_rank, rows_reaching
+from spate.operators.percentiles import rank_candidates, rows_reaching, value_at
 from spate.operators.ranking import first_per_key, loads_affecting
 from spate.plans.features.readings import ROLLING_SPAN, station_timeline, with_rolling_stats
 
@@ -70,10 +70,9 @@ def level_percentiles(history: DataFrame, percents: Sequence[int] = (50, 90, 99)
     """The exact percentiles of all levels in the network, with the number of levels that reach each."""
 
     def percentile(percent: int) -> Column:
-        reached = reaches_rank(F.col("last_rank"), F.col("total"), percent)
         return F.struct(
             F.lit(percent).alias("pct"),
-            F.min(F.when(reached, F.col("water_level"))).alias("level"),
+            value_at("water_level", percent).alias("level"),
             F.coalesce(rows_reaching(percent), F.lit(0)).alias("rows_at_or_above"),
         )
 

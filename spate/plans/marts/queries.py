@@ -4,13 +4,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spate.plans.features.readings import feature_table, feature_timeline, graded_readings
+from spate.plans.features.readings import feature_timeline, graded_readings
 from spate.plans.maintenance.publishing import publish_tables
 from spate.plans.marts import extracts, levels, network, risk, script
 from spate.plans.marts.analysts import analyst_tables
 from spate.sources.catalog import Database
 from spate.sources.tables import read_table, read_tables
-from spate.workspace import materialize, new_folder
+from spate.workspace import new_folder
 
 REPORT_DATABASE = "flood_reporting"
 
@@ -76,9 +76,7 @@ def warning_severity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def high_risk_stations(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
     """The twenty stations with the most high-risk readings."""
-    history, stations = read_tables(spark, data_dir, "historical_readings", "stations")
-    riskiest = materialize(risk.readings_of_riskiest(history, stations, limit), "riskiest-readings")
-    return risk.high_risk_stations(feature_table(riskiest, stations), limit)
+    return risk.high_risk_stations(*read_tables(spark, data_dir, "historical_readings", "stations"), limit)
 
 
 def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:

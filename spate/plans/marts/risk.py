@@ -4,10 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spate.operators.frames import shared, stack
-from spate.operators.percentiles import rank_candidates, rows_reaching
+from spate.operators.percentiles import rank_candidates, rows_reaching, value_at
 from spate.operators.ranking import latest_loads
-from spate.plans.features.readings import HIGH_PERCENT, STATION_ATTRIBUTES, current_readings
+from spate.operators.skew import hot_keys
+from spate.operators.timeline import Timeline
+from spate.plans.features.readings import (
+    HIGH_PERCENT,
+    STATION_ATTRIBUTES,
+    current_readings,
+    with_level_change,
+    with_rolling_stats,
+)
 from spate.plans.layers.serving import warning_duration_hours
+from spate.workspace import materialize
 
 
 def warning_severity(warnings: DataFrame) -> DataFrame:
@@ -22,32 +31,36 @@ def warning_severity(warnings: DataFrame) -> DataFrame:
     return report.orderBy(F.asc_nulls_last("severity_level"), F.asc_nulls_last("severity"))
 
 
-def high_risk_stations(features: DataFrame, limit: int = 20) -> DataFrame:
-    """The stations with the most HIGH readings in a feature table, with the mean features of those readings."""
-    report = (
-        features.where(F.col("risk_level") == "HIGH")
-        .groupBy("station_id", *STATION_ATTRIBUTES, "risk_level")
-        .agg(
-            F.count("*").alias("risk_occurrence_count"),
-            F.avg("water_level").alias("avg_risk_level"),
-            F.avg("rolling_avg_3h").alias("avg_rolling_3h"),
-            F.avg("level_change").alias("avg_level_change"),
-            F.max("processed_at").alias("last_updated"),
-        )
+def high_risk_stations(history: DataFrame, stations: DataFrame, limit: int = 20) -> DataFrame:
+    """The listed stations with the most HIGH readings, with the mean features of those readings."""
+    readings = materialize(readings_of_riskiest(history, stations, limit), "riskiest-readings")
+    hot = materialize(hot_keys(readings, "station_id", "reading_datetime"), "hot-stations")
+    timeline = Timeline.of(readings, "station_id", "reading_datetime", ["reading_id"], hot=hot)
+    high = with_rolling_stats(with_level_change(timeline)).rows.where(F.col("water_level") >= F.col("threshold"))
+    totals = high.groupBy("station_id").agg(
+        F.lit("HIGH").alias("risk_level"),
+        F.count("*").alias("risk_occurrence_count"),
+        F.avg("water_level").alias("avg_risk_level"),
+        F.avg("rolling_avg_3h").alias("avg_rolling_3h"),
+        F.avg("level_change").alias("avg_level_change"),
+        F.max("processed_at").alias("last_updated"),
     )
-    return report.orderBy(F.desc("risk_occurrence_count"), "station_id").limit(limit)
+    attributes = latest_loads(stations, "station_id").select("station_id", *STATION_ATTRIBUTES)
+    return attributes.join(totals, "station_id").orderBy(F.desc("risk_occurrence_count"), "station_id").limit(limit)
 
 
 def readings_of_riskiest(history: DataFrame, stations: DataFrame, limit: int = 20) -> DataFrame:
-    """The current readings of just those stations that `high_risk_stations` reports.
+    """The current readings of just those stations that `high_risk_stations` reports, with each one's ``threshold``.
 
     All stations are ranked, but from histograms of their levels. Only the winners then need sorting by time.
     """
     readings = shared(current_readings(history).drop("measure"))
     around_threshold = rank_candidates(readings, ["station_id"], "water_level", [HIGH_PERCENT])
-    counts = around_threshold.groupBy("station_id").agg(rows_reaching(HIGH_PERCENT).alias("high"))
+    counts = around_threshold.groupBy("station_id").agg(
+        value_at("water_level", HIGH_PERCENT).alias("threshold"), rows_reaching(HIGH_PERCENT).alias("high")
+    )
     winners = counts.join(stations, "station_id", "semi").orderBy(F.desc("high"), "station_id").limit(limit)
-    return readings.join(F.broadcast(winners), "station_id", "semi")
+    return readings.join(F.broadcast(winners.drop("high")), "station_id")
 
 
 def feature_summary(features: DataFrame, stations: DataFrame) -> DataFrame:

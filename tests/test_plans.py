@@ -67,6 +67,12 @@ def test_stations_are_ranked_from_one_deduplication_and_without_sorting_by_time(
     assert not re.search(r"Sort \[[^\]]*(reading_datetime|_tick)", plan)
 
 
+def test_the_winners_are_neither_deduplicated_nor_graded_a_second_time(spark, small_dir):
+    with session_options(spark, AT_SCALE):
+        plan = final_plan(marts.high_risk_stations(spark, small_dir))
+    assert shuffles(plan) == ["station_id", "station_id"] and "percentile" not in plan
+
+
 def test_the_county_report_reads_each_table_once(spark, small_dir):
     with session_options(spark, AT_SCALE):
         plan = final_plan(marts.county_overview(spark, small_dir))
