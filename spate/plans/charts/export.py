@@ -21,10 +21,10 @@ CHARTS = {
     "station_map": (maps.station_points, ["stations"]),
     "level_heatmap": (maps.heatmap_points, ["water_levels", "stations"]),
     "high_levels": (maps.high_level_points, ["water_levels", "stations"]),
-    "time_series": (plots.top_station_series, ["historical_readings"]),
+    "time_series": (plots.top_station_series, ["historical_readings", "busiest_stations"]),
     "severity_counts": (plots.severity_counts, ["flood_warnings"]),
     "top_areas": (plots.top_areas, ["flood_warnings"]),
-    "correlation": (plots.time_correlation, ["historical_readings"]),
+    "correlation": (plots.time_correlation, ["historical_readings", "busiest_stations"]),
 }
 SUMMARY = "dashboard_summary"
 
@@ -36,7 +36,9 @@ def load_inputs(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
 
 def export_charts(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Write every chart whose inputs exist, and the summary; return each stored ``dataset`` and its ``row_count``."""
-    inputs = load_inputs(spark, input_dir)
+    inputs = tables = load_inputs(spark, input_dir)
+    if "historical_readings" in tables:
+        inputs = {**tables, "busiest_stations": plots.busiest_stations(tables["historical_readings"])}
     possible = [name for name, (_, needs) in CHARTS.items() if inputs.keys() >= set(needs)]
     for name in CHARTS.keys() - possible:
         logger.warning("Skipping %s, since %s lacks one of its inputs.", name, input_dir)
@@ -44,7 +46,7 @@ def export_charts(spark: SparkSession, input_dir: str, output_dir: str) -> DataF
     def write(name: str) -> DataFrame:
         path = f"{output_dir}/{name}"
         if name == SUMMARY:
-            return write_summary(summarize(spark, inputs), path)
+            return write_summary(summarize(spark, tables), path)
         build, needs = CHARTS[name]
         dataset = build(*[inputs[table] for table in needs])
         dataset.write.mode("overwrite").parquet(path)

@@ -1,5 +1,6 @@
 """Series, bars and the correlation matrix."""
 
+from collections.abc import Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Row
@@ -11,14 +12,13 @@ from spate.operators.numbering import with_row_numbers
 from spate.operators.ranking import most_frequent
 
 
-def busiest_stations(history: DataFrame, count: int) -> list[Row]:
+def busiest_stations(history: DataFrame, count: int = 5) -> list[Row]:
     """``station_id`` and ``row_count`` of the few stations with the most rows, fetched so that scans can filter."""
     return most_frequent(history.where(F.col("station_id").isNotNull()), "station_id", count).collect()
 
 
-def top_station_series(history: DataFrame, count: int = 5) -> DataFrame:
-    """Every row of the busiest stations, numbered in order of time with rows that have none at the end."""
-    busiest = busiest_stations(history, count)
+def top_station_series(history: DataFrame, busiest: Sequence[Row]) -> DataFrame:
+    """Every row of the `busiest_stations`, numbered in order of time with rows that have none at the end."""
     ids = [station.station_id for station in busiest]
     rows = history.where(F.col("station_id").isin(ids))
     order = ["reading_datetime", "reading_id", "processed_at"]
@@ -54,12 +54,12 @@ def warning_count_bars(warnings: DataFrame) -> DataFrame:
     )
 
 
-def time_correlation(history: DataFrame) -> DataFrame:
-    """The correlation matrix, in long form, of level and calendar parts at the busiest station.
+def time_correlation(history: DataFrame, busiest: Sequence[Row]) -> DataFrame:
+    """The correlation matrix, in long form, of level and calendar parts at the first of the `busiest_stations`.
 
     Each pair uses the rows in which both are known, and ``r`` is null where either is constant.
     """
-    ids = [station.station_id for station in busiest_stations(history, 1)]
+    ids = [station.station_id for station in busiest[:1]]
     level, time = F.col("water_level"), F.col("reading_datetime")
     parts = calendar_parts(time)
     variables = {"value": level, **{name: parts[name] for name in ("hour", "dayofweek", "day", "month")}}

@@ -29,7 +29,8 @@ def flood_risk_map_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_station_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole series of the five stations with the most history."""
-    return plots.top_station_series(read_table(spark, data_dir, "historical_readings"))
+    history = read_table(spark, data_dir, "historical_readings")
+    return plots.top_station_series(history, plots.busiest_stations(history))
 
 
 def warning_count_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +40,8 @@ def warning_count_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How level, hour, weekday, day and month correlate at the station with the most history."""
-    return plots.time_correlation(read_table(spark, data_dir, "historical_readings"))
+    history = read_table(spark, data_dir, "historical_readings")
+    return plots.time_correlation(history, plots.busiest_stations(history))
 
 
 def dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:

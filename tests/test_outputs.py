@@ -72,7 +72,7 @@ def test_the_risk_map_holds_exactly_the_points_from_its_threshold_up_and_all_war
 
 def test_the_correlation_matrix_is_whole_even_without_a_single_level(spark, awkward_dir):
     history = read_table(spark, awkward_dir, "historical_readings").where("water_level IS NULL")
-    cells = plots.time_correlation(history).collect()
+    cells = plots.time_correlation(history, plots.busiest_stations(history)).collect()
     assert len(cells) == 25
     assert all((cell.r is None) == ("value" in (cell.var_x, cell.var_y)) for cell in cells)
 
