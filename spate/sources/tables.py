@@ -4,6 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spate.sources.file_streams import paced_reader
 from spate.sources.filesystem import FileSystem
 
 _READINGS = (
@@ -62,8 +63,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, skip_lost_files:
     A file that vanishes before it is read fails the stream. ``skip_lost_files`` suits a table whose dates are reloaded
     while the stream runs, where the rows of a replaced file come again in a new one.
     """
-    reader = spark.readStream.schema(SCHEMAS[name])
-    reader = reader.options(recursiveFileLookup=True, ignoreMissingFiles=skip_lost_files)
+    reader = paced_reader(spark, recursiveFileLookup=True, ignoreMissingFiles=skip_lost_files).schema(SCHEMAS[name])
     # Given as a pattern, the path may be a single file as well as a folder.
     return reader.parquet(table_path(data_dir, "{" + name + "}"))
 

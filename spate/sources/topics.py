@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spate.functions.times import to_utc
+from spate.sources.file_streams import paced_reader
 from spate.sources.filesystem import FileSystem
 
 # The names of the feed's five topics.
@@ -79,7 +80,7 @@ class FolderBroker:
     def read_stream(self, spark: SparkSession, topic: str) -> DataFrame:
         """Watch a topic's folder, creating it if nothing has been sent yet."""
         FileSystem(spark).make_folder(self.folder(topic))
-        return spark.readStream.schema(MESSAGE_SCHEMA).options(**self.options).parquet(self.folder(topic))
+        return paced_reader(spark, **self.options).schema(MESSAGE_SCHEMA).parquet(self.folder(topic))
 
     def publish(self, messages: DataFrame) -> None:
         """Append each message to the folder of its topic, unless a message with its key is there already."""

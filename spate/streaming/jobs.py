@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spate.functions.times import time_literal
 from spate.session import session_options
+from spate.sources.file_streams import paced_reader
 
 # Nothing is dropped as late, so state grows with the keys. RocksDB keeps it on disk and off the heap.
 _STATE_OPTIONS = {
@@ -82,10 +83,10 @@ class StreamJob(ABC):
         """Add rows to the job's inbox, run the job on the inbox until it has caught up, and stop it again."""
         inbox = f"{self.folder}/inbox"
         rows.write.mode("append").option("parquet.block.size", _INBOX_ROW_GROUP_BYTES).parquet(inbox)
-        await_all([self.start(self.spark.readStream.schema(rows.schema).parquet(inbox))])
+        await_all([self.start(paced_reader(self.spark).schema(rows.schema).parquet(inbox))])
 
     def backfill(self, rows: DataFrame, arrival_time: str, batches: int = 3) -> DataFrame:
-        """Run a stored table through the job in order of arrival, one delivery per batch, and return the result."""
+        """Run a stored table through the job in order of arrival, in at least that many batches; returns the result."""
         for delivery in deliveries(rows, arrival_time, batches):
             self.deliver(delivery)
         return self.read()

@@ -1,6 +1,8 @@
 """The streaming jobs under shuffled arrival, crashes and failures."""
 
+import os
 import re
+import shutil
 from contextlib import nullcontext
 from datetime import datetime
 from pathlib import Path
@@ -9,7 +11,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from spate.session import session_options
 from spate.sources import topics
+from spate.sources.file_streams import BATCH_BYTES_OPTION
 from spate.sources.tables import read_table, read_tables, stream_table
 from spate.streaming import bronze, jobs, levels, sql
 from spate.streaming.daily import DailyLevels
@@ -170,3 +174,34 @@ def test_a_lost_file_fails_a_stream_unless_the_caller_allows_it(spark, tmp_path,
     writer = stream_table(spark, data_dir, "water_levels", **options).writeStream.foreachBatch(lose_then_read)
     with nullcontext() if options else pytest.raises(StreamingQueryException):
         jobs.await_all([jobs.start(spark, writer, str(tmp_path / "checkpoint"))])
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, awkward_dir, tmp_path):
+    job = levels.DistinctReadings(spark, str(tmp_path))
+    with session_options(spark, {BATCH_BYTES_OPTION: "1"}):
+        job.deliver(read_table(spark, awkward_dir, "water_levels").repartition(3))
+    assert len(list(tmp_path.glob("checkpoint/commits/[0-9]"))) == 3
+    assert_matches_sql(job.read(), sql.STREAM_READINGS_DEDUP, awkward_dir)
+
+
+def batch_sizes(stream, checkpoint: Path) -> list[int]:
+    query = jobs.start(stream.sparkSession, stream.writeStream.format("noop"), str(checkpoint))
+    jobs.await_all([query])
+    return [batch.numInputRows for batch in query.recentProgress]
+
+
+def test_a_folder_of_topics_can_be_paced_by_files_instead(spark, small_dir, tmp_path):
+    broker = topics.FolderBroker(str(tmp_path / "topics"), {"maxFilesPerTrigger": "1"})
+    messages = read_table(spark, small_dir, "topic_messages").where(F.col("topic") == topics.WATER_LEVELS)
+    broker.publish(messages.repartition(2))
+    sizes = batch_sizes(broker.read_stream(spark, topics.WATER_LEVELS), tmp_path / "checkpoint")
+    assert len(sizes) == 2 and sum(sizes) == messages.count()
+
+
+def test_a_file_that_arrives_with_an_old_date_is_read(spark, small_dir, tmp_path):
+    table, rows = tmp_path / "water_levels.parquet", read_table(spark, small_dir, "water_levels").count()
+    table.mkdir()
+    for year in (2024, 2020):
+        modified = datetime(year, 1, 1).timestamp()
+        os.utime(shutil.copyfile(Path(small_dir, table.name), table / f"{year}.parquet"), (modified, modified))
+        assert batch_sizes(stream_table(spark, str(tmp_path), "water_levels"), tmp_path / "checkpoint") == [rows]
