@@ -20,7 +20,7 @@ from spate.llm.columns import whole_text
 from spate.llm.hashing import ngram_hashes, word_hashes
 from spate.llm.training import labelled_sample
 from spate.operators.skew import over_all_cores
-from spate.session import shipped
+from spate.session import session_options, shipped
 from spate.workspace import staged
 
 _SMALL_LETTERS = ascii_lowercase.encode() + bytes(range(0x80, 0x100))
@@ -117,7 +117,8 @@ def _epoch(examples: DataFrame, state: Broadcast, optimiser: Ftrl) -> pa.Table:
 
     in_turn = over_all_cores(examples, "shard").sortWithinPartitions("shard", "turn")
     changes = in_turn.mapInArrow(learn_shards, "slot long, z double, n double")
-    return changes.groupBy("slot").agg(F.sum("z").alias("z"), F.sum("n").alias("n")).toArrow()
+    with session_options(examples.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}):
+        return changes.groupBy("slot").agg(F.sum("z").alias("z"), F.sum("n").alias("n")).toArrow()
 
 
 def _probability(docs: DataFrame, weights: np.ndarray) -> Column:
