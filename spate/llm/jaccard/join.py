@@ -1,4 +1,4 @@
-"""Documents whose word shingles overlap by at least a threshold, as pairs or as groups.
+"""Documents whose word shingles overlap by at least a threshold, as pairs, as groups or as counts of links.
 
 1. Documents with equal sets become one point, and points that provably have no neighbour are set aside.
 2. Pivots cut the rest into Voronoi regions, and triangle-inequality windows copy border points to their neighbours.
@@ -12,11 +12,11 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spate.llm.jaccard.shingles import fingerprints, sets_with_company
-from spate.llm.jaccard.tiles import link_regions
+from spate.llm.jaccard.shingles import ROUNDING, fingerprints, sets_with_company
+from spate.llm.jaccard.tiles import link_regions, tally_regions
 from spate.llm.jaccard.voronoi import home_regions, subdivide, window_guests
 from spate.operators.components import connected_components
 from spate.operators.frames import stack
@@ -63,14 +63,22 @@ def similarity_groups(docs: DataFrame, options: JoinOptions = JoinOptions()) ->
     copies therefore costs about one distance for each member, not one for each pair.
     """
     with _regions(docs, options) as (membership, sets, homes, guests):
-        members, at_pivot = stack([homes, guests]), F.col("similarity") >= options.threshold
-        links = _join(members.where(~at_pivot), members, sets, options, spanning=True)
-        nodes = connected_components(members.where(at_pivot).select("id", "pivot").union(links.drop("similarity")))
-    smallest = nodes.groupBy("component").agg(F.min("node").alias("smallest"))
-    named = lookup(nodes, smallest, "component").select(F.col("node").alias("set_id"), "smallest")
-    return lookup(membership, named, "set_id", "left").select(
-        *membership.columns, F.coalesce("smallest", "set_id").alias("component_id")
-    )
+        return _grouped(membership, sets, stack([homes, guests]), options)
+
+
+def link_counts(docs: DataFrame, options: JoinOptions = JoinOptions()) -> DataFrame:
+    """`similarity_groups` with ``n_links``, the exact number of other rows that each row links to, copies included.
+
+    No pair is ever written out. Sets within half the radius of their pivot all link to each other, and are counted
+    without a comparison. The others are compared tile by tile, so a huge, loose group costs more than grouping it.
+    """
+    with _regions(docs, options) as (membership, sets, homes, guests):
+        groups = _grouped(membership, sets, stack([homes, guests]), options)
+        equal = membership.where(F.col("n_shingles") > 0).groupBy(F.col("set_id").alias("id"))
+        tallies = stack([equal.agg((F.count("*") - 1).alias("n_links")), _tallies(sets, homes, guests, options)])
+        totals = materialize(tallies.groupBy("id").agg(F.sum("n_links").alias("n_links")), "link-counts")
+    counted = lookup(groups, totals.withColumnRenamed("id", "set_id"), "set_id", "left")
+    return counted.select(*groups.columns, F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
 def drop_near_duplicates(docs: DataFrame, options: JoinOptions = JoinOptions()) -> DataFrame:
@@ -106,10 +114,39 @@ def _regions(docs: DataFrame, options: JoinOptions) -> Iterator[tuple[DataFrame,
             yield membership, sets, homes, materialize(window_guests(sets, homes, options.threshold), "guests")
 
 
-def _join(probes: DataFrame, targets: DataFrame, sets: DataFrame, options: JoinOptions, spanning: bool) -> DataFrame:
-    members = stack(
-        side.select(F.col("pivot").alias("region"), F.lit(is_probe).alias("is_probe"), "id", "size")
-        for side, is_probe in ((probes, True), (targets, False))
+def _grouped(membership: DataFrame, sets: DataFrame, members: DataFrame, options: JoinOptions) -> DataFrame:
+    at_pivot = F.col("similarity") >= options.threshold
+    links = _join(members.where(~at_pivot), members, sets, options, spanning=True)
+    nodes = connected_components(members.where(at_pivot).select("id", "pivot").union(links.drop("similarity")))
+    smallest = nodes.groupBy("component").agg(F.min("node").alias("smallest"))
+    named = lookup(nodes, smallest, "component").select(F.col("node").alias("set_id"), "smallest")
+    return lookup(membership, named, "set_id", "left").select(
+        *membership.columns, F.coalesce("smallest", "set_id").alias("component_id")
     )
+
+
+def _tallies(sets: DataFrame, homes: DataFrame, guests: DataFrame, options: JoinOptions) -> DataFrame:
+    """Rows of ``id`` and ``n_links`` that add up to each set's links to the rows of other sets."""
+    in_core = F.col("similarity") >= (1 + options.threshold) / 2 + ROUNDING
+    core, rim = homes.where(in_core), homes.where(~in_core)
+    weighed = core.join(sets.select("id", "n_rows"), "id")
+    weighed = lookup(weighed, weighed.groupBy("pivot").agg(F.sum("n_rows").alias("core_rows")), "pivot")
+    within_core = weighed.select("id", (F.col("core_rows") - F.col("n_rows")).alias("n_links"))
+
+    # Two guests are not compared here; they meet in the home region of one of them.
+    meetings = (core, stack([rim, guests])), (rim, stack([homes, guests])), (guests, homes)
+    members = stack(_sides(*sides, F.xxhash64("pivot", F.lit(at))) for at, sides in enumerate(meetings))
     regions = subdivide(members, sets, options.threshold, options.capacity)
+    return stack([within_core, tally_regions(regions, sets, options.threshold, options.capacity)])
+
+
+def _join(probes: DataFrame, targets: DataFrame, sets: DataFrame, options: JoinOptions, spanning: bool) -> DataFrame:
+    regions = subdivide(_sides(probes, targets, F.col("pivot")), sets, options.threshold, options.capacity)
     return link_regions(regions, sets, options.threshold, options.capacity, spanning)
+
+
+def _sides(probes: DataFrame, targets: DataFrame, region: Column) -> DataFrame:
+    return stack(
+        side.select(region.alias("region"), F.lit(is_probe).alias("is_probe"), "id", "size")
+        for side, is_probe in ((probes, True), (targets, False))
+    )

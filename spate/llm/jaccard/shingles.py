@@ -43,7 +43,7 @@ def fingerprints(docs: DataFrame, width: int) -> DataFrame:
 
 
 def sets_with_company(docs: DataFrame, classes: DataFrame, width: int, radius: float) -> DataFrame:
-    """``id``, ``shingles``, ``size`` and ``oddness`` of the sets that may lie within ``radius`` of a different set.
+    """``id``, ``shingles``, ``size``, ``n_rows`` and ``oddness`` of the sets that may be within ``radius`` of another.
 
     ``classes`` has each distinct set's smallest ``doc_id``, its ``n_rows`` and ``n_shingles``. A set is at least as far
     from every other as the share of its shingles that no other has. ``oddness`` is a lower bound of that share, counted
@@ -60,12 +60,12 @@ def sets_with_company(docs: DataFrame, classes: DataFrame, width: int, radius: f
     # A shingle is private to a set exactly if it occurs in as many rows as that set does.
     tallies = holders.groupBy("doc_id", "n_rows").count()
     oddness = (F.coalesce("count", F.lit(0)) / F.col("n_shingles")).alias("oddness")
-    near = classes.join(tallies, ["doc_id", "n_rows"], "left").select("doc_id", oddness)
+    near = classes.join(tallies, ["doc_id", "n_rows"], "left").select("doc_id", "n_rows", oddness)
     near = materialize(near.where(F.col("oddness") <= radius + ROUNDING), "sets-with-company")
 
     texts = docs.select("doc_id", "text").join(near.hint("shuffle_hash"), "doc_id").dropDuplicates(["doc_id"])
-    sets = _over_sets(texts, width, _as_lists, "shingles array<long>", "oddness")
-    return sets.select(F.col("doc_id").alias("id"), "shingles", F.size("shingles").alias("size"), "oddness")
+    sets = _over_sets(texts, width, _as_lists, "shingles array<long>", "n_rows", "oddness")
+    return sets.withColumnRenamed("doc_id", "id").withColumn("size", F.size("shingles"))
 
 
 def _over_sets(

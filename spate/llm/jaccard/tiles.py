@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from spate.operators.skew import lookup, over_all_cores
@@ -28,21 +28,42 @@ def link_regions(members: DataFrame, sets: DataFrame, threshold: float, capacity
 
     With ``spanning``, a tile leaves out the links between sets that it has already connected.
     """
+
+    @shipped
+    def link(tile: pa.Table) -> pa.Table:
+        return _links(tile, threshold, spanning)
+
+    tiles = _tiles(members, sets.select("id", "shingles"), capacity)
+    return tiles.applyInArrow(link, "probe long, target long, similarity double")
+
+
+def tally_regions(members: DataFrame, sets: DataFrame, threshold: float, capacity: int) -> DataFrame:
+    """For each tile, each probe's ``id`` and ``n_links``: the summed ``n_rows`` of the other sets that it links to."""
+
+    @shipped
+    def tally(tile: pa.Table) -> pa.Table:
+        ids, n_rows, is_probe = (tile[name].to_numpy() for name in ("id", "n_rows", "is_probe"))
+        probes, targets = np.flatnonzero(is_probe), np.flatnonzero(~is_probe)
+        counts = [
+            n_rows[targets][(similarity >= threshold) & (ids[targets] != ids[probe])].sum()
+            for probe, similarity in zip(probes, _similarities(tile["shingles"].combine_chunks(), probes, targets))
+        ]
+        return pa.table({"id": ids[probes], "n_links": np.array(counts, np.int64)})
+
+    tiles = _tiles(members, sets.select("id", "shingles", "n_rows"), capacity)
+    return tiles.applyInArrow(tally, "id long, n_links long")
+
+
+def _tiles(members: DataFrame, sets: DataFrame, capacity: int) -> GroupedData:
     sized = lookup(members, loads(members).where(F.least("probe_load", "target_load") > 0), "region")
     for side, own in (("probe", F.col("is_probe")), ("target", ~F.col("is_probe"))):
         strips = F.ceil(F.col(f"{side}_load") / capacity)
         wanted = F.when(own, F.array(F.pmod(F.xxhash64("id"), strips))).otherwise(F.sequence(F.lit(0), strips - 1))
         sized = sized.withColumn(f"{side}_strips", wanted)
-    tiled = sized.join(sets.select("id", "shingles"), "id")
+    tiled = sized.join(sets, "id")
     tiled = tiled.withColumn("row", F.explode("probe_strips")).withColumn("column", F.explode("target_strips"))
-
-    @shipped
-    def link(tile: pa.Table) -> pa.Table:
-        return _links(tile, threshold, spanning)
-
     key = ["region", "row", "column"]
-    tiles = over_all_cores(tiled.select(*key, "is_probe", "id", "shingles"), *key).groupBy(*key)
-    return tiles.applyInArrow(link, "probe long, target long, similarity double")
+    return over_all_cores(tiled.select(*key, "is_probe", *sets.columns), *key).groupBy(*key)
 
 
 def _links(tile: pa.Table, threshold: float, spanning: bool) -> pa.Table:

@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 
 from spate.llm import queries
-from spate.llm.jaccard.join import JoinOptions, drop_near_duplicates, similar_pairs
+from spate.llm.jaccard.join import JoinOptions, drop_near_duplicates, link_counts, similar_pairs
 from spate.llm.jaccard.voronoi import subdivide
 from spate.llm.tables import literal_table
 from tests.llm import corpus
@@ -71,6 +71,21 @@ def test_no_pair_is_lost_at_borders_or_in_crowded_regions(spark, options):
     assert_rows(membership.select("doc_id", "set_id"), holders)
 
 
+def test_link_counts_equal_those_of_all_pairs(spark):
+    texts = families()
+    rows = corpus.documents(texts + texts[::5]) + corpus.odd_documents()
+    sets, groups = [shingles(row[1] if row[0] is not None else None) for row in rows], components(rows)
+    links = (pair for pair in combinations(range(len(rows)), 2) if jaccard(sets[pair[0]], sets[pair[1]]) >= 0.8)
+    counts = Counter(end for pair in links for end in pair)
+    result = link_counts(corpus.frame(spark, rows), JoinOptions(capacity=4000))
+    expected = [(row[0], groups.get(row[0]), counts[at]) for at, row in enumerate(rows)]
+    assert_rows(result.select("doc_id", "component_id", "n_links"), expected)
+
+
+def test_an_empty_table_has_no_link_counts(spark):
+    assert link_counts(corpus.frame(spark, [])).select("doc_id", "n_links").isEmpty()
+
+
 def test_a_crowded_region_is_cut_recursively_and_keeps_each_close_pair_once(spark):
     sets = {at: frozenset(range(at, at + 600)) for at in range(400)}
     stored = literal_table(spark, [(at, sorted(own)) for at, own in sets.items()], "id long, shingles array<long>")
