@@ -18,6 +18,7 @@ from spate.workspace import materialize
 _BALLOTS_PER_SET = 8
 _MIN_PIVOT_SIMILARITY = 0.5
 _PIVOTS_PER_SPLIT = 8
+_SIZE_CLASS_RATIO = 1.05
 # A split must leave at most this share of a region's comparisons, which also bounds the depth of the recursion.
 _WORTHWHILE_SHARE = 0.75
 
@@ -70,18 +71,49 @@ def subdivide(members: DataFrame, sets: DataFrame, threshold: float, capacity: i
 
     A close probe and target that share a region beforehand share exactly one afterwards.
     """
-    settled = []
-    while True:
-        members = materialize(members, "regions")
-        crowded = materialize(loads(members).where(F.least("probe_load", "target_load") > capacity), "crowded")
-        if crowded.isEmpty():
-            return stack([*settled, members])
+    members, crowded = _stored_with_crowds(members, capacity)
+    if crowded.isEmpty():
+        return members
+    settled = [lookup(members, crowded, "region", "anti")]
+    by_size = _size_classes(lookup(members, crowded, "region", "semi"), sets, threshold)
+    members, crowded = _stored_with_crowds(by_size, capacity)
+    while not crowded.isEmpty():
         cells = materialize(_cells(lookup(members, crowded, "region"), sets, 1 - threshold), "cells")
         work = F.col("probe_load").cast("double") * F.col("target_load")
         after = loads(cells, "cell").groupBy("region").agg(F.sum(work).alias("work_after"))
         parted = crowded.join(after, "region").where(F.col("work_after") <= _WORTHWHILE_SHARE * work).select("region")
         settled.append(lookup(members, parted, "region", "anti"))
-        members = lookup(cells, parted, "region", "semi").drop("region").withColumnRenamed("cell", "region")
+        by_pivot = lookup(cells, parted, "region", "semi").drop("region").withColumnRenamed("cell", "region")
+        members, crowded = _stored_with_crowds(by_pivot, capacity)
+    return stack([*settled, members])
+
+
+def _stored_with_crowds(members: DataFrame, capacity: int) -> tuple[DataFrame, DataFrame]:
+    """The members, and the loads of the regions that exceed the capacity on both sides."""
+    members = materialize(members, "regions")
+    return members, materialize(loads(members).where(F.least("probe_load", "target_load") > capacity), "crowded")
+
+
+def _size_classes(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Part each region's targets by size, and send a probe only to the sizes at which it could reach the threshold.
+
+    Independently edited copies of one text are all about equally far apart, so no pivot parts them. But their edits
+    give them shingles that nobody else in the region has, and those count against every overlap.
+    """
+    held = members.select("region", "id").distinct().join(sets, "id")
+    by_shingle = held.select("region", "id", F.explode("shingles").alias("shingle")).groupBy("region", "shingle")
+    holders = by_shingle.agg(F.min("id").alias("id"), F.max("id").alias("last_id"))
+    private = holders.where("id = last_id").groupBy("region", "id").agg(F.count("*").alias("n_private"))
+
+    targets = members.where("NOT is_probe").withColumn("size_class", F.floor(F.log(_SIZE_CLASS_RATIO, "size")))
+    sizes = targets.groupBy("region", "size_class").agg(F.min("size").alias("least"), F.max("size").alias("most"))
+    probes = lookup(members.where("is_probe").join(private, ["region", "id"], "left"), sizes, "region")
+    overlap = F.least(F.col("size") - F.coalesce("n_private", F.lit(0)), "most")
+    union = F.col("size") + F.greatest("least", overlap) - overlap
+    return stack(
+        side.select(F.xxhash64("region", "size_class").alias("region"), "is_probe", "id", "size")
+        for side in (targets, probes.where(overlap / union >= threshold - ROUNDING))
+    )
 
 
 def _cells(members: DataFrame, sets: DataFrame, radius: float) -> DataFrame:

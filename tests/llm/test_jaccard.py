@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, permutations
 
 import pytest
 
@@ -86,18 +86,37 @@ def test_an_empty_table_has_no_link_counts(spark):
     assert link_counts(corpus.frame(spark, [])).select("doc_id", "n_links").isEmpty()
 
 
-def test_a_crowded_region_is_cut_recursively_and_keeps_each_close_pair_once(spark):
-    sets = {at: frozenset(range(at, at + 600)) for at in range(400)}
-    stored = literal_table(spark, [(at, sorted(own)) for at, own in sets.items()], "id long, shingles array<long>")
-    rows = [(0, is_probe, at, 600) for at in sets for is_probe in (True, False)]
+def stored_sets(spark, sets: dict[int, frozenset]):
+    return literal_table(spark, [(at, sorted(own)) for at, own in sets.items()], "id long, shingles array<long>")
+
+
+def meetings(spark, sets: dict[int, frozenset], threshold: float, capacity: int) -> tuple[Counter, int]:
+    """How often each pair meets once one region of all the sets has been cut, and how many regions hold a probe."""
+    rows = [(0, is_probe, at, len(own)) for at, own in sets.items() for is_probe in (True, False)]
     members = literal_table(spark, rows, "region long, is_probe boolean, id long, size int")
-    regions = subdivide(members, stored, threshold=0.99, capacity=20 * 700)
+    regions = subdivide(members, stored_sets(spark, sets), threshold, capacity)
     probes, targets = (regions.where(side).select("region", "id").collect() for side in ("is_probe", "NOT is_probe"))
     met = Counter((probe.id, target.id) for probe in probes for target in targets if probe.region == target.region)
+    return met, len({row.region for row in probes})
+
+
+def test_copies_with_too_many_edits_of_their_own_meet_only_sets_that_are_short_enough(spark):
+    sets = {at: frozenset([*range(85), *range(100 * at, 100 * at + 15)]) for at in range(1, 200)}
+    sets |= {0: frozenset(range(85)), 200: sets[1] - {0} | {-1}}
+    met, _ = meetings(spark, sets, threshold=0.8, capacity=2000)
+    close = [(left, right) for left, right in permutations(sets, 2) if jaccard(sets[left], sets[right]) >= 0.8]
+    assert (1, 200) in close and (7, 0) in close
+    assert {met[pair] for pair in close} == {1}
+    assert {target for probe, target in met if probe not in (0, 1, 200)} == {0}
+
+
+def test_a_crowded_region_is_cut_recursively_and_keeps_each_close_pair_once(spark):
+    sets = {at: frozenset(range(at, at + 600)) for at in range(400)}
+    met, n_regions = meetings(spark, sets, threshold=0.99, capacity=20 * 700)
     close = [(left, right) for left in sets for right in sets if abs(left - right) <= 3]
     assert jaccard(sets[0], sets[3]) >= 0.99 > jaccard(sets[0], sets[4])
     assert {met[pair] for pair in close} == {1}
-    assert len({row.region for row in probes}) > 8 and met.total() < 0.1 * len(sets) ** 2
+    assert n_regions > 8 and met.total() < 0.1 * len(sets) ** 2
 
 
 def test_one_row_of_each_group_stays_whole(spark):
