@@ -40,13 +40,34 @@ def home_regions(sets: DataFrame) -> DataFrame:
     return homes.withColumn("pivot", F.coalesce("pivot", "id")).fillna({"similarity": 1.0})
 
 
+def outskirts(sets: DataFrame, homes: DataFrame, threshold: float) -> DataFrame:
+    """The rows of ``homes`` that may link to a set of another region. Both ends of every such link are among them.
+
+    A set is at least as far from all other regions as the share of its shingles that only its own region holds. Those
+    are counted for the pivot, on the negative half of the hashes, and a member has all of them but what it lacks of
+    the pivot. That lower bound clears nearly every set, so that few have to be examined shingle by shingle.
+    """
+    is_pivot = F.col("id") == F.col("pivot")
+    witness = F.explode(F.filter("shingles", lambda shingle: shingle < 0)).alias("shingle")
+    held = sets.select("id", "shingles").join(homes, "id").select("id", "pivot", witness)
+    holders = held.groupBy("shingle").agg(
+        F.min("pivot").alias("pivot"), F.max("pivot").alias("last_pivot"), F.bool_or(is_pivot).alias("in_pivot")
+    )
+    private = holders.where("in_pivot AND pivot = last_pivot").groupBy("pivot").agg(F.count("*").alias("n_private"))
+    pivots = homes.where(is_pivot).select("pivot", F.col("size").alias("pivot_size")).join(private, "pivot", "left")
+    shared = (F.col("size") + F.col("pivot_size")) * F.col("similarity") / (1 + F.col("similarity"))
+    seclusion = (F.coalesce("n_private", F.lit(0)) - (F.col("pivot_size") - shared)) / F.col("size")
+    return lookup(homes, pivots, "pivot").where(seclusion <= 1 - threshold + ROUNDING).select(*homes.columns)
+
+
 def window_guests(sets: DataFrame, homes: DataFrame, threshold: float) -> DataFrame:
     """The sets to copy into a neighbouring region, with the columns of `home_regions`.
 
     If x links to a member y of the region around p, then d(x, p) <= d(x, y) + d(y, p). Only sets inside that window
     are copied, and only from the smaller of two regions, so a huge region is never copied anywhere.
     """
-    borders = materialize(_border_shingles(sets, homes, threshold), "region-borders")
+    exposed = materialize(outskirts(sets, homes, threshold), "outskirts")
+    borders = materialize(_border_shingles(sets, exposed, threshold), "region-borders")
     populations = homes.groupBy("pivot").agg(F.struct(F.count("*"), "pivot").alias("precedence"))
     edges = borders.groupBy("shingle", "pivot").agg(
         F.max(_distance()).alias("reach"), F.max("rest").alias("rest"), F.min("size").alias("size")

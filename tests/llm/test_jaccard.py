@@ -8,7 +8,7 @@ import pytest
 
 from spate.llm import queries
 from spate.llm.jaccard.join import JoinOptions, drop_near_duplicates, link_counts, similar_pairs
-from spate.llm.jaccard.voronoi import subdivide
+from spate.llm.jaccard.voronoi import outskirts, subdivide
 from spate.llm.tables import literal_table
 from tests.llm import corpus
 from tests.support.compare import assert_rows, final_plan
@@ -100,6 +100,15 @@ def meetings(spark, sets: dict[int, frozenset], threshold: float, capacity: int)
     return met, len({row.region for row in probes})
 
 
+def test_only_sets_that_could_link_across_a_border_are_in_the_outskirts(spark):
+    starts, pivots = {0: 0, 1: 5, 2: 30, 3: 40, 4: 70, 5: 75, 6: 500}, [0, 0, 0, 4, 4, 4, 6]
+    sets = {at: frozenset(range(start - 1000, start - 900)) for at, start in starts.items()}
+    rows = [(at, 100, pivot, jaccard(sets[at], sets[pivot])) for at, pivot in enumerate(pivots)]
+    homes = literal_table(spark, rows, "id long, size int, pivot long, similarity double")
+    assert jaccard(sets[2], sets[3]) >= 0.8
+    assert_rows(outskirts(stored_sets(spark, sets), homes, 0.8), rows[2:4])
+
+
 def test_copies_with_too_many_edits_of_their_own_meet_only_sets_that_are_short_enough(spark):
     sets = {at: frozenset([*range(85), *range(100 * at, 100 * at + 15)]) for at in range(1, 200)}
     sets |= {0: frozenset(range(85)), 200: sets[1] - {0} | {-1}}
