@@ -10,7 +10,7 @@ from spate.operators.ranking import first_per_key
 from spate.plans.layers.responses import item_texts
 from spate.sources import topics
 from spate.sources.filesystem import FileSystem
-from spate.sources.folders import read_files
+from spate.sources.folders import unseen_files
 from spate.workspace import cached
 
 _FILE_NAME = r"(?s)\A(\d{4})(\d\d)(\d\d)_(\d\d)(\d\d)(\d\d)_(.*)\.json\z"
@@ -81,7 +81,8 @@ def publish(files: DataFrame, broker: topics.Broker, report_path: str) -> DataFr
 
 def publish_folder(spark: SparkSession, folder: str, broker: topics.Broker, report_path: str) -> DataFrame:
     """`publish` for a growing folder, without reading the files again that the report already has."""
-    return publish(read_files(spark, folder, seen=read_report(spark, report_path)), broker, report_path)
+    with unseen_files(spark, folder, read_report(spark, report_path)) as files:
+        return publish(files, broker, report_path)
 
 
 def read_report(spark: SparkSession, report_path: str) -> DataFrame:

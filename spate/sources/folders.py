@@ -1,9 +1,12 @@
 """Folders of loose files, read by the executors as one row per file."""
 
 from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +15,16 @@ from spate.operators.frames import stack
 from spate.session import shipped
 from spate.sources.filesystem import FileSystem
 from spate.sources.task_storage import resolve
+from spate.workspace import staged
 
 _OBJECT_PATH = r".*/([^/]+)/date_str=([^/]+)/"
 
+_LISTING = "file_path string, n_bytes bigint"
+_BYTES_PER_TASK = 128 * 2**20
+_BYTES_PER_BATCH = 8 * 2**20
+# Opening a file takes about as long as reading this much of it.
+_OPENING_BYTES = 16 * 2**10
+
 
 def scan_files(spark: SparkSession, folder: str) -> DataFrame:
     """Spark's scan of the files at any depth, which skips those of no bytes. Only ``body`` makes it open a file."""
@@ -49,6 +59,28 @@ def read_files(spark: SparkSession, folder: str, seen: DataFrame | None = None)
     return stack([files.drop("modificationTime"), empty])
 
 
+@contextmanager
+def unseen_files(spark: SparkSession, folder: str, seen: DataFrame) -> Iterator[DataFrame]:
+    """`read_files` for a folder that keeps growing, as it was at the start of a ``with`` block.
+
+    Spark's own scan gathers the whole listing on the driver and spends a task on every few dozen files, seen or not.
+    Here the executors list the subfolders and open only the files that are wanted. A pattern, or storage that only
+    Hadoop can reach, is left to Spark's scan.
+    """
+    root = FileSystem(spark).absolute(folder)
+    if not _is_arrow_folder(root):
+        yield read_files(spark, folder, seen)
+        return
+    cores = spark.sparkContext.defaultParallelism
+    top = spark.range(1, numPartitions=1).select(F.lit(root), F.lit(None).cast("long"))
+    entries = top.mapInArrow(partial(_list_folders, root, False), _LISTING).repartition(cores, "file_path")
+    listing = entries.mapInArrow(partial(_list_folders, root, True), _LISTING)
+    with staged(listing.join(seen.hint("merge"), ["file_path", "n_bytes"], "anti"), "unseen") as unseen:
+        work = unseen.agg(F.sum(F.col("n_bytes") + _OPENING_BYTES)).first()[0] or 0
+        dealt = unseen.repartition(max(cores, work // _BYTES_PER_TASK), "file_path")
+        yield dealt.mapInArrow(partial(_read_bodies, root), f"{_LISTING}, body binary")
+
+
 def write_files(files: DataFrame, folder: str) -> None:
     """Unpack a table of ``file_path`` and ``body`` into loose files, as for replaying archived responses.
 
@@ -77,3 +109,60 @@ def read_stored_objects(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze files copied from an object store's disks, under paths like ``TOPIC/date_str=DATE/...``."""
     topic, date = (non_empty(F.regexp_extract("file_path", _OBJECT_PATH, group)) for group in (1, 2))
     return read_files(spark, folder).select("file_path", topic.alias("topic"), date.alias("date_str"), "body")
+
+
+def _is_arrow_folder(root: str) -> bool:
+    try:
+        store, base = resolve(root)
+        return store.get_file_info(base).type == fs.FileType.Directory
+    except (OSError, pa.ArrowException):
+        return False
+
+
+def _is_hidden(name: str) -> bool:
+    """Whether Spark's file sources would pass over a file or folder."""
+    return name.startswith(".") or (name.startswith("_") and "=" not in name) or name.endswith("._COPYING_")
+
+
+def _as_batch(rows: list[tuple]) -> pa.RecordBatch:
+    fields = [("file_path", pa.string()), ("n_bytes", pa.int64()), ("body", pa.binary())]
+    return pa.record_batch(list(zip(*rows)), schema=pa.schema(fields[: len(rows[0])]))
+
+
+@shipped
+def _list_folders(root: str, descend: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the folders of a listing, which are the rows without a size, by what they hold."""
+    store, base = resolve(root)
+    for batch in batches:
+        if (files := batch.drop_null()).num_rows:
+            yield files
+        waiting = batch[0].filter(batch[1].is_null()).to_pylist()
+        while waiting:
+            found = []
+            for entry in store.get_file_info(fs.FileSelector(base + waiting.pop().removeprefix(root))):
+                path, is_folder = root + entry.path.removeprefix(base), entry.type == fs.FileType.Directory
+                if _is_hidden(entry.base_name):
+                    continue
+                if is_folder and descend:
+                    waiting.append(path)
+                elif is_folder or entry.is_file:
+                    found.append((path, None if is_folder else entry.size))
+            if found:
+                yield _as_batch(found)
+
+
+@shipped
+def _read_bodies(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    store, base = resolve(root)
+    rows, held = [], 0
+    for batch in batches:
+        for path in batch["file_path"].to_pylist():
+            with store.open_input_file(base + path.removeprefix(root)) as file:
+                body = file.read()
+            rows.append((path, len(body), body))
+            held += len(path) + len(body)
+            if held >= _BYTES_PER_BATCH:
+                yield _as_batch(rows)
+                rows, held = [], 0
+    if rows:
+        yield _as_batch(rows)
