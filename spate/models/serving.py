@@ -12,17 +12,17 @@ from pyspark.sql.streaming import DataStreamWriter
 from spate.functions.times import HOUR, slot_of, slot_start
 from spate.models import forecast, hourly
 from spate.models.registry import ModelRegistry, Release
+from spate.operators.frames import stack
 from spate.operators.ranking import LOAD_TIME
 from spate.session import side_by_side
 from spate.streaming.jobs import StreamJob
 from spate.streaming.loads import STATION_DAY, StoredLoads
 from spate.streaming.upserts import UpsertTable
-from spate.workspace import materialize
+from spate.workspace import materialize, staged
 
 # The inputs of an hour reach back through three stacked windows.
 _REACH_HOURS = 3 * hourly.MEMORY_HOURS
 _CONTEXT_DAYS = math.ceil(_REACH_HOURS / 24)
-_HOUR_KEY = ["station_id", "hour"]
 
 
 def retrain_and_release(
@@ -56,49 +56,62 @@ class LiveForecasts(StreamJob):
         self._registry = registry
         self._stations = materialize(stations, "stations")
         self.loads = StoredLoads(spark, f"{folder}/loads")
-        self.table = UpsertTable(spark, f"{folder}/table", ["station_id", "hour_start"])
+        newest_with_level = [F.desc("batch"), F.desc_nulls_last("current_level")]
+        self.table = UpsertTable(spark, f"{folder}/table", ["station_id", "hour_start"], order=newest_with_level)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         readings = stream.select("reading_id", "station_id", "reading_datetime", "water_level", LOAD_TIME)
         return readings.withColumn("reading_date", F.to_date("reading_datetime")).writeStream.foreachBatch(self.apply)
 
     def apply(self, readings: DataFrame, batch_id: int) -> None:
-        """Store one batch's readings and forecast again what they affect. An emptied hour gets a row without levels."""
+        """Store one batch's readings and forecast again what they affect.
+
+        An hour that may have been emptied gets a row without levels, which counts unless the batch also scores it.
+        """
         release = self._registry.current_release(forecast.TASK)
         if release is None:
             raise LookupError(f"No model has been released for {forecast.TASK}.")
         with self.loads.adding(readings, batch_id) as touched:
-            days = F.sequence(F.date_sub("reading_date", _CONTEXT_DAYS), F.date_add("reading_date", _CONTEXT_DAYS))
-            around = touched.select(*STATION_DAY).distinct().withColumn("reading_date", F.explode(days))
-            context = self.loads.of_days(around).dropna(subset="water_level")
-            hours = forecast.with_inputs(hourly.station_hours(context), self._stations)
-
-            hour = slot_of(F.col("reading_datetime"), HOUR).alias("hour")
-            changed = touched.select("station_id", hour).dropna().distinct()
-            remembering = changed.withColumn("hour", F.explode(F.sequence("hour", F.col("hour") + _REACH_HOURS)))
-            scored = forecast.predict(self._registry.model(release.run_id), hours.join(remembering, _HOUR_KEY, "semi"))
-            forecasts = scored.join(changed, _HOUR_KEY, "full").select(
-                "station_id",
-                slot_start(F.col("hour"), HOUR).alias("hour_start"),
-                F.col("level").alias("current_level"),
-                "predicted_level",
-                F.lit(release.number).alias("release"),
-                F.lit(release.run_id).alias("run_id"),
-            )
-            self.table.upsert(forecasts, batch_id)
+            hour = slot_of(F.col("reading_datetime"), HOUR)
+            changed = touched.withColumn("hour", hour).dropna(subset=["station_id", "hour"])
+            days = changed.groupBy(*STATION_DAY).agg(F.min("hour").alias("first"), F.max("hour").alias("last"))
+            with staged(days, "changed-days") as changed_days:
+                scored = forecast.predict(self._registry.model(release.run_id), self._remembering(changed_days))
+                emptied = changed.where(F.col("water_level").isNull()).select("station_id", "hour").distinct()
+                forecasts = stack([scored, emptied]).select(
+                    "station_id",
+                    slot_start(F.col("hour"), HOUR).alias("hour_start"),
+                    F.col("level").alias("current_level"),
+                    "predicted_level",
+                    F.lit(release.number).alias("release"),
+                    F.lit(release.run_id).alias("run_id"),
+                )
+                self.table.upsert(forecasts, batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read().dropna(subset="current_level")
 
+    def _remembering(self, changed_days: DataFrame) -> DataFrame:
+        """The hours within reach of a change, with their inputs.
+
+        The reach is longer than a day, so a day's ``first`` and ``last`` changed hour stand for all between them.
+        """
+        dates = F.sequence(F.date_sub("reading_date", _CONTEXT_DAYS), F.date_add("reading_date", _CONTEXT_DAYS))
+        context = self.loads.of_days(changed_days.withColumn("reading_date", F.explode(dates)))
+        hours = forecast.with_inputs(hourly.station_hours(context.dropna(subset="water_level")), self._stations)
+        spans = changed_days.select(F.col("station_id").alias("changed_station"), "first", "last")
+        in_reach = F.col("hour").between(F.col("first"), F.col("last") + _REACH_HOURS)
+        return hours.join(spans.hint("merge"), (F.col("station_id") == F.col("changed_station")) & in_reach, "semi")
+
 
 def errors_by_hour(forecasts: DataFrame) -> DataFrame:
     """How each hour's live forecasts turned out, beside assuming no change; a drifting model shows here first."""
-    issued = F.col("hour_start") - F.lit(hourly.HORIZON_HOURS * HOUR)
-    outcomes = forecasts.select("station_id", issued.alias("hour_start"), F.col("current_level").alias("actual"))
+    hours = forecasts.withColumn("hour", slot_of(F.col("hour_start"), HOUR))
+    outcomes = hours.withColumn("actual", hourly.hours_away(F.col("current_level"), hourly.HORIZON_HOURS))
 
     def error(guess: str) -> Column:
         return F.avg(F.abs(F.col(guess) - F.col("actual")))
 
-    judged = forecasts.join(outcomes, ["station_id", "hour_start"]).groupBy("hour_start", "release")
+    judged = outcomes.where(F.col("actual").isNotNull()).groupBy("hour_start", "release")
     errors = error("predicted_level").alias("mae"), error("current_level").alias("persistence_mae")
     return judged.agg(F.count("*").alias("forecasts"), *errors)
