@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from spate.functions.stats import Moments, sample_std
 from spate.functions.times import HOUR, slot_of
-from spate.operators.frames import stack
+from spate.operators.frames import shared, stack
 from spate.operators.percentiles import exact_percentiles
 from spate.operators.ranking import LOAD_TIME, latest_loads
 from spate.operators.skew import hot_keys
+from spate.operators.superseded import IS_LATEST, mark_latest_loads
 from spate.operators.timeline import Timeline
 from spate.workspace import materialize
 
@@ -19,6 +20,18 @@ MEDIUM_PERCENT = 50
 HIGH_PERCENT = 90
 
 STATION_ATTRIBUTES = ("station_name", "latitude", "longitude", "river_name", "town")
+FEATURE_COLUMNS = (
+    "reading_id",
+    "station_id",
+    *STATION_ATTRIBUTES,
+    "reading_datetime",
+    "water_level",
+    "level_change",
+    "rolling_avg_3h",
+    "rolling_std_3h",
+    "risk_level",
+    LOAD_TIME,
+)
 
 
 def usable_readings(readings: DataFrame) -> DataFrame:
@@ -53,7 +66,11 @@ def station_timeline(history: DataFrame, *columns: str, for_rolling: bool = Fals
     Besides station, time and level it carries only the given columns. Ties go by ``reading_id`` if that is one.
     ``for_rolling`` also slices small but dense stations, whose rolling windows would be slow to slide.
     """
-    readings = current_readings(history).select("station_id", "reading_datetime", "water_level", *columns)
+    return _timeline(current_readings(history), history, *columns, for_rolling=for_rolling)
+
+
+def _timeline(current: DataFrame, history: DataFrame, *columns: str, for_rolling: bool) -> Timeline:
+    readings = current.select("station_id", "reading_datetime", "water_level", *columns)
     ties = ["reading_id"] if "reading_id" in columns else []
     hot = materialize(hot_keys(history, "station_id", "reading_datetime" if for_rolling else None), "hot-stations")
     return Timeline.of(readings, "station_id", "reading_datetime", ties, hot=hot)
@@ -96,9 +113,17 @@ def rolling_stats(history: DataFrame) -> DataFrame:
 
 def history_with_rolling_mean(history: DataFrame) -> DataFrame:
     """Every row of the history with ``rolling_avg_3h``, which is set in exactly one row of each current reading."""
-    timeline = with_rolling_stats(station_timeline(history, "reading_id", "measure", LOAD_TIME, for_rolling=True))
-    current = timeline.rows.select(*history.columns, "rolling_avg_3h")
-    return stack([current, history.exceptAll(current_readings(history))])
+    timeline, others = _timeline_and_other_rows(history)
+    return stack([with_rolling_stats(timeline).rows.select(*history.columns, "rolling_avg_3h"), others])
+
+
+def _timeline_and_other_rows(history: DataFrame) -> tuple[Timeline, DataFrame]:
+    """The current readings with all their columns, and every other row of the history, from one shuffle by id."""
+    loads = shared(mark_latest_loads(history, "reading_id"))
+    has_level = F.col("water_level").isNotNull() & ~F.isnan("water_level")
+    is_current = F.col(IS_LATEST) & F.col("station_id").isNotNull() & F.col("reading_datetime").isNotNull() & has_level
+    timeline = _timeline(loads.where(is_current), history, "reading_id", "measure", LOAD_TIME, for_rolling=True)
+    return timeline, loads.where(~is_current).drop(IS_LATEST)
 
 
 def risk_levels(history: DataFrame) -> DataFrame:
@@ -121,8 +146,7 @@ def graded_readings(history: DataFrame, stations: DataFrame) -> DataFrame:
 
 def feature_timeline(history: DataFrame) -> Timeline:
     """The current readings of all stations, listed or not, with every feature."""
-    timeline = station_timeline(history, "reading_id", LOAD_TIME, for_rolling=True)
-    return with_rolling_stats(with_risk_level(with_level_change(timeline)))
+    return _with_all_features(station_timeline(history, "reading_id", LOAD_TIME, for_rolling=True))
 
 
 def feature_table(history: DataFrame, stations: DataFrame) -> DataFrame:
@@ -130,16 +154,12 @@ def feature_table(history: DataFrame, stations: DataFrame) -> DataFrame:
 
     An ordinary station's readings are shuffled twice: by id to drop superseded loads, and by station for the rest.
     """
-    attributes = latest_loads(stations, "station_id").select("station_id", *STATION_ATTRIBUTES)
-    return feature_timeline(history).joined_to(attributes).rows.select(
-        "reading_id",
-        "station_id",
-        *STATION_ATTRIBUTES,
-        "reading_datetime",
-        "water_level",
-        "level_change",
-        "rolling_avg_3h",
-        "rolling_std_3h",
-        "risk_level",
-        LOAD_TIME,
-    )
+    return feature_timeline(history).joined_to(_attributes(stations)).rows.select(*FEATURE_COLUMNS)
+
+
+def _with_all_features(timeline: Timeline) -> Timeline:
+    return with_rolling_stats(with_risk_level(with_level_change(timeline)))
+
+
+def _attributes(stations: DataFrame) -> DataFrame:
+    return latest_loads(stations, "station_id").select("station_id", *STATION_ATTRIBUTES)
