@@ -141,12 +141,12 @@ class Timeline:
 
         return self._then(windowed, joined)
 
-    def joined_to(self, table: DataFrame) -> Timeline:
-        """Inner join to a table with one row per key, moving the table to the rows and leaving these in place."""
+    def joined_to(self, table: DataFrame, how: str = "inner") -> Timeline:
+        """Inner or left join to a table with one row per key, which moves to the rows while these stay in place."""
         placed = table if self.hot is None else table.withColumn(_SLICE, F.lit(_WHOLE_KEY).cast("long"))
         return self._then(
-            lambda rows: rows.join(placed, self._partition),
-            lambda rows: self._join_hot_keys(rows, table),
+            lambda rows: rows.join(placed, self._partition, how),
+            lambda rows: self._join_hot_keys(rows, table, how),
         )
 
     def _then(self, ordinary: Step, hot: Step) -> Timeline:
@@ -172,7 +172,7 @@ class Timeline:
     def _carry(self, rows: DataFrame, per_slice: DataFrame, name: str, value: Column) -> DataFrame:
         return rows.join(per_slice, [self.key, _SLICE], "left").withColumn(name, value).drop(_CARRIED)
 
-    def _join_hot_keys(self, rows: DataFrame, per_key: DataFrame) -> DataFrame:
+    def _join_hot_keys(self, rows: DataFrame, per_key: DataFrame, how: str = "inner") -> DataFrame:
         """Copy each hot key's row of a table to all its slices, so that the rows themselves need not meet."""
         per_slice = self.hot_source.select(self.key, _SLICE).distinct().join(per_key, self.key)
-        return rows.join(per_slice, [self.key, _SLICE])
+        return rows.join(per_slice, [self.key, _SLICE], how)

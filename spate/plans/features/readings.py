@@ -157,6 +157,14 @@ def feature_table(history: DataFrame, stations: DataFrame) -> DataFrame:
     return feature_timeline(history).joined_to(_attributes(stations)).rows.select(*FEATURE_COLUMNS)
 
 
+def history_with_features(history: DataFrame, stations: DataFrame) -> DataFrame:
+    """`history_with_rolling_mean` and `feature_table` in one pass; the latter's rows are those with ``is_feature``."""
+    timeline, others = _timeline_and_other_rows(history)
+    listed = _attributes(stations).withColumn("is_feature", F.lit(True))
+    columns = dict.fromkeys([*history.columns, *FEATURE_COLUMNS, "is_feature"])
+    return stack([_with_all_features(timeline).joined_to(listed, "left").rows.select(*columns), others])
+
+
 def _with_all_features(timeline: Timeline) -> Timeline:
     return with_rolling_stats(with_risk_level(with_level_change(timeline)))
 

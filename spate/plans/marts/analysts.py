@@ -4,9 +4,15 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spate.plans.features.readings import feature_table, history_with_rolling_mean
+from spate.plans.features.readings import (
+    FEATURE_COLUMNS,
+    feature_table,
+    history_with_features,
+    history_with_rolling_mean,
+)
 from spate.plans.layers.serving import reading_calendar, warning_duration_hours
 from spate.sources.tables import SERVING_TABLES, read_table, read_tables
+from spate.workspace import materialize
 
 FEATURE_TABLE = "ml_features"
 ANALYST_TABLES = (*SERVING_TABLES, FEATURE_TABLE)
@@ -20,19 +26,26 @@ def analyst_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name == FEATURE_TABLE:
         return feature_table(*read_tables(spark, data_dir, "historical_readings", "stations"))
     rows = read_table(spark, data_dir, name)
-    if name == "historical_readings":
-        rows = history_with_rolling_mean(rows)
-    if "reading_datetime" in rows.columns:
-        return rows.select("*", *reading_calendar())
-    return rows.select("*", warning_duration_hours()) if name == "flood_warnings" else rows
+    return _with_derived_columns(history_with_rolling_mean(rows) if name == "historical_readings" else rows, name)
 
 
 def analyst_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """All the analysts' tables by name."""
-    return {name: analyst_table(spark, data_dir, name) for name in ANALYST_TABLES}
+    """All the analysts' tables by name. The history and the features are cut from one stored result."""
+    tables = {name: read_table(spark, data_dir, name) for name in SERVING_TABLES}
+    history = tables["historical_readings"]
+    both = materialize(history_with_features(history, tables["stations"]), "features", compression="zstd")
+    tables["historical_readings"] = both.select(*history.columns, "rolling_avg_3h")
+    serving = {name: _with_derived_columns(rows, name) for name, rows in tables.items()}
+    return {**serving, FEATURE_TABLE: both.where("is_feature").select(*FEATURE_COLUMNS)}
 
 
 def register_views(spark: SparkSession, data_dir: str, names: Iterable[str] = ANALYST_TABLES) -> None:
     """Make tables of a data folder available to ``spark.sql`` as temporary views, without copying anything."""
     for name in names:
         analyst_table(spark, data_dir, name).createOrReplaceTempView(name)
+
+
+def _with_derived_columns(rows: DataFrame, name: str) -> DataFrame:
+    if "reading_datetime" in rows.columns:
+        return rows.select("*", *reading_calendar())
+    return rows.select("*", warning_duration_hours()) if name == "flood_warnings" else rows
