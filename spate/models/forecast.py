@@ -2,9 +2,10 @@
 
 One ridge regression serves the whole network. It predicts the *change* of level from recent changes, so it needs no
 datum and works for stations that it has never seen. Tide gauges, rain gauges and all others get their own weights.
-The normal equations are summed in one pass over the examples.
+The normal equations are summed in one pass over the examples, however many penalties are tried.
 """
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -17,9 +18,10 @@ from pyspark.sql import functions as F
 from spate.models import hourly
 from spate.models.hourly import clip, hours_away
 from spate.models.registry import ModelRegistry, Run, Scores
-from spate.models.training import fit_or_constant
+from spate.models.training import condensed, fit_or_constant
 from spate.operators.ranking import latest_loads
 from spate.plans.features.readings import current_readings
+from spate.session import side_by_side
 from spate.workspace import materialize
 
 TASK = "water_level_forecast"
@@ -32,6 +34,10 @@ _LARGEST_CHANGE = 5.0
 
 def with_inputs(hours: DataFrame, stations: DataFrame) -> DataFrame:
     """Add the model's ``inputs`` and the ``anchor`` level that it predicts from, using nothing after each hour."""
+    return _in_blocks(_with_changes(hours, stations))
+
+
+def _with_changes(hours: DataFrame, stations: DataFrame) -> DataFrame:
     steady, anchor = F.col("steady"), F.col("anchor")
     recent = hourly.over_hours(-hourly.MEMORY_HOURS, 0)
     lowest = F.min(steady).over(recent)
@@ -39,24 +45,27 @@ def with_inputs(hours: DataFrame, stations: DataFrame) -> DataFrame:
 
     pasts = [*[hours_away(anchor, -lag) for lag in _LAGS], F.avg(anchor).over(recent)]
     changes = F.array(*[clip(past - anchor, _LARGEST_CHANGE) for past in pasts])
-    station_type, zeros = F.col("station_type"), F.array_repeat(F.lit(0.0), len(pasts))
+    station_type = F.col("station_type")
     regime = F.when(station_type == "Coastal", 0).when(station_type == "Meteorological", 1).otherwise(2)
-    blocks = [F.when(regime == block, F.col("changes")).otherwise(zeros) for block in range(3)]
     types = latest_loads(stations, "station_id").select("station_id", "station_type")
-    return (
-        hours.withColumn("changes", changes)
-        .join(types, "station_id", "left")
-        .withColumn("inputs", F.concat(*blocks))
-        .drop("changes", "station_type")
-    )
+    typed = hours.withColumn("changes", changes).join(types, "station_id", "left")
+    return typed.withColumn("regime", regime).drop("station_type")
+
+
+def _in_blocks(hours: DataFrame) -> DataFrame:
+    """Put the changes into their regime's block of ``inputs``. The other blocks are zeros, and not worth storing."""
+    zeros = F.array_repeat(F.lit(0.0), len(_LAGS) + 1)
+    blocks = [F.when(F.col("regime") == block, F.col("changes")).otherwise(zeros) for block in range(3)]
+    return hours.withColumn("inputs", F.concat(*blocks)).drop("changes", "regime")
 
 
 def examples(history: DataFrame, stations: DataFrame) -> DataFrame:
     """Every station-hour whose level three hours later is known, stored because training and testing reread it."""
-    hours = with_inputs(hourly.station_hours(current_readings(history)), stations)
+    hours = _with_changes(hourly.station_hours(current_readings(history)), stations)
     later = partial(hours_away, offset=hourly.HORIZON_HOURS)
     outcomes = {"actual_level": later(F.col("level")), "label": later(F.col("anchor")) - F.col("anchor")}
-    return materialize(hours.withColumns(outcomes).dropna(subset="actual_level").drop("peak", "steady"), "examples")
+    known = hours.withColumns(outcomes).dropna(subset="actual_level").drop("peak", "steady")
+    return _in_blocks(materialize(known, "examples"))
 
 
 def predict(model: PipelineModel, hours: DataFrame) -> DataFrame:
@@ -82,11 +91,26 @@ def train(
 
     As under Huber's loss, a change beyond ``huber_scale`` pulls on the fit no harder than one of that size.
     """
+    return train_candidates(registry, all_examples, test_start, [penalty], huber_scale)[0]
+
+
+def train_candidates(
+    registry: ModelRegistry,
+    all_examples: DataFrame,
+    test_start: date,
+    penalties: Sequence[float],
+    huber_scale: float = 5.0,
+) -> list[Run]:
+    """`train` for each of several penalties, which share one pass over the training examples."""
     known, held_out = hourly.split_by_time(all_examples, test_start)
-    bounded = _with_features(known.withColumn("label", clip(F.col("label"), huber_scale)))
-    model = fit_or_constant([LinearRegression(solver="normal", regParam=penalty)], bounded, 0.0)
-    parameters = {"test_start": test_start, "penalty": penalty, "huber_scale": huber_scale, "lags": _LAGS}
-    return registry.track(TASK, model, parameters, partial(evaluate, held_out=held_out))
+    bounded = _with_features(condensed(known.withColumn("label", clip(F.col("label"), huber_scale))))
+
+    def fit(penalty: float) -> Run:
+        model = fit_or_constant([LinearRegression(solver="normal", regParam=penalty)], bounded, 0.0)
+        parameters = {"test_start": test_start, "penalty": penalty, "huber_scale": huber_scale, "lags": _LAGS}
+        return registry.track(TASK, model, parameters, partial(evaluate, held_out=held_out))
+
+    return side_by_side(registry.spark, fit, penalties)
 
 
 def backtest(

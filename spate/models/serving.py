@@ -3,7 +3,6 @@
 import math
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,6 @@ from spate.models import forecast, hourly
 from spate.models.registry import ModelRegistry, Release
 from spate.operators.frames import stack
 from spate.operators.ranking import LOAD_TIME
-from spate.session import side_by_side
 from spate.streaming.jobs import StreamJob
 from spate.streaming.loads import STATION_DAY, StoredLoads
 from spate.streaming.upserts import UpsertTable
@@ -32,7 +30,7 @@ def retrain_and_release(
 
     All are judged on the same examples, those from ``test_start`` on, which the serving model must not have seen.
     """
-    runs = side_by_side(registry.spark, partial(forecast.train, registry, examples, test_start), penalties)
+    runs = forecast.train_candidates(registry, examples, test_start, penalties)
     best = min(runs, key=lambda run: run.scores["mae"] or 0.0)
     serving = registry.current_release(forecast.TASK)
     if serving is not None:

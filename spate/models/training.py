@@ -1,10 +1,15 @@
-"""Fitting that also copes with having nothing to learn from."""
+"""Fitting that copes with having nothing to learn from, and with having very much."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from spate.session import shipped
 
 
 def fit_or_constant(stages: Sequence[Estimator | Transformer], examples: DataFrame, constant: float) -> PipelineModel:
@@ -12,3 +17,34 @@ def fit_or_constant(stages: Sequence[Estimator | Transformer], examples: DataFra
     if examples.isEmpty():
         stages = [SQLTransformer(statement=f"SELECT *, CAST({constant} AS DOUBLE) AS prediction FROM __THIS__")]
     return Pipeline(stages=list(stages)).fit(examples)
+
+
+def condensed(examples: DataFrame, min_rows: int = 10_000) -> DataFrame:
+    """A few rows of ``inputs`` and ``label`` with the same means and covariances as all examples, found in one pass.
+
+    Those figures are all that a ridge regression learns from, so any number of them can be fitted on the few rows and
+    come out as on the examples. Fewer than ``min_rows`` examples are returned as they are. No value may be null.
+    """
+    vectors = examples.select(F.concat(F.array(F.lit(1.0)), "inputs", F.array("label")).alias("vector"))
+    cells = vectors.mapInArrow(_sums_of_products, "cell bigint, total double").groupBy("cell").sum("total")
+    totals = np.array([total for _, total in sorted(cells.collect())])
+    if not totals.size or totals[0] < min_rows:
+        return examples.select("inputs", "label")
+    moments = totals.reshape(round(totals.size**0.5), -1) / totals[0]
+    means = moments[0, 1:]
+    covariance = moments[1:, 1:] - np.outer(means, means)
+    spreads = np.sqrt(covariance.diagonal().clip(min=0))
+    scales = np.where(spreads > 0, spreads, 1)
+    variances, axes = np.linalg.eigh(covariance / np.outer(scales, scales))
+    steps = (axes * np.sqrt(len(means) * variances.clip(min=0))).T * spreads
+    points = np.vstack([means + steps, means - steps])
+    rows = pa.table({"inputs": points[:, :-1].tolist(), "label": points[:, -1]})
+    return examples.sparkSession.createDataFrame(rows).coalesce(1)
+
+
+@shipped
+def _sums_of_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    blocks = (batch[0].flatten().to_numpy().reshape(batch.num_rows, -1) for batch in batches if batch.num_rows)
+    totals = sum(block.T @ block for block in blocks)
+    if np.ndim(totals):
+        yield pa.record_batch({"cell": np.arange(totals.size), "total": totals.ravel()})
