@@ -62,12 +62,23 @@ class Commit:
 
 
 class VersionedTable:
-    """A table in a folder. Format and partitioning apply when it is first written and are remembered."""
+    """A table in a folder. Format and partitioning apply when it is first written and are remembered.
 
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()):
+    ``write_options`` go to Spark's writer whenever this object writes rows.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        file_format: str = "parquet",
+        partition_by: Sequence[str] = (),
+        write_options: Mapping[str, str] | None = None,
+    ):
         self.spark = spark
         self.path = path
         self._files = FileSystem(spark)
+        self._write_options = dict(write_options or {})
         self._unborn = Commit(file_format=file_format, partition_by=list(partition_by))
 
     def exists(self) -> bool:
@@ -249,7 +260,8 @@ class VersionedTable:
             is_new = (F.col("_version") == base.version + 1) & (F.col("_action") == "inserted")
             rows = written.select(*base.schema.names, *_ROW_HISTORY)
             rows = rows.observe(counts, F.count("*").alias("rows"), F.count_if(is_new).alias("inserted"))
-            rows.write.format(base.file_format).partitionBy(*base.partition_by).save(f"{self.path}/data/{segment}")
+            writer = rows.write.format(base.file_format).options(**self._write_options)
+            writer.partitionBy(*base.partition_by).save(f"{self.path}/data/{segment}")
             metrics["inserted"] = counts.get["inserted"]
             paths = [*paths, segment] if counts.get["rows"] else paths
         return self._publish(replace(base, paths=paths), operation, metrics, notes)

@@ -30,7 +30,9 @@ class DailyLevels(StreamJob):
         """Store one batch's loads, and recompute the days that its readings are in or have left."""
         with self.loads.adding(loads, batch_id) as touched:
             days = self.loads.of_days(touched).groupBy(*STATION_DAY)
-            self.table.upsert(days.agg(F.count("water_level").alias("reading_count"), *daily_statistics()), batch_id)
+            statistics = days.agg(F.count("water_level").alias("reading_count"), *daily_statistics())
+            changed = touched.select(*STATION_DAY).distinct()
+            self.table.upsert(statistics.join(changed.hint("merge"), list(STATION_DAY)), batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read().where(F.col("reading_count") > 0)

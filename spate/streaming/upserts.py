@@ -1,6 +1,6 @@
 """A table that a stream upserts into at a cost set by the batch, not by the table."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +25,9 @@ class UpsertTable:
         order: Sequence[Column] = (),
         partition_by: Sequence[str] = (),
         min_batches_per_compaction: int = 16,
+        write_options: Mapping[str, str] | None = None,
     ):
-        self.log = VersionedTable(spark, path, partition_by=partition_by)
+        self.log = VersionedTable(spark, path, partition_by=partition_by, write_options=write_options)
         self._keys = [*keys, *partition_by]
         self._order = [*order, F.desc("batch")]
         self._min_batches = min_batches_per_compaction
