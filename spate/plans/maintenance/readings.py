@@ -10,10 +10,12 @@ from pyspark.sql.types import StructField
 from spate.functions import json_values
 from spate.functions.times import time_literal, week_of
 from spate.operators.frames import stack
-from spate.operators.ranking import LOAD_TIME, latest_loads
+from spate.operators.ranking import LOAD_TIME
+from spate.operators.superseded import IS_LATEST, mark_latest_loads
 from spate.plans.codes import ERROR_CODE
 from spate.plans.layers import responses, serving
 from spate.sources import topics
+from spate.sources.compression import compact_files
 from spate.sources.versioned import Commit, VersionedTable
 from spate.workspace import cached
 
@@ -43,14 +45,15 @@ def store_by_week(readings: DataFrame, path: str) -> VersionedTable:
 
     With this layout a merge of recent polls rewrites a few weeks, and old weeks leave the table without a rewrite.
     """
-    table = VersionedTable(readings.sparkSession, path, partition_by=["week"])
+    spark = readings.sparkSession
+    table = VersionedTable(spark, path, partition_by=["week"], write_options=compact_files(spark, "parquet"))
     table.overwrite(_with_week(readings).hint("rebalance", "week"))
     return table
 
 
 def store_history(history: DataFrame, path: str) -> VersionedTable:
     """Store each reading's latest load by week."""
-    return store_by_week(latest_loads(history, "reading_id"), path)
+    return store_by_week(mark_latest_loads(history, "reading_id").where(IS_LATEST).drop(IS_LATEST), path)
 
 
 def merge_polled_history(table: VersionedTable, records: DataFrame) -> Commit:

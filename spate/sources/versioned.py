@@ -24,6 +24,7 @@ from spate.functions.times import as_utc, utc_now
 from spate.operators import edits
 from spate.operators.frames import stack
 from spate.operators.ranking import greatest_per_key
+from spate.operators.sieve import sift
 from spate.sources.filesystem import FileSystem
 from spate.workspace import staged
 
@@ -204,17 +205,24 @@ class VersionedTable:
         """Insert, update and delete by non-null keys in one version, as `edits.merge_changes` decides.
 
         Of a key's source rows the one with the greatest ``precedence`` counts. These are written out first, so that
-        Spark knows their size: a small source is broadcast, and the stored rows are then never shuffled.
+        Spark knows their size: a small source is broadcast, and the stored rows are then never shuffled. For a larger
+        one, only the stored rows that pass a sieve of its keys are.
         """
         base = self.commit()
         target = self._scan(base, base.paths).drop(*_ROW_HISTORY)
+
+        def changes_by(latest: DataFrame) -> DataFrame:
+            candidates, _ = sift(target, latest, keys)
+            return edits.merge_changes(candidates, latest, keys, precedence, delete_when)
+
         with (
             staged(greatest_per_key(edits.conform(source, base.schema), keys, precedence), "merge") as latest,
-            staged(edits.merge_changes(target, latest, keys, precedence, delete_when), "changes") as changes,
+            staged(changes_by(latest), "changes") as changes,
         ):
             files, metrics = _tally(changes)
             displaced = changes.where(F.col("_action") != "inserted").select(*keys)
-            staying = self._scan(base, files).join(displaced, list(keys), "anti")
+            in_doubt, untouched = sift(self._scan(base, files), displaced, keys)
+            staying = stack([untouched, in_doubt.join(displaced, list(keys), "anti")])
             arriving = changes.where(F.col("_action") != "deleted").withColumn("_version", F.lit(base.version + 1))
             return self._change(base, "merge", stack([staying, arriving]) if metrics else None, files, metrics, notes)
 
