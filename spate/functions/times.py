stream_rolling_levels: aggregate twelve windows in one row

Symptom: The stream wrote and read 276 MB of shuffle for 19 MB of input.
Evidence: Deduplication scatters a station's readings over the tasks, so their twelve windows hardly combine before the shuffle: 5.9 million rows and 192 MB.
Fix: Aggregate twelve consecutive windows side by side and unpack them after the state, so a reading travels in at most two rows. The table keeps its layout but the state does not: an existing stream must be run into a new folder.
Effect: at 1 GB of input CPU 974 -> 724 s, shuffle 2.78 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.75 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 336 -> 210 MB; at 6 GB of input CPU 4661 -> 3368 s, shuffle 15.82 -> 9.51 GB, spill 6.17 -> 4.51 GB, read 5.10 -> 4.51 GB, longest task 87 -> 51 s, peak JVM execution memory of a task 1611 -> 973 MB; with hot keys, at 1 GB of input CPU 785 -> 671 s, shuffle 2.55 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.73 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 302 -> 210 MB.

@@ -58,6 +58,16 @@ def parse_iso_time(text: Column, need_seconds: bool = False) -> Column:
     return with_seconds(text) if need_seconds else with_seconds(text).otherwise(with_seconds(completed))
 
 
+def parse_interval(text: str) -> Column:
+    """A length of time such as ``"3 hours"``, in any wording that ``window`` accepts; collected, it is a timedelta."""
+    return time_literal(_EPOCH) + F.lit(text).cast("interval") - time_literal(_EPOCH)
+
+
+def interval_text(duration: timedelta) -> str:
+    """A length of time as ``window`` takes it."""
+    return f"{duration // MICROSECOND} microseconds"
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """``end - start`` in seconds, with fractions."""
     return _whole_steps(end - start, MICROSECOND) / 1e6

@@ -1,11 +1,13 @@
 """Tables kept up to date from streams of readings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from spate.functions.text import decode_utf8
-from spate.functions.times import microseconds, parse_iso_time
+from spate.functions.times import interval_text, microseconds, parse_interval, parse_iso_time
 from spate.operators.ranking import first_per_key, greatest_per_key, latest_loads
 from spate.operators.skew import lookup, thin_out_copies
 from spate.plans.features.readings import current_readings, high_water_thresholds
@@ -48,31 +50,45 @@ class DistinctReadings(StreamJob):
 
 
 class RollingLevels(StreamJob):
-    """Keeps each station's statistics over three-hour windows that start at every quarter hour."""
+    """Keeps each station's statistics over three-hour windows that start at every quarter hour.
+
+    Consecutive windows are aggregated side by side in one row, a *block*. A reading thus reaches the shuffle and the
+    state in at most two rows, and not in one for each of its twelve windows. The table has one row per window.
+    """
+
+    _WINDOWS_PER_BLOCK = 12
 
     def __init__(self, spark: SparkSession, folder: str, span: str = "3 hours", step: str = "15 minutes"):
         super().__init__(spark, folder)
-        self._window = F.window("reading_datetime", span, step)
+        self._span, self._step = spark.range(1).select(parse_interval(span), parse_interval(step)).first()
         self.table = UpsertTable(spark, f"{folder}/table", ["station_id", "window_start"])
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         values = drop_repolled(stream.dropna(subset=OBSERVATION))
-        statistics = {"value_count": F.count, "avg_level": F.avg, "max_level": F.max, "std_level": F.stddev_samp}
+        offsets = [number * self._step for number in range(self._WINDOWS_PER_BLOCK)]
+        length, slide = offsets[-1] + self._span, offsets[-1] + self._step
         windows = (
-            values.groupBy("station_id", self._window)
-            .agg(*[aggregate("water_level").alias(name) for name, aggregate in statistics.items()])
-            .select(
-                "station_id",
-                F.col("window.start").alias("window_start"),
-                F.col("window.end").alias("window_end"),
-                *statistics,
-            )
+            values.withColumn("block", F.window("reading_datetime", interval_text(length), interval_text(slide)))
+            .groupBy("station_id", "block")
+            .agg(F.array(*map(self._window_of_block, offsets)).alias("windows"))
+            .select("station_id", F.inline("windows"))
+            .where(F.col("value_count") > 0)
         )
         return windows.writeStream.outputMode("update").foreachBatch(self.table.upsert)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def _window_of_block(self, offset: timedelta) -> Column:
+        """Aggregate: the bounds and statistics of the window that starts ``offset`` after its block."""
+        start = F.col("block.start") + F.lit(offset)
+        end = F.col("block.start") + F.lit(offset + self._span)
+        elapsed = F.col("reading_datetime") - F.col("block.start")
+        level = F.when((elapsed >= F.lit(offset)) & (elapsed < F.lit(offset + self._span)), F.col("water_level"))
+        statistics = {"value_count": F.count, "avg_level": F.avg, "max_level": F.max, "std_level": F.stddev_samp}
+        figures = [aggregate(level).alias(name) for name, aggregate in statistics.items()]
+        return F.struct(start.alias("window_start"), end.alias("window_end"), *figures)
+
 
 class CurrentLevels(StreamJob):
     """Keeps every sensor's newest level, straight from the messages of the live topic.
